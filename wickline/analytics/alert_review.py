@@ -1,0 +1,55 @@
+"""Looking back at raised alerts: whether they still stand, and what the price did next."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wickline.functions.momentum import is_oversold
+from wickline.functions.numbers import floor_to, known, log_return, positive
+from wickline.functions.timeframes import Timeframes
+from wickline.schemas import CANDLE_KEY, SERIES
+from wickline.settings import OVERSOLD
+from wickline.tracker.alerts import oversold_alert_type
+
+
+def _oversold_alerts(ledger: DataFrame, threshold: float) -> DataFrame:
+    return ledger.where(F.col("alert_type") == oversold_alert_type(threshold)).select(*CANDLE_KEY)
+
+
+def ledger_audit(ledger: DataFrame, candles: DataFrame, threshold: float = OVERSOLD) -> DataFrame:
+    """Per series, its alerts split by what their candle says now: confirmed, revised, blank or orphaned."""
+    stored = candles.select(*CANDLE_KEY, known("rsi").alias("rsi"), F.lit(True).alias("stored"))
+    looked_up = _oversold_alerts(ledger, threshold).join(stored, list(CANDLE_KEY), "left")
+    return looked_up.groupBy(*SERIES).agg(
+        F.count("*").alias("alerts"),
+        F.count_if(is_oversold("rsi", threshold)).alias("confirmed"),
+        F.count_if(F.col("rsi") >= threshold).alias("revised"),
+        F.count_if(F.col("stored") & F.col("rsi").isNull()).alias("blank"),
+        F.count_if(F.col("stored").isNull()).alias("orphaned"),
+        F.max("open_time").alias("last_alert_time"),
+    )
+
+
+def outcomes(
+    ledger: DataFrame, candles: DataFrame, timeframes: Timeframes, periods: int = 20, threshold: float = OVERSOLD
+) -> DataFrame:
+    """For each alert, the last, best and worst log return within `periods` durations, and its first gain.
+
+    Time is cut into stretches as long as that horizon, so an alert meets only the candles of two stretches.
+    """
+    horizon = timeframes.duration_ms() * periods
+    stretch = floor_to("open_time", horizon)
+    priced = candles.where(timeframes.is_known() & positive("close"))
+    entries = priced.join(_oversold_alerts(ledger, threshold), list(CANDLE_KEY), "left_semi").select(
+        *CANDLE_KEY, F.col("close").alias("entry_close"), F.explode(F.array(stretch, stretch + horizon)).alias("stretch")
+    )
+    later = priced.select(*SERIES, stretch.alias("stretch"), F.col("open_time").alias("time"), "close")
+    # Every alert meets its own candle, which keeps those that have no followers.
+    met = entries.join(later, [*SERIES, "stretch"]).where((F.col("time") - F.col("open_time")).between(0, horizon))
+    close = F.when(F.col("time") > F.col("open_time"), F.col("close"))
+    return met.groupBy(*CANDLE_KEY, "entry_close").agg(
+        F.count(close).alias("followers"),
+        log_return(F.max_by(close, "time"), "entry_close").alias("last_return"),
+        log_return(F.max(close), "entry_close").alias("best_return"),
+        log_return(F.min(close), "entry_close").alias("worst_return"),
+        F.min(F.when(close > F.col("entry_close"), F.col("time"))).alias("first_gain_time"),
+    )

@@ -1,0 +1,35 @@
+"""What makes rows a sequence: the columns that group them and the column that orders them."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+
+from wickline.functions.numbers import floor_to
+from wickline.schemas import SERIES
+from wickline.settings import DAY_MS
+
+
+@dataclass(frozen=True)
+class Axis:
+    """Rows sharing `keys`, ordered by the integer column `position` and then by `ties`.
+
+    A long sequence is only ever cut at multiples of `slot_width`. That width affects how evenly work is
+    spread and never a result; choose it so that a slot holds some thousand rows at most.
+    """
+
+    keys: tuple[str, ...]
+    position: str
+    slot_width: int = DAY_MS
+    ties: tuple[str, ...] = ()
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """All ordering columns."""
+        return (self.position, *self.ties)
+
+    def slot(self, widths: int = 1) -> Column:
+        """The start of the stretch, `widths` slots long, that a row lies in."""
+        return floor_to(self.position, self.slot_width * widths)
+
+
+CANDLE_AXIS = Axis(SERIES, "open_time")

@@ -1,0 +1,45 @@
+"""The few folder operations that Spark's reader and writer lack, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """Hadoop's file system for a location, with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder, sorted; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+
+    def holds_data(self, folder: str) -> bool:
+        """Whether a folder has an entry that Spark does not treat as hidden."""
+        if not self.exists(folder):
+            return False
+        entries = self._system.listStatus(self._path(folder))
+        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents."""
+        self._system.mkdirs(self._path(path))
+
+    def touch(self, path: str) -> None:
+        """Create an empty marker file."""
+        self._system.create(self._path(path)).close()
+
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or folder to a path that does not exist yet."""
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def remove(self, path: str) -> None:
+        """Delete a folder that the caller has just made."""
+        self._system.delete(self._path(path), True)
