@@ -142,6 +142,11 @@ class UpsertTable(Table):
             rivals = stack(stored, incoming.withColumn("_incoming", F.lit(True)))
             self._replace_folders(keep_greatest(rivals, self.key, [*precedence, "_incoming"]).drop("_incoming"))
 
+    def foresee(self, rows: DataFrame) -> DataFrame:
+        """The keys of `rows` with the `action` that an upsert would now take: `inserted` or `replaced`."""
+        stored = self.read().select(*self.key, F.lit("replaced").alias("action"))
+        return checkpointed(rows.select(*self.key).join(stored, self.key, "left").fillna({"action": "inserted"}))
+
     def recover(self) -> None:
         """Finish an upsert that stopped while replacing folders. Its copy is marked as done and left in place."""
         for name in self.files.names(self._staging):
