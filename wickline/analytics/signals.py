@@ -11,10 +11,10 @@ from wickline.functions.numbers import known, log_return, positive, present
 from wickline.functions.timeframes import Timeframes
 from wickline.indicators import bollinger_bands, local_minimum, rsi, with_rolling
 from wickline.operators.axis import Axis
+from wickline.operators.joins import look_up
 from wickline.operators.ranking import number_rows
 from wickline.operators.running import latest, spells, with_earlier
 from wickline.schemas import CANDLE_KEY, SERIES
-from wickline.session import checkpointed
 from wickline.settings import BAND_WINDOW, OVERBOUGHT, OVERSOLD
 from wickline.tracker.alerts import newest_candles
 
@@ -104,9 +104,8 @@ def screener(
         ((F.count("*") == window) & (F.min("close") == F.max_by("close", "open_time"))).alias("at_low"),
     )
     watched = watchlist.select(base_asset("instrument").alias("symbol"))
-    # Against a plain stored side, adaptive execution can split the partition of a long series in the join below.
-    current = checkpointed(summary.join(watched, "symbol", "left_semi"))
-    history = closed.select(*SERIES, F.col("close").alias("past_close")).join(current, list(SERIES))
+    current = summary.join(watched, "symbol", "left_semi")
+    history = look_up(closed.drop("rsi").toDF(*SERIES, "past_time", "past_close"), current, SERIES, "past_time")
     shares = history.groupBy(*current.columns).agg(
         (F.count_if(F.col("past_close") <= F.col("close")) / F.count("*")).alias("close_share")
     )

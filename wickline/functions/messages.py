@@ -27,9 +27,9 @@ def fetch_notice(pair: ColumnOrName) -> Column:
     return F.format_string(NOTICE_FORMAT, pair)
 
 
-def channel_payloads(target: ColumnOrName, message: ColumnOrName) -> dict[str, Column]:
-    """The JSON body that delivers `message` to `target`, for each supported kind of channel."""
-    target, message = column(target), column(message)
+def payload(channel: ColumnOrName, target: ColumnOrName, message: ColumnOrName) -> Column:
+    """The JSON body that delivers `message` to `target` on that kind of channel; null for an unsupported kind."""
+    channel, target, message = column(channel), column(target), column(message)
     telegram = F.struct(target.alias("chat_id"), message.alias("text"), F.lit("HTML").alias("parse_mode"))
     discord = F.struct(target.alias("username"), message.alias("content"))
-    return {"telegram": F.to_json(telegram), "discord": F.to_json(discord)}
+    return F.when(channel == "telegram", F.to_json(telegram)).when(channel == "discord", F.to_json(discord))

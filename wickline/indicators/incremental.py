@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import present
 from wickline.indicators.momentum import warmed_up_rsi, weighted_moves, with_changes
 from wickline.operators.frames import stack
+from wickline.operators.joins import look_up
 from wickline.operators.rolling import Outputs, Piece, Rolling
 from wickline.operators.smoothing import memory_rows, with_decayed_sums
 from wickline.schemas import BAR_KEY, CANDLE_KEY, DOUBLE, LONG, SERIES, schema
@@ -33,8 +34,7 @@ def advance_rsi(state: DataFrame, candles: DataFrame, period: int = WILDER_PERIO
     """
     covered = state.select(*SERIES, F.col("open_time").alias("_covered"))
     fresh = (
-        candles.where(present("close"))
-        .join(covered, list(SERIES), "left")
+        look_up(candles.where(present("close")), covered, SERIES, "open_time", "left")
         .where(F.col("_covered").isNull() | (F.col("open_time") > F.col("_covered")))
         .select(*CANDLE_KEY, "close")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.eigen import leading_direction
 from wickline.operators.frames import empty
+from wickline.operators.joins import look_up
 from wickline.schemas import DOUBLE, LONG, TEXT, schema
 from wickline.session import checkpointed
 
@@ -27,7 +28,7 @@ def factor_loadings(returns: DataFrame, min_observations: int = 24) -> DataFrame
         return empty(returns.sparkSession, LOADINGS)
 
     standardised = ((F.col("returns") - F.col("mean")) / F.col("deviation")).alias("value")
-    entries = checkpointed(returns.join(kept, "symbol").select("symbol", "open_time", standardised))
+    entries = checkpointed(look_up(returns, kept, ["symbol"], "open_time").select("symbol", "open_time", standardised))
     eigenvalue, weights = leading_direction(entries, rows="open_time", columns="symbol")
     sign = -1.0 if weights.agg(F.sum("weight")).first()[0] < 0 else 1.0
     loadings = {"loading": F.col("weight") * sign, "explained_share": F.lit(eigenvalue / total_squares)}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import floor_to, positive
 from wickline.operators.frames import stack
+from wickline.operators.joins import broadcast_if_small
 from wickline.operators.rolling import Outputs, Piece, Rolling, with_rolling
 from wickline.schemas import CANDLE_KEY, SERIES
 from wickline.session import checkpointed, send_with_tasks, task_count
@@ -27,6 +28,7 @@ send_with_tasks(__name__)
 
 CELL_SHAPES = 1_024
 PROBED_CELLS = 32
+MAX_SIGNS = 40
 FLIPPABLE_SIGNS = 10
 ERA_GROWTH = 8
 PROBED_ERAS = 3
@@ -50,7 +52,7 @@ def nearest_patterns(
     priced = candles.where(positive("close")).select(*CANDLE_KEY, "close")
     windows = checkpointed(_windows(priced, length))
     ends = priced.groupBy(*SERIES).agg(F.max("open_time").alias("end_time"))
-    index = checkpointed(_index(windows, cell_shapes, max_signs=min(length - 1, 40)))
+    index = broadcast_if_small(checkpointed(_index(windows, cell_shapes, max_signs=min(length - 1, MAX_SIGNS))))
     queries = checkpointed(windows.join(ends, [*SERIES, "end_time"], "left_semi").join(index, "timeframe"))
 
     members = stack(_probes(queries), _indexed_shapes(windows.join(index.drop("oldest"), "timeframe")))

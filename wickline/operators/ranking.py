@@ -30,16 +30,26 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     The rows are sorted across the cluster, and each counts on from the rows of its group in earlier
     partitions. Range boundaries are sampled, so the sorted rows are checkpointed to make them final.
     """
-    placed = checkpointed(
-        rows.orderBy(*keys, *order).withColumns(
-            {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    ).withColumn("_group", F.struct(*keys, F.col("_partition").isNull().alias("_whole")))
-    shares = placed.groupBy("_group", "_partition").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    place = {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed = checkpointed(rows.orderBy(*keys, *order).withColumns(place))
+    shifted = _shift_groups(placed, keys) if keys else _shift_partitions(placed)
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def _shift_partitions(placed: DataFrame) -> DataFrame:
+    """With one group there is one shift per partition, few enough for a literal, which keeps the rows in order."""
+    shifts, rows_so_far = {}, 0
+    for partition, rows, last in sorted(placed.groupBy("_partition").agg(F.count("*"), F.max("_serial")).collect()):
+        rows_so_far += rows
+        shifts[partition] = rows_so_far - last
+    listed = F.lit([shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)])
+    return placed.withColumn("_shift", F.get(listed, F.col("_partition")))
+
+
+def _shift_groups(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Structs compare null fields as equal, so groups with a null key are numbered too.
+    grouped = placed.withColumn("_group", F.struct(*keys))
+    shares = grouped.groupBy("_group", "_partition").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_partition"))
     shifts = shares.select("_group", "_partition", (rows_so_far - F.col("_last")).alias("_shift"))
-    if not keys:
-        # With a single group there is one shift per partition, whatever the number of rows.
-        shifts = F.broadcast(shifts)
-    number = F.col("_serial") + F.col("_shift")
-    return placed.join(shifts, ["_group", "_partition"]).select(*rows.columns, number.alias(name))
+    return grouped.join(shifts, ["_group", "_partition"])

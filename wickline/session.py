@@ -1,5 +1,6 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
+import os
 import sys
 import tempfile
 import uuid
@@ -8,19 +9,46 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. Results do not depend on these settings, so any other session works too."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.checkpoint.compress": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("wickline").config(map=defaults | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
+COMMON_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A plan with several indicators generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Keeps a whole piece of a series in a window's plain buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
+    # Recording the Python line of every expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# On a local disk Hadoop starts a process for every file it creates, so checksum files are left out.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms2g"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def build_session(cores: int | str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on that many `cores` of this machine or, without them, wherever `spark-submit` points.
+
+    The settings only make jobs faster. No result depends on them, so any other session works too.
+    """
+    chosen = dict(COMMON_SETTINGS)
+    if cores:
+        partitions = os.cpu_count() if cores == "*" else cores
+        chosen |= SINGLE_MACHINE_SETTINGS | {"spark.master": f"local[{cores}]", SHUFFLE_SETTING: str(partitions)}
+    return SparkSession.builder.appName("wickline").config(map=chosen | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +81,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost lies in computing or in opening files, and so does not show in its bytes."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(adaptive or spark.conf.get(SHUFFLE_SETTING)), spark.sparkContext.defaultParallelism)
 
 
 def send_with_tasks(module_name: str) -> None:

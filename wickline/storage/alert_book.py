@@ -1,16 +1,19 @@
 """The ledger of raised alerts, and the outbox of payloads that a separate sender delivers."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from wickline.functions.messages import channel_payloads
-from wickline.operators.frames import conform
+from wickline.functions.messages import payload
+from wickline.operators.frames import collect_at_most, conform
 from wickline.schemas import ALERT_KEY, ALERTS, CHANNELS, TEXT, schema
 from wickline.session import checkpointed
 from wickline.storage.tables import AppendOnceTable
 
 OUTBOX = schema(ALERTS, CHANNELS, message=TEXT, payload=TEXT)
+MAX_CHANNELS = 1_000
 
 
 class Ledger(AppendOnceTable):
@@ -39,11 +42,12 @@ class Outbox(AppendOnceTable):
 
     def __init__(self, spark: SparkSession, path: str, channels: DataFrame):
         super().__init__(spark, path, OUTBOX, [*ALERT_KEY, "channel_id"])
-        self.channels = channels
+        self.channels = collect_at_most(channels.select(*CHANNELS.names), MAX_CHANNELS)
+        if self.channels is None:
+            raise ValueError(f"Every message goes to every channel, so there can be at most {MAX_CHANNELS}")
 
     def queue(self, messages: DataFrame) -> None:
         """Address rows with an alert key and a `message` to every channel of a supported kind."""
-        payloads = channel_payloads("target", "message")
-        per_kind = messages.select(*ALERT_KEY, "message", F.explode(F.lit(list(payloads))).alias("channel"))
-        payload = F.coalesce(*(F.when(F.col("channel") == kind, body) for kind, body in payloads.items()))
-        self.append(per_kind.join(self.channels, "channel").withColumn("payload", payload))
+        listed = F.from_json(F.lit(json.dumps([channel.asDict() for channel in self.channels])), ArrayType(CHANNELS))
+        addressed = messages.select(*ALERT_KEY, "message", F.inline(listed))
+        self.append(addressed.withColumn("payload", payload("channel", "target", "message")).dropna(subset="payload"))
