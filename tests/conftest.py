@@ -42,3 +42,8 @@ def everything_is_hot(spark) -> Iterator[None]:
     yield
     for setting in limits:
         spark.conf.unset(setting)
+
+
+@pytest.fixture(params=["data_dir", "untidy_dir"])
+def any_snapshot(request) -> str:
+    return request.getfixturevalue(request.param)

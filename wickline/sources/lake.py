@@ -53,7 +53,7 @@ def scan_lake(spark: SparkSession, root: str, patterns: FolderPatterns = FolderP
 
     Other folders are not even listed. `file_path` starts at the name of the root folder.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{DATA_SUFFIX}", recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{DATA_SUFFIX}")
     try:
         files = reader.load(f"{root.rstrip('/')}/{patterns.glob()}")
     except AnalysisException as error:

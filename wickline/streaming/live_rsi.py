@@ -19,7 +19,7 @@ from wickline.sources.updates import accepted_updates
 send_with_tasks(__name__)
 
 _CLOSES = schema(closes=ArrayType(DOUBLE))
-_KNOWN_BARS = schema(_CLOSES, open_times=ArrayType(LONG))
+_KNOWN_BARS = schema(_CLOSES, open_times=ArrayType(LONG), revisions=ArrayType(LONG))
 _SUPERSEDED_BARS = schema(BAR_KEY, _CLOSES, close=DOUBLE, revision=LONG)
 _FINAL_BARS = schema(schema(pair=TEXT, open_time=LONG), _CLOSES, close=DOUBLE)
 
@@ -56,18 +56,21 @@ def _rated(rows: DataFrame, period: int) -> DataFrame:
 def _follow_revisions(
     series: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, poll_bars: int
 ) -> Iterator[pd.DataFrame]:
-    known = dict(zip(state.get[1], state.get[0])) if state.exists else {}
-    updates = pd.concat(chunk[["revision", "open_time", "close"]] for chunk in chunks).sort_values("revision")
+    known = {time: (revision, close) for close, time, revision in zip(*state.get)} if state.exists else {}
+    updates = pd.concat(chunk[["revision", "open_time", "close"]].drop_duplicates() for chunk in chunks)
     emitted = []
-    for revision, open_time, close in updates.itertuples(index=False, name=None):
+    for revision, open_time, close in updates.sort_values("revision").itertuples(index=False, name=None):
         is_newest = not known or open_time > max(known)
-        known[open_time] = close
+        # An update that is delivered again must not undo the ones that followed it.
+        known[open_time] = max(known.get(open_time, ()), (revision, close))
         if len(known) > poll_bars:
             del known[min(known)]
         # A poll drops its oldest bar for lack of a return, and its newest is still forming.
         if is_newest and (times := sorted(known)[1:-1]):
-            emitted.append((*series, times[-1], [known[time] for time in times], known[times[-1]], revision))
-    state.update((list(known.values()), list(known)))
+            closes = [known[time][1] for time in times]
+            emitted.append((*series, times[-1], closes, closes[-1], revision))
+    revisions, closes = zip(*known.values())
+    state.update((list(closes), list(known), list(revisions)))
     if emitted:
         yield pd.DataFrame(emitted, columns=_SUPERSEDED_BARS.names)
 
