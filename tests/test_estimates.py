@@ -29,7 +29,8 @@ def test_price_quartiles_are_within_their_rank_error(spark, any_snapshot):
 def test_return_tails_are_within_their_rank_error(spark, any_snapshot):
     statement = f"SELECT timeframe, returns AS value FROM ({sql_definitions()['log_returns']}) WHERE value IS NOT NULL"
     estimates = research.approx_return_quantiles(spark, any_snapshot).collect()
-    assert_within_rank(estimates, run_sql(any_snapshot, statement), "timeframe", "observations", [1, 5, 50, 95, 99], 0.001)
+    returns = run_sql(any_snapshot, statement)
+    assert_within_rank(estimates, returns, "timeframe", "observations", [1, 5, 50, 95, 99], 0.001)
 
 
 def test_feed_coverage_is_near_the_exact_count(spark, any_snapshot):
@@ -46,7 +47,9 @@ def test_feed_coverage_is_near_the_exact_count(spark, any_snapshot):
     assert (abs(both["distinct_bars"] - both["different"]) <= np.maximum(0.05 * both["different"], 2)).all()
 
 
-@pytest.mark.parametrize(("name", "study"), [("correlated_peers", closest_peers), ("correlation_groups", correlation_groups)])
+@pytest.mark.parametrize(
+    ("name", "study"), [("correlated_peers", closest_peers), ("correlation_groups", correlation_groups)]
+)
 def test_correlations_do_not_depend_on_the_blocks(spark, any_snapshot, name, study):
     returns = hourly_returns(read_table(spark, any_snapshot, "candles"))
     assert_same_rows(study(returns, block_symbols=3).toArrow(), run_sql(any_snapshot, sql_definitions()[name]))

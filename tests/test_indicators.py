@@ -45,11 +45,19 @@ def plain_adx(high, low, period=14):
         (indicators.log_returns(), "returns", [0.182322, -0.087011, 0.241162, -0.074108, -0.367725, 0, 0.105361]),
         (indicators.rsi(period=3), "rsi", [89.473684, 72.340426, 33.663366, 33.663366, 49.000951]),
         (indicators.rsi_trailing(period=3), "rsi", [89.473684, 72.340426, 33.663366, 33.663366, 49.000951]),
-        (indicators.rsi_zero_seeded(period=3), "rsi", [57.142857, 85.365854, 64.220183, 25.830258, 25.830258, 44.494304]),
+        (
+            indicators.rsi_zero_seeded(period=3),
+            "rsi",
+            [57.142857, 85.365854, 64.220183, 25.830258, 25.830258, 44.494304],
+        ),
         (indicators.adx(3), "plus_di", [40, 30.769231, 16.494845, 12.903226, 30.581867]),
         (indicators.adx(3), "minus_di", [0, 0, 37.113402, 29.032258, 19.485792]),
         (indicators.adx(3), "adx", [79.487179, 65.811966, 51.262031]),
-        (indicators.bollinger_bands(window=3), "bb_lower", [9.367007, 9.838895, 10.172228, 7.679506, 6.562097, 8.390524]),
+        (
+            indicators.bollinger_bands(window=3),
+            "bb_lower",
+            [9.367007, 9.838895, 10.172228, 7.679506, 6.562097, 8.390524],
+        ),
         (indicators.local_minimum(window=3), "is_minimum", [False] * 5 + [True, True, False]),
     ],
 )

@@ -14,7 +14,7 @@ from wickline.storage.bar_lake import BarLake
 
 FOREIGN_FILES = {
     "AAA/1h/2024/01/01/ms.parquet": {"timestamp": [MONDAY + 5 * HOUR_MS, None], "close": [6.0, 7.0], "volume": [1, 2]},
-    "AAA/1h/2024/1/1/ns.parquet": {"timestamp": pa.array([datetime(2024, 1, 1, 4)], pa.timestamp("ns")), "close": [5.0]},
+    "AAA/1h/2024/1/1/ns.parquet": {"timestamp": pa.array([datetime(2024, 1, 1, 4)], "timestamp[ns]"), "close": [5.0]},
     "AÑO/5m/2024/01/01/a b+c%20.parquet": {"date": ["2024-01-01 03:00:00"], "close": [4.0]},
     "_B/5m/2024/01/01/date.parquet": {"date": [datetime(2024, 1, 1, 2)], "close": [3.0]},
     "X=Y/5m/2024/01/02/datetime.parquet": {"date": ["NaT"], "datetime": [datetime(2024, 1, 1, 1)], "close": [2.0]},

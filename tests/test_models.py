@@ -95,11 +95,11 @@ def squared_distances(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def test_regimes_are_about_as_tight_as_the_best_of_many_restarts(spark, any_snapshot, tmp_path):
     expected = [
-        (rsi / 100, (closes[-1] - closes.min()) / np.ptp(closes), abs(closes[-1] - closes[0]) / abs(np.diff(closes)).sum())
+        (rsi / 100, (last[-1] - last.min()) / np.ptp(last), abs(last[-1] - last[0]) / abs(np.diff(last)).sum())
         for _, own in stored(any_snapshot).groupby(list(SERIES))
         if len(own) >= 20
-        for closes, rsi in zip(sliding_window_view(own["close"], 20), own["rsi"][19:])
-        if np.ptp(closes) > 0 and not np.isnan(rsi)
+        for last, rsi in zip(sliding_window_view(own["close"], 20), own["rsi"][19:])
+        if np.ptp(last) > 0 and not np.isnan(rsi)
     ]
     found = ordered(learning.regime_clusters(spark, any_snapshot, home=str(tmp_path)).toPandas())
     points, regimes = found[list(TRAITS)].to_numpy(), found["regime"].to_numpy()

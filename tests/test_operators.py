@@ -64,7 +64,7 @@ def test_rows_are_numbered_across_partitions(spark):
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 0 WHEN id < 260 THEN id % 9 END AS key")
     table = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
-    salted = look_up(rows, table, ["key"], "id", how)
+    salted = look_up(rows, table, ["key"], ["id"], how)
     assert "_salt" in plan_of(salted)
     assert salted.orderBy("id").collect() == rows.join(table, "key", how).orderBy("id").collect()
 

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.builders import MONDAY, NAN, files_under, frame, series, values
+from tests.builders import MONDAY, NAN, files_under, frame, land, series, values
 from tests.stopping import stopped_at_write
 from wickline.schemas import CANDLE_UPDATES, CANDLES, DOUBLE, INSTANT, TEXT, schema
 from wickline.settings import DAY_MS
@@ -18,8 +18,8 @@ RECENT = series([3.0, 4.0], timeframe="1m", rsi=[30.0, 40.0])
 
 @pytest.fixture
 def store(spark, tmp_path) -> CandleStore:
-    filled = CandleStore(spark, str(tmp_path / "candles"))
-    filled.load(frame(spark, CANDLES, OLD + RECENT))
+    filled = CandleStore(spark, str(tmp_path / "candles"), initial=frame(spark, CANDLES, OLD + RECENT))
+    filled.create()
     return filled
 
 
@@ -35,12 +35,12 @@ def test_a_new_store_is_typed_and_empty_for_any_reader(spark, tmp_path):
 
 def test_a_table_of_other_types_is_reported(spark, tmp_path):
     spark.sql("SELECT 1 AS symbol").write.parquet(str(tmp_path / "candles"))
-    with pytest.raises(ValueError, match="symbol should be string but is int; timeframe should be string but is absent"):
+    with pytest.raises(ValueError, match="symbol should be string but is int; timeframe .* but is absent"):
         CandleStore(spark, str(tmp_path / "candles")).check_schema()
 
 
 @pytest.mark.parametrize("listed_folders", [tables.MAX_LISTED_FOLDERS, 0])
-def test_an_upsert_replaces_whole_rows_and_leaves_other_folders_alone(spark, store, tmp_path, monkeypatch, listed_folders):
+def test_an_upsert_replaces_whole_rows_in_their_folders_only(spark, store, tmp_path, monkeypatch, listed_folders):
     monkeypatch.setattr(tables, "MAX_LISTED_FOLDERS", listed_folders)
     old_files = {path for path in files_under(tmp_path) if "period=2023-09" in str(path)}
     store.upsert(frame(spark, CANDLES, series([9.0], timeframe="1m")))
@@ -73,6 +73,17 @@ def test_a_stop_between_removing_a_folder_and_replacing_it_loses_nothing(spark,
     assert values(reopened.candles(), "close") == [1, 2, 7, 4]
 
 
+def test_a_half_written_first_upsert_still_takes_over_all_initial_rows(spark, tmp_path):
+    started = CandleStore(spark, str(tmp_path / "candles"), initial=frame(spark, CANDLES, OLD + RECENT))
+    newer = series([9.0], timeframe="1m")
+    with stopped_at_write("candles"):
+        started.upsert(frame(spark, CANDLES, newer))
+    land(tmp_path / "candles" / "bar_minutes=1" / "period=2023-12-31", CANDLES, newer)
+    assert values(started.candles(), "close") == [1, 2, 3, 4]
+    started.upsert(frame(spark, CANDLES, newer))
+    assert values(CandleStore(spark, started.path).candles(), "close") == [1, 2, 9, 4]
+
+
 def test_a_range_is_read_in_order_with_inclusive_bounds_from_its_own_folders(store, tmp_path):
     def closes(*arguments):
         return [row.close for row in store.read_series(*arguments).collect()]

@@ -79,6 +79,9 @@ class _Maker(random.Random):
             sent += self.choice(spoilt) if self.chance(0.04) else [listed]
         return sent
 
+    def delay(self, label: str) -> int:
+        return self.choice([0, 0, 1, 2, 40]) * MINUTES[label] * MINUTE_MS + self.randrange(999)
+
     def candles(self):
         return self.stored
 
@@ -102,7 +105,7 @@ class _Maker(random.Random):
 
     def candle_updates(self):
         arrivals = [
-            (bar[0] + self.choice([0, 0, 1, 2, 40]) * MINUTES[label] * MINUTE_MS + self.randrange(999), symbol, label, bar)
+            (bar[0] + self.delay(label), symbol, label, bar)
             for symbol, label in product(SYMBOLS[:3], ["1m", "1h", "1H"])
             for bar in self.bars(label, 70)
             for _ in range(self.randint(1, 3))

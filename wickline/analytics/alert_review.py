@@ -40,7 +40,9 @@ def outcomes(
     stretch = floor_to("open_time", horizon)
     priced = candles.where(timeframes.is_known() & positive("close"))
     entries = priced.join(_oversold_alerts(ledger, threshold), list(CANDLE_KEY), "left_semi").select(
-        *CANDLE_KEY, F.col("close").alias("entry_close"), F.explode(F.array(stretch, stretch + horizon)).alias("stretch")
+        *CANDLE_KEY,
+        F.col("close").alias("entry_close"),
+        F.explode(F.array(stretch, stretch + horizon)).alias("stretch"),
     )
     later = priced.select(*SERIES, stretch.alias("stretch"), F.col("open_time").alias("time"), "close")
     # Every alert meets its own candle, which keeps those that have no followers.

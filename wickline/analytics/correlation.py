@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wickline.indicators.returns import period_returns
 from wickline.operators.components import connected_components
+from wickline.operators.joins import look_up
 from wickline.operators.ranking import top_rows
 from wickline.session import checkpointed, send_with_tasks, task_count
 from wickline.settings import HOUR_MS
@@ -74,7 +75,7 @@ def correlation_groups(returns: DataFrame, threshold: float = 0.8, block_symbols
         .withColumns({"component": F.coalesce("component", "symbol"), "links": F.coalesce("links", F.lit(0))})
     )
     groups = members.groupBy("component").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").select("symbol", "group_symbol", "group_size", "links")
+    return look_up(members, groups, ["component"], ["symbol"]).select("symbol", "group_symbol", "group_size", "links")
 
 
 def _over_tiles(

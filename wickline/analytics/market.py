@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.momentum import is_oversold
@@ -10,9 +10,11 @@ from wickline.functions.numbers import positive
 from wickline.functions.timeframes import Timeframes
 from wickline.indicators import log_returns, return_deviation
 from wickline.indicators.returns import period_returns, with_prior_close
+from wickline.operators.joins import look_up
 from wickline.operators.quantiles import approximate_quantiles, exact_quantiles
 from wickline.operators.ranking import top_rows
 from wickline.schemas import CANDLE_KEY, SERIES
+from wickline.session import checkpointed
 from wickline.settings import BAND_WINDOW, DAY_MS, OVERSOLD
 
 BAR_TIME = ["timeframe", "open_time"]
@@ -21,9 +23,6 @@ MINUTES_PER_YEAR = 365 * 24 * 60
 # Returns whose variance is under this are constant but for rounding.
 CONSTANT_VARIANCE = 1e-20
 
-# The symbols of one bar time are spread over this many join keys, since every symbol may share that time.
-MARKET_SALTS = 64
-
 
 def breadth(candles: DataFrame, timeframes: Timeframes, threshold: float = OVERSOLD) -> DataFrame:
     """Per timeframe and bar time: how many symbols are oversold, rising and falling, and their median RSI."""
@@ -59,11 +58,9 @@ def top_movers(candles: DataFrame, places: int = 10) -> DataFrame:
 
 def betas(candles: DataFrame, timeframes: Timeframes, min_observations: int = 20) -> DataFrame:
     """Each series' beta and correlation against the mean return of all other symbols in its timeframe."""
-    returns = period_returns(candles.where(timeframes.is_known()), timeframes.duration_ms())
-    salted = returns.withColumn("salt", F.pmod(F.xxhash64("symbol"), F.lit(MARKET_SALTS)))
-    shares = salted.groupBy(*BAR_TIME, "salt").agg(F.sum("returns").alias("total"), F.count("*").alias("symbols"))
-    totals = shares.withColumns({name: F.sum(name).over(Window.partitionBy(*BAR_TIME)) for name in ("total", "symbols")})
-    observed = salted.join(totals.where(F.col("symbols") > 1), [*BAR_TIME, "salt"]).withColumn(
+    returns = checkpointed(period_returns(candles.where(timeframes.is_known()), timeframes.duration_ms()).drop("ratio"))
+    totals = returns.groupBy(*BAR_TIME).agg(F.sum("returns").alias("total"), F.count("*").alias("symbols"))
+    observed = look_up(returns, totals.where(F.col("symbols") > 1), BAR_TIME, ["symbol"]).withColumn(
         "market", F.try_divide(F.col("total") - F.col("returns"), F.col("symbols") - 1)
     )
     moments = observed.groupBy(*SERIES).agg(

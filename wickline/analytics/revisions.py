@@ -24,7 +24,8 @@ def version_history(updates: DataFrame) -> DataFrame:
 
     # The revision that starts a version also joins the version before, to tell it when it ended.
     own_version = F.col("earlier_versions") + F.col("starts")
-    members = counted.withColumn("version", F.explode(F.sequence(F.greatest("earlier_versions", F.lit(1)), own_version)))
+    joined_versions = F.sequence(F.greatest("earlier_versions", F.lit(1)), own_version)
+    members = counted.withColumn("version", F.explode(joined_versions))
     is_own = F.col("version") == own_version
     versions = members.groupBy(*CANDLE_KEY, "version").agg(
         *(F.min_by(F.col("bar")[name], "revision").alias(name) for name in OHLCV),

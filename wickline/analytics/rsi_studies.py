@@ -60,7 +60,10 @@ def parameter_sweep(
         rows = with_changes(rows, piece, "close")
         for period in periods:
             rows = with_averages(rows, piece, period).withColumn(f"_rsi{period}", warmed_up_rsi(period))
-        readings = (F.struct(F.lit(n).alias("period"), piece.earlier(f"_rsi{n}", horizon).alias("rsi")) for n in periods)
+        readings = [
+            F.struct(F.lit(period).alias("period"), piece.earlier(f"_rsi{period}", horizon).alias("rsi"))
+            for period in periods
+        ]
         return rows, {"readings": F.array(*readings), "entry_close": piece.earlier("close", horizon)}
 
     priced = candles.where(positive("close")).select(*CANDLE_KEY, "close")

@@ -105,7 +105,7 @@ def screener(
     )
     watched = watchlist.select(base_asset("instrument").alias("symbol"))
     current = summary.join(watched, "symbol", "left_semi")
-    history = look_up(closed.drop("rsi").toDF(*SERIES, "past_time", "past_close"), current, SERIES, "past_time")
+    history = look_up(closed.drop("rsi").toDF(*SERIES, "past_time", "past_close"), current, SERIES, ["past_time"])
     shares = history.groupBy(*current.columns).agg(
         (F.count_if(F.col("past_close") <= F.col("close")) / F.count("*")).alias("close_share")
     )

@@ -12,7 +12,6 @@ from wickline.operators.joins import look_up
 from wickline.operators.rolling import Outputs, Piece, Rolling
 from wickline.operators.smoothing import memory_rows, with_decayed_sums
 from wickline.schemas import BAR_KEY, CANDLE_KEY, DOUBLE, LONG, SERIES, schema
-from wickline.session import checkpointed
 from wickline.settings import WILDER_PERIOD
 
 # A series' last candle, the averages at that candle and the number of candles that led to them.
@@ -34,11 +33,11 @@ def advance_rsi(state: DataFrame, candles: DataFrame, period: int = WILDER_PERIO
     """
     covered = state.select(*SERIES, F.col("open_time").alias("_covered"))
     fresh = (
-        look_up(candles.where(present("close")), covered, SERIES, "open_time", "left")
+        look_up(candles.where(present("close")), covered, SERIES, ["open_time"], "left")
         .where(F.col("_covered").isNull() | (F.col("open_time") > F.col("_covered")))
         .select(*CANDLE_KEY, "close")
     )
-    advanced = checkpointed(stack(state, fresh).transform(_resumed_rsi(period)))
+    advanced = stack(state, fresh).transform(_resumed_rsi(period))
     values = advanced.where(F.col("candles").isNull() & F.col("rsi").isNotNull()).select(*CANDLE_KEY, "rsi")
     next_state = advanced.groupBy(*SERIES).agg(
         *(F.max_by(name, "open_time").alias(name) for name in ("open_time", "close", "avg_gain", "avg_loss")),

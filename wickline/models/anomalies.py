@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.analytics.quality import value_rules
 from wickline.functions.numbers import known, log_return, positive
+from wickline.operators.joins import broadcast_if_small
 from wickline.operators.rolling import Outputs, Piece, Rolling, with_rolling
 from wickline.schemas import CANDLE_KEY, OHLCV
 
@@ -76,7 +77,7 @@ def score_bars(measured: DataFrame, normal: DataFrame) -> DataFrame:
     worst = F.when(F.col("broken_rule").isNotNull(), impossible).otherwise(F.greatest(*map(excess, MEASURES)))
     is_anomaly = F.col("worst.score") >= ANOMALY_SCORE
     return (
-        measured.join(normal, "timeframe", "left")
+        measured.join(broadcast_if_small(normal), "timeframe", "left")
         .withColumn("worst", worst)
         .withColumns({"is_anomaly": is_anomaly, "cause": F.when(is_anomaly, F.col("worst.cause"))})
         .select(*CANDLE_KEY, "worst.score", "is_anomaly", "cause")

@@ -1,4 +1,4 @@
-"""A third-order ridge autoregression of log returns for every series.
+"""A ridge autoregression of log returns for every series.
 
 The fit needs only sums of products, so a series of any length reduces to one row before it is solved.
 """
@@ -12,35 +12,43 @@ from wickline.functions.numbers import log_return, positive
 from wickline.models.features import lagged
 from wickline.schemas import CANDLE_KEY, SERIES
 
-LAGS = (1, 2, 3)
 
-
-def fit_autoregression(candles: DataFrame, min_observations: int = 30, ridge: float = 1e-6) -> DataFrame:
-    """Per series, the weights `phi1` to `phi3` of its last three returns and the `next_return` they forecast."""
-    closes = candles.where(positive("close")).select(*CANDLE_KEY, "close").transform(lagged("close", (*LAGS, 4)))
-    closes = closes.where(F.col("close_4").isNotNull()).withColumnRenamed("close", "close_0")
-    returns = closes.withColumns({f"r{lag}": log_return(f"close_{lag}", f"close_{lag + 1}") for lag in (0, *LAGS)})
-    products = combinations_with_replacement((0, *LAGS), 2)
+def fit_autoregression(
+    candles: DataFrame, order: int = 3, min_observations: int = 30, ridge: float = 1e-6
+) -> DataFrame:
+    """Per series, the weights `phi1`, `phi2`... of its last returns, newest first, and the `next_return` they give."""
+    lags, terms = range(1, order + 1), range(order + 1)
+    priced = candles.where(positive("close")).select(*CANDLE_KEY, "close")
+    closes = priced.transform(lagged("close", range(1, order + 2))).dropna().withColumnRenamed("close", "close_0")
+    returns = closes.withColumns({f"r{lag}": log_return(f"close_{lag}", f"close_{lag + 1}") for lag in terms})
+    products = {_sum_name(i, j): F.col(f"r{i}") * F.col(f"r{j}") for i, j in combinations_with_replacement(terms, 2)}
     sums = returns.groupBy(*SERIES).agg(
         F.count("*").alias("observations"),
-        *(F.sum(F.col(f"r{i}") * F.col(f"r{j}")).alias(f"s{i}{j}") for i, j in products),
-        *(F.max_by(f"r{lag - 1}", "open_time").alias(f"last{lag}") for lag in LAGS),
+        *(F.sum(product).alias(name) for name, product in products.items()),
+        *(F.max_by(f"r{lag - 1}", "open_time").alias(f"last{lag}") for lag in lags),
     )
-    fitted = _solve(sums.where(F.col("observations") >= min_observations), ridge)
-    forecast = sum(F.col(f"phi{lag}") * F.col(f"last{lag}") for lag in LAGS)
-    return fitted.select(*SERIES, "observations", *(f"phi{lag}" for lag in LAGS), forecast.alias("next_return"))
+    fitted = _solve(sums.where(F.col("observations") >= min_observations), lags, ridge)
+    forecast = sum(F.col(f"phi{lag}") * F.col(f"last{lag}") for lag in lags)
+    return fitted.select(*SERIES, "observations", *(f"phi{lag}" for lag in lags), forecast.alias("next_return"))
+
+
+def _sum_name(i: int, j: int) -> str:
+    return f"sum_{min(i, j)}_{max(i, j)}"
 
 
-def _solve(sums: DataFrame, ridge: float) -> DataFrame:
-    """Solve the normal equations by cofactors. The ridge keeps the determinant positive."""
+def _sum(i: int, j: int) -> Column:
+    return F.col(_sum_name(i, j))
 
-    def entry(row: int, column: int) -> Column:
-        i, j = sorted((row % 3 + 1, column % 3 + 1))
-        return F.col(f"s{i}{j}") + ridge if i == j else F.col(f"s{i}{j}")
 
-    cofactors = {
-        f"c{i}{j}": entry(i, j) * entry(i + 1, j + 1) - entry(i, j + 1) * entry(i + 1, j) for i in LAGS for j in LAGS
-    }
-    determinant = sum(entry(0, j - 1) * F.col(f"c1{j}") for j in LAGS)
-    weights = {f"phi{i}": sum(F.col(f"c{i}{j}") * F.col(f"s0{j}") for j in LAGS) / determinant for i in LAGS}
-    return sums.withColumns(cofactors).withColumns(weights)
+def _solve(sums: DataFrame, lags: range, ridge: float) -> DataFrame:
+    """Gaussian elimination on the normal equations, whose right side is lag 0. The ridge keeps pivots positive."""
+    sums = sums.withColumns({_sum_name(lag, lag): _sum(lag, lag) + ridge for lag in lags})
+    for pivot in lags[:-1]:
+        remaining = combinations_with_replacement([0, *lags[pivot:]], 2)
+        sums = sums.withColumns(
+            {_sum_name(i, j): _sum(i, j) - _sum(pivot, i) * _sum(pivot, j) / _sum(pivot, pivot) for i, j in remaining}
+        )
+    for lag in reversed(lags):
+        explained = sum(_sum(lag, later) * F.col(f"phi{later}") for later in lags[lag:])
+        sums = sums.withColumn(f"phi{lag}", (_sum(0, lag) - explained) / _sum(lag, lag))
+    return sums

@@ -28,8 +28,8 @@ def factor_loadings(returns: DataFrame, min_observations: int = 24) -> DataFrame
         return empty(returns.sparkSession, LOADINGS)
 
     standardised = ((F.col("returns") - F.col("mean")) / F.col("deviation")).alias("value")
-    entries = checkpointed(look_up(returns, kept, ["symbol"], "open_time").select("symbol", "open_time", standardised))
-    eigenvalue, weights = leading_direction(entries, rows="open_time", columns="symbol")
+    entries = look_up(returns, kept, ["symbol"], ["open_time"]).select("symbol", "open_time", standardised)
+    eigenvalue, weights = leading_direction(checkpointed(entries), rows="open_time", columns="symbol")
     sign = -1.0 if weights.agg(F.sum("weight")).first()[0] < 0 else 1.0
     loadings = {"loading": F.col("weight") * sign, "explained_share": F.lit(eigenvalue / total_squares)}
     return kept.join(weights, "symbol").withColumns(loadings).select(*LOADINGS.names)

@@ -53,7 +53,8 @@ def nearest_patterns(
     windows = checkpointed(_windows(priced, length))
     ends = priced.groupBy(*SERIES).agg(F.max("open_time").alias("end_time"))
     index = broadcast_if_small(checkpointed(_index(windows, cell_shapes, max_signs=min(length - 1, MAX_SIGNS))))
-    queries = checkpointed(windows.join(ends, [*SERIES, "end_time"], "left_semi").join(index, "timeframe"))
+    latest = windows.where("may_be_last").join(ends, [*SERIES, "end_time"], "left_semi")
+    queries = checkpointed(latest.join(index, "timeframe"))
 
     members = stack(_probes(queries), _indexed_shapes(windows.join(index.drop("oldest"), "timeframe")))
     tasks = [*CELL, "shape_shard", "query_shard"]
@@ -68,19 +69,23 @@ def _windows(priced: DataFrame, length: int) -> DataFrame:
     """Every stretch of `length` closes that are not all equal, as its `shape`."""
 
     def gather(rows: DataFrame, piece: Piece) -> Outputs:
-        closes = F.collect_list("close").over(piece.last(length))
-        return rows, {"closes": closes, "start_time": piece.earlier("open_time", length - 1)}
+        return rows, {
+            "closes": F.collect_list("close").over(piece.last(length)),
+            "start_time": piece.earlier("open_time", length - 1),
+            "may_be_last": F.lead("open_time").over(piece.window).isNull(),
+        }
 
     stretches = with_rolling(priced, Rolling(length - 1, gather))
     usable = stretches.where(F.col("start_time").isNotNull() & (F.array_min("closes") < F.array_max("closes")))
     shape = F.arrow_udf(_shapes, "array<double>")("closes").alias("shape")
-    return usable.select(*SERIES, "start_time", F.col("open_time").alias("end_time"), shape)
+    return usable.select(*SERIES, "start_time", F.col("open_time").alias("end_time"), "may_be_last", shape)
 
 
 def _index(windows: DataFrame, cell_shapes: int, max_signs: int) -> DataFrame:
     """Per timeframe, its `eras` (first time and number of signs) and its `oldest` window."""
     oldest = F.min(F.struct("end_time", "symbol", "shape")).alias("oldest")
-    hours = windows.groupBy("timeframe", floor_to("end_time", HOUR_MS).alias("hour")).agg(F.count("*").alias("n"), oldest)
+    hour = floor_to("end_time", HOUR_MS).alias("hour")
+    hours = windows.groupBy("timeframe", hour).agg(F.count("*").alias("n"), oldest)
     so_far = F.sum("n").over(Window.partitionBy("timeframe").orderBy("hour"))
     magnitude = F.greatest(F.floor(F.log(so_far / (cell_shapes * PROBED_CELLS)) / math.log(ERA_GROWTH)), F.lit(-1))
     signs = F.least(F.greatest(F.ceil(F.log2(F.sum("n") / cell_shapes)), F.lit(0)), F.lit(max_signs))
@@ -123,7 +128,7 @@ def _shard(members: DataFrame, shard_rows: int) -> DataFrame:
     is_query = F.col("is_query")
     sides = {"shape_shard": ~is_query, "query_shard": is_query}
     sizes = members.groupBy(*CELL).agg(*(F.ceil(F.count_if(side) / shard_rows).alias(n) for n, side in sides.items()))
-    sharded = members.join(sizes.where(F.greatest(*sides) > 1), CELL, "left")
+    sharded = members.join(broadcast_if_small(checkpointed(sizes.where(F.greatest(*sides) > 1))), CELL, "left")
     for name, side in sides.items():
         shards = F.greatest(name, F.lit(1))
         own, every = F.array(F.pmod(F.xxhash64("symbol", "end_time"), shards)), F.sequence(F.lit(0), shards - 1)

@@ -4,9 +4,10 @@ The regression runs on square roots. Ranges have a long right tail, and the squa
 near their median, which is the forecast with the least absolute error.
 """
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import known, log_return, positive
@@ -25,9 +26,9 @@ def range_examples(candles: DataFrame) -> DataFrame:
     """Each candle that has the longest span before it: its `actual_range`, the `previous_range` and the features."""
 
     def describe(rows: DataFrame, piece: Piece) -> Outputs:
-        means = (F.avg("_root").over(piece.last(span, skip=1)) for span in SPANS)
+        means = {name: F.avg("_root").over(piece.last(span, skip=1)) for name, span in zip(FEATURES, SPANS)}
         previous = F.when(piece.rows_before() >= max(SPANS), piece.earlier("actual_range"))
-        return rows.withColumn("_root", F.sqrt("actual_range")), {"previous_range": previous, **dict(zip(FEATURES, means))}
+        return rows.withColumn("_root", F.sqrt("actual_range")), {"previous_range": previous, **means}
 
     sound = candles.where(positive("low") & (known("high") >= F.col("low")))
     ranges = sound.select(*CANDLE_KEY, log_return("high", "low").alias("actual_range"))
@@ -40,15 +41,16 @@ def train_range_model(training: DataFrame, path: str) -> None:
     # Series that never move say nothing about the weights, and alone they would make the fit singular.
     moving = training.where(F.col(FEATURES[-1]) > 0)
     if moving.count() >= MIN_TRAINING_EXAMPLES:
-        points = moving.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.sqrt("actual_range").alias("label"))
+        features = array_to_vector(F.array(*FEATURES)).alias("features")
+        points = moving.select(features, F.sqrt("actual_range").alias("label"))
         weights = LinearRegression(fitIntercept=False, solver="normal").fit(points).coefficients.tolist()
-    model = training.sparkSession.range(0, 1, 1, 1).select(*(F.lit(w).alias(name) for name, w in zip(FEATURES, weights)))
-    model.write.parquet(path)
+    model = pa.Table.from_pylist([dict(zip(FEATURES, weights))])
+    training.sparkSession.createDataFrame(model).write.parquet(path)
 
 
-def forecast_ranges(spark: SparkSession, examples: DataFrame, path: str) -> DataFrame:
+def forecast_ranges(examples: DataFrame, path: str) -> DataFrame:
     """Add the `predicted_range` under the model saved at `path`."""
-    weights = spark.read.parquet(path).first()
+    weights = examples.sparkSession.read.parquet(path).first()
     root = F.greatest(sum(F.col(name) * weights[name] for name in FEATURES), F.lit(0.0))
     return examples.withColumn("predicted_range", F.pow(root, 2)).drop(*FEATURES)
 

@@ -66,7 +66,9 @@ def train_rebound_model(training: DataFrame, path: str) -> float | None:
     if base_rate in (None, 0.0, 1.0):
         return None
     # Spark weighs half the sum of squares by `regParam`.
-    learner = LogisticRegression(labelCol="rebound", regParam=2 * PENALTY, standardization=False, tol=1e-13, maxIter=200)
+    learner = LogisticRegression(
+        labelCol="rebound", regParam=2 * PENALTY, standardization=False, tol=1e-13, maxIter=200
+    )
     learner.fit(labelled).save(path)
     return base_rate
 

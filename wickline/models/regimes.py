@@ -41,13 +41,13 @@ def assign_regimes(traits: DataFrame, regimes: int = 6, seed: int = 7) -> DataFr
 
     One pass reduces the rows to the grid, so the iterations of k-means never go over the rows themselves.
     """
+    if traits.isEmpty():
+        return traits.withColumn("regime", F.lit(0))
     cells = traits.groupBy(*(F.floor(F.col(name) * GRID_STEPS) for name in TRAITS)).agg(
         array_to_vector(F.array(*(F.avg(name) for name in TRAITS))).alias("features"), F.count("*").alias("weight")
     )
-    if traits.isEmpty():
-        return traits.withColumn("regime", F.lit(0))
-    learner = KMeans(k=regimes, weightCol="weight", predictionCol="regime", seed=seed, tol=1e-3, maxIter=100)
-    return learner.fit(cells).transform(traits.withColumn("features", array_to_vector(F.array(*TRAITS)))).drop("features")
+    model = KMeans(k=regimes, weightCol="weight", predictionCol="regime", seed=seed, tol=1e-3, maxIter=100).fit(cells)
+    return model.transform(traits.withColumn("features", array_to_vector(F.array(*TRAITS)))).drop("features")
 
 
 def regime_centres(assigned: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from wickline.indicators.trend import RANGE_COLUMNS
 from wickline.models.features import clipped
 from wickline.operators.axis import Axis
 from wickline.operators.frames import stack
+from wickline.operators.joins import broadcast_if_small
 from wickline.operators.running import latest, with_earlier
 from wickline.schemas import CANDLE_KEY, SERIES
 from wickline.session import checkpointed, send_with_tasks
@@ -92,7 +93,8 @@ def train_walk_forward(examples: DataFrame, retrain_ms: int = RETRAIN_MS) -> Dat
     so_far = Window.partitionBy("timeframe").orderBy("trained_ms")
     totals = per_date.select(*MODEL, F.array(*(F.sum(name).over(so_far) for name in products)).alias("sums"))
     # The first sum is that of the bias times itself, which counts the examples.
-    ready = totals.withColumn("examples", F.col("sums")[0].cast("long")).where(F.col("examples") >= MIN_TRAINING_EXAMPLES)
+    count = F.col("sums")[0].cast("long")
+    ready = totals.where(count >= MIN_TRAINING_EXAMPLES).withColumn("examples", count)
     return ready.select(*MODEL, "examples", F.pandas_udf(_ridge_weights, "array<double>")("sums").alias("weights"))
 
 
@@ -109,7 +111,8 @@ def _ridge_weights(sums: pd.Series) -> pd.Series:
 def score_walk_forward(examples: DataFrame, models: DataFrame, retrain_ms: int = RETRAIN_MS) -> DataFrame:
     """Each candle's `score` and `signal` under the last model trained before it closed, beside what then happened."""
     score = sum(F.col(name) * F.col("weights")[place] for place, name in enumerate(FEATURES))
-    scored = examples.select("*", _training_date("close_time", retrain_ms)).join(models, MODEL).withColumn("score", score)
+    dated = examples.select("*", _training_date("close_time", retrain_ms))
+    scored = dated.join(broadcast_if_small(models), MODEL).withColumn("score", score)
     signal = F.when(F.col("score") > SIGNAL_EDGE, "buy").when(F.col("score") < -SIGNAL_EDGE, "sell").otherwise("hold")
     return scored.select(*CANDLE_KEY, "trained_ms", "score", signal.alias("signal"), "forward_return")
 

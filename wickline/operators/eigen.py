@@ -64,7 +64,8 @@ def _multiply(lines: DataFrame, block: np.ndarray) -> np.ndarray:
                 part = batch.slice(start, ROWS_PER_PRODUCT)
                 used, column = np.unique(part["place"].flatten(), return_inverse=True)
                 dense = np.zeros((part.num_rows, len(used)))
-                dense[np.repeat(np.arange(part.num_rows), part["place"].value_lengths()), column] = part["value"].flatten()
+                row = np.repeat(np.arange(part.num_rows), part["place"].value_lengths())
+                dense[row, column] = part["value"].flatten()
                 total[used] += dense.T @ (dense @ shared.value[used])
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "part": total.ravel()[cells]})

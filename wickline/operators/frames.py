@@ -5,9 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
-
-from wickline.functions.numbers import known
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 def normalize_columns(rows: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
@@ -34,11 +32,13 @@ def normalize_columns(rows: DataFrame, renames: Mapping[str, str] | None = None)
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its types. NaN and absent columns become null; extra ones go."""
     given = set(rows.columns)
-    columns = []
-    for field in schema:
-        value = (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType.simpleString())
-        columns.append((known(value) if isinstance(field.dataType, DoubleType) else value).alias(field.name))
-    return rows.select(*columns)
+
+    def expression(field: StructField) -> str:
+        source = f"`{field.name}`" if field.name in given else "NULL"
+        value = f"CAST({source} AS {field.dataType.simpleString()})"
+        return f"nanvl({value}, NULL)" if isinstance(field.dataType, DoubleType) else value
+
+    return rows.selectExpr(*(f"{expression(field)} AS `{field.name}`" for field in schema))
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -14,8 +14,10 @@ MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_ROWS = 100_000
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner, left or semi join in which the rows of hot keys are spread over tasks by their `spread_by` column.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left or semi join that spreads the rows of hot keys over tasks by their `spread_by` columns.
 
     The keys are counted first, and only the hot ones' rows of `table` are copied to each salt.
     """
@@ -26,11 +28,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
     if not hot:
         return rows.join(table, list(keys), how)
     salts = F.when(digest.isin(list(hot)), max(hot.values()) // hot_rows + 1).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored or checkpointed table for broadcast if a count shows it small; otherwise leave it to be shuffled."""
+    """Mark a stored or checkpointed table for broadcast if a count shows it small; else it is shuffled."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

@@ -111,7 +111,7 @@ def split_into_pieces(rows: DataFrame, lookbacks: dict[tuple[str, ...], int], ax
 
     slotted = rows.withColumn("_slot", axis.slot())
     if long_series and sum(series.slots for series in long_series) <= MAX_BROADCAST_SLOTS:
-        listed = slotted.where(F.xxhash64(*axis.keys).isin([series.digest for series in long_series]))
+        listed = slotted.where(F.col(axis.keys[0]).isin(list({series.first_key for series in long_series})))
         routes = F.broadcast(_routes(listed, lookbacks, axis.keys, piece_rows))
     else:
         routes = _routes(slotted, lookbacks, axis.keys, piece_rows)
@@ -130,11 +130,11 @@ def _has(needs: Sequence[str]) -> Column:
 
 
 def _long_series(rows: DataFrame, axis: Axis, piece_rows: int) -> DataFrame:
-    """The series that exceed one piece: a `digest` of their keys and an upper bound on their `slots`."""
+    """The series that exceed one piece: their `first_key` and an upper bound on their `slots`."""
     spanned = F.floor((F.max(axis.position) - F.min(axis.position)) / axis.slot_width) + 2
     sizes = rows.groupBy(*axis.keys).agg(F.count("*").alias("_rows"), spanned.alias("_spanned"))
     return sizes.where(F.col("_rows") > piece_rows).select(
-        F.xxhash64(*axis.keys).alias("digest"), F.least("_rows", "_spanned").alias("slots")
+        F.col(axis.keys[0]).alias("first_key"), F.least("_rows", "_spanned").alias("slots")
     )
 
 

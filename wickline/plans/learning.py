@@ -37,13 +37,15 @@ def rebound_classifier(
     return scored
 
 
-def range_forecast(spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS, home: str | None = None) -> DataFrame:
+def range_forecast(
+    spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS, home: str | None = None
+) -> DataFrame:
     """Learn from the candles before the cutoff to forecast a candle's range, and forecast the later ones."""
     model_path = f"{job_home(spark, home, 'ranges')}/range_model"
     examples = checkpointed(ranges.range_examples(read_table(spark, data_dir, "candles")))
     is_old = F.col("open_time") < cutoff_ms
     ranges.train_range_model(examples.where(is_old), model_path)
-    forecasts = ranges.forecast_ranges(spark, examples.where(~is_old), model_path)
+    forecasts = ranges.forecast_ranges(examples.where(~is_old), model_path)
     log.info("Mean absolute error on later candles: %s", ranges.absolute_errors(forecasts).asDict())
     return forecasts
 

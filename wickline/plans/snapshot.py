@@ -1,11 +1,11 @@
 """What all jobs over a snapshot share: its clock, and a home for the tables they write."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wickline.session import scratch_folder
 from wickline.sources.tables import read_table, table_path
+from wickline.storage.alert_book import Ledger
 from wickline.storage.files import Files
-from wickline.storage.tables import Table
 
 # The clock that jobs use unless given another, so that their results can be repeated: 2024-01-29 06:10 UTC.
 SNAPSHOT_MS = 1_706_508_600_000
@@ -19,13 +19,13 @@ def job_home(spark: SparkSession, home: str | None, job: str) -> str:
     return home or scratch_folder(spark, job)
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the snapshot holds that table."""
-    return Files(spark, data_dir).exists(table_path(data_dir, name))
+def optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A table that the snapshot may lack, as it lacks candles and alerts before the tracker's first pass."""
+    return read_table(spark, data_dir, name) if Files(spark, data_dir).exists(table_path(data_dir, name)) else None
 
 
-def seed(table: Table, data_dir: str, name: str) -> None:
-    """Start a table as a copy of the snapshot's, or empty if that has none, unless an earlier run has left it."""
-    if not table.exists() and has_table(table.spark, data_dir, name):
-        table.load(read_table(table.spark, data_dir, name))
-    table.create()
+def take_over_alerts(ledger: Ledger, data_dir: str) -> Ledger:
+    """Add the snapshot's alerts to a ledger, so that they are not raised again."""
+    if (alerts := optional_table(ledger.spark, data_dir, "alerts")) is not None:
+        ledger.append(alerts)
+    return ledger

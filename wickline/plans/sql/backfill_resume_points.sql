@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT *, count(*) OVER page AS fetches, list_max([if(isnan(bar[1]), NULL, bar[1]) FOR bar IN bars])::BIGINT AS newest
+    SELECT *, count(*) OVER page AS fetches,
+           list_max([if(isnan(bar[1]), NULL, bar[1]) FOR bar IN bars])::BIGINT AS newest
     FROM history_pages
     WINDOW page AS (PARTITION BY backfill_id, pair, timeframe, page_no)
     QUALIFY row_number() OVER (page ORDER BY fetched_ms DESC, page_id DESC) = 1

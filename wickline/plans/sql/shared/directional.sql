@@ -14,7 +14,8 @@ sums AS (
     SELECT symbol, timeframe, 14::BIGINT AS i, sum(tr) AS s_tr, sum(plus) AS s_plus, sum(minus) AS s_minus
     FROM directed WHERE i <= 14 GROUP BY symbol, timeframe HAVING count(*) = 14
     UNION ALL
-    SELECT d.symbol, d.timeframe, d.i, s_tr - s_tr / 14 + tr, s_plus - s_plus / 14 + plus, s_minus - s_minus / 14 + minus
+    SELECT d.symbol, d.timeframe, d.i,
+           s_tr - s_tr / 14 + tr, s_plus - s_plus / 14 + plus, s_minus - s_minus / 14 + minus
     FROM sums s JOIN directed d ON d.symbol = s.symbol AND d.timeframe = s.timeframe AND d.i = s.i + 1
 ),
 shares AS MATERIALIZED (

@@ -3,7 +3,8 @@ SELECT file_path, row_no, string_split(file_path, '/') AS parts, parts[-6] AS sy
        coalesce(
            timestamp_ms,
            epoch_ms(timestamp_ts),
-           if(length(date_text) IN (10, 19), epoch_ms(try_strptime(date_text, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])), NULL),
+           if(length(date_text) IN (10, 19),
+              epoch_ms(try_strptime(date_text, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])), NULL),
            epoch_ms(datetime_ts)
        ) AS open_time,
        open, high, low, close, volume

@@ -15,6 +15,8 @@ polled AS (
     FROM (FROM known QUALIFY row_number() OVER (PARTITION BY revision ORDER BY open_time DESC) <= 30)
     GROUP BY ALL
 ),
-moved AS (SELECT *, [closes[k + 1] - closes[k] FOR k IN range(1, len(closes))] AS changes FROM polled WHERE len(closes) > 14)
+moved AS (
+    SELECT *, [closes[k + 1] - closes[k] FOR k IN range(1, len(closes))] AS changes FROM polled WHERE len(closes) > 14
+)
 SELECT symbol, timeframe, open_time, closes[-1] AS close, $rsi_of_changes AS rsi, revision
 FROM moved WHERE rsi IS NOT NULL

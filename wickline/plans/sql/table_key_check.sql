@@ -8,6 +8,7 @@ counted AS (
 )
 SELECT table_name, coalesce(sum(n), 0)::BIGINT AS row_count,
        coalesce(sum(n) FILTER (NOT whole), 0)::BIGINT AS null_key_rows, count(*) FILTER (whole) AS distinct_keys,
-       count(*) FILTER (whole AND n > 1) AS repeated_keys, coalesce(sum(n - 1) FILTER (whole), 0)::BIGINT AS surplus_rows
+       count(*) FILTER (whole AND n > 1) AS repeated_keys,
+       coalesce(sum(n - 1) FILTER (whole), 0)::BIGINT AS surplus_rows
 FROM (SELECT unnest(['candles', 'alerts', 'candle_updates']) AS table_name) LEFT JOIN counted USING (table_name)
 GROUP BY table_name

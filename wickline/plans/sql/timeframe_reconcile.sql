@@ -4,7 +4,8 @@ WITH whole AS (
 rolled AS (
     SELECT c.symbol, c.timeframe, c.open_time, f.timeframe AS finer_timeframe,
            [c.open, c.high, c.low, c.close, c.volume] AS stored,
-           [arg_min(f.open, f.open_time), max(f.high), min(f.low), arg_max(f.close, f.open_time), sum(f.volume)] AS built
+           [arg_min(f.open, f.open_time), max(f.high), min(f.low),
+            arg_max(f.close, f.open_time), sum(f.volume)] AS built
     FROM whole c
     JOIN whole f ON f.symbol = c.symbol
         AND f.timeframe = CASE c.timeframe WHEN '5m' THEN '1m' WHEN '15m' THEN '5m' WHEN '1h' THEN '15m' END

@@ -1,22 +1,23 @@
 """Jobs that fill, read and check the candle store."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wickline.analytics import quality
 from wickline.analytics.revisions import version_history
 from wickline.functions.times import to_epoch_ms
 from wickline.operators.frames import stack
-from wickline.plans.snapshot import SNAPSHOT_MS, has_table, job_home, seed
+from wickline.plans.snapshot import SNAPSHOT_MS, job_home, optional_table
 from wickline.schemas import ALERT_KEY, CANDLE_KEY, INPUT_TABLES, OHLCV, SERIES
 from wickline.session import checkpointed
 from wickline.sources.history import history_candles
 from wickline.sources.tables import read_table, read_timeframes, table_path
 from wickline.sources.updates import as_candles
 from wickline.storage.alert_book import Ledger
-from wickline.storage.candle_store import CandleStore, series_range
+from wickline.storage.candle_store import CandleStore, in_range
 from wickline.storage.tables import Table, require_columns, write_table
 from wickline.tracker.alerts import newest_candles
 from wickline.tracker.run import TrackerPaths
@@ -54,9 +55,9 @@ def candle_range_read(
     symbol: str = CHART_SYMBOL,
     panels: Sequence[tuple[str, int | None, int | None]] = CHART_PANELS,
 ) -> DataFrame:
-    """One symbol's candles for each panel in turn, in time order within it."""
-    candles = read_table(spark, data_dir, "candles")
-    return stack(*(series_range(candles, symbol, *panel) for panel in panels))
+    """One symbol's candles for all panels from a single scan, each timeframe in time order."""
+    wanted = reduce(or_, (in_range(symbol, *panel) for panel in panels))
+    return read_table(spark, data_dir, "candles").where(wanted).orderBy("timeframe", "open_time")
 
 
 def latest_n_bars(spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS, count: int = 30) -> DataFrame:
@@ -122,14 +123,12 @@ def chronological_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str, home: str) -> CandleStore:
-    store = CandleStore(spark, TrackerPaths.under(home).candles)
-    seed(store, data_dir, "candles")
-    return store
+    return CandleStore(spark, TrackerPaths.under(home).candles, optional_table(spark, data_dir, "candles"))
 
 
 def _open_checked(spark: SparkSession, data_dir: str, name: str, substitute: Table | None = None) -> DataFrame:
     path = table_path(data_dir, name)
-    if substitute is not None and not has_table(spark, data_dir, name):
+    if substitute is not None and optional_table(spark, data_dir, name) is None:
         substitute.create()
         substitute.check_schema()
         return substitute.read()

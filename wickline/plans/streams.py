@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.plans.snapshot import seed
+from wickline.plans.snapshot import optional_table, take_over_alerts
 from wickline.schemas import OHLCV
 from wickline.session import scratch_folder
 from wickline.sources.tables import read_table, read_timeframes
@@ -26,8 +26,7 @@ def stream_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the store current from the stream of revisions. Returns the resulting store."""
-    job = CandleUpserts(spark, scratch_folder(spark, "live-upserts"))
-    seed(job.store, data_dir, "candles")
+    job = CandleUpserts(spark, scratch_folder(spark, "live-upserts"), optional_table(spark, data_dir, "candles"))
     replay(job, read_table(spark, data_dir, "candle_updates"), "revision")
     return job.store.candles("revision")
 
@@ -50,7 +49,7 @@ def stream_alerts_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the stream of revisions raises, each exactly once."""
     rule = OversoldRule(read_timeframes(spark, data_dir))
     job = RevisionAlerts(spark, scratch_folder(spark, "live-alerts"), read_table(spark, data_dir, "channels"), rule)
-    seed(job.ledger, data_dir, "alerts")
+    take_over_alerts(job.ledger, data_dir)
     replay(job, read_table(spark, data_dir, "candle_updates"), "revision")
     return job.raised()
 

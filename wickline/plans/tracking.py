@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.messages import alert_message as message_text
 from wickline.functions.momentum import is_oversold
-from wickline.plans.snapshot import SNAPSHOT_MS, job_home, seed
+from wickline.plans.snapshot import SNAPSHOT_MS, job_home, optional_table, take_over_alerts
 from wickline.schemas import ALERT_KEY, CANDLE_KEY
 from wickline.sources.tables import read_table, read_timeframes
 from wickline.storage.alert_book import Ledger, Outbox
@@ -17,8 +17,7 @@ from wickline.tracker.run import SKIPPED_SERIES, Tracker, TrackerPaths
 def tracker_run(spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS, home: str | None = None) -> DataFrame:
     """One whole pass: refresh every stale watched series, then raise each new oversold alert. Returns those alerts."""
     tracker = _tracker(spark, data_dir, job_home(spark, home, "tracker"), read_table(spark, data_dir, "channels"))
-    seed(tracker.store, data_dir, "candles")
-    seed(tracker.ledger, data_dir, "alerts")
+    take_over_alerts(tracker.ledger, data_dir)
     watchlist, polls = read_table(spark, data_dir, "watchlist"), read_table(spark, data_dir, "exchange_polls")
     return tracker.run(watchlist, polls, now_ms).drop("alert_type")
 
@@ -28,7 +27,6 @@ def refresh_candles(
 ) -> DataFrame:
     """Refresh every stale watched series from its newest poll. Returns the resulting candle store."""
     tracker = _tracker(spark, data_dir, job_home(spark, home, "refresh"))
-    seed(tracker.store, data_dir, "candles")
     tracker.refresh(read_table(spark, data_dir, "watchlist"), read_table(spark, data_dir, "exchange_polls"), now_ms)
     return tracker.store.candles()
 
@@ -103,7 +101,8 @@ def oversold_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unsent_alerts(spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS) -> DataFrame:
     """A dry run of the alert check: the keys it would add to the ledger."""
-    return not_yet_raised(_due_alerts(spark, data_dir, now_ms), read_table(spark, data_dir, "alerts")).select(*ALERT_KEY)
+    due = _due_alerts(spark, data_dir, now_ms).select(*ALERT_KEY)
+    return not_yet_raised(due, read_table(spark, data_dir, "alerts"))
 
 
 def alert_message(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +111,12 @@ def alert_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tracker(spark: SparkSession, data_dir: str, home: str, channels: DataFrame | None = None) -> Tracker:
-    return Tracker(spark, TrackerPaths.under(home), channels, OversoldRule(read_timeframes(spark, data_dir)))
+    rule, candles = OversoldRule(read_timeframes(spark, data_dir)), optional_table(spark, data_dir, "candles")
+    return Tracker(spark, TrackerPaths.under(home), channels, rule, initial_candles=candles)
 
 
 def _ledger(spark: SparkSession, data_dir: str, paths: TrackerPaths) -> Ledger:
-    ledger = Ledger(spark, paths.ledger)
-    seed(ledger, data_dir, "alerts")
-    return ledger
+    return take_over_alerts(Ledger(spark, paths.ledger), data_dir)
 
 
 def _due_alerts(spark: SparkSession, data_dir: str, now_ms: int) -> DataFrame:

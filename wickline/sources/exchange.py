@@ -27,14 +27,13 @@ def newest_polls(polls: DataFrame, now_ms: int) -> DataFrame:
 
 def poll_bars(polls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One typed row per usable bar of each poll, with its log return. A poll landed twice counts once."""
-    bars = F.col("bars")
-    neighbours = F.transform(bars, lambda bar, place: F.struct(bar.alias("bar"), F.get(bars, place - 1).alias("before")))
+    predecessor = F.get("bars", F.col("position") - 1)
     return (
         polls.where(~has_failed())
         .dropDuplicates(["poll_id"])
-        .select("poll_id", "pair", "timeframe", F.posexplode(neighbours).alias("position", "at"))
-        .where(is_usable("at.bar", "at.before"))
-        .select("*", *bar_fields("at.bar"))
+        .select("*", F.posexplode("bars").alias("position", "bar"))
+        .where(is_usable("bar", predecessor))
+        .select("*", *bar_fields("bar"))
         .select(
             "poll_id",
             "position",
@@ -43,7 +42,7 @@ def poll_bars(polls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
             "open_time",
             F.timestamp_millis("open_time").alias("timestamp"),
             *OHLCV,
-            log_return("close", bar_field("at.before", "close")).alias("returns"),
+            log_return("close", bar_field(predecessor, "close")).alias("returns"),
             local_time_text("open_time", zone).alias("local_time"),
         )
     )

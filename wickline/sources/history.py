@@ -54,7 +54,8 @@ def history_candles(pages: DataFrame, period: int = WILDER_PERIOD, zone: str = L
     The store knows a pair by its base alone, so of the pairs sharing a base the first by name serves it.
     """
     serving = pages.groupBy(base_asset("pair"), "timeframe").agg(F.min("pair").alias("pair"))
-    bars = dated_bars(pages.join(serving, ["pair", "timeframe"], "left_semi")).withColumn("symbol", base_asset("symbol"))
+    served = pages.join(serving, ["pair", "timeframe"], "left_semi")
+    bars = dated_bars(served).withColumn("symbol", base_asset("symbol"))
     priced = keep_greatest(bars, CANDLE_KEY, PAGE_ORDER).where(positive("close")).select(*CANDLE_KEY, *OHLCV)
     rated = priced.transform(rsi(period=period)).where(F.col("rsi").isNotNull())
     return rated.withColumn("local_time", local_time_text("open_time", zone)).select(*CANDLES.names)

@@ -7,7 +7,6 @@ rows*, which have a column for every kind of time.
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -69,10 +68,10 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from pa.concat_tables(files).combine_chunks().to_batches(max_chunksize=100_000)
 
 
-def _decode(uri: str, content: pa.Buffer) -> pa.Table:
+def _decode(path: str, content: pa.Buffer) -> pa.Table:
     stored = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
     found = {_lake_column(field): values for field, values in zip(stored.schema, stored.columns)}
-    found["file_path"] = pa.repeat("/".join(unquote(uri).split("/")[-len(FOLDER_KEYS) - 2 :]), len(stored))
+    found["file_path"] = pa.repeat("/".join(path.split("/")[-len(FOLDER_KEYS) - 2 :]), len(stored))
     found.setdefault("row_no", pa.array(np.arange(len(stored))))
     if "date_text" in found and pa.types.is_timestamp(found["date_text"].type):
         found["date_text"] = found["date_text"].cast(pa.timestamp("s"), safe=False)

@@ -35,8 +35,8 @@ def accepted_updates(updates: DataFrame) -> DataFrame:
     return as_candles(updates, schema=CANDLE_UPDATES).dropna(subset=list(CANDLE_KEY))
 
 
-def rejected_updates(updates: DataFrame) -> DataFrame:
-    """The other updates as they were handed in, with a `reason` that names what each one lacks."""
+def rejection() -> Column:
+    """Why an update is not accepted, naming each key column that it lacks; null if it is."""
     key = {"symbol": F.col("symbol"), "timeframe": F.col("timeframe"), "open_time": to_epoch_ms("open_time")}
-    reason = F.concat_ws(",", *(F.when(value.isNull(), f"missing_{name}") for name, value in key.items()))
-    return updates.withColumn("reason", reason).where(F.col("reason") != "")
+    lacking = F.concat_ws(",", *(F.when(value.isNull(), f"missing_{name}") for name, value in key.items()))
+    return F.nullif(lacking, F.lit(""))

@@ -33,7 +33,7 @@ class Ledger(AppendOnceTable):
         if not fresh.isEmpty():
             if outbox is not None:
                 outbox.queue(fresh)
-            self._fill(conform(fresh, self.schema))
+            self._add(conform(fresh, self.schema))
         return fresh
 
 

@@ -11,7 +11,7 @@ from wickline.functions.timeframes import Timeframes
 from wickline.functions.times import utc_date
 from wickline.schemas import CANDLE_KEY, CANDLE_UPDATES, CANDLES, LONG, TEXT, schema
 from wickline.settings import DAY_MS
-from wickline.sources.updates import accepted_updates, rejected_updates
+from wickline.sources.updates import accepted_updates, rejection
 from wickline.storage.tables import AppendOnceTable, UpsertTable
 
 log = logging.getLogger(__name__)
@@ -41,23 +41,22 @@ def _folders(timeframe: Column, open_time: Column) -> dict[str, Column]:
     return {"bar_minutes": minutes, "period": period}
 
 
-def series_range(
-    candles: DataFrame, symbol: str, timeframe: str, start_ms: int | None = None, end_ms: int | None = None
-) -> DataFrame:
-    """One series in time order. Both bounds on `open_time` are optional and inclusive."""
+def in_range(symbol: str, timeframe: str, start_ms: int | None = None, end_ms: int | None = None) -> Column:
+    """Whether a candle belongs to that series and lies within the bounds, which are optional and inclusive."""
     wanted = (F.col("symbol") == symbol) & (F.col("timeframe") == timeframe)
     if start_ms is not None:
         wanted &= F.col("open_time") >= start_ms
     if end_ms is not None:
         wanted &= F.col("open_time") <= end_ms
-    return candles.where(wanted).orderBy("open_time")
+    return wanted
 
 
 class CandleStore(UpsertTable):
     """Candles filed by bar length and period. New bars fall in the latest periods, so history is not rewritten."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORED_CANDLES, CANDLE_KEY, _folders(F.col("timeframe"), F.col("open_time")))
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
+        folders = _folders(F.col("timeframe"), F.col("open_time"))
+        super().__init__(spark, path, STORED_CANDLES, CANDLE_KEY, folders, initial)
 
     def candles(self, *provenance: str) -> DataFrame:
         """The stored candles, with the named provenance columns."""
@@ -66,24 +65,24 @@ class CandleStore(UpsertTable):
     def read_series(
         self, symbol: str, timeframe: str, start_ms: int | None = None, end_ms: int | None = None
     ) -> DataFrame:
-        """`series_range` of the store, opening only the folders that can hold it."""
+        """The candles `in_range`, in time order. Only the folders that can hold them are opened."""
         first, last = (_folders(F.lit(timeframe), F.lit(ms).cast("long")) for ms in (start_ms, end_ms))
         nearby = F.col("bar_minutes") == first["bar_minutes"]
         if start_ms is not None:
             nearby &= F.col("period") >= first["period"]
         if end_ms is not None:
             nearby &= F.col("period") <= last["period"]
-        candles = self.read_with_folders().where(nearby).select(*CANDLES.names)
-        return series_range(candles, symbol, timeframe, start_ms, end_ms)
+        wanted = self.read_with_folders().where(nearby & in_range(symbol, timeframe, start_ms, end_ms))
+        return wanted.select(*CANDLES.names).orderBy("open_time")
 
     def merge_updates(self, updates: DataFrame, quarantine_path: str) -> MergeReport:
         """Merge collectors' updates, keeping those without a whole key in a quarantine table.
 
         The highest revision of a key holds, stored or incoming, so order and repetition do not matter.
         """
-        rejected = rejected_updates(updates)
-        report = MergeReport(updates.count(), rejected.count())
+        report = MergeReport(*updates.agg(F.count("*"), F.count(rejection())).first())
         if report.rejected:
+            rejected = updates.withColumn("reason", rejection()).dropna(subset="reason")
             AppendOnceTable(self.spark, quarantine_path, REJECTED_UPDATES, ["revision"]).append(rejected)
         self.upsert(accepted_updates(updates), precedence=["revision"])
         log.info("Merged updates into %s: %s", self.path, report)

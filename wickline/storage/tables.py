@@ -2,12 +2,14 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.operators.frames import collect_at_most, conform, empty, stack
+from wickline.operators.joins import look_up
 from wickline.operators.ranking import keep_greatest
 from wickline.session import checkpointed, task_count
 from wickline.storage.files import Files
@@ -20,11 +22,23 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as a new table and return what it holds."""
+    """Write `rows` as a new table and return what it holds. An existing table is never overwritten."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def require_columns(found: StructType, declared: StructType, table: str) -> None:
+    """Raise unless `found` has every declared column in its declared type."""
+    types = {field.name: field.dataType.simpleString() for field in found}
+    problems = [
+        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'absent')}"
+        for field in declared
+        if types.get(field.name) != field.dataType.simpleString()
+    ]
+    if problems:
+        raise ValueError(f"{table} does not match its schema: {'; '.join(problems)}")
+
+
 class Table:
     """A table that reads as empty until it is written."""
 
@@ -44,15 +58,9 @@ class Table:
         if not self.exists():
             empty(self.spark, self.schema).write.mode("append").parquet(self._home_of_empty_file())
 
-    def load(self, rows: DataFrame) -> None:
-        """Fill a new table with rows whose keys are known to be unique."""
-        if self.exists():
-            raise FileExistsError(f"{self.path} already holds a table")
-        self._fill(conform(rows, self.schema))
-
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        return self._scan(self.schema)
+        return self._scan(self.schema) if self.exists() else empty(self.spark, self.schema)
 
     def check_schema(self) -> None:
         """Raise if the stored files lack a declared column or hold it in another type."""
@@ -60,27 +68,12 @@ class Table:
             require_columns(self.spark.read.parquet(self.path).schema, self.schema, self.path)
 
     def _scan(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path) if self.exists() else empty(self.spark, schema)
-
-    def _fill(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def _home_of_empty_file(self) -> str:
         return self.path
 
 
-def require_columns(found: StructType, declared: StructType, table: str) -> None:
-    """Raise unless `found` has every declared column in its declared type."""
-    types = {field.name: field.dataType.simpleString() for field in found}
-    problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'absent')}"
-        for field in declared
-        if types.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise ValueError(f"{table} does not match its schema: {'; '.join(problems)}")
-
-
 class AppendOnceTable(Table):
     """A log whose rows never change. Appending skips the keys it has, so a repeated append adds nothing."""
 
@@ -95,7 +88,10 @@ class AppendOnceTable(Table):
             rows = checkpointed(self.unseen(rows))
             if rows.isEmpty():
                 return
-        self._fill(rows)
+        self._add(rows)
+
+    def _add(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.path)
 
 
 class UpsertTable(Table):
@@ -107,15 +103,32 @@ class UpsertTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], folders: dict[str, Column]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        folders: dict[str, Column],
+        initial: DataFrame | None = None,
     ):
-        """`folders` gives the partition columns, each as an expression of the key."""
+        """`folders` gives the partition columns as expressions of the key.
+
+        A table that does not exist yet reads as `initial`, and takes those rows over with its first upsert.
+        """
         super().__init__(spark, path, schema, key)
         self.folders = folders
+        self.initial = initial
+        self._layout = [*folders, *key]
         self._staging = f"{self.path}/_staging"
+        self._first_write_marker = f"{self.path}/_FIRST_WRITE"
+
+    def exists(self) -> bool:
+        return super().exists() and not self.files.exists(self._first_write_marker)
 
     def create(self) -> None:
         self.recover()
+        if self.initial is not None and not self.exists():
+            self.upsert(empty(self.spark, self.schema))
         super().create()
 
     def read(self) -> DataFrame:
@@ -124,23 +137,22 @@ class UpsertTable(Table):
     def read_with_folders(self) -> DataFrame:
         """The rows with their partition columns. Filtering on those skips folders."""
         self.recover()
-        return self._scan(self._filed_schema())
+        return self._scan(self._filed_schema) if self.exists() else self._initial_rows()
 
     def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> None:
-        """Add new keys and replace stored rows whole, even with nulls.
+        """Add new keys and replace stored rows whole, even with nulls. An absent table is created.
 
         The row that is greatest in the `precedence` columns holds, and on a tie the incoming one.
         """
         self.recover()
-        rows = conform(rows, self.schema)
         if not self.exists():
-            self._fill(keep_greatest(rows, self.key, precedence or self.key))
+            self._write_first(self._merge(self._initial_rows(), self._filed(rows), precedence))
             return
-        incoming = checkpointed(rows.withColumns(self.folders))
+        # The folders that are read must be just those that get rewritten, so the rows must not change in between.
+        incoming = checkpointed(self._filed(rows))
         stored = self._stored_beside(incoming)
         if stored is not None:
-            rivals = stack(stored, incoming.withColumn("_incoming", F.lit(True)))
-            self._replace_folders(keep_greatest(rivals, self.key, [*precedence, "_incoming"]).drop("_incoming"))
+            self._replace_folders(self._merge(stored, incoming, precedence))
 
     def foresee(self, rows: DataFrame) -> DataFrame:
         """The keys of `rows` with the `action` that an upsert would now take: `inserted` or `replaced`."""
@@ -152,15 +164,19 @@ class UpsertTable(Table):
         for name in self.files.names(self._staging):
             copy = f"{self._staging}/{name}"
             if self.files.exists(f"{copy}/_COMPLETE") and not self.files.exists(f"{copy}/_PUBLISHED"):
-                self._publish(self.spark.read.schema(self._filed_schema()).parquet(copy))
+                self._write_folders(self.spark.read.schema(self._filed_schema).parquet(copy))
                 self.files.touch(f"{copy}/_PUBLISHED")
 
-    def _fill(self, rows: DataFrame) -> None:
-        self._publish(rows.withColumns(self.folders))
-
+    @cached_property
     def _filed_schema(self) -> StructType:
         return empty(self.spark, self.schema).withColumns(self.folders).schema
 
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumns(self.folders)
+
+    def _initial_rows(self) -> DataFrame:
+        return empty(self.spark, self._filed_schema) if self.initial is None else self._filed(self.initial)
+
     def _stored_beside(self, incoming: DataFrame) -> DataFrame | None:
         """The stored rows of the folders that `incoming` falls in; None if it has no rows."""
         folder = F.concat_ws("/", *self.folders).alias("_folder")
@@ -168,25 +184,41 @@ class UpsertTable(Table):
         listed = collect_at_most(touched, MAX_LISTED_FOLDERS)
         if listed == []:
             return None
-        stored = self._scan(incoming.schema)
+        stored = self._scan(self._filed_schema)
         if listed is None:
-            return stored.select("*", folder).join(checkpointed(touched), "_folder", "left_semi").drop("_folder")
+            return look_up(stored.select("*", folder), touched, ["_folder"], self.key, "left_semi").drop("_folder")
         return stored.where(folder.isin([row[0] for row in listed]))
 
+    def _merge(self, stored: DataFrame, incoming: DataFrame, precedence: Sequence[str]) -> DataFrame:
+        """The winning rows, from one range shuffle.
+
+        It brings rivals together, spreads a large folder over tasks, and gives each file a narrow span of keys
+        that readers can skip by.
+        """
+        rivals = stack(stored, incoming.withColumn("_incoming", F.lit(True)))
+        ranged = rivals.repartitionByRange(task_count(self.spark), *self._layout)
+        return keep_greatest(ranged, self._layout, [*precedence, "_incoming"]).drop("_incoming")
+
+    def _write_first(self, merged: DataFrame) -> None:
+        """There is nothing stored to lose, so a marker is enough: while it stands, the table counts as absent."""
+        self.files.touch(self._first_write_marker)
+        self._write_folders(merged)
+        self.files.remove(self._first_write_marker)
+        super().create()
+
     def _replace_folders(self, merged: DataFrame) -> None:
         copy = f"{self._staging}/{uuid.uuid4().hex}"
         staged = write_table(merged, copy)
         self.files.touch(f"{copy}/_COMPLETE")
-        self._publish(staged)
+        self._write_folders(staged)
         # The marker goes first, so that a half-removed copy can never pass for a complete one.
         self.files.remove(f"{copy}/_COMPLETE")
         self.files.remove(copy)
 
-    def _publish(self, rows: DataFrame) -> None:
-        # Ranges spread a large folder over tasks and give each file a narrow span of keys for readers to skip by.
-        layout = [*self.folders, *self.key]
-        arranged = rows.repartitionByRange(task_count(self.spark), *layout).sortWithinPartitions(*layout)
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write_folders(self, rows: DataFrame) -> None:
+        # Into an empty table, appending moves whole trees into place where overwriting moves every folder.
+        mode = "overwrite" if self.files.holds_data(self.path) else "append"
+        writer = rows.sortWithinPartitions(*self._layout).write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.folders).parquet(self.path)
 
     def _home_of_empty_file(self) -> str:

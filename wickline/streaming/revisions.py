@@ -23,9 +23,9 @@ REVISION_ALERTS = schema(ALERTS, revision=LONG, rsi=DOUBLE, message=TEXT)
 class CandleUpserts(StreamJob):
     """Keeps the candle store current. The store remembers revisions, so there is no limit on lateness."""
 
-    def __init__(self, spark: SparkSession, home: str):
+    def __init__(self, spark: SparkSession, home: str, initial_candles: DataFrame | None = None):
         super().__init__(spark, home)
-        self.store = CandleStore(spark, TrackerPaths.under(home).candles)
+        self.store = CandleStore(spark, TrackerPaths.under(home).candles, initial_candles)
 
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
         yield [self._per_batch(source, "candle_upserts", self.handle)]

@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wickline.session import SHUFFLE_SETTING, session_setting, task_count
 from wickline.storage.files import Files
 
 # A replay makes at least this many deliveries, and more if one would exceed this many rows.
 MIN_DELIVERIES = 3
 MAX_DELIVERY_ROWS = 10_000_000
 
+# A replay keeps one partition of state for this many rows of a delivery, up to the session's number of tasks.
+STATE_PARTITION_ROWS = 20_000
 
-def landed_stream(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that land anywhere under `folder`, each read once."""
+
+def landed_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that land anywhere under `folder`, each read once, at most `batch_bytes` to a batch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
 
 
 class StreamJob(ABC):
@@ -33,10 +37,12 @@ class StreamJob(ABC):
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
         """The job's queries. Those of one stage are independent; a later stage may read what they write."""
 
-    def run_available(self, source: DataFrame) -> None:
-        """Process all input that is unread, then stop."""
+    def run_available(self, source: DataFrame, state_partitions: int | None = None) -> None:
+        """Process all unread input, then stop. A job's first run fixes the number of its state partitions."""
         for writers in self.stages(source):
-            queries = [writer.trigger(availableNow=True).start() for writer in writers]
+            # A query takes a copy of the session's settings as it starts.
+            with session_setting(self.spark, SHUFFLE_SETTING, state_partitions or task_count(self.spark)):
+                queries = [writer.trigger(availableNow=True).start() for writer in writers]
             try:
                 for query in queries:
                     query.awaitTermination()
@@ -73,7 +79,8 @@ def replay(job: StreamJob, recorded: DataFrame, arrival: str, deliveries: int |
     The job is stopped between deliveries, just as it is between scheduled runs.
     """
     spark, waiting, landing = job.spark, f"{job.home}/replay/waiting", f"{job.home}/replay/landed"
-    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(recorded.count() / MAX_DELIVERY_ROWS))
+    rows = recorded.count()
+    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(rows / MAX_DELIVERY_ROWS))
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = recorded.approxQuantile(arrival, shares, 0.01 / deliveries) if shares else []
     delivery = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: F.col(arrival) > cut))
@@ -82,7 +89,9 @@ def replay(job: StreamJob, recorded: DataFrame, arrival: str, deliveries: int |
     files = Files(spark, job.home)
     files.make_folder(landing)
     source = landed_stream(spark, landing, recorded.schema)
+    # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
+    state_partitions = min(task_count(spark), rows // deliveries // STATE_PARTITION_ROWS + 1)
     for number in range(deliveries):
         if files.exists(f"{waiting}/delivery={number}"):
             files.rename(f"{waiting}/delivery={number}", f"{landing}/{number}")
-        job.run_available(source)
+        job.run_available(source, state_partitions)

@@ -48,10 +48,11 @@ class Tracker:
         rule: OversoldRule = OversoldRule(),
         period: int = WILDER_PERIOD,
         zone: str = LOCAL_ZONE,
+        initial_candles: DataFrame | None = None,
     ):
-        """Without `channels`, alerts are recorded but no messages are queued."""
+        """Without `channels`, no messages are queued. A store that does not exist yet starts as `initial_candles`."""
         self.rule, self.period, self.zone = rule, period, zone
-        self.store = CandleStore(spark, paths.candles)
+        self.store = CandleStore(spark, paths.candles, initial_candles)
         self.ledger = Ledger(spark, paths.ledger)
         self.outbox = None if channels is None else Outbox(spark, paths.outbox, channels)
         self.skipped = AppendOnceTable(
@@ -64,8 +65,7 @@ class Tracker:
         return self.raise_alerts(now_ms)
 
     def refresh(self, watchlist: DataFrame, polls: DataFrame, now_ms: int) -> None:
-        """Upsert the candles of every stale series' newest poll. Series that yield none are reported."""
-        self.store.create()
+        """Upsert the candles of every stale series' newest poll, creating the store if it is absent."""
         stored = self.store.candles()
         examined = checkpointed(examine_stale(watchlist, polls, stored, self.rule.timeframes, now_ms, self.period))
         self.report(examined, now_ms)
