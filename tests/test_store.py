@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import MONDAY, NAN, files_under, frame, land, series, values
 from tests.stopping import stopped_at_write
-from wickline.schemas import CANDLE_UPDATES, CANDLES, DOUBLE, INSTANT, TEXT, schema
+from wickline.schemas import CANDLE_KEY, CANDLE_UPDATES, CANDLES, DOUBLE, INSTANT, TEXT, schema
 from wickline.settings import DAY_MS
 from wickline.sources.updates import as_candles
 from wickline.storage import tables
@@ -97,6 +97,15 @@ def test_a_range_is_read_in_order_with_inclusive_bounds_from_its_own_folders(sto
     assert closes("AAA", "1m", MONDAY) == [3, 4]
 
 
+@pytest.mark.parametrize("short_log_bytes", [tables.SHORT_LOG_BYTES, 0])
+def test_a_log_keeps_the_first_row_of_each_key(spark, tmp_path, monkeypatch, short_log_bytes):
+    monkeypatch.setattr(tables, "SHORT_LOG_BYTES", short_log_bytes)
+    log = tables.AppendOnceTable(spark, str(tmp_path / "log"), CANDLES, CANDLE_KEY)
+    for rows in (OLD + RECENT[:1], series([8.0, 9.0], timeframe="1m") * 2, OLD, []):
+        log.append(frame(spark, CANDLES, rows))
+    assert values(log.read(), "close") == [1, 2, 3, 9]
+
+
 def test_any_frame_of_bars_conforms_to_candles(spark):
     foreign = {"open_time": datetime(2024, 1, 1, tzinfo=UTC), "close": "1.5", "rsi": NAN, "note": "dropped"}
     bars = frame(spark, schema(open_time=INSTANT, close=TEXT, rsi=DOUBLE, note=TEXT), [foreign])

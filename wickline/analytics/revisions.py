@@ -7,6 +7,7 @@ from wickline.indicators import previous_value
 from wickline.operators.axis import Axis
 from wickline.operators.running import total, with_earlier
 from wickline.schemas import CANDLE_KEY, OHLCV
+from wickline.session import checkpointed
 from wickline.sources.updates import accepted_updates
 
 REVISIONS_OF_CANDLE = Axis(CANDLE_KEY, "revision", slot_width=65_536)
@@ -20,7 +21,8 @@ def version_history(updates: DataFrame) -> DataFrame:
     revisions = accepted_updates(updates).select(*CANDLE_KEY, "revision", F.struct(*OHLCV).alias("bar")).distinct()
     compared = revisions.transform(previous_value("bar"), REVISIONS_OF_CANDLE)
     marked = compared.withColumn("starts", (~F.col("bar").eqNullSafe(F.col("previous_bar"))).cast("int"))
-    counted = with_earlier(marked.drop("previous_bar"), REVISIONS_OF_CANDLE, earlier_versions=total("starts"))
+    marked = checkpointed(marked.drop("previous_bar"))
+    counted = with_earlier(marked, REVISIONS_OF_CANDLE, earlier_versions=total("starts"))
 
     # The revision that starts a version also joins the version before, to tell it when it ended.
     own_version = F.col("earlier_versions") + F.col("starts")

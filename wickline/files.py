@@ -1,5 +1,7 @@
 """The few folder operations that Spark's reader and writer lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -10,18 +12,22 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, folder: str) -> list[str]:
-        """The names in a folder, sorted; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+    def names(self, folder: str) -> Iterator[str]:
+        """The names in a folder; none if it does not exist."""
+        if self.exists(folder):
+            yield from (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
     def holds_data(self, folder: str) -> bool:
         """Whether a folder has an entry that Spark does not treat as hidden."""
-        if not self.exists(folder):
-            return False
-        entries = self._system.listStatus(self._path(folder))
-        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+        return any(not name.startswith(("_", ".")) for name in self.names(folder))
+
+    def size(self, folder: str) -> int:
+        """The bytes in all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
+    def qualified(self, path: str) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
         """Whether there is such a file or folder."""
@@ -41,5 +47,5 @@ class Files:
             raise OSError(f"Could not move {source} to {target}")
 
     def remove(self, path: str) -> None:
-        """Delete a folder that the caller has just made."""
+        """Delete a file or folder that the caller has just made."""
         self._system.delete(self._path(path), True)

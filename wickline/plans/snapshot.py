@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.files import Files
 from wickline.session import scratch_folder
 from wickline.sources.tables import read_table, table_path
 from wickline.storage.alert_book import Ledger
-from wickline.storage.files import Files
 
 # The clock that jobs use unless given another, so that their results can be repeated: 2024-01-29 06:10 UTC.
 SNAPSHOT_MS = 1_706_508_600_000

@@ -16,18 +16,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from wickline.files import Files
 from wickline.functions.lake_paths import DATA_SUFFIX, FOLDER_KEYS, is_data_file, path_metadata
 from wickline.functions.times import text_to_epoch_ms, utc_clock_parts
 from wickline.operators.frames import empty
 from wickline.operators.ranking import keep_greatest, number_rows
 from wickline.schemas import CANDLE_KEY, LAKE_ROWS, OHLCV, SERIES
-from wickline.session import send_with_tasks
+from wickline.session import send_with_tasks, session_setting, task_count
 
 send_with_tasks(__name__)
 
 # Of the rows that a lake holds for one bar, the greatest in these columns is the one that counts.
 FILE_ORDER = ("file_path", "row_no")
 
+# Left alone, Spark starts one task for every folder that it lists.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _ARROW_ROWS = to_arrow_schema(LAKE_ROWS)
 
 
@@ -42,24 +46,35 @@ class FolderPatterns:
     day: str = "*"
 
     def glob(self) -> str:
-        """The glob below the lake's root, which takes bare and `key=value` folders alike."""
-        levels = zip(FOLDER_KEYS.values(), astuple(self))
-        return "/".join(glob if glob.startswith("*") else f"{{{glob},{key}={glob}}}" for key, glob in levels)
+        """The glob below the lake's root, down to the last level that is restricted.
+
+        It takes bare and `key=value` folders alike.
+        """
+        levels = [
+            pattern if pattern.startswith("*") else f"{{{pattern},{key}={pattern}}}"
+            for key, pattern in zip(FOLDER_KEYS.values(), astuple(self))
+        ]
+        while len(levels) > 1 and levels[-1] == "*":
+            levels.pop()
+        return "/".join(levels)
 
 
 def scan_lake(spark: SparkSession, root: str, patterns: FolderPatterns = FolderPatterns()) -> DataFrame:
-    """The lake rows of all data files in matching folders; no rows if nothing matches.
+    """The lake rows of all data files in matching day folders; no rows if nothing matches.
 
-    Other folders are not even listed. `file_path` starts at the name of the root folder.
+    Tasks list what lies under the glob, and other folders are never opened. `file_path` starts at the root's name.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{DATA_SUFFIX}")
+    root = Files(spark, root).qualified(root)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{DATA_SUFFIX}", recursiveFileLookup=True)
     try:
-        files = reader.load(f"{root.rstrip('/')}/{patterns.glob()}")
+        with session_setting(spark, LISTING_TASKS_SETTING, task_count(spark)):
+            files = reader.load(f"{root}/{patterns.glob()}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return empty(spark, LAKE_ROWS)
-    return files.select("path", "content").mapInArrow(_decode_files, LAKE_ROWS)
+    in_day_folder = F.regexp_count("path", F.lit("/")) == root.count("/") + len(FOLDER_KEYS) + 1
+    return files.where(in_day_folder).select("path", "content").mapInArrow(_decode_files, LAKE_ROWS)
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickline.files import Files
 from wickline.operators.frames import collect_at_most, conform, empty, stack
-from wickline.operators.joins import look_up
+from wickline.operators.joins import broadcast_if_small, look_up
 from wickline.operators.ranking import keep_greatest
 from wickline.session import checkpointed, task_count
-from wickline.storage.files import Files
 
 # Up to this many touched folders are named in the scan's partition filter; more are found by a join.
 MAX_LISTED_FOLDERS = 50_000
 
+# A log up to this size is simply joined whole.
+SHORT_LOG_BYTES = 8 * 2**20
+
 # The folder name that Spark gives to a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -78,8 +81,21 @@ class AppendOnceTable(Table):
     """A log whose rows never change. Appending skips the keys it has, so a repeated append adds nothing."""
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not in the table."""
-        return rows.join(self.read(), self.key, "left_anti") if self.exists() else rows
+        """Those of `rows` whose key is not in the table.
+
+        A long log is not shuffled to answer that. It is read only within the span of their keys, by which
+        Parquet skips the older files, and is cut down to those keys as it is read.
+        """
+        if not self.exists():
+            return rows
+        logged = self.read()
+        if self.files.size(self.path) > SHORT_LOG_BYTES:
+            rows = checkpointed(rows)
+            span = rows.agg(*(F.array(F.min(name), F.max(name)) for name in self.key)).first()
+            for name, bounds in zip(self.key, span):
+                logged = logged.where(F.col(name).between(*bounds))
+            logged = logged.join(broadcast_if_small(rows.select(*self.key)), self.key, "left_semi")
+        return rows.join(logged, self.key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add one row for each new key."""

@@ -53,13 +53,17 @@ def _rated(rows: DataFrame, period: int) -> DataFrame:
     return with_list_rsi(rows.withColumn("changes", list_changes("closes")), "changes", period).dropna(subset="rsi")
 
 
+def _in_order(chunks: Iterator[pd.DataFrame], *columns: str) -> list[tuple]:
+    """The distinct rows of one key in one batch, sorted."""
+    return sorted({row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in columns))})
+
+
 def _follow_revisions(
     series: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, poll_bars: int
 ) -> Iterator[pd.DataFrame]:
     known = {time: (revision, close) for close, time, revision in zip(*state.get)} if state.exists else {}
-    updates = pd.concat(chunk[["revision", "open_time", "close"]].drop_duplicates() for chunk in chunks)
     emitted = []
-    for revision, open_time, close in updates.sort_values("revision").itertuples(index=False, name=None):
+    for revision, open_time, close in _in_order(chunks, "revision", "open_time", "close"):
         is_newest = not known or open_time > max(known)
         # An update that is delivered again must not undo the ones that followed it.
         known[open_time] = max(known.get(open_time, ()), (revision, close))
@@ -77,9 +81,8 @@ def _follow_revisions(
 
 def _follow_bars(pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, length: int) -> Iterator[pd.DataFrame]:
     closes = list(state.get[0]) if state.exists else []
-    bars = pd.concat(chunks).sort_values("open_time")
     emitted = []
-    for open_time, close in zip(bars["open_time"], bars["close"]):
+    for open_time, close in _in_order(chunks, "open_time", "close"):
         closes = [*closes, close][-length:]
         if len(closes) == length:
             emitted.append((*pair, open_time, closes, close))

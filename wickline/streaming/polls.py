@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wickline.files import Files
 from wickline.operators.frames import empty
 from wickline.operators.ranking import keep_greatest
 from wickline.schemas import ALERT_KEY, CANDLES, LONG, TEXT, schema
 from wickline.session import checkpointed
 from wickline.settings import MINUTE_MS
 from wickline.sources.exchange import POLL_ORDER, has_failed, rate_polls, rated_candles
-from wickline.storage.files import Files
 from wickline.storage.tables import AppendOnceTable
 from wickline.streaming.runtime import StreamJob
 from wickline.tracker.alerts import OversoldRule, penultimate_candles

@@ -4,20 +4,20 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wickline.files import Files
 from wickline.session import SHUFFLE_SETTING, session_setting, task_count
-from wickline.storage.files import Files
 
 # A replay makes at least this many deliveries, and more if one would exceed this many rows.
 MIN_DELIVERIES = 3
-MAX_DELIVERY_ROWS = 10_000_000
+MAX_DELIVERY_ROWS = 5_000_000
 
 # A replay keeps one partition of state for this many rows of a delivery, up to the session's number of tasks.
-STATE_PARTITION_ROWS = 20_000
+STATE_PARTITION_ROWS = 4_000
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
@@ -83,8 +83,7 @@ def replay(job: StreamJob, recorded: DataFrame, arrival: str, deliveries: int |
     deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(rows / MAX_DELIVERY_ROWS))
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = recorded.approxQuantile(arrival, shares, 0.01 / deliveries) if shares else []
-    delivery = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: F.col(arrival) > cut))
-    recorded.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    recorded.withColumn("delivery", _cuts_below(F.col(arrival), cuts)).write.partitionBy("delivery").parquet(waiting)
 
     files = Files(spark, job.home)
     files.make_folder(landing)
@@ -95,3 +94,12 @@ def replay(job: StreamJob, recorded: DataFrame, arrival: str, deliveries: int |
         if files.exists(f"{waiting}/delivery={number}"):
             files.rename(f"{waiting}/delivery={number}", f"{landing}/{number}")
         job.run_available(source, state_partitions)
+
+
+def _cuts_below(value: Column, cuts: list[float], passed: int = 0) -> Column:
+    """How many of the sorted `cuts` lie under the value, by binary search."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    above = _cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(value > cuts[middle], above).otherwise(_cuts_below(value, cuts[:middle], passed))
