@@ -75,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wickline-")
     if not context.getCheckpointDir():
@@ -95,11 +95,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose cost lies in computing or in opening files, and so does not show in its bytes."""
+    """Tasks for a stage whose cost lies in computing or in opening files, and so does not show in its bytes.
+
+    Adaptive execution would merge such a stage into too few tasks. On one machine, two for each core are plenty.
+    """
+    cores = spark.sparkContext.defaultParallelism
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(adaptive or spark.conf.get(SHUFFLE_SETTING)), spark.sparkContext.defaultParallelism)
+    tasks = max(int(adaptive or spark.conf.get(SHUFFLE_SETTING)), cores)
+    return min(tasks, 2 * cores) if _is_local(spark) else tasks
 
 
 def send_with_tasks(module_name: str) -> None:
     """Serialise a module's functions into the tasks that call them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
