@@ -31,7 +31,7 @@ def asset_values(rates: DataFrame, currency: str) -> DataFrame:
     links = checkpointed(rates.select("pair", "rate", F.inline(directions)))
     assets = links.select("asset").distinct()
     origin = {"hops": F.lit(0), "via_pair": F.lit(None).cast("string"), "value": F.lit(1.0)}
-    rings = [rates.sparkSession.range(1).select(F.lit(currency).alias("asset")).withColumns(origin)]
+    rings = [checkpointed(assets.where(F.col("asset") == currency).withColumns(origin))]
     for hops in count(1):
         ring = checkpointed(_next_ring(links, rings[-2:], hops))
         if ring.isEmpty():

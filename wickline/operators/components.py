@@ -5,23 +5,23 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.session import checkpointed
+from wickline.session import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the undirected edges (`node`, `neighbour`) with a `component` that just its own share.
+    """Each `node` of the undirected edges (`node`, `neighbour`) with a label for its `component`.
 
     Every step moves each node into the first of itself and its neighbours, and joins up what the edges then
     connect. The first step goes by name, which finishes stars at once. Later ones go by a fresh hash, which
-    shrinks even a long chain by a constant share each time.
+    shrinks even a long chain by a constant share each time. `edges` is read twice.
     """
-    edges = checkpointed(edges.select("node", "neighbour"))
+    edges = edges.select("node", "neighbour")
     labels = None
     for step in count():
-        moves = checkpointed(_moves(edges, step))
+        moves = written(_moves(edges, step))
         labels = moves.toDF("node", "component") if labels is None else _moved(labels, "component", moves)
         edges = _moved(_moved(edges, "node", moves), "neighbour", moves)
-        edges = checkpointed(edges.where(F.col("node") != F.col("neighbour")).distinct())
+        edges = written(edges.where(F.col("node") != F.col("neighbour")).distinct())
         if edges.isEmpty():
             return labels
 

@@ -94,6 +94,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, through a Parquet table, for loops that join a result with itself.
+
+    A checkpoint inherits its plan's size estimate, which such a loop multiplies until planning stalls. A table has
+    its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost lies in computing or in opening files, and so does not show in its bytes.
 
