@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from tests.untidy import write_untidy_snapshot
 from wickline.operators.joins import HOT_KEY_ROWS_SETTING
+from wickline.operators.pieces import PIECE_ROWS_SETTING
 from wickline.operators.quantiles import BUFFER_ROWS_SETTING
-from wickline.operators.rolling import PIECE_ROWS_SETTING
 from wickline.session import CHECKPOINT_SETTING, build_session
 
 

@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, series, values
-from wickline.operators import rolling
-from wickline.operators.axis import CANDLE_AXIS
+from wickline.operators import pieces
 from wickline.operators.components import connected_components
 from wickline.operators.eigen import leading_direction
 from wickline.operators.frames import normalize_columns
 from wickline.operators.joins import look_up
+from wickline.operators.pieces import CANDLE_AXIS
 from wickline.operators.ranking import number_rows
 from wickline.operators.running import latest, product, total, with_earlier
 from wickline.plans import store, technical
@@ -21,13 +21,13 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("broadcast_slots", [rolling.MAX_BROADCAST_SLOTS, 0])
-def test_a_long_series_is_cut_into_even_pieces(spark, monkeypatch, broadcast_slots):
-    monkeypatch.setattr(rolling, "MAX_BROADCAST_SLOTS", broadcast_slots)
-    candles = spark.range(300_000).selectExpr("'AAA' AS symbol", "'1m' AS timeframe", "id * 60000 AS open_time")
-    pieces = rolling.split_into_pieces(candles, {(): 19}, CANDLE_AXIS)
-    sizes = pieces.groupBy(rolling.PIECE).agg(F.count("*"), F.count_if(~F.col(rolling.IS_COPY))).collect()
-    assert max(size[1] for size in sizes) < 1.2 * rolling.DEFAULT_PIECE_ROWS
+@pytest.mark.parametrize(("step_ms", "broadcast_rows"), [(60_000, 10**6), (60_000, 0), (3, 10**6)])
+def test_a_long_series_is_cut_into_even_pieces_however_dense_it_is(spark, monkeypatch, step_ms, broadcast_rows):
+    monkeypatch.setattr(pieces, "MAX_BROADCAST_ROWS", broadcast_rows)
+    candles = spark.range(300_000).selectExpr("'AAA' AS symbol", "'1m' AS timeframe", f"id * {step_ms} AS open_time")
+    cut = pieces.split_into_pieces(candles, CANDLE_AXIS, {(): 19}).rows
+    sizes = cut.groupBy(pieces.PIECE).agg(F.count("*"), F.count_if(~F.col(pieces.IS_COPY))).collect()
+    assert max(size[1] for size in sizes) < 1.2 * pieces.DEFAULT_PIECE_ROWS
     assert sum(size[2] for size in sizes) == 300_000
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.indicators import previous_value
-from wickline.operators.axis import Axis
+from wickline.operators.pieces import Axis
 from wickline.operators.running import total, with_earlier
 from wickline.schemas import CANDLE_KEY, OHLCV
 from wickline.session import checkpointed

@@ -10,8 +10,8 @@ from wickline.functions.momentum import is_oversold
 from wickline.functions.numbers import known, log_return, positive, present
 from wickline.functions.timeframes import Timeframes
 from wickline.indicators import bollinger_bands, local_minimum, rsi, with_rolling
-from wickline.operators.axis import Axis
 from wickline.operators.joins import look_up
+from wickline.operators.pieces import Axis
 from wickline.operators.ranking import number_rows
 from wickline.operators.running import latest, spells, with_earlier
 from wickline.schemas import CANDLE_KEY, SERIES

@@ -120,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which the input lands")
     stream.add_argument("--home", required=True, help="folder for the job's tables and progress")
     stream.add_argument("--config", help=CONFIG_HELP)
-    stream.add_argument("--batch-bytes", type=int, help="most input to take into one batch")
+    stream.add_argument("--batch-bytes", type=int, default=2**27, help="most input for one batch; 128 MiB by default")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
 
     scan = command("scan", _scan, "load the matching folders of a lake in time order")

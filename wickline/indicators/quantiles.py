@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import present, round_half_even
-from wickline.operators.axis import CANDLE_AXIS, Axis
+from wickline.operators.pieces import CANDLE_AXIS, IS_COPY, PIECE, Axis, split_into_pieces
 from wickline.operators.quantiles import QUARTILES, exact_quantiles, quantile_labels
-from wickline.operators.rolling import IS_COPY, PIECE, Piece, split_into_pieces
+from wickline.operators.rolling import Piece
 from wickline.schemas import DOUBLE, SERIES, schema
 from wickline.session import send_with_tasks
 
@@ -42,11 +42,9 @@ def rolling_quantiles(
     """
     labelled = dict(zip(quantile_labels(quantiles), quantiles))
     piece = Piece((*axis.keys, PIECE), axis.order)
-    measured = (
-        split_into_pieces(candles.where(present(column)), {(): window - 1}, axis)
-        .withColumn("observations", F.least(piece.rows_before() + 1, F.lit(window)))
-        .sortWithinPartitions(*piece.partition, *piece.order)
-    )
+    pieces = split_into_pieces(candles.where(present(column)), axis, {(): window - 1}).rows
+    length = F.least(piece.rows_before() + 1, F.lit(window))
+    measured = pieces.withColumn("observations", length).sortWithinPartitions(*piece.partition, *piece.order)
     result = measured.mapInArrow(
         partial(_append_quantiles, column=column, window=window, quantiles=labelled),
         schema(measured.schema, **dict.fromkeys(labelled, DOUBLE)),

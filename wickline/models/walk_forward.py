@@ -17,9 +17,9 @@ from wickline.functions.times import bar_open
 from wickline.indicators import adx, bollinger_bands, local_minimum, log_returns, rsi_zero_seeded, with_rolling
 from wickline.indicators.trend import RANGE_COLUMNS
 from wickline.models.features import clipped
-from wickline.operators.axis import Axis
 from wickline.operators.frames import stack
 from wickline.operators.joins import broadcast_if_small
+from wickline.operators.pieces import Axis
 from wickline.operators.running import latest, with_earlier
 from wickline.schemas import CANDLE_KEY, SERIES
 from wickline.session import checkpointed, send_with_tasks

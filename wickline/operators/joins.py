@@ -11,7 +11,7 @@ DEFAULT_HOT_KEY_ROWS = 200_000
 # Only the heaviest keys are salted. Any other then holds at most this share of the rows: one in a thousand.
 MAX_HOT_KEYS = 1_000
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def look_up(

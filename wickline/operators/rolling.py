@@ -1,33 +1,17 @@
 """Window calculations over series of any length.
 
-A window partitioned by series sends a whole series through one task. Here a long series is cut into pieces
-of similar size instead. Each piece also gets a copy of the rows that its calculations look back on, runs
-ordinary window functions, and drops the copies. The series are counted first: when none is long, the plan is
-a plain window per series.
+A calculation is written with ordinary window functions and says how far it looks back. It then runs on pieces of
+series, each of which starts with a copy of those earlier rows, and the copies are dropped afterwards.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import ColumnOrName, present
-from wickline.operators.axis import CANDLE_AXIS, Axis
-from wickline.operators.frames import collect_at_most
-from wickline.session import task_count
-
-PIECE_ROWS_SETTING = "spark.wickline.pieceRows"
-DEFAULT_PIECE_ROWS = 20_000
-
-# Unless the setting says otherwise, a piece is at least this many times as long as the rows copied into it.
-PIECE_TO_LOOKBACK = 4
-
-# Routes are broadcast when there are at most this many long series, with at most this many slots in all.
-MAX_LISTED_SERIES = 2_000
-MAX_BROADCAST_SLOTS = 500_000
-
-PIECE, IS_COPY = "_piece", "_is_copy"
+from wickline.operators.pieces import CANDLE_AXIS, IS_COPY, PIECE, Axis, split_into_pieces
 
 
 @dataclass(frozen=True)
@@ -80,7 +64,7 @@ def with_rolling(rows: DataFrame, *calculations: Rolling, axis: Axis = CANDLE_AX
     lookbacks: dict[tuple[str, ...], int] = {}
     for calculation in calculations:
         lookbacks[calculation.needs] = max(calculation.lookback, lookbacks.get(calculation.needs, 0))
-    pieces = split_into_pieces(rows, lookbacks, axis)
+    pieces = split_into_pieces(rows, axis, lookbacks).rows
     for calculation in calculations:
         pieces = _apply(pieces, calculation, Piece((*axis.keys, PIECE), axis.order))
     return pieces.where(~F.col(IS_COPY)).drop(PIECE, IS_COPY)
@@ -94,78 +78,3 @@ def _apply(rows: DataFrame, calculation: Rolling, piece: Piece) -> DataFrame:
     else:
         working, outputs = calculation.compute(rows, piece)
     return working.withColumns(outputs).select(*dict.fromkeys([*rows.columns, *outputs]))
-
-
-def split_into_pieces(rows: DataFrame, lookbacks: dict[tuple[str, ...], int], axis: Axis) -> DataFrame:
-    """Partition the rows by series and `_piece`, with copies (`_is_copy`) in the later pieces that need them.
-
-    `lookbacks` tells, for each set of needed columns, how many earlier rows having them a piece must see.
-    """
-    spark = rows.sparkSession
-    default_rows = max(DEFAULT_PIECE_ROWS, PIECE_TO_LOOKBACK * max(lookbacks.values()))
-    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(default_rows)))
-    long_series = collect_at_most(_long_series(rows, axis, piece_rows), MAX_LISTED_SERIES)
-    if long_series == []:
-        pieces = rows.withColumns({PIECE: F.lit(0), IS_COPY: F.lit(False)})
-        return pieces.repartition(task_count(spark), *axis.keys)
-
-    slotted = rows.withColumn("_slot", axis.slot())
-    if long_series and sum(series.slots for series in long_series) <= MAX_BROADCAST_SLOTS:
-        listed = slotted.where(F.col(axis.keys[0]).isin(list({series.first_key for series in long_series})))
-        routes = F.broadcast(_routes(listed, lookbacks, axis.keys, piece_rows))
-    else:
-        routes = _routes(slotted, lookbacks, axis.keys, piece_rows)
-    home = F.coalesce("_home", F.lit(0))
-    reaches = [F.when(_has(needs), F.col(f"_reach{rule}")) for rule, needs in enumerate(lookbacks)]
-    return (
-        slotted.join(routes, [*axis.keys, "_slot"], "left")
-        .withColumn(PIECE, F.explode(F.sequence(home, F.greatest(home, *reaches))))
-        .select(*rows.columns, PIECE, (F.col(PIECE) != home).alias(IS_COPY))
-        .repartition(task_count(spark), *axis.keys, PIECE)
-    )
-
-
-def _has(needs: Sequence[str]) -> Column:
-    return present(*needs) if needs else F.lit(True)
-
-
-def _long_series(rows: DataFrame, axis: Axis, piece_rows: int) -> DataFrame:
-    """The series that exceed one piece: their `first_key` and an upper bound on their `slots`."""
-    spanned = F.floor((F.max(axis.position) - F.min(axis.position)) / axis.slot_width) + 2
-    sizes = rows.groupBy(*axis.keys).agg(F.count("*").alias("_rows"), spanned.alias("_spanned"))
-    return sizes.where(F.col("_rows") > piece_rows).select(
-        F.col(axis.keys[0]).alias("first_key"), F.least("_rows", "_spanned").alias("slots")
-    )
-
-
-def _routes(
-    slotted: DataFrame, lookbacks: dict[tuple[str, ...], int], keys: Sequence[str], piece_rows: int
-) -> DataFrame:
-    """For each slot its own piece and, per lookback, the last piece that needs it.
-
-    This works on one count per slot, and leaves out the slots that only a series' first piece needs.
-    """
-    series = Window.partitionBy(*keys)
-    in_order = series.orderBy("_slot")
-    counts = slotted.groupBy(*keys, "_slot").agg(
-        F.count("*").alias("_rows"),
-        *(F.count_if(_has(needs)).alias(f"_seen{rule}") for rule, needs in enumerate(lookbacks)),
-    )
-    rows_so_far = F.sum("_rows").over(in_order)
-    fills_piece = F.floor(rows_so_far / piece_rows) > F.floor((rows_so_far - F.col("_rows")) / piece_rows)
-    ends_piece = fills_piece & F.lead("_slot").over(in_order).isNotNull()
-    totals = counts.select(
-        *keys,
-        "_slot",
-        ends_piece.cast("int").alias("_ends_piece"),
-        *(F.sum(f"_seen{rule}").over(in_order).alias(f"_seen{rule}") for rule in range(len(lookbacks))),
-    ).withColumn("_next_home", F.sum("_ends_piece").over(in_order))
-    # A slot is needed by whatever follows a slot that ends fewer than `lookback` visible rows after it.
-    reaches = {
-        f"_reach{rule}": F.max("_next_home").over(
-            series.orderBy(f"_seen{rule}").rangeBetween(Window.unboundedPreceding, lookback - 1)
-        )
-        for rule, lookback in enumerate(lookbacks.values())
-    }
-    routes = totals.withColumns({"_home": F.col("_next_home") - F.col("_ends_piece"), **reaches})
-    return routes.where(F.greatest("_home", *reaches) > 0).select(*keys, "_slot", "_home", *reaches)

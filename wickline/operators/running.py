@@ -1,7 +1,7 @@
 """Running values that may depend on a sequence's whole past: the latest value, a total or a product.
 
-Each stretch of a sequence is first reduced to one row. Only those rows are scanned per sequence; the
-result is joined back and finished inside each stretch, so no task sees a whole sequence.
+Where a long sequence has been cut, each piece is first reduced to one row. Only those rows are scanned per
+sequence; the result is joined back and finished inside each piece.
 """
 
 from collections.abc import Callable
@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import ColumnOrName, column
-from wickline.operators.axis import CANDLE_AXIS, Axis
-
-SLOTS_PER_STRETCH = 16
+from wickline.operators.pieces import CANDLE_AXIS, PIECE, Axis, split_into_pieces
 
 
 @dataclass(frozen=True)
@@ -57,28 +55,28 @@ def product(value: ColumnOrName) -> Fold:
 
 
 def with_earlier(rows: DataFrame, axis: Axis, **folds: Fold) -> DataFrame:
-    """Add each fold over all strictly earlier rows of the row's sequence. Keys must not be null."""
-    stretch = [*axis.keys, "_stretch"]
-    before = (Window.unboundedPreceding, -1)
-    earlier_stretches = Window.partitionBy(*axis.keys).orderBy("_stretch").rowsBetween(*before)
-    earlier_in_stretch = Window.partitionBy(*stretch).orderBy(*axis.order).rowsBetween(*before)
-    order = F.struct(*axis.order) if axis.ties else F.col(axis.position)
+    """Add each fold over all strictly earlier rows of the row's sequence."""
+    pieces, any_cut = split_into_pieces(rows, axis, lookbacks={})
+    if any_cut:
+        pieces = pieces.join(_carries(pieces, axis, folds), [*axis.keys, PIECE], "left")
+    in_piece = Window.partitionBy(*axis.keys, PIECE).orderBy(*axis.order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def finished(name: str, fold: Fold) -> Column:
+        carry = F.col(f"_carry_{name}") if any_cut else F.lit(None)
+        return fold.combine(carry, fold.in_window(fold.value).over(in_piece)).alias(name)
+
+    return pieces.select(*rows.columns, *(finished(name, fold) for name, fold in folds.items()))
 
-    stretched = rows.withColumn("_stretch", axis.slot(SLOTS_PER_STRETCH))
-    reduced = stretched.groupBy(*stretch).agg(
+
+def _carries(pieces: DataFrame, axis: Axis, folds: dict[str, Fold]) -> DataFrame:
+    """For each piece, every fold over all pieces before it."""
+    order = F.struct(*axis.order) if axis.ties else F.col(axis.position)
+    earlier_pieces = Window.partitionBy(*axis.keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    reduced = pieces.groupBy(*axis.keys, PIECE).agg(
         *(fold.in_group(fold.value, order).alias(name) for name, fold in folds.items())
     )
-    carried = reduced.select(
-        *stretch,
-        *(fold.in_window(F.col(name)).over(earlier_stretches).alias(f"_carry_{name}") for name, fold in folds.items()),
-    )
-    return stretched.join(carried, stretch, "left").select(
-        *rows.columns,
-        *(
-            fold.combine(F.col(f"_carry_{name}"), fold.in_window(fold.value).over(earlier_in_stretch)).alias(name)
-            for name, fold in folds.items()
-        ),
-    )
+    carries = {f"_carry_{name}": fold.in_window(F.col(name)).over(earlier_pieces) for name, fold in folds.items()}
+    return reduced.withColumns(carries).drop(*folds)
 
 
 def spells(rows: DataFrame, opens: Column, closes: Column, axis: Axis = CANDLE_AXIS) -> DataFrame:

@@ -41,7 +41,7 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revised bar's RSI at the moment that a newer bar appeared."""
     job = LiveRsi(spark, scratch_folder(spark, "live-rsi"))
-    replay(job, read_table(spark, data_dir, "candle_updates"), "revision")
+    replay(job, read_table(spark, data_dir, "candle_updates"), "revision", LiveRsi.MAX_BATCH_ROWS)
     return job.values()
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import known, positive
 from wickline.indicators import log_returns
-from wickline.operators.axis import Axis
 from wickline.operators.frames import normalize_columns
+from wickline.operators.pieces import Axis
 from wickline.operators.ranking import keep_greatest
 from wickline.operators.running import latest, product, with_earlier
 from wickline.schemas import CANDLE_KEY, OHLCV, PRICES, SERIES

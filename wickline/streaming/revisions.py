@@ -38,6 +38,9 @@ class CandleUpserts(StreamJob):
 class LiveRsi(StreamJob):
     """Appends each bar's RSI to a table as soon as a newer bar appears."""
 
+    # One task orders a series' share of a batch, so batches must not grow with the cluster.
+    MAX_BATCH_ROWS = 3_000_000
+
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
         yield [self._into_table(rsi_of_revised_bars(source), "rsi")]
 

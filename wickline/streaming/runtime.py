@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from wickline.files import Files
 from wickline.session import SHUFFLE_SETTING, session_setting, task_count
 
-# A replay makes at least this many deliveries, and more if one would exceed this many rows.
+# A replay makes at least this many deliveries, and more if one would bring over this many rows for each task.
 MIN_DELIVERIES = 3
-MAX_DELIVERY_ROWS = 5_000_000
+DELIVERY_ROWS_PER_TASK = 500_000
 
 # A replay keeps one partition of state for this many rows of a delivery, up to the session's number of tasks.
 STATE_PARTITION_ROWS = 4_000
@@ -73,16 +73,17 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.home}/{name}")
 
 
-def replay(job: StreamJob, recorded: DataFrame, arrival: str, deliveries: int | None = None) -> None:
+def replay(job: StreamJob, recorded: DataFrame, arrival: str, max_delivery_rows: int | None = None) -> None:
     """Land a recorded table in order of its `arrival` column, running the job after each delivery.
 
     The job is stopped between deliveries, just as it is between scheduled runs.
     """
     spark, waiting, landing = job.spark, f"{job.home}/replay/waiting", f"{job.home}/replay/landed"
     rows = recorded.count()
-    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(rows / MAX_DELIVERY_ROWS))
+    max_delivery_rows = max_delivery_rows or DELIVERY_ROWS_PER_TASK * task_count(spark)
+    deliveries = max(MIN_DELIVERIES, math.ceil(rows / max_delivery_rows))
     shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = recorded.approxQuantile(arrival, shares, 0.01 / deliveries) if shares else []
+    cuts = recorded.approxQuantile(arrival, shares, 0.01 / deliveries)
     recorded.withColumn("delivery", _cuts_below(F.col(arrival), cuts)).write.partitionBy("delivery").parquet(waiting)
 
     files = Files(spark, job.home)
