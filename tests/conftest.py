@@ -6,10 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.limits import lowered_size_limits
 from tests.untidy import write_untidy_snapshot
-from wickline.operators.joins import HOT_KEY_ROWS_SETTING
-from wickline.operators.pieces import PIECE_ROWS_SETTING
-from wickline.operators.quantiles import BUFFER_ROWS_SETTING
 from wickline.session import CHECKPOINT_SETTING, build_session
 
 
@@ -35,13 +33,8 @@ def untidy_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def everything_is_hot(spark) -> Iterator[None]:
-    """Lower every size limit so far that small inputs take the paths meant for huge groups."""
-    limits = {PIECE_ROWS_SETTING: 7, BUFFER_ROWS_SETTING: 2, HOT_KEY_ROWS_SETTING: 20}
-    for setting, rows in limits.items():
-        spark.conf.set(setting, str(rows))
-    yield
-    for setting in limits:
-        spark.conf.unset(setting)
+    with lowered_size_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["data_dir", "untidy_dir"])

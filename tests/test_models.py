@@ -179,6 +179,14 @@ def test_every_candle_gets_an_anomaly_score(spark, any_snapshot):
     assert scored["cause"].isin(anomalies.MEASURES).mean() < 0.02
 
 
+def test_alerts_are_held_when_their_rsi_remembers_an_anomaly(spark, any_snapshot):
+    scored = ordered(learning.bar_anomaly_scores(spark, any_snapshot).toPandas())
+    suspect = scored.groupby(list(SERIES))["is_anomaly"].agg(lambda flags: flags.iloc[-29:-1].any())
+    held = learning.screened_alerts(spark, any_snapshot).toPandas().set_index(list(SERIES))["held"]
+    assert held.any()
+    assert held.to_dict() == suspect[held.index].to_dict()
+
+
 def test_walk_forward_signals_find_planted_trends_without_seeing_the_future(spark):
     def signals(rows):
         examples = checkpointed(walk_forward.signal_examples(frame(spark, CANDLES, rows), Timeframes()))

@@ -91,6 +91,12 @@ def test_a_stopped_pass_ends_like_one_that_ran_through(spark, first_pass, tmp_pa
     assert contents(spark, tmp_path) == tables
 
 
+def test_a_watchlist_with_its_own_symbols_keeps_pairs_of_one_base_apart(spark, tmp_path):
+    watchlist, tracker = frame(spark, WATCHLIST, WATCHED[:3]), new_tracker(spark, tmp_path)
+    tracker.refresh(watchlist.withColumn("symbol", watchlist["instrument"]), frame(spark, EXCHANGE_POLLS, POLLS), NOW)
+    assert {candle.symbol for candle in tracker.store.candles().collect()} == {"DIP/USD", "DIP/GBP"}
+
+
 def test_only_a_closed_and_oversold_second_newest_candle_is_due(spark):
     readings = {"DUE": [29.999, 50.0], "ALONE": [1.0], "AT_30": [30.0, 1.0], "BLANK": [1.0, None, 1.0]}
     rows = [row for name, rsi in readings.items() for row in series([1.0] * len(rsi), name, "1h", rsi=rsi)]

@@ -9,6 +9,7 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.analytics import lake_reports
 from wickline.plans.catalog import jobs
 from wickline.schemas import INPUT_TABLES
 from wickline.session import build_session
@@ -33,6 +34,12 @@ STREAMS = {
     "tick-alerts": (TickAlerts, "ticks"),
     "lake": (LakeIngest, "history_pages"),
 }
+LAKE_VIEWS = {
+    "rows": in_time_order,
+    "files": lake_reports.file_catalog,
+    "research": lake_reports.research_report,
+    "hours": lake_reports.hourly_profile,
+}
 CONFIG_HELP = "folder with the watchlist, timeframes and channels tables"
 
 
@@ -57,7 +64,10 @@ def _track(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     rule = OversoldRule(read_timeframes(spark, options.config))
     tracker = Tracker(spark, paths, read_table(spark, options.config, "channels"), rule)
     polls = read_landed(spark, "exchange_polls", options.polls, options.format)
-    return tracker.run(read_table(spark, options.config, "watchlist"), polls, options.now_ms or time.time_ns() // 10**6)
+    watchlist = read_table(spark, options.config, "watchlist")
+    if options.whole_pairs:
+        watchlist = watchlist.withColumn("symbol", watchlist["instrument"])
+    return tracker.run(watchlist, polls, options.now_ms or time.time_ns() // 10**6)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,7 +89,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _scan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     patterns = FolderPatterns(**_given(options, [level.name for level in fields(FolderPatterns)]))
-    return in_time_order(scan_lake(spark, options.root, patterns))
+    return LAKE_VIEWS[options.view](scan_lake(spark, options.root, patterns))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -112,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     track.add_argument("--format", default="parquet", help="file format of the polls")
     track.add_argument("--home", required=True, help="folder for the tracker's tables")
     track.add_argument("--now-ms", type=int, help="the clock in epoch ms; the present by default")
+    track.add_argument("--whole-pairs", action="store_true", help="store candles under BASE/QUOTE instead of BASE")
     for table in fields(TrackerPaths):
         track.add_argument(f"--{table.name.replace('_', '-')}", help="keep this table somewhere other than in --home")
 
@@ -123,8 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--batch-bytes", type=int, default=2**27, help="most input for one batch; 128 MiB by default")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
 
-    scan = command("scan", _scan, "load the matching folders of a lake in time order")
+    scan = command("scan", _scan, "load the matching folders of a lake")
     scan.add_argument("root", help="the lake's top folder")
+    scan.add_argument("--view", choices=LAKE_VIEWS, default="rows", help="all rows in time order, or a report on them")
     for level in fields(FolderPatterns):
         scan.add_argument(f"--{level.name}", help="glob for this folder level")
 

@@ -1,5 +1,6 @@
 """Arithmetic on prices that may be missing, meaning null or NaN."""
 
+import json
 from functools import reduce
 from operator import and_
 
@@ -14,6 +15,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def literal(value: list | dict, kind: str) -> Column:
+    """A constant array or map of that type. `F.lit` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def known(value: ColumnOrName) -> Column:
     """The value with NaN turned into null. Spark orders NaN above every number, so compare through this."""
     return F.nanvl(value, F.lit(None).cast("double"))

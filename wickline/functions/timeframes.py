@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import ColumnOrName, column
+from wickline.functions.numbers import ColumnOrName, column, literal
 from wickline.functions.times import bar_open
 from wickline.settings import MINUTE_MS, TIMEFRAME_MINUTES
 
@@ -23,13 +23,11 @@ class Timeframes:
 
     def each(self) -> Column:
         """A generator that repeats a row once for every label."""
-        return F.explode(F.lit(list(self.minutes)).cast("array<string>"))
+        return F.explode(literal(list(self.minutes), "array<string>"))
 
     def length_minutes(self, timeframe: ColumnOrName = "timeframe") -> Column:
         """The length of a timeframe in minutes."""
-        labels = F.lit(list(self.minutes)).cast("array<string>")
-        lengths = F.lit(list(self.minutes.values())).cast("array<long>")
-        return F.try_element_at(F.map_from_arrays(labels, lengths), column(timeframe))
+        return F.try_element_at(literal(dict(self.minutes), "map<string,long>"), column(timeframe))
 
     def duration_ms(self, timeframe: ColumnOrName = "timeframe") -> Column:
         """The length of a timeframe in milliseconds."""

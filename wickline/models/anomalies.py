@@ -12,7 +12,9 @@ from wickline.analytics.quality import value_rules
 from wickline.functions.numbers import known, log_return, positive
 from wickline.operators.joins import broadcast_if_small
 from wickline.operators.rolling import Outputs, Piece, Rolling, with_rolling
-from wickline.schemas import CANDLE_KEY, OHLCV
+from wickline.schemas import CANDLE_KEY, OHLCV, SERIES
+from wickline.settings import POLL_CHANGES
+from wickline.tracker.alerts import newest_candles
 
 CONTEXT_BARS = 9
 MEASURES = ("jump", "range", "volume")
@@ -82,3 +84,15 @@ def score_bars(measured: DataFrame, normal: DataFrame) -> DataFrame:
         .withColumns({"is_anomaly": is_anomaly, "cause": F.when(is_anomaly, F.col("worst.cause"))})
         .select(*CANDLE_KEY, "worst.score", "is_anomaly", "cause")
     )
+
+
+def screen_alerts(alerts: DataFrame, scored: DataFrame, changes: int = POLL_CHANGES) -> DataFrame:
+    """Mark as `held` the alerts on second-newest candles whose RSI has an anomaly among the candles behind it.
+
+    A bad print distorts RSI for as long as it is remembered, so the alerted candle itself may look normal.
+    """
+    behind = newest_candles(scored, changes + 2).where((F.col("recency") > 1) & F.col("is_anomaly"))
+    suspects = behind.groupBy(*SERIES).agg(
+        F.max("open_time").alias("anomaly_time"), F.max_by("cause", "open_time").alias("cause")
+    )
+    return alerts.join(suspects, list(SERIES), "left").withColumn("held", F.col("cause").isNotNull())

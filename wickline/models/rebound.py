@@ -43,13 +43,12 @@ def rebound_examples(
     priced = candles.where(timeframes.is_known() & positive("close")).select(*CANDLE_KEY, "close", "rsi")
     described = with_rolling(priced, Rolling(max(*MOVE_LAGS, horizon), describe))
     # A candle plays up to two parts: it is an example, and it settles the example `horizon` candles back.
-    parts = described.select(
-        "*", F.posexplode(F.array(F.when(F.col("features").isNotNull(), F.col("open_time")), "settles"))
-    )
-    settling = F.col("pos") == 1
+    example_times = F.array(F.when(F.col("features").isNotNull(), F.col("open_time")), "settles")
+    parts = described.select("*", F.posexplode(example_times).alias("part", "example_time"))
+    settling = F.col("part") == 1
     examples = (
-        parts.where(F.col("col").isNotNull())
-        .groupBy(*SERIES, F.col("col").alias("example_time"))
+        parts.dropna(subset="example_time")
+        .groupBy(*SERIES, "example_time")
         .agg(
             F.max(F.when(~settling, F.col("features"))).alias("features"),
             F.max(F.when(settling, F.col("rebound"))).alias("rebound"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import ColumnOrName
+from wickline.functions.numbers import ColumnOrName, literal
 from wickline.session import checkpointed
 
 
@@ -42,7 +42,7 @@ def _shift_partitions(placed: DataFrame) -> DataFrame:
     for partition, rows, last in sorted(placed.groupBy("_partition").agg(F.count("*"), F.max("_serial")).collect()):
         rows_so_far += rows
         shifts[partition] = rows_so_far - last
-    listed = F.lit([shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)])
+    listed = literal([shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)], "array<long>")
     return placed.withColumn("_shift", F.get(listed, F.col("_partition")))
 
 

@@ -11,11 +11,12 @@ from wickline.models import range_forecast as ranges
 from wickline.models.autoregression import fit_autoregression
 from wickline.models.market_factor import factor_loadings
 from wickline.models.patterns import nearest_patterns
-from wickline.plans.snapshot import CUTOFF_MS, job_home
+from wickline.plans.snapshot import CUTOFF_MS, SNAPSHOT_MS, job_home
 from wickline.schemas import CANDLE_KEY
 from wickline.session import checkpointed
 from wickline.sources.tables import read_table, read_timeframes
 from wickline.storage.tables import write_table
+from wickline.tracker.alerts import OversoldRule
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +80,14 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str, home: str | None = No
     return anomalies.score_bars(measured, normal)
 
 
+def screened_alerts(
+    spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS, home: str | None = None
+) -> DataFrame:
+    """The alerts that are due, marking those to hold back because a bad print lies behind their RSI."""
+    due = OversoldRule(read_timeframes(spark, data_dir)).due(read_table(spark, data_dir, "candles"), now_ms)
+    return anomalies.screen_alerts(due.select(*CANDLE_KEY, "rsi"), bar_anomaly_scores(spark, data_dir, home))
+
+
 def walk_forward_signal_model(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Buy, sell and hold signals from models retrained every Monday. Writes the models and how each did."""
     home = job_home(spark, home, "signals")

@@ -3,6 +3,7 @@
 import os
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Without this, a stream that runs for months would keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A plan with several indicators generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Keeps a whole piece of a series in a window's plain buffer.
@@ -28,9 +31,7 @@ COMMON_SETTINGS = {
 # On a local disk Hadoop starts a process for every file it creates, so checksum files are left out.
 SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms2g"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms2g",
     "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -40,11 +41,13 @@ SINGLE_MACHINE_SETTINGS = {
     ),
 }
 
+_SETTING_LOCK = threading.RLock()
+
 
 def build_session(cores: int | str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session on that many `cores` of this machine or, without them, wherever `spark-submit` points.
 
-    The settings only make jobs faster. No result depends on them, so any other session works too.
+    No result depends on the settings, so any other session works too.
     """
     chosen = dict(COMMON_SETTINGS)
     if cores:
@@ -55,16 +58,17 @@ def build_session(cores: int | str | None = None, settings: dict[str, str] | Non
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Give a setting another value for the length of a block."""
-    earlier = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        if earlier is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, earlier)
+    """Give a setting another value for the length of a block. Threads take turns, so the old value always returns."""
+    with _SETTING_LOCK:
+        earlier = spark.conf.get(name, None)
+        spark.conf.set(name, str(value))
+        try:
+            yield
+        finally:
+            if earlier is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -10,11 +10,14 @@ CRYPTO = "crypto"
 
 
 def instruments(watchlist: DataFrame) -> DataFrame:
-    """Each listed instrument once, with its storage `symbol`, first `entry_no` and number of `entries`."""
-    listed = watchlist.groupBy("asset_class", "instrument").agg(
-        F.min("entry_no").alias("entry_no"), F.count("*").alias("entries")
+    """Each listed instrument once, with its first `entry_no`, its number of `entries` and its storage `symbol`.
+
+    That is its base asset, unless the watchlist has a `symbol` column of its own.
+    """
+    symbol = F.min_by("symbol", "entry_no") if "symbol" in watchlist.columns else base_asset("instrument")
+    return watchlist.groupBy("asset_class", "instrument").agg(
+        F.min("entry_no").alias("entry_no"), F.count("*").alias("entries"), symbol.alias("symbol")
     )
-    return listed.withColumn("symbol", base_asset("instrument"))
 
 
 def crypto_entries(watchlist: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """The ledger of raised alerts, and the outbox of payloads that a separate sender delivers."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from wickline.functions.messages import payload
+from wickline.functions.numbers import literal
 from wickline.operators.frames import collect_at_most, conform
 from wickline.schemas import ALERT_KEY, ALERTS, CHANNELS, TEXT, schema
 from wickline.session import checkpointed
@@ -48,6 +47,6 @@ class Outbox(AppendOnceTable):
 
     def queue(self, messages: DataFrame) -> None:
         """Address rows with an alert key and a `message` to every channel of a supported kind."""
-        listed = F.from_json(F.lit(json.dumps([channel.asDict() for channel in self.channels])), ArrayType(CHANNELS))
+        listed = literal([channel.asDict() for channel in self.channels], f"array<{CHANNELS.simpleString()}>")
         addressed = messages.select(*ALERT_KEY, "message", F.inline(listed))
         self.append(addressed.withColumn("payload", payload("channel", "target", "message")).dropna(subset="payload"))
