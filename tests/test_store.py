@@ -106,6 +106,17 @@ def test_a_log_keeps_the_first_row_of_each_key(spark, tmp_path, monkeypatch, sho
     assert values(log.read(), "close") == [1, 2, 3, 9]
 
 
+def test_files_that_a_killed_writer_left_uncommitted_never_join_a_table(spark, tmp_path):
+    for name in ("log", "candles"):
+        finished_task = tmp_path / name / "_temporary" / "0" / "task_1_m_0"
+        land(finished_task / ("bar_minutes=1/period=2023-12-31" if name == "candles" else ""), CANDLES, RECENT)
+    log = tables.AppendOnceTable(spark, str(tmp_path / "log"), CANDLES, CANDLE_KEY)
+    restarted = CandleStore(spark, str(tmp_path / "candles"))
+    log.append(frame(spark, CANDLES, RECENT))
+    restarted.upsert(frame(spark, CANDLES, RECENT))
+    assert (values(log.read(), "close"), values(restarted.read(), "close")) == ([3, 4], [3, 4])
+
+
 def test_any_frame_of_bars_conforms_to_candles(spark):
     foreign = {"open_time": datetime(2024, 1, 1, tzinfo=UTC), "close": "1.5", "rsi": NAN, "note": "dropped"}
     bars = frame(spark, schema(open_time=INSTANT, close=TEXT, rsi=DOUBLE, note=TEXT), [foreign])

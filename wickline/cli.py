@@ -47,8 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the command, and show or write what it returns."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:26} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wickline").setLevel(logging.INFO)

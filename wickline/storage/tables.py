@@ -1,10 +1,11 @@
 """Parquet tables with a declared schema and a key that the writer keeps unique. One writer at a time."""
 
+import secrets
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer with a work folder of its own.
+
+    All writes to a path share one by default, and each commits whatever a killed predecessor left in it.
+    """
+    return rows.write.mode(mode).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 def require_columns(found: StructType, declared: StructType, table: str) -> None:
     """Raise unless `found` has every declared column in its declared type."""
     types = {field.name: field.dataType.simpleString() for field in found}
@@ -59,7 +68,7 @@ class Table:
     def create(self) -> None:
         """Write the table typed and empty, so that other tools can open it, unless it exists."""
         if not self.exists():
-            empty(self.spark, self.schema).write.mode("append").parquet(self._home_of_empty_file())
+            _writer(empty(self.spark, self.schema), "append").parquet(self._home_of_empty_file())
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
@@ -107,7 +116,7 @@ class AppendOnceTable(Table):
         self._add(rows)
 
     def _add(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+        _writer(rows, "append").parquet(self.path)
 
 
 class UpsertTable(Table):
@@ -234,7 +243,7 @@ class UpsertTable(Table):
     def _write_folders(self, rows: DataFrame) -> None:
         # Into an empty table, appending moves whole trees into place where overwriting moves every folder.
         mode = "overwrite" if self.files.holds_data(self.path) else "append"
-        writer = rows.sortWithinPartitions(*self._layout).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = _writer(rows.sortWithinPartitions(*self._layout), mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.folders).parquet(self.path)
 
     def _home_of_empty_file(self) -> str:
