@@ -49,8 +49,12 @@ def test_an_outage_goes_on_across_restarts_up_to_exactly_the_gap(spark, home, de
     assert job.ongoing().isEmpty()
     deliver(job, EXCHANGE_POLLS, [failure(1, 0), failure(2, gap), poll(3, "A/B", [], fetched_ms=MONDAY + gap)])
     deliver(job, EXCHANGE_POLLS, [failure(2, gap), failure(4, 2 * gap), failure(5, 3 * gap + 1), failure(6, 4 * gap)])
-    assert job.closed().collect() == [("A/B", MONDAY, MONDAY + 2 * gap, 3, "error 4")]
-    assert job.ongoing().collect() == [("A/B", MONDAY + 3 * gap + 1, MONDAY + 4 * gap, 2, "error 6")]
+    notice = "error al buscar informacion de A/B"
+    first = ("A/B", MONDAY, MONDAY + 2 * gap, 3, "error 4", notice)
+    second = ("A/B", MONDAY + 3 * gap + 1, MONDAY + 4 * gap, 2, "error 6", notice)
+    assert (job.closed().collect(), job.ongoing().collect()) == ([first], [second])
+    deliver(job, EXCHANGE_POLLS, [poll(7, "C/D", RISING)])
+    assert (sorted(job.closed().collect()), job.ongoing().collect()) == ([first, second], [])
 
 
 def test_a_correction_changes_only_later_rsi(spark, home, deliver):

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.session import task_count
+
 HOT_KEY_ROWS_SETTING = "spark.wickline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
-# Only the heaviest keys are salted. Any other then holds at most this share of the rows: one in a thousand.
+# Only this many of the heaviest keys are salted. Any other then holds at most a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
 MAX_BROADCAST_ROWS = 500_000
@@ -27,7 +29,8 @@ def look_up(
     hot = dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
     if not hot:
         return rows.join(table, list(keys), how)
-    salts = F.when(digest.isin(list(hot)), max(hot.values()) // hot_rows + 1).otherwise(1)
+    hot_salts = min(max(hot.values()) // hot_rows + 1, task_count(rows.sparkSession))
+    salts = F.when(digest.isin(list(hot)), hot_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

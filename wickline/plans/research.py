@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.analytics import alert_review, correlation, market, rsi_studies, signals
+from wickline.analytics import correlation, market, past_alerts, rsi_studies, signals
 from wickline.analytics.cross_rates import asset_values, last_rates
 from wickline.plans.snapshot import SNAPSHOT_MS
 from wickline.sources.tables import read_table, read_timeframes
@@ -48,13 +48,13 @@ def rsi_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raised alerts still stand now that later runs have overwritten their candles."""
-    return alert_review.ledger_audit(read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "candles"))
+    return past_alerts.ledger_audit(read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "candles"))
 
 
 def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the price did in the 20 periods after each alert."""
     ledger, candles = read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "candles")
-    return alert_review.outcomes(ledger, candles, read_timeframes(spark, data_dir))
+    return past_alerts.outcomes(ledger, candles, read_timeframes(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,4 +73,4 @@ def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's outages in the stream of polls, those still going on included."""
     job = FetchOutages(spark, scratch_folder(spark, "live-outages"))
     replay(job, read_table(spark, data_dir, "exchange_polls"), "fetched_ms")
-    return job.closed().unionByName(job.ongoing())
+    return job.closed().unionByName(job.ongoing()).drop("notice")

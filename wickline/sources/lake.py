@@ -22,7 +22,7 @@ from wickline.functions.times import text_to_epoch_ms, utc_clock_parts
 from wickline.operators.frames import empty
 from wickline.operators.ranking import keep_greatest, number_rows
 from wickline.schemas import CANDLE_KEY, LAKE_ROWS, OHLCV, SERIES
-from wickline.session import send_with_tasks, session_setting, task_count
+from wickline.session import checkpointed, send_with_tasks, session_setting, task_count
 
 send_with_tasks(__name__)
 
@@ -111,7 +111,9 @@ def in_time_order(lake_rows: DataFrame) -> DataFrame:
     """All rows across all series, sorted by time and numbered from 0 in `position`. Undated rows come last."""
     timed = lake_rows.withColumn("_ms", lake_time()).withColumns(utc_clock_parts("_ms"))
     columns = ["datetime", "hour", "minute", *OHLCV]
-    ordered = number_rows(timed.select(*FILE_ORDER, *columns), [], [F.asc_nulls_last("datetime"), *FILE_ORDER], "_no")
+    # A sort reads its input twice, and opening a lake's small files costs more than keeping their rows.
+    loaded = checkpointed(timed.select(*FILE_ORDER, *columns))
+    ordered = number_rows(loaded, [], [F.asc_nulls_last("datetime"), *FILE_ORDER], "_no")
     return ordered.select(*FILE_ORDER, (F.col("_no") - 1).alias("position"), *columns)
 
 

@@ -17,8 +17,7 @@ class LakeIngest(StreamJob):
         self.lake = BarLake(spark, f"{home}/lake")
 
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
-        yield [self._per_batch(source, "lake_ingest", self.handle)]
+        yield [self._per_batch(source, "lake_ingest", self._merge)]
 
-    def handle(self, pages: DataFrame) -> None:
-        """Merge one batch."""
+    def _merge(self, pages: DataFrame) -> None:
         self.lake.add_pages(pages, f"{self.home}/undated_bars")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.files import Files
+from wickline.functions.messages import fetch_notice
 from wickline.operators.frames import empty
 from wickline.operators.ranking import keep_greatest
 from wickline.schemas import ALERT_KEY, CANDLES, LONG, TEXT, schema
-from wickline.session import checkpointed
 from wickline.settings import MINUTE_MS
 from wickline.sources.exchange import POLL_ORDER, has_failed, rate_polls, rated_candles
 from wickline.storage.tables import AppendOnceTable
@@ -19,7 +19,7 @@ from wickline.tracker.alerts import OversoldRule, penultimate_candles
 from wickline.tracker.run import Tracker, TrackerPaths
 
 FAILED_POLLS = schema(poll_id=LONG, pair=TEXT, timeframe=TEXT, fetched_ms=LONG, error_text=TEXT)
-OUTAGES = schema(pair=TEXT, first_ms=LONG, last_ms=LONG, failures=LONG, last_error=TEXT)
+OUTAGES = schema(pair=TEXT, first_ms=LONG, last_ms=LONG, failures=LONG, last_error=TEXT, notice=TEXT)
 
 
 class LiveTracker(StreamJob):
@@ -34,29 +34,36 @@ class LiveTracker(StreamJob):
         self.failed_polls = AppendOnceTable(spark, f"{home}/failed_polls", FAILED_POLLS, ["poll_id"])
 
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
-        yield [self._per_batch(source, "tracker", self.handle), self._per_batch(source, "failures", self._log_failures)]
-
-    def handle(self, polls: DataFrame) -> None:
-        """Store the candles of one batch and raise its alerts."""
-        tracker = self.tracker
-        rated = rated_candles(rate_polls(polls.where(~has_failed()), tracker.period), tracker.zone)
-        listed = rated.withColumnRenamed("pair", "symbol").select(*CANDLES.names, *POLL_ORDER, "position")
-        candles = checkpointed(keep_greatest(listed, ["poll_id", "open_time"], ["position"]))
-        tracker.store.upsert(candles, POLL_ORDER)
-        due = tracker.rule.matches(penultimate_candles(candles, ["poll_id"]), F.col("fetched_ms"))
-        tracker.ledger.record(keep_greatest(due, ALERT_KEY, POLL_ORDER), tracker.outbox)
+        # As queries of their own, alerts never wait for the store to be rewritten.
+        yield [
+            self._per_batch(source, "candles", self._store_candles),
+            self._per_batch(source, "alerts", self._raise_alerts),
+            self._per_batch(source, "failures", self._log_failures),
+        ]
 
     def candles(self) -> DataFrame:
         """The stored candles, each marked with whether it was `alerted` on."""
         alerted = self.tracker.ledger.read().select(*self.tracker.store.key, F.lit(True).alias("alerted")).distinct()
         return self.tracker.store.candles().join(alerted, self.tracker.store.key, "left").fillna({"alerted": False})
 
+    def _candles_of(self, polls: DataFrame) -> DataFrame:
+        rated = rated_candles(rate_polls(polls.where(~has_failed()), self.tracker.period), self.tracker.zone)
+        listed = rated.withColumnRenamed("pair", "symbol").select(*CANDLES.names, *POLL_ORDER, "position")
+        return keep_greatest(listed, ["poll_id", "open_time"], ["position"])
+
+    def _store_candles(self, polls: DataFrame) -> None:
+        self.tracker.store.upsert(self._candles_of(polls), POLL_ORDER)
+
+    def _raise_alerts(self, polls: DataFrame) -> None:
+        due = self.tracker.rule.matches(penultimate_candles(self._candles_of(polls), ["poll_id"]), F.col("fetched_ms"))
+        self.tracker.ledger.record(keep_greatest(due, ALERT_KEY, POLL_ORDER), self.tracker.outbox)
+
     def _log_failures(self, polls: DataFrame) -> None:
         self.failed_polls.append(polls.where(has_failed()))
 
 
 class FetchOutages(StreamJob):
-    """Chains each pair's failed polls into outages, and appends an outage once no failure can extend it.
+    """Chains each pair's failed polls into outages, and appends each with its notice once no failure can extend it.
 
     Polls must arrive in order of `fetched_ms`, give or take `lateness_ms`.
     """
@@ -67,10 +74,11 @@ class FetchOutages(StreamJob):
         self.lateness_ms = lateness_ms
 
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
+        timed = source.withColumn("fetched_at", F.timestamp_millis("fetched_ms"))
+        # Naming the time keeps Spark from filtering before the watermark, which successful polls must advance too.
         failures = (
-            source.where(has_failed())
-            .withColumn("fetched_at", F.timestamp_millis("fetched_ms"))
-            .withWatermark("fetched_at", f"{self.lateness_ms} milliseconds")
+            timed.withWatermark("fetched_at", f"{self.lateness_ms} milliseconds")
+            .where(F.when(has_failed(), F.col("fetched_at")).isNotNull())
             .dropDuplicates(["poll_id", "fetched_at"])
         )
         sessions = failures.groupBy("pair", F.session_window("fetched_at", f"{self.gap_ms} milliseconds")).agg(
@@ -98,4 +106,5 @@ def _as_outages(sessions: DataFrame) -> DataFrame:
         F.col("max.fetched_ms").alias("last_ms"),
         F.col("count").alias("failures"),
         F.col("max.error_text").alias("last_error"),
+        fetch_notice("pair").alias("notice"),
     )

@@ -28,10 +28,9 @@ class CandleUpserts(StreamJob):
         self.store = CandleStore(spark, TrackerPaths.under(home).candles, initial_candles)
 
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
-        yield [self._per_batch(source, "candle_upserts", self.handle)]
+        yield [self._per_batch(source, "candle_upserts", self._merge)]
 
-    def handle(self, updates: DataFrame) -> None:
-        """Merge one batch."""
+    def _merge(self, updates: DataFrame) -> None:
         self.store.merge_updates(updates, f"{self.home}/rejected_updates")
 
 
@@ -60,10 +59,9 @@ class RevisionAlerts(StreamJob):
         self.outbox = Outbox(spark, paths.outbox, channels)
 
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
-        yield [self._per_batch(source, "revision_alerts", self.handle)]
+        yield [self._per_batch(source, "revision_alerts", self._raise_alerts)]
 
-    def handle(self, updates: DataFrame) -> None:
-        """Raise the alerts of one batch."""
+    def _raise_alerts(self, updates: DataFrame) -> None:
         qualifying = self.rule.matches(accepted_updates(updates), F.col("submitted_ms"))
         self.ledger.record(top_rows(qualifying, ALERT_KEY, ["revision"], 1, "_place"), self.outbox)
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from wickline.files import Files
 from wickline.session import SHUFFLE_SETTING, session_setting, task_count
 
+# Merges session windows before the shuffle as well, so that a busy key sends on sessions instead of all its rows.
+MERGE_SESSIONS_SETTING = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 # A replay makes at least this many deliveries, and more if one would bring over this many rows for each task.
 MIN_DELIVERIES = 3
 DELIVERY_ROWS_PER_TASK = 500_000
@@ -40,9 +43,7 @@ class StreamJob(ABC):
     def run_available(self, source: DataFrame, state_partitions: int | None = None) -> None:
         """Process all unread input, then stop. A job's first run fixes the number of its state partitions."""
         for writers in self.stages(source):
-            # A query takes a copy of the session's settings as it starts.
-            with session_setting(self.spark, SHUFFLE_SETTING, state_partitions or task_count(self.spark)):
-                queries = [writer.trigger(availableNow=True).start() for writer in writers]
+            queries = self._start([writer.trigger(availableNow=True) for writer in writers], state_partitions)
             try:
                 for query in queries:
                     query.awaitTermination()
@@ -53,7 +54,16 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, interval: str = "1 minute") -> list[StreamingQuery]:
         """Catch up with the input, then keep running in the background."""
         self.run_available(source)
-        return [writer.trigger(processingTime=interval).start() for stage in self.stages(source) for writer in stage]
+        writers = [writer for stage in self.stages(source) for writer in stage]
+        return self._start([writer.trigger(processingTime=interval) for writer in writers])
+
+    def _start(self, writers: list[DataStreamWriter], state_partitions: int | None = None) -> list[StreamingQuery]:
+        """A query copies the session's settings as it starts, so they need to hold only for that moment."""
+        with (
+            session_setting(self.spark, SHUFFLE_SETTING, state_partitions or task_count(self.spark)),
+            session_setting(self.spark, MERGE_SESSIONS_SETTING, "true"),
+        ):
+            return [writer.start() for writer in writers]
 
     def _progress_folder(self, name: str) -> str:
         return f"{self.home}/progress/{name}"
