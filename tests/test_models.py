@@ -15,6 +15,7 @@ from wickline.plans.snapshot import CUTOFF_MS
 from wickline.schemas import CANDLE_KEY, CANDLES, SERIES
 from wickline.session import checkpointed
 from wickline.settings import DAY_MS, HOUR_MS, MINUTE_MS, TIMEFRAME_MINUTES
+from wickline.sources.tables import read_table
 
 
 def ordered(rows: pd.DataFrame) -> pd.DataFrame:
@@ -190,7 +191,8 @@ def test_alerts_are_held_when_their_rsi_remembers_an_anomaly(spark, any_snapshot
 def test_walk_forward_signals_find_planted_trends_without_seeing_the_future(spark):
     def signals(rows):
         examples = checkpointed(walk_forward.signal_examples(frame(spark, CANDLES, rows), Timeframes()))
-        return ordered(walk_forward.score_walk_forward(examples, walk_forward.train_walk_forward(examples)).toPandas())
+        models = checkpointed(walk_forward.train_walk_forward(examples, Timeframes()))
+        return ordered(walk_forward.score_walk_forward(examples, models).toPandas())
 
     random, cut = np.random.default_rng(11), MONDAY + 24 * DAY_MS
     rows = [
@@ -210,8 +212,22 @@ def test_walk_forward_signals_find_planted_trends_without_seeing_the_future(spar
     np.testing.assert_allclose(both["score_x"], both["score_y"], atol=1e-9)
 
 
+def test_each_walk_forward_model_is_the_ridge_fit_to_what_was_known(spark, untidy_dir):
+    examples = checkpointed(walk_forward.signal_examples(read_table(spark, untidy_dir, "candles"), Timeframes()))
+    settled = examples.toPandas().dropna(subset="forward_return")
+    models = walk_forward.train_walk_forward(examples, Timeframes()).collect()
+    assert models
+    for model in models:
+        known = settled[settled["known_ms"] <= model.trained_ms]
+        x, y = known[list(walk_forward.FEATURES)].to_numpy(), np.sign(known["forward_return"])
+        weighted = x.T * np.where(known["timeframe"] == model.timeframe, 1, walk_forward.BORROWED_WEIGHT)
+        expected = np.linalg.solve(weighted @ x + walk_forward.RIDGE * np.eye(x.shape[1]), weighted @ y)
+        np.testing.assert_allclose(model.weights, expected, atol=1e-10)
+
+
 def test_walk_forward_job_keeps_its_models_and_their_results(spark, data_dir, tmp_path):
     scored = learning.walk_forward_signal_model(spark, data_dir, home=str(tmp_path)).toPandas()
     acted = scored[(scored["signal"] != "hold") & scored["forward_return"].notna()]
+    assert (scored["trained_ms"] <= scored["open_time"]).all()
     assert set(scored["trained_ms"]) <= set(pd.read_parquet(tmp_path / "signal_models")["trained_ms"])
     assert pd.read_parquet(tmp_path / "signal_results")["signals"].sum() == len(acted) > 0

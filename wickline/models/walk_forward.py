@@ -1,7 +1,8 @@
 """A buy and sell signal that is retrained at regular dates and only ever scores the period that follows.
 
-Each timeframe has a ridge regression of the coming move's direction on the indicators. Such a fit needs only
-sums of products, so one pass sums them per period, and running totals give the training set of every date.
+Each timeframe has a ridge regression of the coming move's direction on the indicators, which also learns a little
+from the other timeframes. Such a fit needs only sums of products, so one pass sums them per period, and running
+totals give the training set of every date.
 """
 
 from itertools import combinations_with_replacement
@@ -28,8 +29,11 @@ from wickline.settings import DAY_MS
 send_with_tasks(__name__)
 
 FEATURES = ("bias", "rsi", "coarser_rsi", "direction", "trend", "band_place", "at_low", "last_move")
-RETRAIN_MS = 7 * DAY_MS
-MIN_TRAINING_EXAMPLES = 200
+RETRAIN_MS = DAY_MS
+
+# An example from another timeframe counts for this share of one, and a model needs this many in all.
+BORROWED_WEIGHT = 0.1
+MIN_TRAINING_EXAMPLES = 50
 
 # The ridge weighs as much as this many examples that say "no move".
 RIDGE = 50.0
@@ -79,23 +83,28 @@ def _training_date(time: Column | str, retrain_ms: int) -> Column:
     return bar_open(time, retrain_ms).alias("trained_ms")
 
 
-def train_walk_forward(examples: DataFrame, retrain_ms: int = RETRAIN_MS) -> DataFrame:
-    """The `weights` of each timeframe at each training date, fitted to all outcomes known by that date."""
-    terms = [*map(F.col, FEATURES), F.signum("forward_return")]
-    products = {f"_sum{n}": x * y for n, (x, y) in enumerate(combinations_with_replacement(terms, 2))}
+def train_walk_forward(examples: DataFrame, timeframes: Timeframes, retrain_ms: int = RETRAIN_MS) -> DataFrame:
+    """The `weights` of each timeframe at each date that has candles to score, from all outcomes known by then."""
+    terms = [*FEATURES, "signum(forward_return)"]
+    products = [F.expr(f"sum({x} * {y})") for x, y in combinations_with_replacement(terms, 2)]
     first_use = _training_date(F.col("known_ms") + (retrain_ms - 1), retrain_ms)
-    settled = examples.where(F.col("forward_return").isNotNull()).withColumns(products)
-    contributions = stack(
-        settled.select("timeframe", first_use, *products),
-        examples.select("timeframe", _training_date("close_time", retrain_ms)),
+    settled = examples.dropna(subset="forward_return").groupBy(F.col("timeframe").alias("source"), first_use)
+    weight = F.when(F.col("timeframe") == F.col("source"), 1.0).otherwise(BORROWED_WEIGHT)
+    contributions = (
+        settled.agg(F.array(*products).alias("sums"))
+        .withColumn("timeframe", timeframes.each())
+        .select(*MODEL, weight.alias("weight"), F.posexplode("sums").alias("product", "sum"))
     )
-    per_date = contributions.groupBy(*MODEL).agg(*(F.sum(name).alias(name) for name in products))
-    so_far = Window.partitionBy("timeframe").orderBy("trained_ms")
-    totals = per_date.select(*MODEL, F.array(*(F.sum(name).over(so_far) for name in products)).alias("sums"))
+    dates = examples.select("timeframe", _training_date("open_time", retrain_ms)).distinct()
+    requests = dates.withColumn("product", F.explode(F.sequence(F.lit(0), F.lit(len(products) - 1))))
+    by_date = Window.partitionBy("timeframe", "product").orderBy("trained_ms")
+    so_far = F.sum(F.col("weight") * F.col("sum")).over(by_date)
+    answered = stack(contributions, requests).withColumn("total", so_far).where(F.col("weight").isNull())
+    totals = answered.groupBy(*MODEL).agg(F.sort_array(F.collect_list(F.struct("product", "total"))).alias("sums"))
     # The first sum is that of the bias times itself, which counts the examples.
-    count = F.col("sums")[0].cast("long")
-    ready = totals.where(count >= MIN_TRAINING_EXAMPLES).withColumn("examples", count)
-    return ready.select(*MODEL, "examples", F.pandas_udf(_ridge_weights, "array<double>")("sums").alias("weights"))
+    counted = totals.withColumn("examples", F.col("sums.total")[0])
+    weights = F.pandas_udf(_ridge_weights, "array<double>")("sums.total").alias("weights")
+    return counted.where(F.col("examples") >= MIN_TRAINING_EXAMPLES).select(*MODEL, "examples", weights)
 
 
 def _ridge_weights(sums: pd.Series) -> pd.Series:
@@ -109,9 +118,9 @@ def _ridge_weights(sums: pd.Series) -> pd.Series:
 
 
 def score_walk_forward(examples: DataFrame, models: DataFrame, retrain_ms: int = RETRAIN_MS) -> DataFrame:
-    """Each candle's `score` and `signal` under the last model trained before it closed, beside what then happened."""
+    """Each candle's `score` and `signal` under the last model trained before it opened, beside what then happened."""
     score = sum(F.col(name) * F.col("weights")[place] for place, name in enumerate(FEATURES))
-    dated = examples.select("*", _training_date("close_time", retrain_ms))
+    dated = examples.select("*", _training_date("open_time", retrain_ms))
     scored = dated.join(broadcast_if_small(models), MODEL).withColumn("score", score)
     signal = F.when(F.col("score") > SIGNAL_EDGE, "buy").when(F.col("score") < -SIGNAL_EDGE, "sell").otherwise("hold")
     return scored.select(*CANDLE_KEY, "trained_ms", "score", signal.alias("signal"), "forward_return")

@@ -89,11 +89,11 @@ def screened_alerts(
 
 
 def walk_forward_signal_model(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Buy, sell and hold signals from models retrained every Monday. Writes the models and how each did."""
+    """Buy, sell and hold signals from models retrained every day. Writes the models and how each did."""
     home = job_home(spark, home, "signals")
-    candles = read_table(spark, data_dir, "candles")
-    examples = checkpointed(walk_forward.signal_examples(candles, read_timeframes(spark, data_dir)))
-    models = write_table(walk_forward.train_walk_forward(examples), f"{home}/signal_models")
+    candles, timeframes = read_table(spark, data_dir, "candles"), read_timeframes(spark, data_dir)
+    examples = checkpointed(walk_forward.signal_examples(candles, timeframes))
+    models = write_table(walk_forward.train_walk_forward(examples, timeframes), f"{home}/signal_models")
     scored = walk_forward.score_walk_forward(examples, models)
     write_table(walk_forward.period_results(scored), f"{home}/signal_results")
     return scored
