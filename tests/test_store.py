@@ -95,6 +95,7 @@ def test_a_range_is_read_in_order_with_inclusive_bounds_from_its_own_folders(sto
         if "period=2023-09" in str(path):
             path.write_text("made unreadable for the test")
     assert closes("AAA", "1m", MONDAY) == [3, 4]
+    assert values(store.candles_since(MONDAY + 1), "close") == [4]
 
 
 @pytest.mark.parametrize("short_log_bytes", [tables.SHORT_LOG_BYTES, 0])

@@ -17,6 +17,11 @@ class Timeframes:
 
     minutes: Mapping[str, int] = field(default_factory=TIMEFRAME_MINUTES.copy)
 
+    @property
+    def longest_ms(self) -> int:
+        """The duration of the longest timeframe."""
+        return max(self.minutes.values(), default=0) * MINUTE_MS
+
     def without(self, label: str) -> "Timeframes":
         """All timeframes but one."""
         return Timeframes({other: length for other, length in self.minutes.items() if other != label})

@@ -35,10 +35,12 @@ class MergeReport:
     rejected: int
 
 
-def _folders(timeframe: Column, open_time: Column) -> dict[str, Column]:
-    minutes = F.coalesce(Timeframes().length_minutes(timeframe), F.lit(UNKNOWN_MINUTES))
-    period = utc_date(floor_to(open_time, minutes * (FOLDER_DAYS_PER_MINUTE * DAY_MS)))
-    return {"bar_minutes": minutes, "period": period}
+def _bar_minutes(timeframe: Column) -> Column:
+    return F.coalesce(Timeframes().length_minutes(timeframe), F.lit(UNKNOWN_MINUTES))
+
+
+def _period(open_time: Column, bar_minutes: Column) -> Column:
+    return utc_date(floor_to(open_time, bar_minutes * (FOLDER_DAYS_PER_MINUTE * DAY_MS)))
 
 
 def in_range(symbol: str, timeframe: str, start_ms: int | None = None, end_ms: int | None = None) -> Column:
@@ -55,7 +57,8 @@ class CandleStore(UpsertTable):
     """Candles filed by bar length and period. New bars fall in the latest periods, so history is not rewritten."""
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
-        folders = _folders(F.col("timeframe"), F.col("open_time"))
+        minutes = _bar_minutes(F.col("timeframe"))
+        folders = {"bar_minutes": minutes, "period": _period(F.col("open_time"), minutes)}
         super().__init__(spark, path, STORED_CANDLES, CANDLE_KEY, folders, initial)
 
     def candles(self, *provenance: str) -> DataFrame:
@@ -66,14 +69,12 @@ class CandleStore(UpsertTable):
         self, symbol: str, timeframe: str, start_ms: int | None = None, end_ms: int | None = None
     ) -> DataFrame:
         """The candles `in_range`, in time order. Only the folders that can hold them are opened."""
-        first, last = (_folders(F.lit(timeframe), F.lit(ms).cast("long")) for ms in (start_ms, end_ms))
-        nearby = F.col("bar_minutes") == first["bar_minutes"]
-        if start_ms is not None:
-            nearby &= F.col("period") >= first["period"]
-        if end_ms is not None:
-            nearby &= F.col("period") <= last["period"]
-        wanted = self.read_with_folders().where(nearby & in_range(symbol, timeframe, start_ms, end_ms))
-        return wanted.select(*CANDLES.names).orderBy("open_time")
+        nearby = self._periods(start_ms, end_ms).where(F.col("bar_minutes") == _bar_minutes(F.lit(timeframe)))
+        return nearby.where(in_range(symbol, timeframe, start_ms, end_ms)).select(*CANDLES.names).orderBy("open_time")
+
+    def candles_since(self, start_ms: int) -> DataFrame:
+        """The candles of all series that open at or after `start_ms`, without opening older folders."""
+        return self._periods(start_ms, None).where(F.col("open_time") >= start_ms).select(*CANDLES.names)
 
     def merge_updates(self, updates: DataFrame, quarantine_path: str) -> MergeReport:
         """Merge collectors' updates, keeping those without a whole key in a quarantine table.
@@ -87,3 +88,11 @@ class CandleStore(UpsertTable):
         self.upsert(accepted_updates(updates), precedence=["revision"])
         log.info("Merged updates into %s: %s", self.path, report)
         return report
+
+    def _periods(self, start_ms: int | None, end_ms: int | None) -> DataFrame:
+        rows = self.read_with_folders()
+        if start_ms is not None:
+            rows = rows.where(F.col("period") >= _period(F.lit(start_ms), F.col("bar_minutes")))
+        if end_ms is not None:
+            rows = rows.where(F.col("period") <= _period(F.lit(end_ms), F.col("bar_minutes")))
+        return rows

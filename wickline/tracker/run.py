@@ -66,8 +66,10 @@ class Tracker:
 
     def refresh(self, watchlist: DataFrame, polls: DataFrame, now_ms: int) -> None:
         """Upsert the candles of every stale series' newest poll, creating the store if it is absent."""
-        stored = self.store.candles()
-        examined = checkpointed(examine_stale(watchlist, polls, stored, self.rule.timeframes, now_ms, self.period))
+        timeframes = self.rule.timeframes
+        # Only a candle that is still forming keeps its series fresh, so the store's history need not be read.
+        recent = self.store.candles_since(now_ms - timeframes.longest_ms)
+        examined = checkpointed(examine_stale(watchlist, polls, recent, timeframes, now_ms, self.period))
         self.report(examined, now_ms)
         self.store.upsert(fresh_candles(examined, self.zone).withColumn("refreshed_ms", F.lit(now_ms)))
 
