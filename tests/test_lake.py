@@ -65,12 +65,13 @@ def test_an_absent_lake_is_empty(spark, tmp_path):
 
 
 def test_a_written_lake_scans_back_under_its_true_names(spark, tmp_path):
-    pairs = ["007", "A/B", "A/b", "AÑO Ω/*"]
+    pairs = ["", "007", "A/B", "A/b", "AÑO Ω/*"]
     lake = BarLake(spark, str(tmp_path / "lake"))
-    pages = [page(number, pair, hourly_bars([1.0])) for number, pair in enumerate(pairs)]
-    lake.add_pages(frame(spark, HISTORY_PAGES, pages), str(tmp_path / "undated"))
+    for start in (MONDAY, MONDAY + HOUR_MS):
+        pages = [page(start + number, pair, hourly_bars([1.0], start)) for number, pair in enumerate(pairs)]
+        lake.add_pages(frame(spark, HISTORY_PAGES, pages), str(tmp_path / "undated"))
     scanned = filed_bars(scan_lake(spark, lake.path, FolderPatterns(timeframe="1h", year="2024")))
-    assert sorted(scanned.select("symbol", "open_time").collect()) == [(pair, MONDAY) for pair in pairs]
+    assert sorted(scanned.groupBy("symbol").count().collect()) == [(pair, 2) for pair in pairs]
 
 
 def test_pages_merge_into_their_days_and_leave_the_others(spark, tmp_path):

@@ -49,6 +49,13 @@ def test_an_upsert_replaces_whole_rows_in_their_folders_only(spark, store, tmp_p
     assert old_files and old_files < files_under(tmp_path)
 
 
+def test_an_upsert_does_not_even_read_other_folders(spark, store, tmp_path):
+    for path in tmp_path.glob("candles/*/period=2023-09*/*.parquet"):
+        path.write_text("made unreadable for the test")
+    store.upsert(frame(spark, CANDLES, series([9.0], timeframe="1m")))
+    assert values(store.candles_since(MONDAY), "close") == [9, 4]
+
+
 def test_the_highest_revision_holds_whenever_it_arrives(spark, store, tmp_path):
     newest = RECENT[0] | {"revision": 9, "open_time": MONDAY // 1000, "close": 9.0, "rsi": NAN}
     older, keyless = RECENT[0] | {"revision": 5, "close": 5.0}, {"revision": 6, "timeframe": "1m"}

@@ -14,15 +14,16 @@ DATA_SUFFIX = ".parquet"
 
 
 def folder_name(name: ColumnOrName) -> Column:
-    """A reversible ASCII spelling of a name that any file system takes: `A/B` becomes `A~2FB`."""
-    return F.translate(F.url_encode(name), "%", "~")
+    """A reversible ASCII spelling of a name: `A/B` becomes `A~2FB`, and the empty name `~`."""
+    return F.when(column(name) == "", "~").otherwise(F.translate(F.url_encode(name), "%", "~"))
 
 
 def path_segment(path: ColumnOrName, level: str) -> Column:
     """The value of one folder level. Levels count from the end, so the lake may lie anywhere."""
     place_from_end = len(FOLDER_KEYS) + 1 - list(FOLDER_KEYS).index(level)
     segment = F.substring_index(F.substring_index(path, "/", -place_from_end), "/", 1)
-    decoded = F.try_url_decode(F.translate(F.substring_index(segment, "=", -1), "~", "%"))
+    encoded = F.substring_index(segment, "=", -1)
+    decoded = F.when(encoded == "~", "").otherwise(F.try_url_decode(F.translate(encoded, "~", "%")))
     return F.when(segment.startswith(f"{FOLDER_KEYS[level]}="), decoded).otherwise(segment)
 
 

@@ -136,7 +136,7 @@ class UpsertTable(Table):
         folders: dict[str, Column],
         initial: DataFrame | None = None,
     ):
-        """`folders` gives the partition columns as expressions of the key.
+        """`folders` gives the partition columns as expressions of the key, never null or empty.
 
         A table that does not exist yet reads as `initial`, and takes those rows over with its first upsert.
         """
@@ -170,11 +170,13 @@ class UpsertTable(Table):
         The row that is greatest in the `precedence` columns holds, and on a tie the incoming one.
         """
         self.recover()
+        # This thins out a key with very many versions before any shuffle, which the merge's ranges could not split.
+        incoming = self._filed(keep_greatest(rows, self.key, precedence or self.key))
         if not self.exists():
-            self._write_first(self._merge(self._initial_rows(), self._filed(rows), precedence))
+            self._write_first(self._merge(self._initial_rows(), incoming, precedence))
             return
         # The folders that are read must be just those that get rewritten, so the rows must not change in between.
-        incoming = checkpointed(self._filed(rows))
+        incoming = checkpointed(incoming)
         stored = self._stored_beside(incoming)
         if stored is not None:
             self._replace_folders(self._merge(stored, incoming, precedence))
@@ -204,15 +206,17 @@ class UpsertTable(Table):
 
     def _stored_beside(self, incoming: DataFrame) -> DataFrame | None:
         """The stored rows of the folders that `incoming` falls in; None if it has no rows."""
-        folder = F.concat_ws("/", *self.folders).alias("_folder")
+        # Should two folders share a digest, the untouched one is merely rewritten as it is.
+        folder = F.xxhash64(*self.folders).alias("_folder")
         touched = incoming.select(folder).distinct()
         listed = collect_at_most(touched, MAX_LISTED_FOLDERS)
         if listed == []:
             return None
-        stored = self._scan(self._filed_schema)
+        stored = self._scan(self._filed_schema).select("*", folder)
         if listed is None:
-            return look_up(stored.select("*", folder), touched, ["_folder"], self.key, "left_semi").drop("_folder")
-        return stored.where(folder.isin([row[0] for row in listed]))
+            return look_up(stored, touched, ["_folder"], self.key, "left_semi").drop("_folder")
+        digests = ", ".join(f"{row[0]}L" for row in listed)
+        return stored.where(f"_folder IN ({digests})").drop("_folder")
 
     def _merge(self, stored: DataFrame, incoming: DataFrame, precedence: Sequence[str]) -> DataFrame:
         """The winning rows, from one range shuffle.
