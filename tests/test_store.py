@@ -9,7 +9,7 @@ from tests.stopping import stopped_at_write
 from wickline.schemas import CANDLE_KEY, CANDLE_UPDATES, CANDLES, DOUBLE, INSTANT, TEXT, schema
 from wickline.settings import DAY_MS
 from wickline.sources.updates import as_candles
-from wickline.storage import tables
+from wickline.storage import tables, upsert
 from wickline.storage.candle_store import CandleStore, MergeReport
 
 OLD = series([1.0, 2.0], timeframe="1m", start=MONDAY - 100 * DAY_MS, rsi=[10.0, 20.0])
@@ -39,9 +39,9 @@ def test_a_table_of_other_types_is_reported(spark, tmp_path):
         CandleStore(spark, str(tmp_path / "candles")).check_schema()
 
 
-@pytest.mark.parametrize("listed_folders", [tables.MAX_LISTED_FOLDERS, 0])
+@pytest.mark.parametrize("listed_folders", [upsert.MAX_LISTED_FOLDERS, 0])
 def test_an_upsert_replaces_whole_rows_in_their_folders_only(spark, store, tmp_path, monkeypatch, listed_folders):
-    monkeypatch.setattr(tables, "MAX_LISTED_FOLDERS", listed_folders)
+    monkeypatch.setattr(upsert, "MAX_LISTED_FOLDERS", listed_folders)
     old_files = {path for path in files_under(tmp_path) if "period=2023-09" in str(path)}
     store.upsert(frame(spark, CANDLES, series([9.0], timeframe="1m")))
     assert values(store.candles(), "close") == [1, 2, 9, 4]
@@ -74,8 +74,9 @@ def test_a_stop_between_removing_a_folder_and_replacing_it_loses_nothing(spark,
     assert replaced
     for path in replaced:
         path.unlink()
-    reopened = CandleStore(spark, store.path)
+    reopened, files_after_stop = CandleStore(spark, store.path), files_under(tmp_path)
     assert values(reopened.candles(), "close") == [1, 2, 9, 4]
+    assert files_under(tmp_path) == files_after_stop
     reopened.upsert(frame(spark, CANDLES, series([7.0], timeframe="1m")))
     assert values(reopened.candles(), "close") == [1, 2, 7, 4]
 

@@ -15,7 +15,8 @@ DATA_SUFFIX = ".parquet"
 
 def folder_name(name: ColumnOrName) -> Column:
     """A reversible ASCII spelling of a name: `A/B` becomes `A~2FB`, and the empty name `~`."""
-    return F.when(column(name) == "", "~").otherwise(F.translate(F.url_encode(name), "%", "~"))
+    escaped = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
+    return F.when(column(name) == "", "~").otherwise(F.translate(escaped, "%", "~"))
 
 
 def path_segment(path: ColumnOrName, level: str) -> Column:

@@ -8,7 +8,8 @@ from wickline.functions.times import utc_date_parts
 from wickline.schemas import BAR_KEY, BAR_VALUES, CANDLE_KEY, INT, LAKE_ROWS, LONG, OHLCV, SERIES, schema
 from wickline.sources.history import PAGE_ORDER, dated_bars, undated_bars
 from wickline.sources.lake import FILE_ORDER, filed_bars, lake_time
-from wickline.storage.tables import AppendOnceTable, UpsertTable
+from wickline.storage.tables import AppendOnceTable
+from wickline.storage.upsert import UpsertTable
 
 # A bar and where it came from: its place on a backfill page, or the number of copies that it replaced.
 PAGED_BARS = schema(BAR_KEY, BAR_VALUES, fetched_ms=LONG, page_id=LONG, position=INT)
@@ -17,7 +18,7 @@ DAY = ("year", "month", "day")
 
 
 class BarLake(UpsertTable):
-    """Folder names are encoded, so that every file system takes them; the files hold the true names."""
+    """Folder names are encoded in plain ASCII; the files hold the true names."""
 
     def __init__(self, spark: SparkSession, path: str):
         folders = {FOLDER_KEYS[level]: folder_name(level) for level in SERIES} | utc_date_parts("open_time")

@@ -12,7 +12,8 @@ from wickline.functions.times import utc_date
 from wickline.schemas import CANDLE_KEY, CANDLE_UPDATES, CANDLES, LONG, TEXT, schema
 from wickline.settings import DAY_MS
 from wickline.sources.updates import accepted_updates, rejection
-from wickline.storage.tables import AppendOnceTable, UpsertTable
+from wickline.storage.tables import AppendOnceTable
+from wickline.storage.upsert import UpsertTable
 
 log = logging.getLogger(__name__)
 

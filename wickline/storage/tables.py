@@ -1,29 +1,20 @@
 """Parquet tables with a declared schema and a key that the writer keeps unique. One writer at a time."""
 
 import secrets
-import uuid
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.files import Files
-from wickline.operators.frames import collect_at_most, conform, empty, stack
-from wickline.operators.joins import broadcast_if_small, look_up
-from wickline.operators.ranking import keep_greatest
-from wickline.session import checkpointed, task_count
-
-# Up to this many touched folders are named in the scan's partition filter; more are found by a join.
-MAX_LISTED_FOLDERS = 50_000
+from wickline.operators.frames import conform, empty
+from wickline.operators.joins import broadcast_if_small
+from wickline.session import checkpointed
 
 # A log up to this size is simply joined whole.
 SHORT_LOG_BYTES = 8 * 2**20
 
-# The folder name that Spark gives to a null partition value.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new table and return what it holds. An existing table is never overwritten."""
@@ -31,7 +22,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+def isolated_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     """A writer with a work folder of its own.
 
     All writes to a path share one by default, and each commits whatever a killed predecessor left in it.
@@ -68,20 +59,19 @@ class Table:
     def create(self) -> None:
         """Write the table typed and empty, so that other tools can open it, unless it exists."""
         if not self.exists():
-            _writer(empty(self.spark, self.schema), "append").parquet(self._home_of_empty_file())
+            isolated_writer(empty(self.spark, self.schema), "append").parquet(self._home_of_empty_file())
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        return self._scan(self.schema) if self.exists() else empty(self.spark, self.schema)
+        if not self.exists():
+            return empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def check_schema(self) -> None:
         """Raise if the stored files lack a declared column or hold it in another type."""
         if self.exists():
             require_columns(self.spark.read.parquet(self.path).schema, self.schema, self.path)
 
-    def _scan(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path)
-
     def _home_of_empty_file(self) -> str:
         return self.path
 
@@ -116,139 +106,4 @@ class AppendOnceTable(Table):
         self._add(rows)
 
     def _add(self, rows: DataFrame) -> None:
-        _writer(rows, "append").parquet(self.path)
-
-
-class UpsertTable(Table):
-    """A table in partition folders, where an upsert rewrites only the folders that its rows fall in.
-
-    Spark replaces a folder by deleting it and moving the new one in, and a stop in between would lose its rows.
-    So the merged folders are first written beside the table, and a write left unfinished is finished from that
-    copy before the table is next used.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        folders: dict[str, Column],
-        initial: DataFrame | None = None,
-    ):
-        """`folders` gives the partition columns as expressions of the key, never null or empty.
-
-        A table that does not exist yet reads as `initial`, and takes those rows over with its first upsert.
-        """
-        super().__init__(spark, path, schema, key)
-        self.folders = folders
-        self.initial = initial
-        self._layout = [*folders, *key]
-        self._staging = f"{self.path}/_staging"
-        self._first_write_marker = f"{self.path}/_FIRST_WRITE"
-
-    def exists(self) -> bool:
-        return super().exists() and not self.files.exists(self._first_write_marker)
-
-    def create(self) -> None:
-        self.recover()
-        if self.initial is not None and not self.exists():
-            self.upsert(empty(self.spark, self.schema))
-        super().create()
-
-    def read(self) -> DataFrame:
-        return self.read_with_folders().drop(*self.folders)
-
-    def read_with_folders(self) -> DataFrame:
-        """The rows with their partition columns. Filtering on those skips folders."""
-        self.recover()
-        return self._scan(self._filed_schema) if self.exists() else self._initial_rows()
-
-    def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> None:
-        """Add new keys and replace stored rows whole, even with nulls. An absent table is created.
-
-        The row that is greatest in the `precedence` columns holds, and on a tie the incoming one.
-        """
-        self.recover()
-        # This thins out a key with very many versions before any shuffle, which the merge's ranges could not split.
-        incoming = self._filed(keep_greatest(rows, self.key, precedence or self.key))
-        if not self.exists():
-            self._write_first(self._merge(self._initial_rows(), incoming, precedence))
-            return
-        # The folders that are read must be just those that get rewritten, so the rows must not change in between.
-        incoming = checkpointed(incoming)
-        stored = self._stored_beside(incoming)
-        if stored is not None:
-            self._replace_folders(self._merge(stored, incoming, precedence))
-
-    def foresee(self, rows: DataFrame) -> DataFrame:
-        """The keys of `rows` with the `action` that an upsert would now take: `inserted` or `replaced`."""
-        stored = self.read().select(*self.key, F.lit("replaced").alias("action"))
-        return checkpointed(rows.select(*self.key).join(stored, self.key, "left").fillna({"action": "inserted"}))
-
-    def recover(self) -> None:
-        """Finish an upsert that stopped while replacing folders. Its copy is marked as done and left in place."""
-        for name in self.files.names(self._staging):
-            copy = f"{self._staging}/{name}"
-            if self.files.exists(f"{copy}/_COMPLETE") and not self.files.exists(f"{copy}/_PUBLISHED"):
-                self._write_folders(self.spark.read.schema(self._filed_schema).parquet(copy))
-                self.files.touch(f"{copy}/_PUBLISHED")
-
-    @cached_property
-    def _filed_schema(self) -> StructType:
-        return empty(self.spark, self.schema).withColumns(self.folders).schema
-
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.schema).withColumns(self.folders)
-
-    def _initial_rows(self) -> DataFrame:
-        return empty(self.spark, self._filed_schema) if self.initial is None else self._filed(self.initial)
-
-    def _stored_beside(self, incoming: DataFrame) -> DataFrame | None:
-        """The stored rows of the folders that `incoming` falls in; None if it has no rows."""
-        # Should two folders share a digest, the untouched one is merely rewritten as it is.
-        folder = F.xxhash64(*self.folders).alias("_folder")
-        touched = incoming.select(folder).distinct()
-        listed = collect_at_most(touched, MAX_LISTED_FOLDERS)
-        if listed == []:
-            return None
-        stored = self._scan(self._filed_schema).select("*", folder)
-        if listed is None:
-            return look_up(stored, touched, ["_folder"], self.key, "left_semi").drop("_folder")
-        digests = ", ".join(f"{row[0]}L" for row in listed)
-        return stored.where(f"_folder IN ({digests})").drop("_folder")
-
-    def _merge(self, stored: DataFrame, incoming: DataFrame, precedence: Sequence[str]) -> DataFrame:
-        """The winning rows, from one range shuffle.
-
-        It brings rivals together, spreads a large folder over tasks, and gives each file a narrow span of keys
-        that readers can skip by.
-        """
-        rivals = stack(stored, incoming.withColumn("_incoming", F.lit(True)))
-        ranged = rivals.repartitionByRange(task_count(self.spark), *self._layout)
-        return keep_greatest(ranged, self._layout, [*precedence, "_incoming"]).drop("_incoming")
-
-    def _write_first(self, merged: DataFrame) -> None:
-        """There is nothing stored to lose, so a marker is enough: while it stands, the table counts as absent."""
-        self.files.touch(self._first_write_marker)
-        self._write_folders(merged)
-        self.files.remove(self._first_write_marker)
-        super().create()
-
-    def _replace_folders(self, merged: DataFrame) -> None:
-        copy = f"{self._staging}/{uuid.uuid4().hex}"
-        staged = write_table(merged, copy)
-        self.files.touch(f"{copy}/_COMPLETE")
-        self._write_folders(staged)
-        # The marker goes first, so that a half-removed copy can never pass for a complete one.
-        self.files.remove(f"{copy}/_COMPLETE")
-        self.files.remove(copy)
-
-    def _write_folders(self, rows: DataFrame) -> None:
-        # Into an empty table, appending moves whole trees into place where overwriting moves every folder.
-        mode = "overwrite" if self.files.holds_data(self.path) else "append"
-        writer = _writer(rows.sortWithinPartitions(*self._layout), mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.folders).parquet(self.path)
-
-    def _home_of_empty_file(self) -> str:
-        return "/".join([self.path, *(f"{name}={NULL_FOLDER}" for name in self.folders)])
+        isolated_writer(rows, "append").parquet(self.path)
