@@ -56,6 +56,11 @@ def test_an_upsert_does_not_even_read_other_folders(spark, store, tmp_path):
     assert values(store.candles_since(MONDAY), "close") == [9, 4]
 
 
+def test_an_absurd_time_is_stored_as_given(spark, store):
+    store.upsert(frame(spark, CANDLES, series([9.0], timeframe="1m", start=MONDAY * 10**6)))
+    assert values(store.candles_since(MONDAY + 1), "close") == [4, 9]
+
+
 def test_the_highest_revision_holds_whenever_it_arrives(spark, store, tmp_path):
     newest = RECENT[0] | {"revision": 9, "open_time": MONDAY // 1000, "close": 9.0, "rsi": NAN}
     older, keyless = RECENT[0] | {"revision": 5, "close": 5.0}, {"revision": 6, "timeframe": "1m"}

@@ -4,15 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import ColumnOrName, column, known
+from wickline.functions.times import on_calendar
 from wickline.schemas import OHLCV
 
 POSITIONS = ("open_time", *OHLCV)
 
 
 def bar_field(bar: ColumnOrName, name: str) -> Column:
-    """One value of a positional bar; null if it is NaN or absent."""
-    value = known(F.get(bar, POSITIONS.index(name)))
-    return value.try_cast("long") if name == "open_time" else value
+    """One value of a positional bar; null if it is NaN, absent, or a time that no calendar has."""
+    value = F.get(bar, POSITIONS.index(name))
+    return on_calendar(value).cast("long") if name == "open_time" else known(value)
 
 
 def bar_fields(bar: ColumnOrName) -> list[Column]:

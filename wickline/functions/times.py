@@ -12,6 +12,9 @@ SECONDS_LIMIT = 100_000_000_000
 # Stock hours on the local clock: 02:00 to 17:59, Monday (0) to Friday (4).
 FIRST_STOCK_HOUR, LAST_STOCK_HOUR, LAST_STOCK_WEEKDAY = 2, 17, 4
 
+# The first and last millisecond of the years 1 to 9999.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
 _DATE_TEXT = r"\A\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
@@ -19,6 +22,11 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def on_calendar(epoch_ms: ColumnOrName) -> Column:
+    """The time itself, or null for a number that is no date at all and would make date functions fail."""
+    return F.when(column(epoch_ms).between(*CALENDAR_MS), column(epoch_ms))
+
+
 def to_epoch_ms(epoch: ColumnOrName) -> Column:
     """Milliseconds from a number that is in seconds or milliseconds, decided for each row."""
     epoch = column(epoch)
@@ -38,7 +46,8 @@ def text_to_epoch_ms(text: ColumnOrName) -> Column:
 
 def wall_clock(epoch_ms: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """What clocks in `zone` showed at that time, as a zoneless timestamp."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.timestamp_add("MILLISECOND", epoch_ms, _epoch()))
+    utc_clock = F.timestamp_add("MILLISECOND", on_calendar(epoch_ms), _epoch())
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock)
 
 
 def local_time_text(epoch_ms: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:

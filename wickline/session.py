@@ -22,8 +22,6 @@ COMMON_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A plan with several indicators generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
-    # Keeps a whole piece of a series in a window's plain buffer.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     # Recording the Python line of every expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

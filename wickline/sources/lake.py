@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from wickline.files import Files
 from wickline.functions.lake_paths import DATA_SUFFIX, FOLDER_KEYS, is_data_file, path_metadata
-from wickline.functions.times import text_to_epoch_ms, utc_clock_parts
+from wickline.functions.times import on_calendar, text_to_epoch_ms, utc_clock_parts
 from wickline.operators.frames import empty
 from wickline.operators.ranking import keep_greatest, number_rows
 from wickline.schemas import CANDLE_KEY, LAKE_ROWS, OHLCV, SERIES
@@ -103,7 +103,10 @@ def _lake_column(field: pa.Field) -> str:
 def lake_time() -> Column:
     """A lake row's time in epoch ms: the first of its time columns that gives one, else null."""
     return F.coalesce(
-        "timestamp_ms", F.unix_millis("timestamp_ts"), text_to_epoch_ms("date_text"), F.unix_millis("datetime_ts")
+        on_calendar("timestamp_ms"),
+        F.unix_millis("timestamp_ts"),
+        text_to_epoch_ms("date_text"),
+        F.unix_millis("datetime_ts"),
     )
 
 

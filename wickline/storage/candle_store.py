@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import floor_to
 from wickline.functions.timeframes import Timeframes
-from wickline.functions.times import utc_date
+from wickline.functions.times import CALENDAR_MS, utc_date
 from wickline.schemas import CANDLE_KEY, CANDLE_UPDATES, CANDLES, LONG, TEXT, schema
 from wickline.settings import DAY_MS
 from wickline.sources.updates import accepted_updates, rejection
@@ -41,7 +41,9 @@ def _bar_minutes(timeframe: Column) -> Column:
 
 
 def _period(open_time: Column, bar_minutes: Column) -> Column:
-    return utc_date(floor_to(open_time, bar_minutes * (FOLDER_DAYS_PER_MINUTE * DAY_MS)))
+    """The first day of a candle's folder. Times before 1970 or after 9999 go in the first or last one."""
+    clamped = F.least(F.greatest(open_time, F.lit(0)), F.lit(CALENDAR_MS[1]))
+    return utc_date(floor_to(clamped, bar_minutes * (FOLDER_DAYS_PER_MINUTE * DAY_MS)))
 
 
 def in_range(symbol: str, timeframe: str, start_ms: int | None = None, end_ms: int | None = None) -> Column:
