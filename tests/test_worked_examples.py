@@ -12,6 +12,7 @@ from wickline.analytics.revisions import version_history
 from wickline.analytics.signals import aligned_rsi, oversold_episodes, round_trips
 from wickline.functions.timeframes import Timeframes
 from wickline.schemas import CANDLE_UPDATES, CANDLES, DOUBLE, EXCHANGE_POLLS, HISTORY_PAGES, STOCK_FEED, TEXT, schema
+from wickline.session import session_setting
 from wickline.settings import DAY_MS, HOUR_MS, MINUTE_MS
 from wickline.sources.exchange import poll_bars
 from wickline.sources.history import resume_points
@@ -40,7 +41,8 @@ def test_a_backfill_with_a_lost_page_is_not_finished(spark):
     assert point.next_since_ms == MONDAY + HOUR_MS + 1
 
 
-def test_two_splits_compound_in_the_merged_stock_history(spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_two_splits_compound_in_the_merged_stock_history(spark, adaptive):
     downloads = {1: {1: 120.0, 2: 180.0}, 2: {2: 90.0, 3: 60.0}, 3: {3: 20.0, 4: 25.0}}
     rows = [
         {"download_id": download, "row_no": date, "ticker": "ACME", "timeframe": "1d", "fetched_ms": day(download)}
@@ -48,7 +50,8 @@ def test_two_splits_compound_in_the_merged_stock_history(spark):
         for download, closes in downloads.items()
         for date, close in closes.items()
     ]
-    assert values(merged_history(frame(spark, STOCK_FEED, rows)), "close") == pytest.approx([20, 30, 20, 25])
+    with session_setting(spark, "spark.sql.adaptive.enabled", adaptive):
+        assert values(merged_history(frame(spark, STOCK_FEED, rows)), "close") == pytest.approx([20, 30, 20, 25])
 
 
 def test_an_off_grid_candle_does_not_fill_a_gap(spark):

@@ -93,7 +93,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, safe from lost executors and changing sources."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming makes the columns new ones. Otherwise Spark can fail to join the checkpoint with its own source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def written(rows: DataFrame) -> DataFrame:
