@@ -58,7 +58,7 @@ def nearest_patterns(
 
     members = stack(_probes(queries), _indexed_shapes(windows.join(index.drop("oldest"), "timeframe")))
     tasks = [*CELL, "shape_shard", "query_shard"]
-    sharded = _shard(checkpointed(members), shard_rows).repartition(task_count(candles.sparkSession), *tasks)
+    sharded = _shard(members, shard_rows).repartition(task_count(candles.sparkSession), *tasks)
     found = sharded.groupBy(*tasks).applyInArrow(_search_cell, MATCH)
     best = F.min(F.struct("distance", "match_symbol", "match_end_time")).alias("best")
     matches = stack(found, _oldest_matches(queries)).groupBy(*SERIES, "end_time").agg(best)

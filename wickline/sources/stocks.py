@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import known, positive
 from wickline.indicators import log_returns
 from wickline.operators.frames import normalize_columns
+from wickline.operators.joins import look_up
 from wickline.operators.pieces import Axis
-from wickline.operators.ranking import keep_greatest
-from wickline.operators.running import latest, product, with_earlier
+from wickline.operators.ranking import keep_greatest, number_rows, top_rows
+from wickline.operators.running import product, with_earlier
 from wickline.schemas import CANDLE_KEY, OHLCV, PRICES, SERIES
 from wickline.session import checkpointed
 
@@ -22,7 +23,7 @@ PERIOD_UNITS = {"d": "days", "wk": "weeks", "mo": "months", "y": "years"}
 
 DOWNLOAD = (*SERIES, "download_id")
 ROWS_OF_DOWNLOAD = Axis(("download_id",), "row_no", slot_width=1024)
-NEWEST_DOWNLOAD_FIRST = Axis(SERIES, "_age", ties=("_id_age",))
+NEWEST_DOWNLOAD_FIRST = Axis(SERIES, "recency", slot_width=1024)
 
 
 def lookback_start(now_ms: int, period: str) -> int:
@@ -54,27 +55,25 @@ def merged_history(feed: DataFrame) -> DataFrame:
     """
     usable = flat_feed(feed).where(F.col("timestamp").isNotNull() & positive("close"))
     timed = usable.withColumn("open_time", F.unix_millis("timestamp"))
-    bars = keep_greatest(timed, [*DOWNLOAD, "open_time"], ["row_no"])
-    newest = keep_greatest(timed, CANDLE_KEY, ["fetched_ms", "download_id", "row_no"])
-    downloads = timed.groupBy(*DOWNLOAD).agg((-F.max("fetched_ms")).alias("_age"))
-    factors = _adjustment_factors(downloads.withColumn("_id_age", -F.col("download_id")), bars)
+    fetches = timed.groupBy(*DOWNLOAD).agg(F.max("fetched_ms").alias("fetched_ms"))
+    downloads = number_rows(fetches, SERIES, [F.desc("fetched_ms"), F.desc("download_id")], "recency")
+    bars = keep_greatest(timed, [*DOWNLOAD, "open_time"], ["row_no"]).select(*DOWNLOAD, "open_time", *PRICES)
+    bars = checkpointed(look_up(bars, downloads.drop("fetched_ms"), DOWNLOAD, ["open_time"]))
+    newest = top_rows(bars, CANDLE_KEY, ["recency"], 1, "_place")
+    adjusted = look_up(newest, _adjustment_factors(bars), [*SERIES, "recency"], ["open_time"])
     prices = [(known(name) * F.col("factor")).alias(name) for name in PRICES]
-    return newest.join(factors, list(DOWNLOAD)).select(*CANDLE_KEY, "download_id", "factor", *prices)
+    return adjusted.select(*CANDLE_KEY, "download_id", "factor", *prices)
 
 
-def _adjustment_factors(downloads: DataFrame, bars: DataFrame) -> DataFrame:
+def _adjustment_factors(bars: DataFrame) -> DataFrame:
     """Each download's factor: the product of its link and those of all later downloads.
 
     A link is the next download's close over this one's at the latest time both hold, or 1 without such a time.
     """
-    chained = checkpointed(with_earlier(downloads, NEWEST_DOWNLOAD_FIRST, next_id=latest("download_id")))
-    next_bars = bars.select(*CANDLE_KEY, F.col("download_id").alias("next_id"), F.col("close").alias("next_close"))
-    links = (
-        bars.join(chained, list(DOWNLOAD))
-        .join(next_bars, [*CANDLE_KEY, "next_id"])
-        .groupBy(*DOWNLOAD)
-        .agg(F.max_by(F.col("next_close") / F.col("close"), "open_time").alias("link"))
-    )
-    linked = checkpointed(chained.join(links, list(DOWNLOAD), "left").fillna({"link": 1.0}))
-    multiplied = with_earlier(linked, NEWEST_DOWNLOAD_FIRST, later_links=product("link"))
-    return multiplied.select(*DOWNLOAD, (F.col("link") * F.col("later_links")).alias("factor"))
+    next_bars = bars.select(*CANDLE_KEY, (F.col("recency") + 1).alias("recency"), F.col("close").alias("next_close"))
+    ratio = F.col("next_close") / F.col("close")
+    link = F.coalesce(F.max_by(ratio, F.when(ratio.isNotNull(), F.col("open_time"))), F.lit(1.0))
+    paired = bars.join(next_bars, [*CANDLE_KEY, "recency"], "left")
+    links = checkpointed(paired.groupBy(*SERIES, "recency").agg(link.alias("link")))
+    multiplied = with_earlier(links, NEWEST_DOWNLOAD_FIRST, later_links=product("link"))
+    return multiplied.select(*SERIES, "recency", (F.col("link") * F.col("later_links")).alias("factor"))
