@@ -36,6 +36,9 @@ def look_up(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored or checkpointed table for broadcast if a count shows it small; else it is shuffled."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+def broadcast_if_small(table: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """Mark a stored or checkpointed table for broadcast if a count shows it small; else it is shuffled.
+
+    A table of lists is measured by the `entries` that were gathered into them.
+    """
+    return F.broadcast(table) if (table if entries is None else entries).count() <= MAX_BROADCAST_ROWS else table
