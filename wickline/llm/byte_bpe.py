@@ -33,7 +33,8 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], round_trip: bool = Fal
     ordinary text. With `round_trip`, the ids are also `decoded` in the same pass. A null or empty text has no
     tokens. Each row is encoded alone and whole, and other columns pass through unless a result replaces them.
     """
-    pretokenizer, cache, decoder = Pretokenizer(), TokenCache(PairMerger(ranks).merge), Decoder(ranks)
+    pretokenizer, decoder = Pretokenizer(), Decoder(ranks)
+    cache = TokenCache(documents.sparkSession, lambda: PairMerger(ranks).merge)
 
     def encoded(texts: Texts) -> list:
         slices = pretokenizer.slices(texts)

@@ -113,6 +113,6 @@ def _pairs(named: DataFrame) -> DataFrame:
     """Each two adjacent names as one value. The last of an odd number is paired with null."""
     left = F.col("place") % 2 == 0
     halved = [F.shiftright(F.col("width") + 1, 1).alias("width"), F.shiftright("place", 1).alias("place")]
-    pair = F.struct(F.max(F.when(left, F.col("name"))).alias("left"), F.max(F.when(~left, F.col("name"))).alias("right"))
+    pair = F.struct(*(F.max(F.when(side, F.col("name"))) for side in (left, ~left)))
     repeats = F.sum(F.when(left, F.col("repeats")))
     return named.groupBy("doc_id", "digest", *halved).agg(repeats.alias("repeats"), pair.alias("value"))

@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from wickline.llm import byte_bpe
 from wickline.llm.exact_dedup import exact_duplicates
+from wickline.llm.jaccard_join import near_duplicate_groups
+from wickline.llm.line_dedup import dedup_lines
+from wickline.llm.lm_scoring import score_documents, train_language_model
+from wickline.llm.packing import cut_pieces, pack_pieces
 from wickline.llm.quality_classifier import QualityModel, train_quality_model
+from wickline.llm.quality_rules import judge_quality
 from wickline.llm.secret_scan import SHAPES, find_secrets, identifier_words
 from wickline.llm.token_cache import tokenizer_file
 from wickline.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
 from wickline.sources.tables import table_path
 
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 
+LANGUAGE_MODEL_FOLDS = 10
 QUALITY_FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 
@@ -40,6 +47,12 @@ def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
     return train_quality_model(documents, labels.where(~held_out(QUALITY_FOLDS)))
 
 
+def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces with their places in the sequences, and a checksum in place of their ids."""
+    pieces = cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER_FILE, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of those that have a well-known shape."""
 
@@ -65,6 +78,13 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word statistics and perplexity, and whether they are good enough to keep it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    band = ["perplexity", "min_perplexity", "max_perplexity"]
+    return judge_quality(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", *band)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and of what they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
@@ -76,6 +96,38 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first of those that it is connected with by shared shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by a recurrent model and by word counts, learnt from those not held out."""
+    fold = held_out(LANGUAGE_MODEL_FOLDS).alias("held_out")
+    documents = read_documents(spark, data_dir).select("doc_id", "text", fold)
+    model = train_language_model(documents.where(~F.col("held_out")))
+    return score_documents(documents, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that came before, exactly or nearly, and which those were."""
+    cleaned = dedup_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being labelled good, and whether that is enough to keep it."""
     documents = read_documents(spark, data_dir)

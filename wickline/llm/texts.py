@@ -73,14 +73,19 @@ class Texts:
         """Which bytes are the first of a code point."""
         return self.data & 0xC0 != 0x80
 
-    def words(self) -> Words:
-        """The longest stretches without ASCII white space."""
+    def word_bounds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts and ends of the longest stretches without ASCII white space, and the offsets of each text's."""
         inside = self.in_word()
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.offsets] = False
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-        return Words(starts, ends, hash_slices(self.data, starts, ends), np.searchsorted(starts, self.offsets))
+        return starts, ends, np.searchsorted(starts, self.offsets)
+
+    def words(self) -> Words:
+        """The words within `word_bounds`, hashed."""
+        starts, ends, offsets = self.word_bounds()
+        return Words(starts, ends, hash_slices(self.data, starts, ends), offsets)
 
 
 def whole_text() -> Column:

@@ -6,6 +6,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from wickline.llm.texts import Texts
 
@@ -18,6 +19,8 @@ TOKENIZER_RUN_BYTES = 1 << 21
 CACHED_SLICES = 500_000
 LONGEST_CACHED_SLICE = 64
 
+Tokenize = Callable[[list[bytes]], list[bytes]]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, which defaults to the environment's TOKENIZER_DIR."""
@@ -30,21 +33,27 @@ def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> Texts:
 
 
 class TokenCache:
-    """Remembers what `tokenize` gave for the first slices that it met, among which are the frequent ones."""
+    """Remembers the ids of the first slices that a Python worker meets, among which are the frequent ones.
+
+    A worker keeps its copy of a broadcast value from task to task, so the cache and the tokenizer live in one.
+    """
 
-    def __init__(self, tokenize: Callable[[list[bytes]], list[bytes]]):
-        self._tokenize = tokenize
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, spark: SparkSession, make_tokenizer: Callable[[], Tokenize]):
+        self._make_tokenizer = make_tokenizer
+        self._memory = spark.sparkContext.broadcast([])
 
     def ids(self, slices: pa.Array, offsets: np.ndarray) -> Texts:
         """The ids of each text, whose slices `offsets` bounds."""
+        if not self._memory.value:
+            self._memory.value.extend([self._make_tokenizer(), {}])
+        tokenize, known = self._memory.value
         coded = slices.dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
+        ids = list(map(known.get, distinct))
         missed = [place for place, found in enumerate(ids) if found is None]
-        for place, found in zip(missed, self._tokenize([distinct[place] for place in missed]), strict=True):
+        for place, found in zip(missed, tokenize([distinct[place] for place in missed]), strict=True):
             ids[place] = found
         short = ((distinct[place], ids[place]) for place in missed if len(distinct[place]) <= LONGEST_CACHED_SLICE)
-        self._known.update(islice(short, CACHED_SLICES - len(self._known)))
+        known.update(islice(short, CACHED_SLICES - len(known)))
         by_slice = Texts.of(pa.array(ids, pa.large_binary()).take(coded.indices))
         return Texts(by_slice.data, by_slice.offsets[offsets])
