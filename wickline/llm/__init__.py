@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filtering, de-duplication, scoring, tokenising and packing.
 
 The operators take a DataFrame of documents with a `text` and, where they compare or split documents, an integer
-`doc_id`. Unless its docstring says otherwise, each one treats untidy input in the same way:
+`doc_id`. Most read it more than once, so it should be a stored table. Unless its docstring says otherwise, each one
+treats untidy input in the same way:
 
 - A null text is an empty text, and every text is read whole, however long.
 - A repeated row is reported as often as it occurs, with the same result. Rows that share a `doc_id`, or have none,

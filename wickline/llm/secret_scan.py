@@ -29,6 +29,10 @@ SENSITIVE = r"(?i:passw|passphrase|pwd|secret|token|key|auth|bearer|credential|s
 CANDIDATE = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}"
 SENSITIVE_REACH = 40
 CONTEXT_CHARS = 1_000
+MIN_NOVELTY = 0.85
+
+# What a character of the plainest random string, one of hex digits, takes to store.
+LEAST_RANDOM_BYTES = 0.5
 
 # Words that identifiers and placeholders are commonly made of.
 COMMON_IDENTIFIER_WORDS = """
@@ -41,6 +45,9 @@ COMMON_IDENTIFIER_WORDS = """
     system test timeout token type update user username validate value variable version with your
 """.split()
 
+# Every compressed text starts with this. Alone, a short one would be stored as it is and its size would tell nothing.
+LEAD_IN = "".join(reversed(COMMON_IDENTIFIER_WORDS)).encode() + b"\n"
+
 # A word of an identifier. It is shorter than any candidate, so a much-copied secret cannot become a known word.
 IDENTIFIER_WORD = r"(?:[A-Z]|(?<![A-Za-z]))[a-z]{4,12}(?![a-z])"
 
@@ -66,13 +73,13 @@ def identifier_words(documents: DataFrame, size: int = 1_000) -> list[str]:
     return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
 
 
-def find_secrets(documents: DataFrame, words: Sequence[str] = (), min_novelty: float = 0.7) -> DataFrame:
+def find_secrets(documents: DataFrame, words: Sequence[str] = (), min_novelty: float = MIN_NOVELTY) -> DataFrame:
     """Add `secrets`: each text's findings, ordered by start and then by kind as in `KINDS`.
 
     Kinds may overlap. A `novel` one is a string of 16 or more characters, shortly after a sensitive word, that adds
-    at least `min_novelty` compressed bytes per character to its surroundings. `words` extends the dictionary that
-    primes the compressor. A null or empty text has no findings. Each row is scanned alone and whole, and other
-    columns pass through unless the result replaces one.
+    to its compressed surroundings at least `min_novelty` times what a random string of its characters would.
+    `words` extends the dictionary that primes the compressor. A null or empty text has no findings. Each row is
+    scanned alone and whole, and other columns pass through unless the result replaces one.
     """
     scanner = Scanner(words, min_novelty)
 
@@ -84,7 +91,7 @@ def find_secrets(documents: DataFrame, words: Sequence[str] = (), min_novelty: f
 
 
 def redact_secrets(
-    documents: DataFrame, words: Sequence[str] = (), min_novelty: float = 0.7, mask: str = "[SECRET]"
+    documents: DataFrame, words: Sequence[str] = (), min_novelty: float = MIN_NOVELTY, mask: str = "[SECRET]"
 ) -> DataFrame:
     """The documents with `mask` in place of every secret that `find_secrets` reports.
 
@@ -106,8 +113,7 @@ class Scanner:
 
     def __init__(self, words: Sequence[str], min_novelty: float):
         # Matches near the dictionary's end cost least, so the most common words go last.
-        ordered = [*reversed(words), *COMMON_IDENTIFIER_WORDS]
-        self._dictionary = "".join(f"_{word.upper()}_{word}_{word.title()}-{word}-" for word in ordered).encode()
+        self._dictionary = _unstyled(" ".join([*reversed(words), *COMMON_IDENTIFIER_WORDS]))
         self._min_novelty = min_novelty
         self._compressor = None
 
@@ -128,16 +134,25 @@ class Scanner:
             if not match[0].startswith("//") and sensitive.search(text, max(start - SENSITIVE_REACH, 0), start):
                 around = text[end : end + CONTEXT_CHARS] + text[max(start - CONTEXT_CHARS, 0) : start]
                 # A secret that is written twice must not vouch for itself.
-                around = around.replace(match[0], "")
-                novelty = (self._compressed_size(around + match[0]) - self._compressed_size(around)) / len(match[0])
+                novelty = self._novelty(match[0], around.replace(match[0], ""))
                 if novelty >= self._min_novelty:
                     yield Span("novel", start, end, start, novelty)
 
+    def _novelty(self, candidate: str, around: str) -> float:
+        """The bytes that a string adds, over those that it adds backwards, where nothing in it is known."""
+        alone, forwards, backwards = (self._compressed_size(around + end) for end in ("", candidate, candidate[::-1]))
+        return (forwards - alone) / max(backwards - alone, LEAST_RANDOM_BYTES * len(candidate))
+
     def _compressed_size(self, text: str) -> int:
         if self._compressor is None:
             dictionary = zstandard.ZstdCompressionDict(self._dictionary, zstandard.DICT_TYPE_RAWCONTENT)
             self._compressor = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
-        return len(self._compressor.compress(text.encode()))
+        return len(self._compressor.compress(LEAD_IN + _unstyled(text)))
+
+
+def _unstyled(text: str) -> bytes:
+    """The text without what sets naming styles apart, so that `ACCESS_TOKEN` repeats `accessToken`."""
+    return text.encode().lower().translate(None, b"_-")
 
 
 def _matches(texts: Texts, pattern: str) -> np.ndarray:
