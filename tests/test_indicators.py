@@ -13,6 +13,7 @@ from wickline.indicators.quantiles import price_quantiles, rolling_quantiles
 from wickline.operators.frames import empty
 from wickline.operators.smoothing import memory_rows
 from wickline.schemas import CANDLES
+from wickline.session import checkpointed
 
 WORKED = series(
     [10.0, 12, 11, 14, 13, 9, 9, 10], high=[11.0, 13, 13, 15, 14, 13, 10, 12], low=[9.0, 10, 10, 11, 12, 8, 8, 9]
@@ -102,6 +103,40 @@ def test_series_far_longer_than_the_memory_equals_one_recursion(spark):
     np.testing.assert_allclose(trended["adx"][27:], plain_adx(high, low), rtol=1e-10)
 
 
+def halted_prices() -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Made-up prices with a halt across a cut and one longer than a piece, and the rows not deep within a halt."""
+    random = np.random.default_rng(12)
+    close = 100 * np.exp(random.normal(0, 0.001, 190_000).cumsum())
+    high, low, lively = close + random.random(len(close)), close - random.random(len(close)), close > 0
+    for start, end in ((25_000, 45_000), (60_000, 160_000)):
+        high[start:end] = low[start:end] = close[start:end] = close[start]
+        lively[start + 1_000 : end] = False
+    return {"closes": close, "high": high, "low": low}, lively
+
+
+def test_a_halt_of_any_length_leaves_rsi_and_direction_as_they_were(spark):
+    prices, lively = halted_prices()
+    candles, latest = frame(spark, CANDLES, series(timeframe="1m", **prices)), lively.cumsum() - 1
+    rated = indicators.with_rolling(candles, indicators.rsi(), indicators.rsi_zero_seeded(name="zero_seeded"))
+    rated, trended = (rows.toPandas().sort_values("open_time") for rows in (rated, candles.transform(indicators.adx())))
+    expected_rsi = plain_rsi(prices["closes"][lively])[latest[14:] - 14]
+    expected_adx = plain_adx(prices["high"][lively], prices["low"][lively])[latest[27:] - 27]
+    np.testing.assert_allclose(rated["rsi"][14:], expected_rsi, atol=1e-9)
+    np.testing.assert_allclose(rated["zero_seeded"][1_014:], expected_rsi[1_000:], atol=1e-9)
+    np.testing.assert_allclose(trended["adx"][27:], expected_adx, atol=1e-9)
+    halted = trended[["plus_di", "minus_di"]][60_000:160_000]
+    assert (halted.min() > 1).all() and (halted.max() - halted.min() < 1e-9).all()
+
+
+def test_rsi_state_outlasts_a_halt_that_spans_several_runs(spark):
+    closes = np.append(np.random.default_rng(13).uniform(1, 2, 100), np.ones(24_000))
+    rows, state, found = series(closes, timeframe="1m"), empty(spark, RSI_STATE), []
+    for start in range(0, len(rows), 6_100):
+        rated, state = advance_rsi(checkpointed(state), frame(spark, CANDLES, rows[start : start + 6_100]))
+        found += values(rated, "rsi")
+    np.testing.assert_allclose(found, np.pad(plain_rsi(closes[:101]), (0, 23_999), "edge"))
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 50).map(float), min_size=4, max_size=30), min_size=10, max_size=10))
 def test_series_do_not_affect_each_other(spark, histories):

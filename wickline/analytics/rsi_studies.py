@@ -10,7 +10,7 @@ from wickline.functions.numbers import log_return, positive, present
 from wickline.indicators import rsi, rsi_trailing, with_rolling
 from wickline.indicators.momentum import warmed_up_rsi, with_averages, with_changes
 from wickline.operators.rolling import Outputs, Piece, Rolling
-from wickline.operators.smoothing import memory_rows
+from wickline.operators.smoothing import smoothing
 from wickline.schemas import CANDLE_KEY, SERIES
 from wickline.settings import OVERSOLD, POLL_CHANGES
 
@@ -67,7 +67,7 @@ def parameter_sweep(
         return rows, {"readings": F.array(*readings), "entry_close": piece.earlier("close", horizon)}
 
     priced = candles.where(positive("close")).select(*CANDLE_KEY, "close")
-    exits = with_rolling(priced, Rolling(memory_rows(max(periods)) + horizon, earlier_readings))
+    exits = with_rolling(priced, smoothing(earlier_readings, ("close",), max(periods), further_rows=horizon))
     signals = (
         exits.select(*SERIES, "close", "entry_close", F.inline("readings"))
         .where(is_oversold("rsi", max(thresholds)))

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import present
@@ -10,13 +10,16 @@ from wickline.indicators.momentum import warmed_up_rsi, weighted_moves, with_cha
 from wickline.operators.frames import stack
 from wickline.operators.joins import look_up
 from wickline.operators.rolling import Outputs, Piece, Rolling
-from wickline.operators.smoothing import memory_rows, with_decayed_sums
+from wickline.operators.smoothing import smoothing, with_decayed_sums
 from wickline.schemas import BAR_KEY, CANDLE_KEY, DOUBLE, LONG, SERIES, schema
 from wickline.settings import WILDER_PERIOD
 
 # A series' last candle, the averages at that candle and the number of candles that led to them.
 RSI_STATE = schema(BAR_KEY, close=DOUBLE, avg_gain=DOUBLE, avg_loss=DOUBLE, candles=LONG)
 
+# Saved averages that a standstill has worn down further than this are scaled up to it, which keeps their ratio.
+LEAST_MOVEMENT = 2.0**-200
+
 
 class RsiProgress(NamedTuple):
     """The new candles that have an RSI, and the state to go on from."""
@@ -50,12 +53,12 @@ def _resumed_rsi(period: int) -> Rolling:
     """RSI over series whose first row may be a state row, which stands for all the candles before."""
 
     def compute(rows: DataFrame, piece: Piece) -> Outputs:
-        summarised = F.first("candles").over(piece.window.rowsBetween(Window.unboundedPreceding, 0))
-        row = F.col("_row")
+        summarised, row = F.first("candles").over(piece.so_far), F.col("_row")
         rows = with_changes(rows, piece, "close").withColumn("_row", row + F.coalesce(summarised - 1, F.lit(0)))
+        revival = F.greatest(F.lit(1.0), F.try_divide(F.lit(LEAST_MOVEMENT), F.col("avg_gain") + F.col("avg_loss")))
         moves = weighted_moves(period, is_seed=row == 1)
-        inputs = {"_gain": F.coalesce("avg_gain", moves["_gain"]), "_loss": F.coalesce("avg_loss", moves["_loss"])}
+        inputs = {name: F.coalesce(F.col(f"avg{name}") * revival, move) for name, move in moves.items()}
         outputs = {"avg_gain": F.col("_gain"), "avg_loss": F.col("_loss"), "rsi": warmed_up_rsi(period)}
         return with_decayed_sums(rows, piece, inputs, period, row), outputs
 
-    return Rolling(memory_rows(period), compute)
+    return smoothing(compute, ("close",), period)

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from wickline.functions.momentum import final_averages, gain, loss, strength_index
 from wickline.operators.frames import with_computed_once
 from wickline.operators.rolling import Outputs, Piece, Rolling
-from wickline.operators.smoothing import memory_rows, with_decayed_sums
+from wickline.operators.smoothing import smoothing, with_decayed_sums, with_unchanged
 from wickline.settings import POLL_CHANGES, WILDER_PERIOD
 
 
 def with_changes(rows: DataFrame, piece: Piece, column: str) -> DataFrame:
-    """Add the working columns `_row`, counted from 0, and `_change` since the row before."""
-    return rows.withColumns({"_row": piece.rows_before(), "_change": F.col(column) - piece.earlier(column)})
+    """Add the working columns of `with_unchanged`, and `_change` since the row before."""
+    return with_unchanged(rows, piece, [column]).withColumn("_change", F.col(column) - F.col(f"_previous_{column}"))
 
 
 def weighted_moves(period: int, is_seed: Column) -> dict[str, Column]:
@@ -52,7 +52,7 @@ def wilder_averages(column: str = "close", period: int = WILDER_PERIOD) -> Rolli
             "avg_loss": F.when(warm, F.col("_loss")),
         }
 
-    return Rolling(memory_rows(period), compute, needs=(column,))
+    return smoothing(compute, (column,), period)
 
 
 def rsi(column: str = "close", period: int = WILDER_PERIOD, name: str = "rsi") -> Rolling:
@@ -64,7 +64,7 @@ def rsi(column: str = "close", period: int = WILDER_PERIOD, name: str = "rsi") -
     def compute(rows: DataFrame, piece: Piece) -> Outputs:
         return with_averages(with_changes(rows, piece, column), piece, period), {name: warmed_up_rsi(period)}
 
-    return Rolling(memory_rows(period), compute, needs=(column,))
+    return smoothing(compute, (column,), period)
 
 
 def rsi_zero_seeded(column: str = "close", period: int = WILDER_PERIOD, name: str = "rsi") -> Rolling:
@@ -75,7 +75,7 @@ def rsi_zero_seeded(column: str = "close", period: int = WILDER_PERIOD, name: st
         value = F.when(F.col("_loss") == 0, 100.0).otherwise(strength_index("_gain", "_loss"))
         return averaged, {name: F.when(F.col("_row") >= period - 1, value)}
 
-    return Rolling(memory_rows(period), compute, needs=(column,))
+    return smoothing(compute, (column,), period)
 
 
 def rsi_trailing(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import present, round_half_even
-from wickline.operators.pieces import CANDLE_AXIS, IS_COPY, PIECE, Axis, split_into_pieces
+from wickline.operators.pieces import CANDLE_AXIS, IS_COPY, PIECE, Axis, Lookback, split_into_pieces
 from wickline.operators.quantiles import QUARTILES, exact_quantiles, quantile_labels
 from wickline.operators.rolling import Piece
 from wickline.schemas import DOUBLE, SERIES, schema
@@ -42,7 +42,7 @@ def rolling_quantiles(
     """
     labelled = dict(zip(quantile_labels(quantiles), quantiles))
     piece = Piece((*axis.keys, PIECE), axis.order)
-    pieces = split_into_pieces(candles.where(present(column)), axis, {(): window - 1}).rows
+    pieces = split_into_pieces(candles.where(present(column)), axis, [Lookback(window - 1)]).rows
     length = F.least(piece.rows_before() + 1, F.lit(window))
     measured = pieces.withColumn("observations", length).sortWithinPartitions(*piece.partition, *piece.order)
     result = measured.mapInArrow(

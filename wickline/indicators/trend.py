@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import ratio_or_zero
 from wickline.operators.rolling import Outputs, Piece, Rolling
-from wickline.operators.smoothing import memory_rows, with_decayed_sums
+from wickline.operators.smoothing import memory_rows, smoothing, with_decayed_sums, with_unchanged
 from wickline.settings import WILDER_PERIOD
 
 RANGE_COLUMNS = ("high", "low", "close")
@@ -18,15 +18,10 @@ def _dominant(move: str, other: str) -> Column:
 
 def _directions(rows: DataFrame, piece: Piece, period: int) -> Outputs:
     row = F.col("_row")
-    moves = rows.withColumns(
-        {
-            "_row": piece.rows_before(),
-            "_previous": piece.earlier("close"),
-            "_up": F.col("high") - piece.earlier("high"),
-            "_down": piece.earlier("low") - F.col("low"),
-        }
+    moves = with_unchanged(rows, piece, RANGE_COLUMNS).withColumns(
+        {"_up": F.col("high") - F.col("_previous_high"), "_down": F.col("_previous_low") - F.col("low")}
     )
-    true_range = F.when(row > 0, F.greatest("high", "_previous") - F.least("low", "_previous"))
+    true_range = F.when(row > 0, F.greatest("high", "_previous_close") - F.least("low", "_previous_close"))
     inputs = {"_range": true_range, "_plus": _dominant("_up", "_down"), "_minus": _dominant("_down", "_up")}
     return with_decayed_sums(moves, piece, inputs, period, row - period), {
         "true_range": true_range,
@@ -37,7 +32,7 @@ def _directions(rows: DataFrame, piece: Piece, period: int) -> Outputs:
 
 def directional_index(period: int = WILDER_PERIOD) -> Rolling:
     """`true_range`, and from row `period` the upward and downward shares of it, `plus_di` and `minus_di`."""
-    return Rolling(memory_rows(period), lambda rows, piece: _directions(rows, piece, period), RANGE_COLUMNS)
+    return smoothing(lambda rows, piece: _directions(rows, piece, period), RANGE_COLUMNS, period)
 
 
 def adx(period: int = WILDER_PERIOD) -> Rolling:
@@ -53,4 +48,4 @@ def adx(period: int = WILDER_PERIOD) -> Rolling:
         return smoothed, outputs | {"adx": F.when(step >= 0, F.col("_adx"))}
 
     # One smoothing feeds the other, so their memories add up.
-    return Rolling(2 * memory_rows(period), compute, RANGE_COLUMNS)
+    return smoothing(compute, RANGE_COLUMNS, period, further_rows=memory_rows(period))

@@ -5,7 +5,7 @@ The sequences are counted first, and if none is long nothing is cut. Otherwise t
 to and which later pieces look back on it, and the rows are routed accordingly.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,8 +30,19 @@ MAX_LISTED_SEQUENCES = 2_000
 
 PIECE, IS_COPY = "_piece", "_is_copy"
 
-# For each set of columns, how many earlier rows with values in all of them a piece has to see.
-Lookbacks = Mapping[tuple[str, ...], int]
+
+class Lookback(NamedTuple):
+    """How many earlier `rows` a piece has to see, of those with values in all the columns that it `needs`.
+
+    Once those columns have kept their values for `settles_after` rows, further such rows may be left out.
+    """
+
+    rows: int
+    needs: tuple[str, ...] = ()
+    settles_after: int | None = None
+
+
+Lookbacks = Sequence[Lookback]
 
 
 @dataclass(frozen=True)
@@ -65,17 +76,17 @@ class Pieces(NamedTuple):
 def split_into_pieces(rows: DataFrame, axis: Axis, lookbacks: Lookbacks) -> Pieces:
     """Partition the rows into pieces, each with copies of the earlier rows that it has to see."""
     spark = rows.sparkSession
-    default_rows = max(DEFAULT_PIECE_ROWS, PIECE_TO_LOOKBACK * max(lookbacks.values(), default=0))
+    default_rows = max([DEFAULT_PIECE_ROWS, *(PIECE_TO_LOOKBACK * lookback.rows for lookback in lookbacks)])
     piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(default_rows)))
     crowded = _around_long_sequences(rows, axis.keys, piece_rows)
     if crowded is None:
         whole = rows.withColumns({PIECE: F.lit(0), IS_COPY: F.lit(False)})
         return Pieces(whole.repartition(task_count(spark), *axis.keys), any_cut=False)
 
-    slot, counts, slots = _count_slots(crowded, axis, lookbacks, piece_rows)
-    routes = _routes(counts, axis.keys, lookbacks, piece_rows)
+    slot, counts, slots, fullest = _count_slots(crowded, axis, lookbacks, piece_rows)
+    routes = _routes(counts, axis.keys, lookbacks, piece_rows, fullest)
     home = F.coalesce("_home", F.lit(0))
-    reaches = [F.when(_has(needs), F.col(f"_reach{rule}")) for rule, needs in enumerate(lookbacks)]
+    reaches = [F.when(_has(lookback.needs), F.col(f"_reach{rule}")) for rule, lookback in enumerate(lookbacks)]
     routed = (
         rows.withColumn("_slot", slot)
         .join(F.broadcast(routes) if slots <= MAX_BROADCAST_ROWS else routes, [*axis.keys, "_slot"], "left")
@@ -98,38 +109,54 @@ def _around_long_sequences(rows: DataFrame, keys: Sequence[str], piece_rows: int
     return rows.where(F.col(keys[0]).isin(list({sequence[0] for sequence in listed}))) if listed else None
 
 
-def _count_slots(rows: DataFrame, axis: Axis, lookbacks: Lookbacks, piece_rows: int) -> tuple[Column, DataFrame, int]:
-    """A row's slot, the counts per slot and the number of slots. Slots are narrowed until each fits in a piece."""
-    width = axis.slot_width
-    visible = [F.count_if(_has(needs)).alias(f"_seen{rule}") for rule, needs in enumerate(lookbacks)]
+def _count_slots(
+    rows: DataFrame, axis: Axis, lookbacks: Lookbacks, piece_rows: int
+) -> tuple[Column, DataFrame, int, int]:
+    """A row's slot, the counts per slot, their number and the largest. Slots are narrowed until each is short."""
+    width, longest, measures = axis.slot_width, piece_rows, [F.count("*").alias("_rows")]
+    for rule, (_, needs, settles_after) in enumerate(lookbacks):
+        measures.append(F.count_if(_has(needs)).alias(f"_seen{rule}"))
+        if settles_after:
+            longest = min(longest, settles_after // 2)
+            low, high = (F.array(*(end(F.when(_has(needs), F.col(name))) for name in needs)) for end in (F.min, F.max))
+            measures.append(F.when(low == high, low).alias(f"_constant{rule}"))
     while True:
         slot = floor_to(axis.position, width)
-        counts = checkpointed(rows.groupBy(*axis.keys, slot.alias("_slot")).agg(F.count("*").alias("_rows"), *visible))
+        counts = checkpointed(rows.groupBy(*axis.keys, slot.alias("_slot")).agg(*measures))
         slots, fullest = counts.agg(F.count("*"), F.max("_rows")).first()
-        if fullest <= piece_rows or width == 1:
-            return slot, counts, slots
-        width = max(1, width * piece_rows // (8 * fullest))
+        if fullest <= longest or width == 1:
+            return slot, counts, slots, fullest
+        width = max(1, width * longest // (8 * fullest))
+
+
+def _without_settled(counts: DataFrame, keys: Sequence[str], rule: int, settles_after: int) -> DataFrame:
+    """Count no visible rows in a slot that only prolongs a standstill of more than `settles_after` rows."""
+    seen, constant = F.col(f"_seen{rule}"), F.col(f"_constant{rule}")
+    in_order = Window.partitionBy(*keys, seen > 0).orderBy("_slot")
+    prolongs = F.coalesce(constant == F.lag(constant).over(in_order), F.lit(False))
+    marked = counts.withColumns({"_before": F.sum(seen).over(in_order) - seen, "_prolongs": prolongs})
+    standstill = F.col("_before") - F.max(F.when(~F.col("_prolongs"), F.col("_before"))).over(in_order)
+    return marked.withColumn(f"_seen{rule}", F.when(standstill > settles_after, 0).otherwise(seen))
 
 
-def _routes(counts: DataFrame, keys: Sequence[str], lookbacks: Lookbacks, piece_rows: int) -> DataFrame:
+def _routes(counts: DataFrame, keys: Sequence[str], lookbacks: Lookbacks, piece_rows: int, fullest: int) -> DataFrame:
     """Each slot's own piece and, per lookback, the last piece that needs it; no row if all of those are piece 0."""
     sequence = Window.partitionBy(*keys)
     in_order = sequence.orderBy("_slot")
+    reaches, seen_so_far = {}, {}
+    for rule, (lookback, _, settles_after) in enumerate(lookbacks):
+        if settles_after:
+            counts = _without_settled(counts, keys, rule, settles_after)
+            # Settled rows still count in the slots where a standstill begins, settles and ends.
+            lookback += 3 * fullest
+        seen_so_far[f"_so_far{rule}"] = F.sum(f"_seen{rule}").over(in_order)
+        # A slot is needed by whatever follows a slot that ends fewer than `lookback` visible rows after it.
+        nearby = sequence.orderBy(f"_so_far{rule}").rangeBetween(Window.unboundedPreceding, lookback - 1)
+        reaches[f"_reach{rule}"] = F.when(F.col(f"_seen{rule}") > 0, F.max("_next_home").over(nearby))
     rows_so_far = F.sum("_rows").over(in_order)
     fills_piece = F.floor(rows_so_far / piece_rows) > F.floor((rows_so_far - F.col("_rows")) / piece_rows)
     ends_piece = fills_piece & F.lead("_slot").over(in_order).isNotNull()
-    totals = counts.select(
-        *keys,
-        "_slot",
-        ends_piece.cast("int").alias("_ends_piece"),
-        *(F.sum(f"_seen{rule}").over(in_order).alias(f"_seen{rule}") for rule in range(len(lookbacks))),
-    ).withColumn("_next_home", F.sum("_ends_piece").over(in_order))
-    # A slot is needed by whatever follows a slot that ends fewer than `lookback` visible rows after it.
-    reaches = {
-        f"_reach{rule}": F.max("_next_home").over(
-            sequence.orderBy(f"_seen{rule}").rangeBetween(Window.unboundedPreceding, lookback - 1)
-        )
-        for rule, lookback in enumerate(lookbacks.values())
-    }
+    totals = counts.withColumns({"_ends_piece": ends_piece.cast("int"), **seen_so_far})
+    totals = totals.withColumn("_next_home", F.sum("_ends_piece").over(in_order))
     routes = totals.withColumns({"_home": F.col("_next_home") - F.col("_ends_piece"), **reaches})
     return routes.select(*keys, "_slot", "_home", *reaches).where(F.array_max(F.array("_home", *reaches)) > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import ColumnOrName, present
-from wickline.operators.pieces import CANDLE_AXIS, IS_COPY, PIECE, Axis, split_into_pieces
+from wickline.operators.pieces import CANDLE_AXIS, IS_COPY, PIECE, Axis, Lookback, split_into_pieces
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,11 @@ class Piece:
         """The piece's rows in order."""
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
+    @property
+    def so_far(self) -> WindowSpec:
+        """The frame from the piece's first row to the current one."""
+        return self.window.rowsBetween(Window.unboundedPreceding, 0)
+
     def last(self, rows: int, skip: int = 0) -> WindowSpec:
         """The frame of `rows` rows that ends `skip` rows before the current one."""
         return self.window.rowsBetween(1 - rows - skip, -skip)
@@ -47,12 +52,14 @@ class Rolling:
     """A calculation that sees each row and at most `lookback` rows before it.
 
     `compute` may add working columns to the rows, and returns them with the expressions to keep. Rows that
-    miss a value in one of the columns it `needs` are invisible to it and get nulls.
+    miss a value in one of the columns it `needs` are invisible to it and get nulls. If it `settles_after` those
+    columns have kept their values for that many rows, further such rows do not count towards its lookback.
     """
 
     lookback: int
     compute: Callable[[DataFrame, Piece], Outputs]
     needs: tuple[str, ...] = ()
+    settles_after: int | None = None
 
     def __call__(self, rows: DataFrame, axis: Axis = CANDLE_AXIS) -> DataFrame:
         """Run the calculation alone, as in `candles.transform(rsi())`."""
@@ -61,10 +68,9 @@ class Rolling:
 
 def with_rolling(rows: DataFrame, *calculations: Rolling, axis: Axis = CANDLE_AXIS) -> DataFrame:
     """Add the columns of all calculations, which share one partitioning. No row is added or dropped."""
-    lookbacks: dict[tuple[str, ...], int] = {}
-    for calculation in calculations:
-        lookbacks[calculation.needs] = max(calculation.lookback, lookbacks.get(calculation.needs, 0))
-    pieces = split_into_pieces(rows, axis, lookbacks).rows
+    nearest_first = sorted(calculations, key=lambda calculation: calculation.lookback)
+    farthest = {(calculation.needs, calculation.settles_after): calculation.lookback for calculation in nearest_first}
+    pieces = split_into_pieces(rows, axis, [Lookback(count, *rule) for rule, count in farthest.items()]).rows
     for calculation in calculations:
         pieces = _apply(pieces, calculation, Piece((*axis.keys, PIECE), axis.order))
     return pieces.where(~F.col(IS_COPY)).drop(PIECE, IS_COPY)

@@ -1,4 +1,4 @@
-"""Running values that may depend on a sequence's whole past: the latest value, a total or a product.
+"""Running values that may depend on a sequence's whole past: the latest, the greatest, a total or a product.
 
 Where a long sequence has been cut, each piece is first reduced to one row. Only those rows are scanned per
 sequence; the result is joined back and finished inside each piece.
@@ -34,6 +34,11 @@ def latest(value: ColumnOrName) -> Fold:
     )
 
 
+def greatest(value: ColumnOrName) -> Fold:
+    """The maximum; null over no rows."""
+    return Fold(column(value), lambda x, _: F.max(x), F.max, F.greatest)
+
+
 def total(value: ColumnOrName) -> Fold:
     """The sum; 0 over no rows."""
     return Fold(
@@ -56,7 +61,7 @@ def product(value: ColumnOrName) -> Fold:
 
 def with_earlier(rows: DataFrame, axis: Axis, **folds: Fold) -> DataFrame:
     """Add each fold over all strictly earlier rows of the row's sequence."""
-    pieces, any_cut = split_into_pieces(rows, axis, lookbacks={})
+    pieces, any_cut = split_into_pieces(rows, axis, lookbacks=[])
     if any_cut:
         pieces = pieces.join(_carries(pieces, axis, folds), [*axis.keys, PIECE], "left")
     in_piece = Window.partitionBy(*axis.keys, PIECE).orderBy(*axis.order).rowsBetween(Window.unboundedPreceding, -1)

@@ -4,14 +4,18 @@ Unrolled, `s[i]` is the sum of `x[j] * decay**(i-j)`, which is `decay**i` times
 `x[j] / decay**j`. Those powers would overflow on a long series, so the sum restarts in blocks and each block
 adds the decayed end of the block before. A block lasts until a weight has decayed to the bottom of the range
 of a double; anything older has no effect that a double could hold.
+
+While prices stand still, averages of their moves decay towards zero but keep their ratios, which is what RSI and
+the directional indicators are. So the recursion pauses before they would vanish, and goes on with the next move.
 """
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.operators.rolling import Piece
+from wickline.operators.rolling import Outputs, Piece, Rolling
 
 SMALLEST_WEIGHT = 2.0**-1000
 
@@ -26,26 +30,47 @@ def memory_rows(period: int) -> int:
     return math.ceil(math.log(SMALLEST_WEIGHT) / math.log(1 - 1 / period))
 
 
+def settling_rows(period: int) -> int:
+    """The number of unchanged rows after which the recursion pauses: 7,015 for period 14, a decay of 2**-750."""
+    return memory_rows(period) * 3 // 4
+
+
+def smoothing(
+    compute: Callable[[DataFrame, Piece], Outputs], prices: tuple[str, ...], period: int, further_rows: int = 0
+) -> Rolling:
+    """A calculation that smooths moves of the `prices`, and may then look back `further_rows` on the result."""
+    return Rolling(memory_rows(period) + further_rows, compute, prices, settling_rows(period))
+
+
+def with_unchanged(rows: DataFrame, piece: Piece, prices: Sequence[str]) -> DataFrame:
+    """Add `_row`, counted from 0, each `_previous_<price>`, and the rows since any last changed as `_unchanged`."""
+    previous = {f"_previous_{name}": piece.earlier(name) for name in prices}
+    changed = F.array(*prices) != F.array(*previous)
+    last_change = F.max(F.when(changed, F.col("_row"))).over(piece.so_far)
+    numbered = rows.withColumns({"_row": piece.rows_before(), **previous})
+    return numbered.withColumn("_unchanged", F.col("_row") - last_change)
+
+
 def with_decayed_sums(rows: DataFrame, piece: Piece, inputs: dict[str, Column], period: int, step: Column) -> DataFrame:
-    """Add the recursion's value for each named input.
+    """Add the recursion's value for each named input to the result of `with_unchanged`.
 
     `step` rises by one from row to row. Rows up to step 0 are added up without decay, which seeds the
     recursion with their plain sum. Results are null until the first input that is not null.
     """
     decay, block_rows = 1 - 1 / period, memory_rows(period)
-    step = F.greatest(step, F.lit(0))
+    paused = F.col("_unchanged") > settling_rows(period)
+    rows = rows.withColumn("_step", F.greatest(step - F.count_if(paused).over(piece.so_far), F.lit(0)))
+    step, inputs = F.col("_step"), {name: F.when(~paused, value) for name, value in inputs.items()}
     decayed = F.col("_decayed")
     weight = decayed * WEIGHT_SCALE
     block_so_far = (
         Window.partitionBy(*piece.partition, "_block").orderBy(*piece.order).rowsBetween(Window.unboundedPreceding, 0)
     )
     # Ordering by block first changes no order, and lets both windows use one sort.
-    earlier_rows = (
-        Window.partitionBy(*piece.partition).orderBy("_block", *piece.order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_blocks = Window.partitionBy(*piece.partition).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
 
     def carried(name: str) -> Column:
-        block_end = F.last(F.when(F.col("_ends_block"), F.col(name)), ignorenulls=True).over(earlier_rows)
+        block_end = F.last(F.when(F.col("_ends_block"), F.col(name)), ignorenulls=True).over(earlier_blocks)
         return F.coalesce(block_end, F.lit(0.0)) * decay * decayed
 
     blocks = {
