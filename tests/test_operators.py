@@ -5,13 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, series, values
-from wickline.operators import pieces
+from wickline.operators import components, eigen, pieces
 from wickline.operators.components import connected_components
 from wickline.operators.eigen import leading_direction
 from wickline.operators.frames import normalize_columns
 from wickline.operators.joins import look_up
 from wickline.operators.pieces import CANDLE_AXIS
-from wickline.operators.ranking import number_rows
+from wickline.operators.ranking import number_rows, top_rows
 from wickline.operators.running import latest, product, total, with_earlier
 from wickline.plans import store, technical
 from wickline.schemas import CANDLES, DOUBLE, LONG, schema
@@ -25,7 +25,7 @@ def plan_of(rows) -> str:
 def test_a_long_series_is_cut_into_even_pieces_however_dense_it_is(spark, monkeypatch, step_ms, broadcast_rows):
     monkeypatch.setattr(pieces, "MAX_BROADCAST_ROWS", broadcast_rows)
     candles = spark.range(300_000).selectExpr("'AAA' AS symbol", "'1m' AS timeframe", f"id * {step_ms} AS open_time")
-    cut = pieces.split_into_pieces(candles, CANDLE_AXIS, {(): 19}).rows
+    cut = pieces.split_into_pieces(candles, CANDLE_AXIS, [pieces.Lookback(19)]).rows
     sizes = cut.groupBy(pieces.PIECE).agg(F.count("*"), F.count_if(~F.col(pieces.IS_COPY))).collect()
     assert max(size[1] for size in sizes) < 1.2 * pieces.DEFAULT_PIECE_ROWS
     assert sum(size[2] for size in sizes) == 300_000
@@ -42,6 +42,12 @@ def test_newest_candles_are_limited_before_the_shuffle(spark, data_dir):
     assert "row_number(), 30, Partial" in plan_of(store.latest_n_bars(spark, data_dir))
 
 
+def test_a_large_limit_cuts_a_group_down_before_it_meets_in_one_task(spark):
+    top = top_rows(spark.range(50_000).selectExpr("id", "id % 2 AS key"), ["key"], ["id"], 1_500, "place")
+    assert plan_of(top).count("Window [") == 2
+    assert top.where("place = id DIV 2 + 1").count() == top.count() == 3_000
+
+
 def test_running_values_carry_over_empty_stretches(spark):
     closes = [None, 2.0, *[None] * 20, 3.0, 4.0]
     candles = frame(spark, CANDLES, series(closes, timeframe="1w"))
@@ -69,14 +75,17 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert salted.orderBy("id").collect() == rows.join(table, "key", how).orderBy("id").collect()
 
 
-def test_long_chains_become_single_components(spark):
+@pytest.mark.parametrize("last_edges", [0, components.LAST_EDGES])
+def test_long_chains_become_single_components(spark, monkeypatch, last_edges):
+    monkeypatch.setattr(components, "LAST_EDGES", last_edges)
     edges = spark.range(60).where("id != 19").selectExpr("id AS node", "id + 1 AS neighbour")
     spans = connected_components(edges).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert sorted(span[1:] for span in spans.collect()) == [(0, 19, 20), (20, 60, 41)]
 
 
-@pytest.mark.parametrize("shape", [(30, 8), (450, 600)])
-def test_leading_direction_of_pure_noise(spark, shape):
+@pytest.mark.parametrize(("shape", "gram_side"), [((30, 8), 500), ((450, 600), 500), ((30, 8), 0)])
+def test_leading_direction_of_pure_noise(spark, monkeypatch, shape, gram_side):
+    monkeypatch.setattr(eigen, "GRAM_SIDE", gram_side)
     random = np.random.default_rng(6)
     matrix = random.normal(size=shape) * (random.random(shape) < 0.4)
     cells = ({"row": row, "column": column, "value": matrix[row, column]} for row, column in np.argwhere(matrix))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.instruments import base_asset, quote_asset
 from wickline.functions.numbers import positive
 from wickline.operators.frames import stack
+from wickline.operators.joins import look_up
 from wickline.session import checkpointed
 
 
@@ -43,7 +44,7 @@ def _next_ring(links: DataFrame, last_rings: list[DataFrame], hops: int) -> Data
     """The assets first reached at `hops`. Links run both ways, so only the last two rings can be met again."""
     value = F.when(F.col("is_base"), F.col("value") * F.col("rate")).otherwise(F.col("value") / F.col("rate"))
     frontier = last_rings[-1].select(F.col("asset").alias("nearer"), "value")
-    offers = links.join(frontier, "nearer").select(
+    offers = look_up(links, frontier, ["nearer"], ["pair"]).select(
         "asset", F.lit(hops).alias("hops"), F.col("pair").alias("via_pair"), value.alias("value")
     )
     best = stack(offers, *last_rings).groupBy("asset").agg(F.min(F.struct("hops", "via_pair", "value")).alias("best"))

@@ -1,11 +1,18 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.session import written
+from wickline.session import send_with_tasks, written
+
+send_with_tasks(__name__)
+
+# Once contraction has left at most this many edges, one task finishes them instead of several more rounds of jobs.
+LAST_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,8 +29,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = moves.toDF("node", "component") if labels is None else _moved(labels, "component", moves)
         edges = _moved(_moved(edges, "node", moves), "neighbour", moves)
         edges = written(edges.where(F.col("node") != F.col("neighbour")).distinct())
-        if edges.isEmpty():
+        remaining = edges.count()
+        if not remaining:
             return labels
+        if remaining <= LAST_EDGES:
+            return _moved(labels, "component", written(edges.coalesce(1).mapInArrow(_moves_to_roots, edges.schema)))
+
+
+def _moves_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges, parents = pa.Table.from_batches(batches), {}
+
+    def root(node: object) -> object:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for ends in zip(*edges.to_pydict().values()):
+        first, second = sorted(map(root, ends))
+        parents[second] = first
+    yield pa.record_batch([list(parents), list(map(root, parents))], schema=edges.schema)
 
 
 def _moves(edges: DataFrame, step: int) -> DataFrame:

@@ -1,30 +1,29 @@
 """The leading singular vectors of a sparse matrix that is held as a DataFrame of entries.
 
-Spark multiplies the matrix with a few vectors at a time, and a block Krylov search (Golub and Van Loan, *Matrix
-Computations*, chapter 10) picks the next ones. Only vectors along the matrix's shorter side leave the cluster.
+If one side of the matrix is short, one pass gives its small Gram matrix. Otherwise the Lanczos recurrence (Golub
+and Van Loan, *Matrix Computations*, chapter 10) runs on vectors that are tables, so neither side is limited.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.ranking import number_rows
-from wickline.session import checkpointed, send_with_tasks
+from wickline.operators.frames import collect_at_most, stack
+from wickline.operators.joins import broadcast_if_small
+from wickline.session import send_with_tasks, written
 
 send_with_tasks(__name__)
 
-MAX_SHORT_SIDE = 1_000_000
-
-# Numbers in one block of vectors. A side of up to 256 is spanned by the first block and needs a single pass.
-BLOCK_NUMBERS = 65_536
-MIN_BLOCK_VECTORS = 4
-MAX_BASIS_BLOCKS = 10
-MAX_PASSES = 500
+# The longest side whose Gram matrix is formed. It changes the method, and not the result.
+GRAM_SIDE = 1_024
+ROWS_PER_PRODUCT = 512
 TOLERANCE = 1e-10
-ROWS_PER_PRODUCT = 128
 
 
 def leading_direction(entries: DataFrame, rows: str, columns: str) -> tuple[float, DataFrame]:
@@ -32,62 +31,63 @@ def leading_direction(entries: DataFrame, rows: str, columns: str) -> tuple[floa
 
     `entries` holds the non-zero `value`s of X, must not be empty, and is read several times.
     """
-    sizes = entries.agg(*(F.approx_count_distinct(side).alias(side) for side in (rows, columns))).first()
-    if min(sizes) > MAX_SHORT_SIDE:
-        raise ValueError(f"Both sides of the matrix exceed {MAX_SHORT_SIDE}: {sizes.asDict()}")
-    if sizes[columns] <= sizes[rows]:
-        return _solve(entries, long_side=rows, short_side=columns)
-    eigenvalue, row_weights = _solve(entries, long_side=columns, short_side=rows)
-    weight = F.sum(F.col("value") * F.col("weight")) / eigenvalue**0.5
-    return eigenvalue, entries.join(F.broadcast(row_weights), rows).groupBy(columns).agg(weight.alias("weight"))
-
-
-def _solve(entries: DataFrame, long_side: str, short_side: str) -> tuple[float, DataFrame]:
-    places = number_rows(entries.select(short_side).distinct(), [], [short_side], "place")
-    places = checkpointed(places.withColumn("place", F.col("place") - 1))
-    lines = entries.join(F.broadcast(places), short_side).groupBy(long_side)
-    lines = lines.agg(F.collect_list(F.struct("place", "value")).alias("line"))
-    lines = checkpointed(lines.select("line.place", "line.value"))
-    eigenvalue, vector = _largest_eigenpair(lambda block: _multiply(lines, block), places.count())
-    weights = entries.sparkSession.createDataFrame(pa.table({"place": np.arange(len(vector)), "weight": vector}))
-    return eigenvalue, places.join(weights, "place").drop("place")
-
-
-def _multiply(lines: DataFrame, block: np.ndarray) -> np.ndarray:
-    """X'X times `block`, where each row of `lines` is a row of X."""
-    shared = lines.sparkSession.sparkContext.broadcast(block)
-
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shared.value.shape)
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_PER_PRODUCT):
-                part = batch.slice(start, ROWS_PER_PRODUCT)
-                used, column = np.unique(part["place"].flatten(), return_inverse=True)
-                dense = np.zeros((part.num_rows, len(used)))
-                row = np.repeat(np.arange(part.num_rows), part["place"].value_lengths())
-                dense[row, column] = part["value"].flatten()
-                total[used] += dense.T @ (dense @ shared.value[used])
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "part": total.ravel()[cells]})
-
-    sums = lines.mapInArrow(partial_product, "cell long, part double").groupBy("cell").agg(F.sum("part")).toArrow()
-    product = np.zeros(block.size)
-    product[sums[0].to_numpy()] = sums[1].to_numpy()
-    shared.unpersist()
-    return product.reshape(block.shape)
-
-
-def _largest_eigenpair(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[float, np.ndarray]:
-    width = min(size, max(MIN_BLOCK_VECTORS, BLOCK_NUMBERS // size))
-    basis = images = np.empty((size, 0))
-    directions = np.random.default_rng(0).standard_normal((size, width))
-    for _ in range(MAX_PASSES):
-        fresh = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
-        values, rotation = np.linalg.eigh(basis.T @ images)
-        kept = rotation[:, ::-1][:, : width * (MAX_BASIS_BLOCKS - 1)]
-        basis, images = basis @ kept, images @ kept
-        directions = images[:, :width] - basis[:, :width] * values[::-1][:width]
-        if np.linalg.norm(directions[:, 0]) <= TOLERANCE * values[-1]:
-            return float(values[-1]), basis[:, 0]
-    raise ArithmeticError(f"The leading eigenvector did not settle in {MAX_PASSES} passes")
+    if labels := collect_at_most(entries.select(columns).distinct(), GRAM_SIDE):
+        return _by_gram_matrix(entries, rows, columns, sorted(label for (label,) in labels))
+    if labels := collect_at_most(entries.select(rows).distinct(), GRAM_SIDE):
+        eigenvalue, row_weights = _by_gram_matrix(entries, columns, rows, sorted(label for (label,) in labels))
+        return eigenvalue, _combined(columns, (eigenvalue**-0.5, _product(entries, row_weights, rows, columns)))
+    return _by_lanczos(entries, rows, columns)
+
+
+def _by_gram_matrix(entries: DataFrame, long_side: str, short_side: str, labels: list) -> tuple[float, DataFrame]:
+    lines = entries.groupBy(long_side).agg(F.collect_list(F.struct(short_side, "value")).alias("line")).select("line")
+    parts = lines.mapInArrow(partial(_partial_gram_matrix, pa.array(labels)), "cell long, part double")
+    cells, sums = parts.groupBy("cell").agg(F.sum("part")).toArrow().columns
+    values, vectors = np.linalg.eigh(np.bincount(cells, sums, len(labels) ** 2).reshape(len(labels), -1))
+    weights = pa.table({short_side: labels, "weight": vectors[:, -1]})
+    return float(values[-1]), entries.sparkSession.createDataFrame(weights)
+
+
+def _partial_gram_matrix(labels: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lower triangle of X'X over some rows of X, each given as a list of labels and values."""
+    total = np.zeros((len(labels), len(labels)))
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_PER_PRODUCT):
+            lines = batch["line"].slice(start, ROWS_PER_PRODUCT)
+            label, value = lines.flatten().flatten()
+            dense = np.zeros((len(lines), len(labels)))
+            dense[np.repeat(np.arange(len(lines)), lines.value_lengths()), pc.index_in(label, labels)] = value
+            total += dense.T @ dense
+    cells = np.flatnonzero(np.tril(total))
+    yield pa.record_batch({"cell": cells, "part": total.ravel()[cells]})
+
+
+def _by_lanczos(entries: DataFrame, rows: str, columns: str) -> tuple[float, DataFrame]:
+    """Each vector is stored as it comes, beside its length. Only the tridiagonal matrix leaves the cluster."""
+    vectors = [written(entries.select(columns).distinct().withColumn("weight", F.xxhash64(columns) / 2.0**63))]
+    lengths, diagonal = [_length(vectors[0])], []
+    for step in count():
+        scores = written(_product(entries, vectors[step], columns, rows))
+        diagonal.append((_length(scores) / lengths[step]) ** 2)
+        terms = [(1, _product(entries, scores, rows, columns)), (-diagonal[step], vectors[step])]
+        if step:
+            terms.append((-(lengths[step] ** 2) / lengths[step - 1], vectors[step - 1]))
+        vectors.append(written(_combined(columns, *((factor / lengths[step], term) for factor, term in terms))))
+        lengths.append(_length(vectors[-1]))
+        values, mixes = np.linalg.eigh(np.diag(diagonal) + np.diag(lengths[1:-1], -1))
+        if lengths[-1] * abs(mixes[-1, -1]) <= TOLERANCE * values[-1]:
+            return float(values[-1]), written(_combined(columns, *zip(mixes[:, -1] / lengths[:-1], vectors)))
+
+
+def _product(entries: DataFrame, vector: DataFrame, along: str, across: str) -> DataFrame:
+    weight = F.sum(F.col("value") * F.col("weight")).alias("weight")
+    return entries.join(broadcast_if_small(vector), along).groupBy(across).agg(weight)
+
+
+def _combined(side: str, *terms: tuple[float, DataFrame]) -> DataFrame:
+    scaled = (vector.withColumn("weight", F.col("weight") * float(factor)) for factor, vector in terms)
+    return stack(*scaled).groupBy(side).agg(F.sum("weight").alias("weight"))
+
+
+def _length(vector: DataFrame) -> float:
+    return vector.agg(F.sum(F.col("weight") * F.col("weight"))).first()[0] ** 0.5

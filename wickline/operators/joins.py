@@ -17,15 +17,21 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left or semi join that spreads the rows of hot keys over tasks by their `spread_by` columns.
 
-    The keys are counted first, and only the hot ones' rows of `table` are copied to each salt.
+    The keys are counted first, and only the hot ones' rows of `table` are copied to each salt. If `rows` are
+    costly to compute, a cheaper frame with the same keys can be `counted` for them.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     digest = F.xxhash64(*keys)
-    sizes = rows.groupBy(digest).count().where(F.col("count") > hot_rows)
+    sizes = (rows if counted is None else counted).groupBy(digest).count().where(F.col("count") > hot_rows)
     hot = dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
     if not hot:
         return rows.join(table, list(keys), how)

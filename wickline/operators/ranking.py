@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import ColumnOrName, literal
-from wickline.session import checkpointed
+from wickline.session import checkpointed, task_count
+
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in column `name`.
 
-    For counts up to `spark.sql.optimizer.windowGroupLimitThreshold` Spark applies the limit before the shuffle
-    too, so a huge group sends on only `count` rows per task.
+    Spark applies a small limit before the shuffle too, so a huge group sends on only `count` rows per task. For a
+    larger one, each group is first cut down within several shares of its rows.
     """
+    spark = rows.sparkSession
+    if count > int(spark.conf.get(GROUP_LIMIT_SETTING)):
+        share = F.pmod(F.xxhash64(*rows.columns), task_count(spark))
+        rows = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys, share).orderBy(*order)))
+        rows = rows.where(F.col(name) <= count)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
@@ -33,7 +40,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     place = {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     placed = checkpointed(rows.orderBy(*keys, *order).withColumns(place))
     shifted = _shift_groups(placed, keys) if keys else _shift_partitions(placed)
-    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop(*place, "_group", "_shift")
 
 
 def _shift_partitions(placed: DataFrame) -> DataFrame:
