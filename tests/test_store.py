@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import MONDAY, NAN, files_under, frame, land, series, values
@@ -9,7 +10,7 @@ from tests.stopping import stopped_at_write
 from wickline.schemas import CANDLE_KEY, CANDLE_UPDATES, CANDLES, DOUBLE, INSTANT, TEXT, schema
 from wickline.settings import DAY_MS
 from wickline.sources.updates import as_candles
-from wickline.storage import tables, upsert
+from wickline.storage import tables, upsert, versioned
 from wickline.storage.candle_store import CandleStore, MergeReport
 
 OLD = series([1.0, 2.0], timeframe="1m", start=MONDAY - 100 * DAY_MS, rsi=[10.0, 20.0])
@@ -56,6 +57,48 @@ def test_an_upsert_does_not_even_read_other_folders(spark, store, tmp_path):
     assert values(store.candles_since(MONDAY), "close") == [9, 4]
 
 
+@pytest.fixture
+def market(spark, tmp_path) -> CandleStore:
+    rows = [row for symbol in "ABCDEFGH" for row in series([1.0, 2.0, 3.0], symbol, "1h")]
+    filled = CandleStore(spark, str(tmp_path / "candles"), initial=frame(spark, CANDLES, OLD + rows))
+    filled.create()
+    return filled
+
+
+def test_an_upsert_writes_only_the_rows_that_it_changes(spark, market, tmp_path):
+    before, polled = files_under(tmp_path), frame(spark, CANDLES, series([1.0, 2.0, 9.0, 4.0], "A", "1h"))
+    market.upsert(polled)
+    after = files_under(tmp_path)
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) == 2
+    market.upsert(polled)
+    assert files_under(tmp_path) == after
+    market.upsert(frame(spark, CANDLES, series([1.0, None, 3.0], "A", "1h")))
+    assert values(market.read_series("A", "1h"), "close") == [1, None, 3, 4]
+    assert market.candles().count() == len(OLD) + 25
+
+
+def test_a_folder_of_many_small_files_is_compacted(spark, market, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SMALL_FILES", len(files_under(tmp_path / "candles" / "bar_minutes=60")) + 3)
+    stored_rows = []
+    for close in (5.0, 6.0, 7.0, 8.0):
+        market.upsert(frame(spark, CANDLES, series([close], "A", "1h")))
+        stored_rows.append(spark.read.parquet(market.path).count() - len(OLD))
+        assert values(market.read_series("A", "1h"), "close") == [close, 2, 3]
+    assert stored_rows == [25, 26, 24, 25]
+
+
+def test_the_last_two_candles_follow_any_writer_without_opening_old_files(spark, market, tmp_path):
+    def last_two(symbol: str) -> list:
+        return values(market.last_two_candles().where(f"symbol = '{symbol}'"), "close")
+
+    assert last_two("A") == [2, 3]
+    for path in tmp_path.glob("candles/*/period=2023-09*/*.parquet"):
+        path.write_text("made unreadable for the test")
+    for closes in ([7.0, 2.0, 8.0], [7.0, 2.0, 9.0, 4.0]):
+        CandleStore(spark, market.path).upsert(frame(spark, CANDLES, series(closes, "A", "1h")))
+    assert (last_two("A"), last_two("B"), last_two("AAA")) == ([9, 4], [2, 3], [1, 2])
+
+
 def test_an_absurd_time_is_stored_as_given(spark, store):
     store.upsert(frame(spark, CANDLES, series([9.0], timeframe="1m", start=MONDAY * 10**6)))
     assert values(store.candles_since(MONDAY + 1), "close") == [4, 9]

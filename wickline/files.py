@@ -1,6 +1,7 @@
 """The few folder operations that Spark's reader and writer lack, on any file system that Spark can reach."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,16 @@ class Files:
         """Create an empty marker file."""
         self._system.create(self._path(path)).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small text file."""
+        with closing(self._system.create(self._path(path))) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        """The content of a small text file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a path that does not exist yet."""
         if not self._system.rename(self._path(source), self._path(target)):

@@ -3,22 +3,25 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import floor_to
 from wickline.functions.timeframes import Timeframes
 from wickline.functions.times import CALENDAR_MS, utc_date
-from wickline.schemas import CANDLE_KEY, CANDLE_UPDATES, CANDLES, LONG, TEXT, schema
+from wickline.operators.frames import stack
+from wickline.operators.ranking import keep_greatest
+from wickline.schemas import CANDLE_KEY, CANDLE_UPDATES, CANDLES, INT, LONG, SERIES, TEXT, schema
 from wickline.settings import DAY_MS
 from wickline.sources.updates import accepted_updates, rejection
+from wickline.storage.editions import Editions, running_summary
 from wickline.storage.tables import AppendOnceTable
-from wickline.storage.upsert import UpsertTable
+from wickline.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 # A candle and where it came from: a collector's revision, or a poll and the clock of the pass that stored it.
-STORED_CANDLES = schema(CANDLES, revision=LONG, fetched_ms=LONG, poll_id=LONG, refreshed_ms=LONG)
+STORED_CANDLES = schema(CANDLES, revision=LONG, fetched_ms=LONG, poll_id=LONG, refreshed_ms=LONG, version=INT)
 REJECTED_UPDATES = schema(CANDLE_UPDATES, reason=TEXT)
 
 # A folder spans this many days for each minute of its bars' length, which makes 2,880 bars of every series.
@@ -46,9 +49,23 @@ def _period(open_time: Column, bar_minutes: Column) -> Column:
     return utc_date(floor_to(clamped, bar_minutes * (FOLDER_DAYS_PER_MINUTE * DAY_MS)))
 
 
-def in_range(symbol: str, timeframe: str, start_ms: int | None = None, end_ms: int | None = None) -> Column:
-    """Whether a candle belongs to that series and lies within the bounds, which are optional and inclusive."""
-    wanted = (F.col("symbol") == symbol) & (F.col("timeframe") == timeframe)
+def _last_two(earlier: DataFrame | None, written: DataFrame) -> DataFrame:
+    rows = written.select(*STORED_CANDLES.names, F.lit(True).alias("_is_new"))
+    rows = rows if earlier is None else stack(rows, earlier)
+    recency = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("open_time")))
+    newest = rows.withColumn("_recency", recency).where(F.col("_recency") <= 2)
+    return keep_greatest(newest, CANDLE_KEY, ["_is_new", "version"]).drop("_is_new", "_recency", "version")
+
+
+def in_range(
+    symbol: str | None = None, timeframe: str | None = None, start_ms: int | None = None, end_ms: int | None = None
+) -> Column:
+    """Whether a candle has that symbol and timeframe and lies within the inclusive bounds. All are optional."""
+    wanted = F.lit(True)
+    if symbol is not None:
+        wanted &= F.col("symbol") == symbol
+    if timeframe is not None:
+        wanted &= F.col("timeframe") == timeframe
     if start_ms is not None:
         wanted &= F.col("open_time") >= start_ms
     if end_ms is not None:
@@ -56,8 +73,8 @@ def in_range(symbol: str, timeframe: str, start_ms: int | None = None, end_ms: i
     return wanted
 
 
-class CandleStore(UpsertTable):
-    """Candles filed by bar length and period. New bars fall in the latest periods, so history is not rewritten."""
+class CandleStore(VersionedTable):
+    """Candles filed by bar length and period. An upsert opens only its own periods, and writes what it changes."""
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         minutes = _bar_minutes(F.col("timeframe"))
@@ -68,16 +85,37 @@ class CandleStore(UpsertTable):
         """The stored candles, with the named provenance columns."""
         return self.read().select(*CANDLES.names, *provenance)
 
+    def read_range(
+        self,
+        symbol: str | None = None,
+        timeframe: str | None = None,
+        start_ms: int | None = None,
+        end_ms: int | None = None,
+    ) -> DataFrame:
+        """The candles `in_range`. Only the folders that can hold them are opened."""
+        nearby = self._periods(start_ms, end_ms)
+        if timeframe is not None:
+            nearby = nearby.where(F.col("bar_minutes") == _bar_minutes(F.lit(timeframe)))
+        return self._current(nearby.where(in_range(symbol, timeframe, start_ms, end_ms))).select(*CANDLES.names)
+
     def read_series(
         self, symbol: str, timeframe: str, start_ms: int | None = None, end_ms: int | None = None
     ) -> DataFrame:
-        """The candles `in_range`, in time order. Only the folders that can hold them are opened."""
-        nearby = self._periods(start_ms, end_ms).where(F.col("bar_minutes") == _bar_minutes(F.lit(timeframe)))
-        return nearby.where(in_range(symbol, timeframe, start_ms, end_ms)).select(*CANDLES.names).orderBy("open_time")
+        """One series within the bounds, in time order."""
+        return self.read_range(symbol, timeframe, start_ms, end_ms).orderBy("open_time")
 
     def candles_since(self, start_ms: int) -> DataFrame:
         """The candles of all series that open at or after `start_ms`, without opening older folders."""
-        return self._periods(start_ms, None).where(F.col("open_time") >= start_ms).select(*CANDLES.names)
+        return self.read_range(start_ms=start_ms)
+
+    def last_two_candles(self) -> DataFrame:
+        """The two newest candles of every series, with their provenance.
+
+        They are kept beside the store, and only the files written since the last call are opened, whoever wrote them.
+        """
+        if not self.exists() or self._unpublished_copy():
+            return _last_two(None, self._all_versions())
+        return running_summary(Editions(self.spark, f"{self.path}/_last_two"), self._all_versions(), _last_two)
 
     def merge_updates(self, updates: DataFrame, quarantine_path: str) -> MergeReport:
         """Merge collectors' updates, keeping those without a whole key in a quarantine table.
@@ -93,7 +131,7 @@ class CandleStore(UpsertTable):
         return report
 
     def _periods(self, start_ms: int | None, end_ms: int | None) -> DataFrame:
-        rows = self.read_with_folders()
+        rows = self._all_versions()
         if start_ms is not None:
             rows = rows.where(F.col("period") >= _period(F.lit(start_ms), F.col("bar_minutes")))
         if end_ms is not None:

@@ -85,13 +85,20 @@ class UpsertTable(Table):
         incoming = checkpointed(incoming)
         stored = self._stored_beside(incoming)
         if stored is not None:
-            self._replace_folders(self._merge(stored, incoming, precedence))
+            self._apply(incoming, stored, precedence)
 
     def foresee(self, rows: DataFrame) -> DataFrame:
         """The keys of `rows` with the `action` that an upsert would now take: `inserted` or `replaced`."""
         stored = self.read().select(*self.key, F.lit("replaced").alias("action"))
         return checkpointed(rows.select(*self.key).join(stored, self.key, "left").fillna({"action": "inserted"}))
 
+    def _apply(self, incoming: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> None:
+        self._replace_folders(self._merge(stored, incoming, precedence))
+
+    def _folder_digest(self) -> Column:
+        """Should two folders share a digest, the untouched one is merely rewritten as it is."""
+        return F.xxhash64(*self.folders)
+
     def _unpublished_copy(self) -> str | None:
         for name in self.files.names(self._staging):
             copy = f"{self._staging}/{name}"
@@ -123,8 +130,7 @@ class UpsertTable(Table):
 
         Only the top-level folders that hold them are listed, so the cost does not grow with the rest of the table.
         """
-        # Should two folders share a digest, the untouched one is merely rewritten as it is.
-        folder = F.xxhash64(*self.folders).alias("_folder")
+        folder = self._folder_digest().alias("_folder")
         top_level = self._layout[0]
         touched = incoming.select(folder, top_level).distinct()
         listed = collect_at_most(touched, MAX_LISTED_FOLDERS)
@@ -133,7 +139,8 @@ class UpsertTable(Table):
             return look_up(stored, touched.drop(top_level), ["_folder"], self.key, "left_semi").drop("_folder")
         if not listed:
             return None
-        branches = list(filter(self.files.exists, {f"{self.path}/{top_level}={value}" for _, value in listed}))
+        wanted = {f"{top_level}={value}" for _, value in listed}
+        branches = [f"{self.path}/{name}" for name in self.files.names(self.path) if name in wanted]
         if not branches:
             return empty(self.spark, self._filed_schema)
         digests = ", ".join(f"{digest}L" for digest, _ in listed)
