@@ -1,15 +1,21 @@
 """Streaming jobs at their boundaries, across restarts and after a stop in the middle of a batch."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import FALLING, MONDAY, RISING, channels, land, poll, series, values
+from tests.builders import FALLING, MONDAY, RISING, channels, files_under, land, poll, series, values
 from tests.stopping import stopped_at_write
+from wickline.operators import pieces, rolling, running
+from wickline.operators.frames import empty
 from wickline.schemas import CANDLE_UPDATES, EXCHANGE_POLLS, TICKS
+from wickline.session import session_setting
 from wickline.settings import DAY_MS, MINUTE_MS
+from wickline.streaming.backlog import InArrivalOrder
+from wickline.streaming.live_rsi import KNOWN_BARS, rsi_of_revised_bars
 from wickline.streaming.polls import FetchOutages, LiveTracker
 from wickline.streaming.revisions import LiveRsi, RevisionAlerts
 from wickline.streaming.runtime import landed_stream
-from wickline.streaming.ticks import ClosedBars
+from wickline.streaming.ticks import ClosedBars, TickAlerts
 
 
 @pytest.fixture
@@ -104,3 +110,68 @@ def test_a_started_job_keeps_taking_input(spark, home, tmp_path):
         query.processAllAvailable()
         query.stop()
     assert values(job.bars(), "close") == [1]
+
+
+def falling_ticks(pair: int) -> list[dict]:
+    return [tick(100 * pair + n, n * 15 * MINUTE_MS, 100.0 - n) | {"pair": f"P{pair}"} for n in range(40)]
+
+
+def failing_polls(pair: int) -> list[dict]:
+    return [poll(100 * pair + n, f"P{pair}", None, fetched_ms=MONDAY + n * n * MINUTE_MS) for n in range(20)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "result", "schema", "rows_of", "rows_per_pair"),
+    [
+        (ClosedBars, ClosedBars.bars, TICKS, falling_ticks, 39),
+        (TickAlerts, TickAlerts.alerts, TICKS, falling_ticks, 11),
+        (FetchOutages, FetchOutages.closed, EXCHANGE_POLLS, failing_polls, 3),
+    ],
+)
+def test_a_backlog_of_one_file_per_pair_loses_nothing_to_a_small_batch_size(
+    spark, tmp_path, kind, result, schema, rows_of, rows_per_pair
+):
+    for pair in range(4):
+        land(tmp_path / "landing", schema, rows_of(pair))
+    backlog_bytes, found = sum(path.stat().st_size for path in files_under(tmp_path / "landing")), []
+    for batches in (1, 2):
+        job = kind(spark, str(tmp_path / f"home{batches}"))
+        source = landed_stream(spark, str(tmp_path / "landing"), schema)
+        InArrivalOrder(job, backlog_bytes // batches + 1).run_available(source)
+        assert len(list(tmp_path.glob(f"home{batches}/delivered/*/*"))) == batches
+        found.append(sorted(result(job).collect()))
+    assert found[0] == found[1] and len(found[0]) == 4 * rows_per_pair
+
+
+def test_rows_that_land_after_their_turn_are_recorded(spark, home, deliver):
+    job = InArrivalOrder(ClosedBars(spark, home), 2**30)
+    deliver(job, TICKS, [tick(1, DAY_MS, 1.0)])
+    deliver(job, TICKS, [tick(2, 0, 2.0), tick(3, 2 * DAY_MS, 3.0)])
+    assert values(spark.read.parquet(f"{home}/out_of_order"), "seq", order="seq") == [2]
+
+
+def test_tick_alerts_survive_a_stop_between_writing_a_batch_and_committing_it(spark, home, deliver, tmp_path):
+    job, ticks = TickAlerts(spark, home), falling_ticks(1)
+    deliver(job, TICKS, ticks[:35])
+    for commits in tmp_path.glob("home/progress/*/commits"):
+        max(path for path in commits.iterdir() if path.name.isdigit()).unlink()
+    deliver(job, TICKS, ticks[35:])
+    assert values(job.alerts(), "close") == [100.0 - n for n in range(27, 38)]
+
+
+def test_a_series_with_half_of_a_batch_is_spread_over_tasks(spark, monkeypatch):
+    key = ["IF(id % 2 = 0, 'HOT', string(id % 22)) AS symbol", "'1m' AS timeframe"]
+    bar = [f"{MONDAY} + (id DIV 8 - id % 3) * 3600000 AS open_time", "2 + sin(id) AS close", "id * 100 AS revision"]
+    closes, nothing = spark.range(6_000).selectExpr(*key, *bar), empty(spark, KNOWN_BARS)
+    whole, spread = sorted(rsi_of_revised_bars(nothing, closes).collect()), []
+
+    def watched(*given, **named) -> pieces.Pieces:
+        cut = pieces.split_into_pieces(*given, **named)
+        spread.append(cut.rows.where("symbol = 'HOT'").select(F.spark_partition_id()).distinct().count())
+        return cut
+
+    for module in (rolling, running):
+        monkeypatch.setattr(module, "split_into_pieces", watched)
+    with session_setting(spark, pieces.PIECE_ROWS_SETTING, 100):
+        assert sorted(rsi_of_revised_bars(nothing, closes).collect()) == whole
+    assert len(whole) > 1_000 and len(spread) == 2 and min(spread) > 1

@@ -8,10 +8,10 @@ from wickline.schemas import OHLCV
 from wickline.session import scratch_folder
 from wickline.sources.tables import read_table, read_timeframes
 from wickline.storage.bar_lake import DAY
+from wickline.streaming.backlog import replay
 from wickline.streaming.pages import LakeIngest
 from wickline.streaming.polls import FetchOutages, LiveTracker
 from wickline.streaming.revisions import CandleUpserts, LiveRsi, RevisionAlerts
-from wickline.streaming.runtime import replay
 from wickline.streaming.ticks import ClosedBars, TickAlerts
 from wickline.tracker.alerts import OversoldRule
 
@@ -20,28 +20,28 @@ def stream_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every poll as it arrives, from an empty store. Returns the candles, marking those alerted on."""
     rule = OversoldRule(read_timeframes(spark, data_dir))
     job = LiveTracker(spark, scratch_folder(spark, "live-tracker"), read_table(spark, data_dir, "channels"), rule)
-    replay(job, read_table(spark, data_dir, "exchange_polls"), "fetched_ms")
+    replay(job, read_table(spark, data_dir, "exchange_polls"))
     return job.candles()
 
 
 def stream_candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the store current from the stream of revisions. Returns the resulting store."""
     job = CandleUpserts(spark, scratch_folder(spark, "live-upserts"), optional_table(spark, data_dir, "candles"))
-    replay(job, read_table(spark, data_dir, "candle_updates"), "revision")
+    replay(job, read_table(spark, data_dir, "candle_updates"))
     return job.store.candles("revision")
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles from the stream of trades, each emitted once it is final."""
     job = ClosedBars(spark, scratch_folder(spark, "live-bars"))
-    replay(job, read_table(spark, data_dir, "ticks"), "received_ms")
+    replay(job, read_table(spark, data_dir, "ticks"))
     return job.bars()
 
 
 def stream_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revised bar's RSI at the moment that a newer bar appeared."""
     job = LiveRsi(spark, scratch_folder(spark, "live-rsi"))
-    replay(job, read_table(spark, data_dir, "candle_updates"), "revision", LiveRsi.MAX_BATCH_ROWS)
+    replay(job, read_table(spark, data_dir, "candle_updates"))
     return job.values()
 
 
@@ -50,21 +50,21 @@ def stream_alerts_once(spark: SparkSession, data_dir: str) -> DataFrame:
     rule = OversoldRule(read_timeframes(spark, data_dir))
     job = RevisionAlerts(spark, scratch_folder(spark, "live-alerts"), read_table(spark, data_dir, "channels"), rule)
     take_over_alerts(job.ledger, data_dir)
-    replay(job, read_table(spark, data_dir, "candle_updates"), "revision")
+    replay(job, read_table(spark, data_dir, "candle_updates"))
     return job.raised()
 
 
 def stream_tick_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oversold 15-minute candles of the stream of trades."""
     job = TickAlerts(spark, scratch_folder(spark, "live-tick-alerts"))
-    replay(job, read_table(spark, data_dir, "ticks"), "received_ms")
+    replay(job, read_table(spark, data_dir, "ticks"))
     return job.alerts()
 
 
 def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move backfill pages into an empty lake as they land. Returns the lake's bars."""
     job = LakeIngest(spark, scratch_folder(spark, "live-lake"))
-    replay(job, read_table(spark, data_dir, "history_pages"), "fetched_ms")
+    replay(job, read_table(spark, data_dir, "history_pages"))
     pair = F.col("symbol").alias("pair")
     return job.lake.read_with_folders().select(pair, "timeframe", "open_time", *OHLCV, "page_id", *DAY)
 
@@ -72,5 +72,5 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's outages in the stream of polls, those still going on included."""
     job = FetchOutages(spark, scratch_folder(spark, "live-outages"))
-    replay(job, read_table(spark, data_dir, "exchange_polls"), "fetched_ms")
+    replay(job, read_table(spark, data_dir, "exchange_polls"))
     return job.closed().unionByName(job.ongoing()).drop("notice")

@@ -1,44 +1,78 @@
-"""Short-memory RSI on streams. The state only remembers recent closes; Spark computes the RSI from them."""
+"""Short-memory RSI on streams. Only recent closes are remembered; Spark computes the RSI from them."""
 
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
 from wickline.functions.momentum import list_changes
 from wickline.functions.numbers import present
 from wickline.indicators.momentum import with_list_rsi
+from wickline.operators.frames import stack, with_computed_once
+from wickline.operators.pieces import Axis
+from wickline.operators.ranking import keep_greatest, top_rows
+from wickline.operators.rolling import Rolling
+from wickline.operators.running import greatest, with_earlier
 from wickline.schemas import BAR_KEY, CANDLE_KEY, DOUBLE, LONG, SERIES, TEXT, schema
-from wickline.session import send_with_tasks
+from wickline.session import checkpointed, send_with_tasks
 from wickline.settings import POLL_BARS, POLL_CHANGES, WILDER_PERIOD
 from wickline.sources.updates import accepted_updates
 
 send_with_tasks(__name__)
 
+KNOWN_BARS = schema(BAR_KEY, close=DOUBLE, revision=LONG)
+
+# Remembered bars take their turn before any update, even one that is delivered again.
+REMEMBERED_TURN = -(2**62)
+TURNS = Axis(SERIES, "turn", slot_width=4_096, ties=("open_time",))
+
 _CLOSES = schema(closes=ArrayType(DOUBLE))
-_KNOWN_BARS = schema(_CLOSES, open_times=ArrayType(LONG), revisions=ArrayType(LONG))
-_SUPERSEDED_BARS = schema(BAR_KEY, _CLOSES, close=DOUBLE, revision=LONG)
 _FINAL_BARS = schema(schema(pair=TEXT, open_time=LONG), _CLOSES, close=DOUBLE)
 
 
-def rsi_of_revised_bars(updates: DataFrame, poll_bars: int = POLL_BARS, period: int = WILDER_PERIOD) -> DataFrame:
+def revised_closes(updates: DataFrame) -> DataFrame:
+    """The updates that set a close, as `KNOWN_BARS`."""
+    return accepted_updates(updates).where(present("close")).select(*KNOWN_BARS.names)
+
+
+def bars_to_remember(remembered: DataFrame, closes: DataFrame, poll_bars: int = POLL_BARS) -> DataFrame:
+    """The last revision of each series' newest `poll_bars` bars."""
+    current = keep_greatest(stack(remembered, closes), CANDLE_KEY, ["revision"])
+    return top_rows(current, SERIES, [F.desc("open_time")], poll_bars, "_place").drop("_place")
+
+
+def rsi_of_revised_bars(
+    remembered: DataFrame, closes: DataFrame, poll_bars: int = POLL_BARS, period: int = WILDER_PERIOD
+) -> DataFrame:
     """Each bar's RSI at the moment a newer bar appears, as a poll of `poll_bars` bars would then have shown it.
 
-    Updates must arrive in order of `revision`. Late bars and corrections affect only what is emitted later. A
-    series' share of one batch is put in order by one task, so give the source a batch size.
+    The revisions from one newest bar to the next are a *reign*. Each reign adds a bar, so a poll shows only what the
+    last few reigns have set. That makes this a bounded window, and a busy series is split like any long one.
     """
-    closes = accepted_updates(updates).where(present("close")).select(*CANDLE_KEY, "close", "revision")
-    superseded = closes.groupBy(*SERIES).applyInPandasWithState(
-        partial(_follow_revisions, poll_bars=poll_bars),
-        _SUPERSEDED_BARS,
-        _KNOWN_BARS,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _rated(superseded, period).select(*CANDLE_KEY, "close", "rsi", "revision")
+    shown = poll_bars - 1
+    turns = stack(remembered.withColumn("turn", F.lit(REMEMBERED_TURN)), closes.withColumn("turn", F.col("revision")))
+    placed = with_earlier(turns, TURNS, reign=greatest("open_time"))
+    placed = placed.withColumn("reign", F.greatest("reign", "open_time"))
+    bar = F.struct("open_time", F.max("revision").alias("revision"), F.max_by("close", "revision").alias("close"))
+    bars = placed.groupBy(*SERIES, "reign", "open_time").agg(bar.alias("bar"), F.min("turn").alias("turn"))
+    newest = top_rows(bars, [*SERIES, "reign"], [F.desc("open_time")], shown, "_place")
+    reigns = newest.groupBy(*SERIES, "reign").agg(F.collect_list("bar").alias("bars"), F.min("turn").alias("revision"))
+
+    earlier = Rolling(shown, lambda rows, piece: (rows, {"bars": F.collect_list("bars").over(piece.last(shown, 1))}))
+    begun = earlier(checkpointed(reigns), Axis(SERIES, "reign")).where(F.col("revision") > REMEMBERED_TURN)
+    ordered = with_computed_once(begun, versions=F.sort_array(F.flatten("bars"), asc=False))
+    closed = F.reverse(F.slice(_last_versions("versions"), 1, shown))
+    # A poll drops its oldest bar for lack of a return.
+    polled = with_computed_once(ordered, poll=F.slice(closed, 2, shown))
+    rated = _rated(polled.withColumn("closes", F.col("poll.close")), period)
+    superseded = F.try_element_at("poll", F.lit(-1))
+    return rated.select(*SERIES, *(superseded[name].alias(name) for name in ("open_time", "close")), "rsi", "revision")
 
 
 def rsi_of_final_bars(bars: DataFrame, changes: int = POLL_CHANGES, period: int = WILDER_PERIOD) -> DataFrame:
@@ -49,43 +83,21 @@ def rsi_of_final_bars(bars: DataFrame, changes: int = POLL_CHANGES, period: int
     return _rated(trailing, period).select("pair", "open_time", "close", "rsi")
 
 
-def _rated(rows: DataFrame, period: int) -> DataFrame:
-    return with_list_rsi(rows.withColumn("changes", list_changes("closes")), "changes", period).dropna(subset="rsi")
+def _last_versions(newest_first: str) -> Column:
+    def opens_time(bar: Column, place: Column) -> Column:
+        return ~F.get(newest_first, place - 1)["open_time"].eqNullSafe(bar["open_time"])
 
+    return F.filter(newest_first, opens_time)
 
-def _in_order(chunks: Iterator[pd.DataFrame], *columns: str) -> list[tuple]:
-    """The distinct rows of one key in one batch, sorted."""
-    return sorted({row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in columns))})
-
-
-def _follow_revisions(
-    series: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, poll_bars: int
-) -> Iterator[pd.DataFrame]:
-    known = {time: (revision, close) for close, time, revision in zip(*state.get)} if state.exists else {}
-    emitted = []
-    for revision, open_time, close in _in_order(chunks, "revision", "open_time", "close"):
-        is_newest = not known or open_time > max(known)
-        # An update that is delivered again must not undo the ones that followed it.
-        known[open_time] = max(known.get(open_time, ()), (revision, close))
-        if len(known) > poll_bars:
-            del known[min(known)]
-        # A poll drops its oldest bar for lack of a return, and its newest is still forming.
-        if is_newest and (times := sorted(known)[1:-1]):
-            closes = [known[time][1] for time in times]
-            emitted.append((*series, times[-1], closes, closes[-1], revision))
-    revisions, closes = zip(*known.values())
-    state.update((list(closes), list(known), list(revisions)))
-    if emitted:
-        yield pd.DataFrame(emitted, columns=_SUPERSEDED_BARS.names)
+
+def _rated(rows: DataFrame, period: int) -> DataFrame:
+    return with_list_rsi(rows.withColumn("changes", list_changes("closes")), "changes", period).dropna(subset="rsi")
 
 
 def _follow_bars(pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, length: int) -> Iterator[pd.DataFrame]:
-    closes = list(state.get[0]) if state.exists else []
-    emitted = []
-    for open_time, close in _in_order(chunks, "open_time", "close"):
-        closes = [*closes, close][-length:]
-        if len(closes) == length:
-            emitted.append((*pair, open_time, closes, close))
-    state.update((closes,))
-    if emitted:
-        yield pd.DataFrame(emitted, columns=_FINAL_BARS.names)
+    bars = pd.concat(chunks).sort_values("open_time")
+    closes = np.append(state.get[0] if state.exists else [], bars["close"])
+    state.update((closes[1 - length :].tolist(),))
+    if len(closes) >= length:
+        windows = sliding_window_view(closes, length)
+        yield bars.tail(len(windows)).assign(closes=list(windows))[_FINAL_BARS.names]

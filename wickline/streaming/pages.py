@@ -12,6 +12,8 @@ from wickline.streaming.runtime import StreamJob
 class LakeIngest(StreamJob):
     """Merges pages into the day folders of a lake as they land, so that a long backfill can stop and go on."""
 
+    arrival = "fetched_ms"
+
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
         self.lake = BarLake(spark, f"{home}/lake")
@@ -19,5 +21,5 @@ class LakeIngest(StreamJob):
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
         yield [self._per_batch(source, "lake_ingest", self._merge)]
 
-    def _merge(self, pages: DataFrame) -> None:
+    def _merge(self, pages: DataFrame, _: int) -> None:
         self.lake.add_pages(pages, f"{self.home}/undated_bars")

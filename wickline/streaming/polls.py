@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickline.files import Files
 from wickline.functions.messages import fetch_notice
-from wickline.operators.frames import empty
+from wickline.operators.joins import look_up
 from wickline.operators.ranking import keep_greatest
 from wickline.schemas import ALERT_KEY, CANDLES, LONG, TEXT, schema
+from wickline.session import checkpointed
 from wickline.settings import MINUTE_MS
 from wickline.sources.exchange import POLL_ORDER, has_failed, rate_polls, rated_candles
 from wickline.storage.tables import AppendOnceTable
@@ -28,18 +28,15 @@ class LiveTracker(StreamJob):
     The store keeps the latest poll's version of each candle, so polls may arrive in any order and repeatedly.
     """
 
+    arrival = "fetched_ms"
+
     def __init__(self, spark: SparkSession, home: str, channels: DataFrame, rule: OversoldRule = OversoldRule()):
         super().__init__(spark, home)
         self.tracker = Tracker(spark, TrackerPaths.under(home), channels, rule)
         self.failed_polls = AppendOnceTable(spark, f"{home}/failed_polls", FAILED_POLLS, ["poll_id"])
 
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
-        # As queries of their own, alerts never wait for the store to be rewritten.
-        yield [
-            self._per_batch(source, "candles", self._store_candles),
-            self._per_batch(source, "alerts", self._raise_alerts),
-            self._per_batch(source, "failures", self._log_failures),
-        ]
+        yield [self._per_batch(source, "tracker", self._track), self._per_batch(source, "failures", self._log_failures)]
 
     def candles(self) -> DataFrame:
         """The stored candles, each marked with whether it was `alerted` on."""
@@ -51,14 +48,14 @@ class LiveTracker(StreamJob):
         listed = rated.withColumnRenamed("pair", "symbol").select(*CANDLES.names, *POLL_ORDER, "position")
         return keep_greatest(listed, ["poll_id", "open_time"], ["position"])
 
-    def _store_candles(self, polls: DataFrame) -> None:
-        self.tracker.store.upsert(self._candles_of(polls), POLL_ORDER)
-
-    def _raise_alerts(self, polls: DataFrame) -> None:
-        due = self.tracker.rule.matches(penultimate_candles(self._candles_of(polls), ["poll_id"]), F.col("fetched_ms"))
+    def _track(self, polls: DataFrame, _: int) -> None:
+        """Alerts go first, so that they never wait for the store."""
+        candles = checkpointed(self._candles_of(polls))
+        due = self.tracker.rule.matches(penultimate_candles(candles, ["poll_id"]), F.col("fetched_ms"))
         self.tracker.ledger.record(keep_greatest(due, ALERT_KEY, POLL_ORDER), self.tracker.outbox)
+        self.tracker.store.upsert(candles, POLL_ORDER)
 
-    def _log_failures(self, polls: DataFrame) -> None:
+    def _log_failures(self, polls: DataFrame, _: int) -> None:
         self.failed_polls.append(polls.where(has_failed()))
 
 
@@ -68,6 +65,8 @@ class FetchOutages(StreamJob):
     Polls must arrive in order of `fetched_ms`, give or take `lateness_ms`.
     """
 
+    arrival = "fetched_ms"
+
     def __init__(self, spark: SparkSession, home: str, gap_ms: int = 30 * MINUTE_MS, lateness_ms: int = 10 * MINUTE_MS):
         super().__init__(spark, home)
         self.gap_ms = gap_ms
@@ -81,30 +80,30 @@ class FetchOutages(StreamJob):
             .where(F.when(has_failed(), F.col("fetched_at")).isNotNull())
             .dropDuplicates(["poll_id", "fetched_at"])
         )
-        sessions = failures.groupBy("pair", F.session_window("fetched_at", f"{self.gap_ms} milliseconds")).agg(
-            F.count("*").alias("count"), F.max(F.struct(*POLL_ORDER, "error_text")).alias("max")
-        )
-        yield [self._into_table(_as_outages(sessions), "outages")]
+        logged = source.where(has_failed()).select(*FAILED_POLLS.names)
+        yield [self._into_table(self._chained(failures), "outages"), self._into_table(logged, "failed_polls")]
 
     def closed(self) -> DataFrame:
         """The outages that have ended."""
         return self._read_table("outages", OUTAGES)
 
     def ongoing(self) -> DataFrame:
-        """The outages that a further failure could still extend, read from the stream's saved state."""
-        progress = self._progress_folder("outages")
-        if not Files(self.spark, progress).holds_data(f"{progress}/commits"):
-            return empty(self.spark, OUTAGES)
-        return _as_outages(self.spark.read.format("statestore").load(progress).select("value.*"))
-
-
-def _as_outages(sessions: DataFrame) -> DataFrame:
-    """Outages from sessions, whose aggregates carry the names that Spark gives them in its saved state."""
-    return sessions.select(
-        "pair",
-        F.unix_millis("session_window.start").alias("first_ms"),
-        F.col("max.fetched_ms").alias("last_ms"),
-        F.col("count").alias("failures"),
-        F.col("max.error_text").alias("last_error"),
-        fetch_notice("pair").alias("notice"),
-    )
+        """The outages that a further failure could still extend: the failures after each pair's last closed one."""
+        ends = self.closed().groupBy("pair").agg(F.max("last_ms").alias("closed_ms"))
+        failures = look_up(self._read_table("failed_polls", FAILED_POLLS), ends, ["pair"], ["poll_id"], "left")
+        unclosed = failures.where(F.col("closed_ms").isNull() | (F.col("fetched_ms") > F.col("closed_ms")))
+        distinct = unclosed.dropDuplicates(["poll_id"])
+        return self._chained(distinct.withColumn("fetched_at", F.timestamp_millis("fetched_ms")))
+
+    def _chained(self, failures: DataFrame) -> DataFrame:
+        sessions = failures.groupBy("pair", F.session_window("fetched_at", f"{self.gap_ms} milliseconds")).agg(
+            F.count("*").alias("failures"), F.max(F.struct(*POLL_ORDER, "error_text")).alias("last")
+        )
+        return sessions.select(
+            "pair",
+            F.unix_millis("session_window.start").alias("first_ms"),
+            F.col("last.fetched_ms").alias("last_ms"),
+            "failures",
+            F.col("last.error_text").alias("last_error"),
+            fetch_notice("pair").alias("notice"),
+        )

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wickline.operators.frames import empty
 from wickline.operators.ranking import top_rows
 from wickline.schemas import ALERT_KEY, ALERTS, BAR_KEY, DOUBLE, LONG, TEXT, schema
 from wickline.sources.updates import accepted_updates
 from wickline.storage.alert_book import Ledger, Outbox
 from wickline.storage.candle_store import CandleStore
-from wickline.streaming.live_rsi import rsi_of_revised_bars
+from wickline.storage.editions import Editions
+from wickline.streaming.live_rsi import KNOWN_BARS, bars_to_remember, revised_closes, rsi_of_revised_bars
 from wickline.streaming.runtime import StreamJob
 from wickline.tracker.alerts import OversoldRule
 from wickline.tracker.run import TrackerPaths
@@ -23,6 +25,8 @@ REVISION_ALERTS = schema(ALERTS, revision=LONG, rsi=DOUBLE, message=TEXT)
 class CandleUpserts(StreamJob):
     """Keeps the candle store current. The store remembers revisions, so there is no limit on lateness."""
 
+    arrival = "revision"
+
     def __init__(self, spark: SparkSession, home: str, initial_candles: DataFrame | None = None):
         super().__init__(spark, home)
         self.store = CandleStore(spark, TrackerPaths.under(home).candles, initial_candles)
@@ -30,27 +34,50 @@ class CandleUpserts(StreamJob):
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
         yield [self._per_batch(source, "candle_upserts", self._merge)]
 
-    def _merge(self, updates: DataFrame) -> None:
+    def _merge(self, updates: DataFrame, _: int) -> None:
         self.store.merge_updates(updates, f"{self.home}/rejected_updates")
 
 
 class LiveRsi(StreamJob):
-    """Appends each bar's RSI to a table as soon as a newer bar appears."""
+    """Appends each bar's RSI to a table as soon as a newer bar appears. Updates must arrive in order of revision.
+
+    A batch writes its values and the bars to remember under its own number, so a replayed one adds nothing.
+    """
 
-    # One task orders a series' share of a batch, so batches must not grow with the cluster.
-    MAX_BATCH_ROWS = 3_000_000
+    arrival = "revision"
+
+    def __init__(self, spark: SparkSession, home: str):
+        super().__init__(spark, home)
+        self._values = Editions(spark, f"{home}/rsi")
+        self._memories = Editions(spark, f"{home}/known_bars")
+        self._own_memories: set[int] = set()
 
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
-        yield [self._into_table(rsi_of_revised_bars(source), "rsi")]
+        yield [self._per_batch(revised_closes(source), "rsi", self._rate)]
 
     def values(self) -> DataFrame:
         """All values emitted so far."""
-        return self._read_table("rsi", LIVE_RSI)
+        return self._read_table("rsi", LIVE_RSI).select(*LIVE_RSI.names)
+
+    def _rate(self, closes: DataFrame, batch: int) -> None:
+        spark = closes.sparkSession
+        reader = spark.read.schema(KNOWN_BARS)
+        remembered = reader.parquet(self._memories.folder(batch)) if batch else empty(spark, KNOWN_BARS)
+        self._values.add(rsi_of_revised_bars(remembered, closes), batch + 1)
+        if self._memories.last_number() <= batch:
+            self._memories.add(bars_to_remember(remembered, closes), batch + 1)
+            self._own_memories.add(batch + 1)
+        # No replay goes back this far.
+        if batch - 1 in self._own_memories:
+            self._own_memories.remove(batch - 1)
+            self._memories.files.remove(self._memories.folder(batch - 1))
 
 
 class RevisionAlerts(StreamJob):
     """Raises an alert at the first revision that shows a candle closed and oversold, and never withdraws it."""
 
+    arrival = "revision"
+
     def __init__(self, spark: SparkSession, home: str, channels: DataFrame, rule: OversoldRule = OversoldRule()):
         super().__init__(spark, home)
         paths = TrackerPaths.under(home)
@@ -61,7 +88,7 @@ class RevisionAlerts(StreamJob):
     def stages(self, source: DataFrame) -> Iterator[list[DataStreamWriter]]:
         yield [self._per_batch(source, "revision_alerts", self._raise_alerts)]
 
-    def _raise_alerts(self, updates: DataFrame) -> None:
+    def _raise_alerts(self, updates: DataFrame, _: int) -> None:
         qualifying = self.rule.matches(accepted_updates(updates), F.col("submitted_ms"))
         self.ledger.record(top_rows(qualifying, ALERT_KEY, ["revision"], 1, "_place"), self.outbox)
 

@@ -1,37 +1,33 @@
-"""Reading landed files as a stream, running jobs on it, and replaying recorded tables through them."""
+"""Reading landed files as a stream, and running jobs on it."""
 
-import math
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from wickline.files import Files
 from wickline.session import SHUFFLE_SETTING, session_setting, task_count
+from wickline.storage.tables import Table
+
+log = logging.getLogger(__name__)
 
 # Merges session windows before the shuffle as well, so that a busy key sends on sessions instead of all its rows.
 MERGE_SESSIONS_SETTING = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
-# A replay makes at least this many deliveries, and more if one would bring over this many rows for each task.
-MIN_DELIVERIES = 3
-DELIVERY_ROWS_PER_TASK = 500_000
-
-# A replay keeps one partition of state for this many rows of a delivery, up to the session's number of tasks.
-STATE_PARTITION_ROWS = 4_000
 
-
-def landed_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that land anywhere under `folder`, each read once, at most `batch_bytes` to a batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
+def landed_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet files that land anywhere under `folder`, each read once. A batch takes all that are waiting."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 class StreamJob(ABC):
     """One or more streaming queries that keep their tables and their progress under `home`."""
 
+    # The input's column that tells in which order its rows arrived.
+    arrival: str
+
     def __init__(self, spark: SparkSession, home: str):
         self.spark = spark
         self.home = home
@@ -47,6 +43,9 @@ class StreamJob(ABC):
             try:
                 for query in queries:
                     query.awaitTermination()
+                    states = (state for batch in query.recentProgress for state in batch.stateOperators)
+                    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+                        log.warning("%d rows or groups in %s landed behind the watermark", dropped, self.home)
             finally:
                 for query in queries:
                     query.stop()
@@ -74,43 +73,9 @@ class StreamJob(ABC):
             path=f"{self.home}/{name}", checkpointLocation=self._progress_folder(name)
         )
 
-    def _per_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
-        """Call `handle` for each batch. A batch may be replayed, so doing it twice must change nothing."""
-        writer = rows.writeStream.option("checkpointLocation", self._progress_folder(name))
-        return writer.foreachBatch(lambda batch, _: handle(batch))
+    def _per_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+        """Call `handle` with each batch and its number. A batch may be replayed, which must change nothing."""
+        return rows.writeStream.option("checkpointLocation", self._progress_folder(name)).foreachBatch(handle)
 
     def _read_table(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.home}/{name}")
-
-
-def replay(job: StreamJob, recorded: DataFrame, arrival: str, max_delivery_rows: int | None = None) -> None:
-    """Land a recorded table in order of its `arrival` column, running the job after each delivery.
-
-    The job is stopped between deliveries, just as it is between scheduled runs.
-    """
-    spark, waiting, landing = job.spark, f"{job.home}/replay/waiting", f"{job.home}/replay/landed"
-    rows = recorded.count()
-    max_delivery_rows = max_delivery_rows or DELIVERY_ROWS_PER_TASK * task_count(spark)
-    deliveries = max(MIN_DELIVERIES, math.ceil(rows / max_delivery_rows))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = recorded.approxQuantile(arrival, shares, 0.01 / deliveries)
-    recorded.withColumn("delivery", _cuts_below(F.col(arrival), cuts)).write.partitionBy("delivery").parquet(waiting)
-
-    files = Files(spark, job.home)
-    files.make_folder(landing)
-    source = landed_stream(spark, landing, recorded.schema)
-    # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
-    state_partitions = min(task_count(spark), rows // deliveries // STATE_PARTITION_ROWS + 1)
-    for number in range(deliveries):
-        if files.exists(f"{waiting}/delivery={number}"):
-            files.rename(f"{waiting}/delivery={number}", f"{landing}/{number}")
-        job.run_available(source, state_partitions)
-
-
-def _cuts_below(value: Column, cuts: list[float], passed: int = 0) -> Column:
-    """How many of the sorted `cuts` lie under the value, by binary search."""
-    if not cuts:
-        return F.lit(passed)
-    middle = len(cuts) // 2
-    above = _cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
-    return F.when(value > cuts[middle], above).otherwise(_cuts_below(value, cuts[:middle], passed))
+        return Table(self.spark, f"{self.home}/{name}", schema, key=()).read()

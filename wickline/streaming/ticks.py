@@ -44,6 +44,8 @@ def _final_bars(ticks: DataFrame, duration_ms: int, aggregates: list[Column]) ->
 class ClosedBars(StreamJob):
     """Builds candles from trades and appends each once, when no trade that counts can still change it."""
 
+    arrival = "received_ms"
+
     def __init__(self, spark: SparkSession, home: str, duration_ms: int = MINUTE_MS, lateness_ms: int = LATENESS_MS):
         super().__init__(spark, home)
         self.duration_ms = duration_ms
@@ -70,6 +72,8 @@ class TickAlerts(StreamJob):
     Trades are first reduced to closes, so the busiest pair brings no more rows to the RSI state than any other.
     """
 
+    arrival = "received_ms"
+
     def __init__(
         self,
         spark: SparkSession,
