@@ -1,5 +1,7 @@
 """Reading other tools' lakes, and writing lakes that read back."""
 
+import re
+import shutil
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -9,8 +11,10 @@ import pytest
 from tests.builders import MONDAY, files_under, frame, hourly_bars, values
 from wickline.schemas import HISTORY_PAGES, LAKE_ROWS
 from wickline.settings import DAY_MS, HOUR_MS
-from wickline.sources.lake import FolderPatterns, filed_bars, in_time_order, scan_lake
-from wickline.storage.bar_lake import BarLake
+from wickline.sources.history import joined_history
+from wickline.sources.lake import filed_bars, in_time_order, load_instruments, scan_lake
+from wickline.sources.lake_files import FolderPatterns
+from wickline.storage.bar_lake import BarLake, add_history
 
 FOREIGN_FILES = {
     "AAA/1h/2024/01/01/ms.parquet": {"timestamp": [MONDAY + 5 * HOUR_MS, None], "close": [6.0, 7.0], "volume": [1, 2]},
@@ -72,6 +76,44 @@ def test_a_written_lake_scans_back_under_its_true_names(spark, tmp_path):
         lake.add_pages(frame(spark, HISTORY_PAGES, pages), str(tmp_path / "undated"))
     scanned = filed_bars(scan_lake(spark, lake.path, FolderPatterns(timeframe="1h", year="2024")))
     assert sorted(scanned.groupBy("symbol").count().collect()) == [(pair, 2) for pair in pairs]
+    loaded = load_instruments(spark, lake.path, ["A/B", "AÑO*", "*n*", "?/?"]).select("pattern", "instrument")
+    assert set(loaded.collect()) == {("A/B", "A/B"), ("AÑO*", "AÑO Ω/*"), ("?/?", "A/B"), ("?/?", "A/b")}
+
+
+def test_a_scan_is_sparks_own_and_reads_only_what_is_asked_for(spark, foreign_lake):
+    plan = scan_lake(spark, foreign_lake).where("close > 6").select("close")._jdf.queryExecution().executedPlan()
+    scans = [line for line in plan.toString().splitlines() if "Scan" in line]
+    assert scans and "Arrow" not in plan.toString()
+    assert all("GreaterThan(close,6.0)" in scan for scan in scans)
+    assert all(re.search(r"ReadSchema: struct<close:double(,_\w+_row_index:bigint)?>", scan) for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["b.parquet", "_b.parquet", ".b.parquet", "b[1]:*.parquet"])
+def test_a_file_of_any_name_keeps_all_its_columns(spark, tmp_path, name):
+    day = tmp_path / "AAA/1h/2024/01/01"
+    day.mkdir(parents=True)
+    noon = pa.array([datetime(2024, 1, 1, 12)] * 2, "timestamp[ns]")
+    own = {"timestamp": noon, "seen": noon, "adj. close": [0.5, 1.5], "trades": pa.array([1, 2], "uint32")}
+    pq.write_table(pa.table(own | {"tag": [7, 8]}), day / name)
+    pq.write_table(pa.table({"timestamp": [MONDAY], "tag": pa.array(["x"]).dictionary_encode()}), day / "a.parquet")
+    rows = in_time_order(scan_lake(spark, str(tmp_path)))
+    assert rows.select("row_no", "hour", "seen", "`adj. close`", "trades", "tag").collect() == [
+        (0, 0, None, None, None, "x"),
+        (0, 12, datetime(2024, 1, 1, 12), 0.5, 1, "7"),
+        (1, 12, datetime(2024, 1, 1, 12), 1.5, 2, "8"),
+    ]
+
+
+def test_history_joins_a_foreign_lake_once_and_leaves_its_files(spark, foreign_lake, tmp_path):
+    root = shutil.copytree(foreign_lake, tmp_path / "db")
+    before = {path: path.read_bytes() for path in files_under(root)}
+    for closes in ([1.0, 2.0], [1.0, 2.0, 4.0], [1.0, 2.0, 4.0]):
+        pages = frame(spark, HISTORY_PAGES, [page(1, "A/B", hourly_bars(closes)) | {"since_ms": 0}])
+        add_history(joined_history(pages, MONDAY + DAY_MS).bars, str(root))
+    added = load_instruments(spark, str(root), ["A/B"])
+    assert values(added, "returns", order="id") == pytest.approx([None, 0.693147, 0.693147])
+    assert values(added, "year", order="id") == [2024] * 3
+    assert all(path.read_bytes() == content for path, content in before.items())
 
 
 def test_pages_merge_into_their_days_and_leave_the_others(spark, tmp_path):

@@ -3,13 +3,19 @@
 Other tools name these folders by their bare values. Lakes written here use Spark's `key=value` form.
 """
 
+from urllib.parse import unquote_plus
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import ColumnOrName, column
+from wickline.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 # The folder levels, outermost first, each with the key it has in `key=value` form.
 FOLDER_KEYS = {"symbol": "instrument", "timeframe": "interval", "year": "year", "month": "month", "day": "day"}
+DAY = ("year", "month", "day")
 DATA_SUFFIX = ".parquet"
 
 
@@ -19,6 +25,14 @@ def folder_name(name: ColumnOrName) -> Column:
     return F.when(column(name) == "", "~").otherwise(F.translate(escaped, "%", "~"))
 
 
+def folder_value(name: str, key: str) -> str:
+    """The real value of a folder at the level of that `key`, as `path_segment` gives it."""
+    if not name.startswith(f"{key}="):
+        return name
+    encoded = name.removeprefix(f"{key}=")
+    return "" if encoded == "~" else unquote_plus(encoded.replace("~", "%"))
+
+
 def path_segment(path: ColumnOrName, level: str) -> Column:
     """The value of one folder level. Levels count from the end, so the lake may lie anywhere."""
     place_from_end = len(FOLDER_KEYS) + 1 - list(FOLDER_KEYS).index(level)
@@ -33,7 +47,7 @@ def path_metadata(path: ColumnOrName) -> dict[str, Column]:
     return {
         "symbol": path_segment(path, "symbol"),
         "timeframe": path_segment(path, "timeframe"),
-        "file_date": F.concat_ws("-", *(path_segment(path, level) for level in ("year", "month", "day"))),
+        "file_date": F.concat_ws("-", *(path_segment(path, level) for level in DAY)),
     }
 
 

@@ -3,18 +3,21 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.analytics.coverage import coverage, daily_sketches
 from wickline.functions import instruments
 from wickline.functions.numbers import positive
+from wickline.operators.frames import stack
 from wickline.operators.quantiles import QUARTILES, approximate_quantiles
+from wickline.operators.ranking import keep_greatest
 from wickline.operators.resample import bars_from_ticks
 from wickline.plans.snapshot import SNAPSHOT_MS, job_home
 from wickline.sources import exchange, history, stocks
 from wickline.sources.combined import all_bars
 from wickline.sources.tables import read_table, read_timeframes
 from wickline.sources.watchlist import instrument_table
-from wickline.storage.tables import write_table
+from wickline.storage.editions import Editions, write_edition
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +29,9 @@ def exchange_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_backfill(spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS) -> DataFrame:
     """All backfill pages joined into one history per series. Logs how many bars had no time."""
-    pages = read_table(spark, data_dir, "history_pages")
-    log.info("Dropped %d backfilled bars for lack of a time", history.undated_bars(pages).count())
-    return history.joined_history(pages, now_ms)
+    bars, undated = history.joined_history(read_table(spark, data_dir, "history_pages"), now_ms)
+    log.info("Dropped %d backfilled bars for lack of a time", undated)
+    return bars
 
 
 def backfill_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +39,15 @@ def backfill_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.resume_points(read_table(spark, data_dir, "history_pages"))
 
 
-def stock_bars(spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS, period: str = "1mo") -> DataFrame:
+def stock_bars(spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS, lookback: str = "1mo") -> DataFrame:
     """The stock downloads of the look-back period as flat bars with log returns."""
-    return stocks.recent_stock_bars(read_table(spark, data_dir, "stock_feed"), now_ms, period)
+    return stocks.recent_stock_bars(read_table(spark, data_dir, "stock_feed"), now_ms, lookback)
 
 
 def stock_history_merge(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Write and return one history per stock, stitched from its downloads on the newest price basis."""
     merged = stocks.merged_history(read_table(spark, data_dir, "stock_feed"))
-    return write_table(merged, f"{job_home(spark, home, 'stocks')}/stock_history")
+    return write_edition(merged, f"{job_home(spark, home, 'stocks')}/stock_history")
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +84,13 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Write a sketch of each day's polled bars, and estimate from those the distinct bars per day and overall."""
+    """Write a sketch of each day's polled bars, and estimate from those the distinct bars per day and overall.
+
+    Days that `home` has from earlier runs and the polls lack are kept, so old polls need not be.
+    """
+    editions = Editions(spark, f"{job_home(spark, home, 'coverage')}/daily_sketches")
     sketches = daily_sketches(read_table(spark, data_dir, "exchange_polls"))
-    return coverage(write_table(sketches, f"{job_home(spark, home, 'coverage')}/daily_sketches"))
+    if (earlier := editions.latest()) is not None:
+        both = stack(earlier, sketches.withColumn("is_new", F.lit(True)))
+        sketches = keep_greatest(both, ["timeframe", "fetch_day"], ["is_new"]).drop("is_new")
+    return coverage(editions.add(sketches))

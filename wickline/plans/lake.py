@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.analytics import lake_reports
-from wickline.functions.lake_paths import path_metadata
+from wickline.functions.lake_paths import DAY, path_metadata
 from wickline.functions.times import utc_clock_parts
 from wickline.plans.snapshot import job_home
 from wickline.schemas import CANDLE_KEY, OHLCV
 from wickline.sources.lake import FILE_ORDER, lake_time
 from wickline.sources.tables import read_table
-from wickline.storage.bar_lake import DAY, BarLake
+from wickline.storage.bar_lake import BarLake
 
 
 def lake_write(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

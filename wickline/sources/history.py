@@ -1,6 +1,8 @@
 """Backfills: one pair's history, fetched page by page until an empty page."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wickline.functions.instruments import base_asset
@@ -10,6 +12,7 @@ from wickline.functions.times import calendar_parts, local_time_text
 from wickline.indicators import log_returns, rsi
 from wickline.operators.ranking import keep_greatest
 from wickline.schemas import CANDLE_KEY, CANDLES, OHLCV, SERIES
+from wickline.session import checkpointed, written
 from wickline.settings import LOCAL_ZONE, WILDER_PERIOD
 
 # Of the bars fetched for one time, the greatest in these columns is the one that holds.
@@ -18,6 +21,13 @@ PAGE_ORDER = ("fetched_ms", "page_id", "position")
 BACKFILL = ("backfill_id", "pair", "timeframe")
 
 
+class History(NamedTuple):
+    """Joined `bars`, and the number that were dropped for lack of a time."""
+
+    bars: DataFrame
+    undated: int
+
+
 def page_bars(pages: DataFrame, keep_null_bars: bool = False) -> DataFrame:
     """One row per bar of each page, with the whole pair as `symbol`. `open_time` is null for a bar without a time."""
     listed = pages.select("*", F.posexplode("bars").alias("position", "bar"))
@@ -35,17 +45,20 @@ def undated_bars(pages: DataFrame) -> DataFrame:
     return page_bars(pages, keep_null_bars=True).where(F.col("open_time").isNull())
 
 
-def joined_history(pages: DataFrame, now_ms: int, zone: str = LOCAL_ZONE) -> DataFrame:
+def joined_history(pages: DataFrame, now_ms: int, zone: str = LOCAL_ZONE) -> History:
     """One history per pair and timeframe from all its backfills, with log returns and calendar columns.
 
     Bars outside the span their page asked for are ignored, and of the rest the last fetched holds. Returns run
     across pages and gaps. Damaged bars stay, with nulls.
     """
-    asked_for = dated_bars(pages).where(F.col("open_time").between(F.col("since_ms"), now_ms))
-    history = keep_greatest(asked_for, CANDLE_KEY, PAGE_ORDER).select(*CANDLE_KEY, *OHLCV).transform(log_returns())
-    return history.withColumns(calendar_parts("open_time", zone)).select(
-        *SERIES, "id", "timestamp", "timestamp_local", *OHLCV, "returns", "year", "month", "day", "fecha"
-    )
+    seen = Observation()
+    bars = page_bars(pages, keep_null_bars=True).observe(seen, F.count_if(F.col("open_time").isNull()).alias("undated"))
+    asked_for = bars.where(F.col("open_time").between(F.col("since_ms"), now_ms))
+    winners = written(keep_greatest(asked_for, CANDLE_KEY, PAGE_ORDER).select(*CANDLE_KEY, *OHLCV))
+    history = winners.transform(log_returns()).withColumns(calendar_parts("open_time", zone))
+    columns = [*SERIES, "id", "timestamp", "timestamp_local", *OHLCV, "returns", "year", "month", "day", "fecha"]
+    # Spark drops an observation along with a stage that gave no rows.
+    return History(history.select(*columns), undated_bars(pages).count() if winners.isEmpty() else seen.get["undated"])
 
 
 def history_candles(pages: DataFrame, period: int = WILDER_PERIOD, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -57,7 +70,7 @@ def history_candles(pages: DataFrame, period: int = WILDER_PERIOD, zone: str = L
     served = pages.join(serving, ["pair", "timeframe"], "left_semi")
     bars = dated_bars(served).withColumn("symbol", base_asset("symbol"))
     priced = keep_greatest(bars, CANDLE_KEY, PAGE_ORDER).where(positive("close")).select(*CANDLE_KEY, *OHLCV)
-    rated = priced.transform(rsi(period=period)).where(F.col("rsi").isNotNull())
+    rated = checkpointed(priced).transform(rsi(period=period)).where(F.col("rsi").isNotNull())
     return rated.withColumn("local_time", local_time_text("open_time", zone)).select(*CANDLES.names)
 
 

@@ -1,103 +1,131 @@
 """Reading a lake: a folder tree of small Parquet files of bars, whose time columns differ in name and type.
 
 Spark's Parquet source needs one type per column, but here `timestamp` is a number in one file and an instant
-in the next. So Spark lists and distributes the files, and Arrow decodes each with its own schema into *lake
-rows*, which have a column for every kind of time.
+in the next. So the files are read in groups of one schema and stacked as *lake rows*, which have a column for every
+kind of time, followed by any other columns that the files have.
 """
 
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import NumericType
 
 from wickline.files import Files
-from wickline.functions.lake_paths import DATA_SUFFIX, FOLDER_KEYS, is_data_file, path_metadata
-from wickline.functions.times import on_calendar, text_to_epoch_ms, utc_clock_parts
-from wickline.operators.frames import empty
+from wickline.functions.lake_paths import DAY, FOLDER_KEYS, is_data_file, path_metadata, path_segment
+from wickline.functions.times import on_calendar, text_to_epoch_ms, utc_clock_parts, wall_clock, wall_clock_to_epoch_ms
+from wickline.operators.frames import empty, stack
 from wickline.operators.ranking import keep_greatest, number_rows
-from wickline.schemas import CANDLE_KEY, LAKE_ROWS, OHLCV, SERIES
+from wickline.schemas import CANDLE_KEY, LAKE_ROWS, LONG, OHLCV, SERIES, TEXT, schema
 from wickline.session import checkpointed, send_with_tasks, session_setting, task_count
+from wickline.sources.lake_files import FileGroup, FolderPatterns, file_groups, locate
 
 send_with_tasks(__name__)
 
 # Of the rows that a lake holds for one bar, the greatest in these columns is the one that counts.
 FILE_ORDER = ("file_path", "row_no")
 
-# Left alone, Spark starts one task for every folder that it lists.
+# Left alone, Spark starts one task for every path that it looks up.
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_ARROW_ROWS = to_arrow_schema(LAKE_ROWS)
-
-
-@dataclass(frozen=True)
-class FolderPatterns:
-    """A glob for each folder level, matched against the folder's value as it is spelt there."""
-
-    symbol: str = "*"
-    timeframe: str = "*"
-    year: str = "*"
-    month: str = "*"
-    day: str = "*"
-
-    def glob(self) -> str:
-        """The glob below the lake's root, down to the last level that is restricted.
-
-        It takes bare and `key=value` folders alike.
-        """
-        levels = [
-            pattern if pattern.startswith("*") else f"{{{pattern},{key}={pattern}}}"
-            for key, pattern in zip(FOLDER_KEYS.values(), astuple(self))
-        ]
-        while len(levels) > 1 and levels[-1] == "*":
-            levels.pop()
-        return "/".join(levels)
+# Without this, Spark refuses a file with times in nanoseconds, as pandas writes them. It must hold while rows are read.
+NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 
 
 def scan_lake(spark: SparkSession, root: str, patterns: FolderPatterns = FolderPatterns()) -> DataFrame:
     """The lake rows of all data files in matching day folders; no rows if nothing matches.
 
-    Tasks list what lies under the glob, and other folders are never opened. `file_path` starts at the root's name.
+    `file_path` starts at the root's name. A column that is text in one file and something else in another is text.
     """
-    root = Files(spark, root).qualified(root)
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{DATA_SUFFIX}", recursiveFileLookup=True)
-    try:
-        with session_setting(spark, LISTING_TASKS_SETTING, task_count(spark)):
-            files = reader.load(f"{root}/{patterns.glob()}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty(spark, LAKE_ROWS)
-    in_day_folder = F.regexp_count("path", F.lit("/")) == root.count("/") + len(FOLDER_KEYS) + 1
-    return files.where(in_day_folder).select("path", "content").mapInArrow(_decode_files, LAKE_ROWS)
-
-
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        files = [_decode(path.as_py(), content.as_buffer()) for path, content in zip(batch["path"], batch["content"])]
-        yield from pa.concat_tables(files).combine_chunks().to_batches(max_chunksize=100_000)
-
-
-def _decode(path: str, content: pa.Buffer) -> pa.Table:
-    stored = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    found = {_lake_column(field): values for field, values in zip(stored.schema, stored.columns)}
-    found["file_path"] = pa.repeat("/".join(path.split("/")[-len(FOLDER_KEYS) - 2 :]), len(stored))
-    found.setdefault("row_no", pa.array(np.arange(len(stored))))
-    if "date_text" in found and pa.types.is_timestamp(found["date_text"].type):
-        found["date_text"] = found["date_text"].cast(pa.timestamp("s"), safe=False)
-    absent = pa.nulls(len(stored))
-    return pa.table([found.get(field.name, absent).cast(field.type, safe=False) for field in _ARROW_ROWS], _ARROW_ROWS)
-
-
-def _lake_column(field: pa.Field) -> str:
-    if field.name in ("timestamp", "open_time"):
-        return "timestamp_ts" if pa.types.is_temporal(field.type) else "timestamp_ms"
-    return {"date": "date_text", "datetime": "datetime_ts"}.get(field.name, field.name)
+    groups = file_groups(spark, Files(spark, root).qualified(root), patterns)
+    parts = [_as_lake_rows(_read_group(spark, group), group) for group in groups]
+    kinds = defaultdict(set)
+    for field in (field for part in parts for field in part.schema):
+        kinds[field.name].add("number" if isinstance(field.dataType, NumericType) else field.dataType)
+    as_text = {name: _named(name).cast("string") for name in kinds if len(kinds[name]) > 1}
+    agreeing = (part.withColumns({name: as_text[name] for name in part.columns if name in as_text}) for part in parts)
+    return stack(empty(spark, LAKE_ROWS), *agreeing)
+
+
+def load_instruments(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
+    """For each `pattern`, the lake rows of the instruments that it matches, with their real names and `datetime`."""
+    loads = (scan_lake(spark, root, FolderPatterns(name)).withColumn("pattern", F.lit(name)) for name in patterns)
+    names = {"instrument": path_segment("file_path", "symbol"), "timeframe": path_segment("file_path", "timeframe")}
+    return stack(*loads).withColumns(names | {"datetime": F.timestamp_millis(lake_time())})
+
+
+def _read_group(spark: SparkSession, group: FileGroup) -> DataFrame:
+    """The files' own columns, with nanoseconds as numbers, and each row's `_path` and `_place`."""
+    plain = pa.schema(field.with_type(pa.int64()) if _in_nanoseconds(field.type) else field for field in group.schema)
+    stored = from_arrow_schema(plain, prefer_timestamp_ntz=True)
+    if group.hidden:
+        placed = schema(stored, _path=TEXT, _place=LONG)
+        paths = spark.createDataFrame(pa.table({"path": group.paths})).repartition(task_count(spark))
+        return paths.mapInArrow(partial(_read_hidden_files, to_arrow_schema(placed)), placed)
+    if plain != group.schema:
+        spark.conf.set(NANOSECONDS_SETTING, "true")
+    with session_setting(spark, LISTING_TASKS_SETTING, task_count(spark)):
+        rows = spark.read.schema(stored).option("recursiveFileLookup", True).parquet(*group.paths)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return rows.select("*", path.alias("_path"), F.col("_metadata.row_index").alias("_place"))
+
+
+def _read_hidden_files(placed: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        system, within = locate(path)
+        with pq.ParquetFile(within, filesystem=system, coerce_int96_timestamp_unit="us") as file:
+            done = 0
+            for rows in file.iter_batches(columns=placed.names[:-2], use_threads=False):
+                columns = [*rows.columns, pa.repeat(path, len(rows)), pa.array(np.arange(done, done + len(rows)))]
+                yield pa.record_batch(columns, placed.names).cast(placed)
+                done += len(rows)
+
+
+def _as_lake_rows(rows: DataFrame, group: FileGroup) -> DataFrame:
+    found = {level: path_segment("_path", level).try_cast("int") for level in DAY if group.keyed}
+    found["row_no"] = F.col("_place")
+    for field in group.schema:
+        name, value = _lake_column(field)
+        found[name] = F.coalesce(found[name], value) if name.startswith("timestamp_") and name in found else value
+    found["file_path"] = F.substring_index("_path", "/", -len(FOLDER_KEYS) - 2)
+    typed = {field.name: found[field.name].try_cast(field.dataType) for field in LAKE_ROWS if field.name in found}
+    return rows.select(*(value.alias(name) for name, value in (found | typed).items()))
+
+
+def _lake_column(field: pa.Field) -> tuple[str, Column]:
+    """A stored column's name and value in a lake row. Times without a zone are taken to be in UTC."""
+    value, is_instant = _named(field.name), getattr(field.type, "tz", None) is not None
+    if _in_nanoseconds(field.type):
+        micros, epoch = F.expr(f"`{field.name}` DIV 1000"), F.expr("TIMESTAMP_NTZ '1970-01-01'")
+        value = F.timestamp_micros(micros) if is_instant else F.timestamp_add("MICROSECOND", micros, epoch)
+    name = "timestamp" if field.name == "open_time" else field.name
+    if name not in ("timestamp", "date", "datetime"):
+        return name, value
+    if pa.types.is_temporal(field.type):
+        epoch_ms = F.unix_millis(value) if is_instant else wall_clock_to_epoch_ms(value.cast("timestamp_ntz"))
+    elif name == "date":
+        return "date_text", value
+    elif name == "timestamp" and pa.types.is_primitive(field.type):
+        return "timestamp_ms", value
+    else:
+        epoch_ms = text_to_epoch_ms(value.cast("string"))
+    if name == "date":
+        return "date_text", F.substring_index(wall_clock(epoch_ms, "UTC").cast("string"), ".", 1)
+    return f"{name}_ts", value if is_instant else F.timestamp_millis(epoch_ms)
+
+
+def _in_nanoseconds(kind: pa.DataType) -> bool:
+    return pa.types.is_timestamp(kind) and kind.unit == "ns"
+
+
+def _named(name: str) -> Column:
+    return F.col(f"`{name}`")
 
 
 def lake_time() -> Column:
@@ -111,9 +139,13 @@ def lake_time() -> Column:
 
 
 def in_time_order(lake_rows: DataFrame) -> DataFrame:
-    """All rows across all series, sorted by time and numbered from 0 in `position`. Undated rows come last."""
+    """All rows across all series, sorted by time and numbered from 0 in `position`. Undated rows come last.
+
+    The files' own columns follow the prices, unless they have the name of one of the result's.
+    """
     timed = lake_rows.withColumn("_ms", lake_time()).withColumns(utc_clock_parts("_ms"))
-    columns = ["datetime", "hour", "minute", *OHLCV]
+    own = (name for name in lake_rows.columns if name not in (*LAKE_ROWS.names, "position"))
+    columns = [_named(name) for name in dict.fromkeys(["datetime", "hour", "minute", *OHLCV, *own])]
     # A sort reads its input twice, and opening a lake's small files costs more than keeping their rows.
     loaded = checkpointed(timed.select(*FILE_ORDER, *columns))
     ordered = number_rows(loaded, [], [F.asc_nulls_last("datetime"), *FILE_ORDER], "_no")

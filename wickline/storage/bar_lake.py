@@ -1,27 +1,52 @@
 """Writing a lake: bars in one folder per instrument, timeframe and UTC day, each bar once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.lake_paths import FOLDER_KEYS, folder_name, is_data_file
+from wickline.files import Files
+from wickline.functions.lake_paths import DATA_SUFFIX, DAY, FOLDER_KEYS, folder_name, is_data_file
 from wickline.functions.times import utc_date_parts
+from wickline.operators.frames import collect_at_most
 from wickline.schemas import BAR_KEY, BAR_VALUES, CANDLE_KEY, INT, LAKE_ROWS, LONG, OHLCV, SERIES, schema
+from wickline.session import checkpointed, task_count
 from wickline.sources.history import PAGE_ORDER, dated_bars, undated_bars
 from wickline.sources.lake import FILE_ORDER, filed_bars, lake_time
-from wickline.storage.tables import AppendOnceTable
-from wickline.storage.upsert import UpsertTable
+from wickline.storage.tables import AppendOnceTable, isolated_writer
+from wickline.storage.upsert import MAX_LISTED_FOLDERS, UpsertTable
 
 # A bar and where it came from: its place on a backfill page, or the number of copies that it replaced.
 PAGED_BARS = schema(BAR_KEY, BAR_VALUES, fetched_ms=LONG, page_id=LONG, position=INT)
 LAKE_BARS = schema(PAGED_BARS, copies=LONG)
-DAY = ("year", "month", "day")
+
+
+def _series_folders() -> dict[str, Column]:
+    return {FOLDER_KEYS[level]: folder_name(level) for level in SERIES}
+
+
+def add_history(history: DataFrame, root: str) -> None:
+    """Add a `joined_history`, with all its columns, to a lake that any tool may have written.
+
+    No existing file is touched. Bars that an earlier call added are skipped, so it can be repeated, also after a stop.
+    """
+    spark, folders = history.sparkSession, list(FOLDER_KEYS.values())
+    rows = checkpointed(history.withColumns(_series_folders()))
+    branches = {name for name in Files(spark, root).names(root) if name.startswith(f"{folders[0]}=")}
+    if branches and (listed := collect_at_most(rows.select(folders[0]).distinct(), MAX_LISTED_FOLDERS)) is not None:
+        branches &= {f"{folders[0]}={name}" for (name,) in listed}
+    if branches:
+        key = [*SERIES, "id"]
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{DATA_SUFFIX}")
+        added = reader.schema(rows.select(*key).schema).parquet(*(f"{root}/{name}" for name in branches))
+        rows = rows.join(added, key, "left_anti")
+    by_day = rows.repartition(task_count(spark), *folders).sortWithinPartitions(*folders, "id")
+    isolated_writer(by_day, "append").partitionBy(*folders).parquet(root)
 
 
 class BarLake(UpsertTable):
     """Folder names are encoded in plain ASCII; the files hold the true names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        folders = {FOLDER_KEYS[level]: folder_name(level) for level in SERIES} | utc_date_parts("open_time")
+        folders = _series_folders() | utc_date_parts("open_time")
         super().__init__(spark, path, LAKE_BARS, CANDLE_KEY, folders)
 
     def add_pages(self, pages: DataFrame, quarantine_path: str) -> None:
