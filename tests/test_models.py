@@ -7,7 +7,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.builders import MONDAY, frame, series
 from wickline.functions.timeframes import Timeframes
-from wickline.models import anomalies, walk_forward
+from wickline.models import anomalies, range_forecast, walk_forward
 from wickline.models.patterns import nearest_patterns
 from wickline.models.regimes import TRAITS
 from wickline.plans import learning
@@ -57,7 +57,7 @@ def test_market_factor_equals_the_dense_eigenvector(spark, any_snapshot):
     np.testing.assert_allclose(found["explained_share"], eigenvalues[-1] / eigenvalues.sum())
 
 
-def test_rebound_probabilities_are_those_of_the_exact_optimum(spark, any_snapshot):
+def test_rebound_probabilities_are_those_of_the_exact_optimum(spark, any_snapshot, tmp_path):
     rows = stored(any_snapshot, f"close > 0 and timeframe in {list(TIMEFRAME_MINUTES)}")
     own = rows.groupby(list(SERIES))
     moves = [(100 * np.log(rows["close"] / own["close"].shift(lag))).clip(-10, 10) for lag in (1, 5, 14)]
@@ -71,22 +71,34 @@ def test_rebound_probabilities_are_those_of_the_exact_optimum(spark, any_snapsho
         p = 1 / (1 + np.exp(-x @ weights))
         weights -= np.linalg.solve(x.T * p * (1 - p) @ x / len(x) + penalty, x.T @ (p - y) / len(x) + penalty @ weights)
 
-    found = ordered(learning.rebound_classifier(spark, any_snapshot).toPandas())
+    found = ordered(learning.rebound_classifier(spark, any_snapshot, home=str(tmp_path)).toPandas())
     assert found["open_time"].tolist() == rows["open_time"][scored].tolist()
     assert found["rebound"].tolist() == np.where(later.isna(), None, later > rows["close"])[scored].tolist()
     np.testing.assert_allclose(found["probability"], 1 / (1 + np.exp(-features[scored] @ weights)), atol=1e-7)
+    settled = found.dropna(subset="rebound")
+    losses = [-np.log(np.where(settled["rebound"], p, 1 - p)).mean() for p in (settled["probability"], y.mean())]
+    np.testing.assert_allclose(pd.read_parquet(tmp_path / "rebound_losses")[["model", "base_rate"]], [losses])
 
 
-def test_range_forecast_beats_repeating_the_previous_range(spark, any_snapshot):
+def test_range_forecast_beats_repeating_the_previous_range(spark, any_snapshot, tmp_path):
     rows = stored(any_snapshot, "low > 0 and high >= low").eval("range = log(high / low)")
     own = rows.groupby(list(SERIES))["range"]
     scored = (own.cumcount() >= 20) & (rows["open_time"] >= CUTOFF_MS)
-    found = ordered(learning.range_forecast(spark, any_snapshot).toPandas())
+    found = ordered(learning.range_forecast(spark, any_snapshot, home=str(tmp_path)).toPandas())
     np.testing.assert_allclose(found["actual_range"], rows["range"][scored])
     np.testing.assert_allclose(found["previous_range"], own.shift()[scored])
     errors = found[["predicted_range", "previous_range"]].sub(found["actual_range"], axis=0).abs().mean()
     assert (found["predicted_range"] >= 0).all()
     assert errors["predicted_range"] < 0.9 * errors["previous_range"]
+    np.testing.assert_allclose(pd.read_parquet(tmp_path / "range_errors")[["model", "previous"]], [errors])
+
+
+def test_the_range_model_is_fitted_however_few_the_examples(spark):
+    rows = series([1.0] * 26, low=[1.0] * 26, high=[1.01, 1.04] * 13)
+    examples = range_forecast.range_examples(frame(spark, CANDLES, rows))
+    for some in (examples, checkpointed(examples.limit(1))):
+        forecasts = range_forecast.forecast_ranges(some, range_forecast.train_range_model(some)).toPandas()
+        np.testing.assert_allclose(forecasts["predicted_range"], forecasts["actual_range"], rtol=0.01)
 
 
 def squared_distances(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -161,6 +173,7 @@ def test_planted_bad_prints_are_the_only_anomalies(spark):
     rows[300] |= {"volume": 1e4}
     rows[400] |= {"close": 0.0}
     rows[500] |= {"close": None}
+    rows[600] |= {"volume": -1.0}
     measured = anomalies.measure_bars(frame(spark, CANDLES, rows))
     scored = ordered(anomalies.score_bars(measured, anomalies.learn_normal(measured)).toPandas())
     assert len(scored) == len(rows) and (scored["score"] >= 0).all()
@@ -170,7 +183,9 @@ def test_planted_bad_prints_are_the_only_anomalies(spark):
         300: "volume",
         400: "non_positive_price",
         500: "missing_value",
+        600: "negative_volume",
     }
+    assert scored.index[scored["bad_close"]].tolist() == [100, 400, 500]
 
 
 def test_every_candle_gets_an_anomaly_score(spark, any_snapshot):
@@ -180,9 +195,9 @@ def test_every_candle_gets_an_anomaly_score(spark, any_snapshot):
     assert scored["cause"].isin(anomalies.MEASURES).mean() < 0.02
 
 
-def test_alerts_are_held_when_their_rsi_remembers_an_anomaly(spark, any_snapshot):
+def test_alerts_are_held_when_their_rsi_remembers_a_bad_close(spark, any_snapshot):
     scored = ordered(learning.bar_anomaly_scores(spark, any_snapshot).toPandas())
-    suspect = scored.groupby(list(SERIES))["is_anomaly"].agg(lambda flags: flags.iloc[-29:-1].any())
+    suspect = scored.groupby(list(SERIES))["bad_close"].agg(lambda flags: flags.iloc[-29:-1].any())
     held = learning.screened_alerts(spark, any_snapshot).toPandas().set_index(list(SERIES))["held"]
     assert held.any()
     assert held.to_dict() == suspect[held.index].to_dict()
@@ -229,5 +244,7 @@ def test_walk_forward_job_keeps_its_models_and_their_results(spark, data_dir, tm
     scored = learning.walk_forward_signal_model(spark, data_dir, home=str(tmp_path)).toPandas()
     acted = scored[(scored["signal"] != "hold") & scored["forward_return"].notna()]
     assert (scored["trained_ms"] <= scored["open_time"]).all()
-    assert set(scored["trained_ms"]) <= set(pd.read_parquet(tmp_path / "signal_models")["trained_ms"])
+    assert len(scored) == walk_forward.signal_examples(read_table(spark, data_dir, "candles"), Timeframes()).count()
+    modelled = scored.merge(pd.read_parquet(tmp_path / "signal_models"), how="left")
+    assert (modelled["score"].isna() == modelled["weights"].isna()).all()
     assert pd.read_parquet(tmp_path / "signal_results")["signals"].sum() == len(acted) > 0

@@ -53,7 +53,7 @@ def measure_bars(candles: DataFrame) -> DataFrame:
 
     broken_rule = F.coalesce(*(F.when(broken, name) for name, broken in value_rules().items()))
     bars = candles.select(*CANDLE_KEY, *OHLCV, broken_rule.alias("broken_rule"))
-    return with_rolling(bars, Rolling(CONTEXT_BARS, describe)).select(*CANDLE_KEY, "broken_rule", *MEASURES)
+    return with_rolling(bars, Rolling(CONTEXT_BARS, describe)).select(*CANDLE_KEY, "close", "broken_rule", *MEASURES)
 
 
 def _median(values: str) -> Column:
@@ -68,7 +68,10 @@ def learn_normal(measured: DataFrame) -> DataFrame:
 
 
 def score_bars(measured: DataFrame, normal: DataFrame) -> DataFrame:
-    """Each candle's `score` from 0 up, whether it `is_anomaly`, and if so the rule or measure that is the `cause`."""
+    """Each candle's `score` from 0 up, whether it `is_anomaly`, and if so the rule or measure that is the `cause`.
+
+    `bad_close` tells whether the close itself is at fault, by being missing, not positive or an anomalous jump.
+    """
 
     def excess(name: str) -> Column:
         median, high = F.col(f"normal_{name}")[0], F.col(f"normal_{name}")[1]
@@ -78,20 +81,22 @@ def score_bars(measured: DataFrame, normal: DataFrame) -> DataFrame:
     impossible = F.struct(F.lit(IMPOSSIBLE_SCORE).alias("score"), F.col("broken_rule").alias("cause"))
     worst = F.when(F.col("broken_rule").isNotNull(), impossible).otherwise(F.greatest(*map(excess, MEASURES)))
     is_anomaly = F.col("worst.score") >= ANOMALY_SCORE
+    bad_close = ~positive("close") | (excess("jump")["score"] >= ANOMALY_SCORE)
     return (
         measured.join(broadcast_if_small(normal), "timeframe", "left")
         .withColumn("worst", worst)
         .withColumns({"is_anomaly": is_anomaly, "cause": F.when(is_anomaly, F.col("worst.cause"))})
-        .select(*CANDLE_KEY, "worst.score", "is_anomaly", "cause")
+        .select(*CANDLE_KEY, "worst.score", "is_anomaly", "cause", bad_close.alias("bad_close"))
     )
 
 
 def screen_alerts(alerts: DataFrame, scored: DataFrame, changes: int = POLL_CHANGES) -> DataFrame:
-    """Mark as `held` the alerts on second-newest candles whose RSI has an anomaly among the candles behind it.
+    """Mark as `held` the alerts on second-newest candles whose RSI has a bad close among the candles behind it.
 
     A bad print distorts RSI for as long as it is remembered, so the alerted candle itself may look normal.
+    Faults in other values cannot move RSI, and hold nothing back.
     """
-    behind = newest_candles(scored, changes + 2).where((F.col("recency") > 1) & F.col("is_anomaly"))
+    behind = newest_candles(scored, changes + 2).where((F.col("recency") > 1) & F.col("bad_close"))
     suspects = behind.groupBy(*SERIES).agg(
         F.max("open_time").alias("anomaly_time"), F.max_by("cause", "open_time").alias("cause")
     )

@@ -6,7 +6,7 @@ make cells of about a thousand shapes. A query searches its own cell and those a
 
 A query may only match what ended before it began, and for a stale series that is a small part of all shapes.
 So history is cut into eras, each several times the size of all before it and indexed by itself, and a query
-searches the last eras that are open to it.
+searches all eras that are open to it.
 """
 
 import math
@@ -31,7 +31,6 @@ PROBED_CELLS = 32
 MAX_SIGNS = 40
 FLIPPABLE_SIGNS = 10
 ERA_GROWTH = 8
-PROBED_ERAS = 3
 
 # A cell with more shapes or more queries than this is searched by several tasks.
 SHARD_ROWS = 8_192
@@ -106,7 +105,7 @@ def _indexed_shapes(windows: DataFrame) -> DataFrame:
 
 
 def _probes(queries: DataFrame) -> DataFrame:
-    searched = queries.select("*", F.inline(F.slice(F.reverse(_eras_begun_by(F.col("start_time"))), 1, PROBED_ERAS)))
+    searched = queries.select("*", F.inline(_eras_begun_by(F.col("start_time"))))
     cells = F.explode(F.arrow_udf(_nearby_cells, "array<long>")("shape", "signs")).alias("cell")
     return searched.select(*SERIES, "start_time", "end_time", "shape", "era", cells, F.lit(True).alias("is_query"))
 

@@ -4,10 +4,9 @@ The regression runs on square roots. Ranges have a long right tail, and the squa
 near their median, which is the forecast with the least absolute error.
 """
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import known, log_return, positive
@@ -18,8 +17,8 @@ from wickline.schemas import CANDLE_KEY
 SPANS = (1, 5, 20)
 FEATURES = [f"mean_root_{span}" for span in SPANS]
 
-# With fewer examples than this, the model is simply the longest mean.
-MIN_TRAINING_EXAMPLES = 200
+# The ridge, as a share of the features' squares. It keeps the fit unique however few or alike the examples are.
+RIDGE = 1e-4
 
 
 def range_examples(candles: DataFrame) -> DataFrame:
@@ -35,28 +34,30 @@ def range_examples(candles: DataFrame) -> DataFrame:
     return with_rolling(ranges, Rolling(max(SPANS), describe)).where(F.col("previous_range").isNotNull())
 
 
-def train_range_model(training: DataFrame, path: str) -> None:
-    """Fit the features' weights and save them as a table of one row."""
-    weights = [float(span == max(SPANS)) for span in SPANS]
-    # Series that never move say nothing about the weights, and alone they would make the fit singular.
-    moving = training.where(F.col(FEATURES[-1]) > 0)
-    if moving.count() >= MIN_TRAINING_EXAMPLES:
-        features = array_to_vector(F.array(*FEATURES)).alias("features")
-        points = moving.select(features, F.sqrt("actual_range").alias("label"))
-        weights = LinearRegression(fitIntercept=False, solver="normal").fit(points).coefficients.tolist()
-    model = pa.Table.from_pylist([dict(zip(FEATURES, weights))])
-    training.sparkSession.createDataFrame(model).write.parquet(path)
+def train_range_model(training: DataFrame) -> DataFrame:
+    """The features' weights, as a table of one row.
 
+    What is fitted is how a root departs from the longest mean. So where no training series has moved, and nothing
+    can be learnt, that mean is the model.
+    """
+    weights = np.array([float(span == max(SPANS)) for span in SPANS])
+    terms = [*map(F.col, FEATURES), F.sqrt("actual_range") - F.col(FEATURES[-1])]
+    sums = training.agg(*(F.sum(F.col(name) * term) for name in FEATURES for term in terms)).fillna(0).first()
+    moments = np.reshape(sums, (len(FEATURES), len(terms)))
+    if ridge := RIDGE * moments.diagonal().mean():
+        weights += np.linalg.solve(moments[:, :-1] + ridge * np.eye(len(FEATURES)), moments[:, -1])
+    return training.sparkSession.createDataFrame(pa.Table.from_pylist([dict(zip(FEATURES, weights))]))
 
-def forecast_ranges(examples: DataFrame, path: str) -> DataFrame:
-    """Add the `predicted_range` under the model saved at `path`."""
-    weights = examples.sparkSession.read.parquet(path).first()
+
+def forecast_ranges(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the `predicted_range` under the model."""
+    weights = model.first()
     root = F.greatest(sum(F.col(name) * weights[name] for name in FEATURES), F.lit(0.0))
     return examples.withColumn("predicted_range", F.pow(root, 2)).drop(*FEATURES)
 
 
-def absolute_errors(forecasts: DataFrame) -> Row:
-    """The mean absolute error of the `model`, and that of repeating the `previous` range."""
+def absolute_errors(forecasts: DataFrame) -> DataFrame:
+    """One row with the mean absolute error of the `model`, and that of repeating the `previous` range."""
     guesses = {"model": "predicted_range", "previous": "previous_range"}
     errors = (F.avg(F.abs(F.col(guess) - F.col("actual_range"))).alias(name) for name, guess in guesses.items())
-    return forecasts.agg(*errors).first()
+    return forecasts.agg(*errors)

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.momentum import is_oversold
@@ -58,8 +58,8 @@ def rebound_examples(
     return examples.where(F.col("features").isNotNull()).withColumnRenamed("example_time", "open_time")
 
 
-def train_rebound_model(training: DataFrame, path: str) -> float | None:
-    """Fit and save the model, and return the share of rebounds. Without both outcomes, save nothing and return None."""
+def train_rebound_model(training: DataFrame) -> tuple[LogisticRegressionModel, float] | None:
+    """The fitted model and the share of rebounds; None without both outcomes."""
     labelled = training.select(array_to_vector(F.col("features")).alias("features"), F.col("rebound").cast("double"))
     base_rate = labelled.agg(F.avg("rebound")).first()[0]
     if base_rate in (None, 0.0, 1.0):
@@ -68,8 +68,7 @@ def train_rebound_model(training: DataFrame, path: str) -> float | None:
     learner = LogisticRegression(
         labelCol="rebound", regParam=2 * PENALTY, standardization=False, tol=1e-13, maxIter=200
     )
-    learner.fit(labelled).save(path)
-    return base_rate
+    return learner.fit(labelled), base_rate
 
 
 def score_rebounds(examples: DataFrame, path: str) -> DataFrame:
@@ -80,10 +79,10 @@ def score_rebounds(examples: DataFrame, path: str) -> DataFrame:
     return scored.select(*CANDLE_KEY, "rebound", vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def log_losses(scored: DataFrame, base_rate: float) -> Row:
-    """The mean log loss of the `model`, and that of always answering the `base_rate`, over the settled examples."""
+def log_losses(scored: DataFrame, base_rate: float) -> DataFrame:
+    """One row with the mean log loss of the `model` and of always answering the `base_rate`, on settled examples."""
 
     def loss(probability: Column) -> Column:
         return F.avg(-F.log(F.when(F.col("rebound"), probability).when(~F.col("rebound"), 1 - probability)))
 
-    return scored.agg(loss(F.col("probability")).alias("model"), loss(F.lit(base_rate)).alias("base_rate")).first()
+    return scored.agg(loss(F.col("probability")).alias("model"), loss(F.lit(base_rate)).alias("base_rate"))

@@ -31,9 +31,8 @@ send_with_tasks(__name__)
 FEATURES = ("bias", "rsi", "coarser_rsi", "direction", "trend", "band_place", "at_low", "last_move")
 RETRAIN_MS = DAY_MS
 
-# An example from another timeframe counts for this share of one, and a model needs this many in all.
+# An example from another timeframe counts for this share of one.
 BORROWED_WEIGHT = 0.1
-MIN_TRAINING_EXAMPLES = 50
 
 # The ridge weighs as much as this many examples that say "no move".
 RIDGE = 50.0
@@ -104,7 +103,7 @@ def train_walk_forward(examples: DataFrame, timeframes: Timeframes, retrain_ms:
     # The first sum is that of the bias times itself, which counts the examples.
     counted = totals.withColumn("examples", F.col("sums.total")[0])
     weights = F.pandas_udf(_ridge_weights, "array<double>")("sums.total").alias("weights")
-    return counted.where(F.col("examples") >= MIN_TRAINING_EXAMPLES).select(*MODEL, "examples", weights)
+    return counted.where(F.col("examples") > 0).select(*MODEL, "examples", weights)
 
 
 def _ridge_weights(sums: pd.Series) -> pd.Series:
@@ -118,10 +117,13 @@ def _ridge_weights(sums: pd.Series) -> pd.Series:
 
 
 def score_walk_forward(examples: DataFrame, models: DataFrame, retrain_ms: int = RETRAIN_MS) -> DataFrame:
-    """Each candle's `score` and `signal` under the last model trained before it opened, beside what then happened."""
+    """Each candle's `score` and `signal` under the last model trained before it opened, beside what then happened.
+
+    Before any outcome is known there is no model, so the score is null and the signal is to hold.
+    """
     score = sum(F.col(name) * F.col("weights")[place] for place, name in enumerate(FEATURES))
     dated = examples.select("*", _training_date("open_time", retrain_ms))
-    scored = dated.join(broadcast_if_small(models), MODEL).withColumn("score", score)
+    scored = dated.join(broadcast_if_small(models), MODEL, "left").withColumn("score", score)
     signal = F.when(F.col("score") > SIGNAL_EDGE, "buy").when(F.col("score") < -SIGNAL_EDGE, "sell").otherwise("hold")
     return scored.select(*CANDLE_KEY, "trained_ms", "score", signal.alias("signal"), "forward_return")
 

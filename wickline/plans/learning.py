@@ -15,7 +15,7 @@ from wickline.plans.snapshot import CUTOFF_MS, SNAPSHOT_MS, job_home
 from wickline.schemas import CANDLE_KEY
 from wickline.session import checkpointed
 from wickline.sources.tables import read_table, read_timeframes
-from wickline.storage.tables import write_table
+from wickline.storage.editions import Editions, write_edition
 from wickline.tracker.alerts import OversoldRule
 
 log = logging.getLogger(__name__)
@@ -25,16 +25,18 @@ def rebound_classifier(
     spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS, home: str | None = None
 ) -> DataFrame:
     """Learn from the oversold candles settled by the cutoff how likely a rebound is, and score the later ones."""
-    model_path = f"{job_home(spark, home, 'rebound')}/rebound_model"
+    home = job_home(spark, home, "rebound")
     candles = read_table(spark, data_dir, "candles")
     examples = checkpointed(rebound.rebound_examples(candles, read_timeframes(spark, data_dir)))
     later = examples.where(F.col("open_time") >= cutoff_ms)
-    base_rate = rebound.train_rebound_model(examples.where(F.col("known_ms") <= cutoff_ms), model_path)
-    if base_rate is None:
+    trained = rebound.train_rebound_model(examples.where(F.col("known_ms") <= cutoff_ms))
+    if trained is None:
         log.warning("No rebound model: the training examples do not show both outcomes")
         return later.select(*CANDLE_KEY, "rebound", F.lit(None).cast("double").alias("probability"))
-    scored = rebound.score_rebounds(later, model_path)
-    log.info("Log loss on later examples: %s", rebound.log_losses(scored, base_rate).asDict())
+    model, base_rate = trained
+    scored = rebound.score_rebounds(later, Editions(spark, f"{home}/rebound_model").publish(model.save))
+    losses = write_edition(rebound.log_losses(scored, base_rate), f"{home}/rebound_losses")
+    log.info("Log loss on later examples: %s", losses.first().asDict())
     return scored
 
 
@@ -42,19 +44,20 @@ def range_forecast(
     spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS, home: str | None = None
 ) -> DataFrame:
     """Learn from the candles before the cutoff to forecast a candle's range, and forecast the later ones."""
-    model_path = f"{job_home(spark, home, 'ranges')}/range_model"
+    home = job_home(spark, home, "ranges")
     examples = checkpointed(ranges.range_examples(read_table(spark, data_dir, "candles")))
     is_old = F.col("open_time") < cutoff_ms
-    ranges.train_range_model(examples.where(is_old), model_path)
-    forecasts = ranges.forecast_ranges(examples.where(~is_old), model_path)
-    log.info("Mean absolute error on later candles: %s", ranges.absolute_errors(forecasts).asDict())
+    model = write_edition(ranges.train_range_model(examples.where(is_old)), f"{home}/range_model")
+    forecasts = ranges.forecast_ranges(examples.where(~is_old), model)
+    errors = write_edition(ranges.absolute_errors(forecasts), f"{home}/range_errors")
+    log.info("Mean absolute error on later candles: %s", errors.first().asDict())
     return forecasts
 
 
 def regime_clusters(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Cluster the candles into six market regimes, and write the regimes' centres and sizes."""
     assigned = regimes.assign_regimes(checkpointed(regimes.regime_traits(read_table(spark, data_dir, "candles"))))
-    write_table(regimes.regime_centres(assigned), f"{job_home(spark, home, 'regimes')}/regime_centres")
+    write_edition(regimes.regime_centres(assigned), f"{job_home(spark, home, 'regimes')}/regime_centres")
     return assigned
 
 
@@ -76,7 +79,7 @@ def similar_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_anomaly_scores(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Learn and save what normal bars look like, and score every candle against that."""
     measured = checkpointed(anomalies.measure_bars(read_table(spark, data_dir, "candles")))
-    normal = write_table(anomalies.learn_normal(measured), f"{job_home(spark, home, 'anomalies')}/normal_bars")
+    normal = write_edition(anomalies.learn_normal(measured), f"{job_home(spark, home, 'anomalies')}/normal_bars")
     return anomalies.score_bars(measured, normal)
 
 
@@ -93,7 +96,7 @@ def walk_forward_signal_model(spark: SparkSession, data_dir: str, home: str | No
     home = job_home(spark, home, "signals")
     candles, timeframes = read_table(spark, data_dir, "candles"), read_timeframes(spark, data_dir)
     examples = checkpointed(walk_forward.signal_examples(candles, timeframes))
-    models = write_table(walk_forward.train_walk_forward(examples, timeframes), f"{home}/signal_models")
+    models = write_edition(walk_forward.train_walk_forward(examples, timeframes), f"{home}/signal_models")
     scored = walk_forward.score_walk_forward(examples, models)
-    write_table(walk_forward.period_results(scored), f"{home}/signal_results")
+    write_edition(walk_forward.period_results(scored), f"{home}/signal_results")
     return scored
