@@ -1,9 +1,12 @@
 """Sketches stay within their error bounds, and blocked correlation equals comparing every pair."""
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from wickline.analytics import correlation
 from wickline.analytics.correlation import closest_peers, correlation_groups, hourly_returns
 from wickline.plans import feeds, research
 from wickline.plans.definitions import sql_definitions
@@ -53,3 +56,33 @@ def test_feed_coverage_is_near_the_exact_count(spark, any_snapshot):
 def test_correlations_do_not_depend_on_the_blocks(spark, any_snapshot, name, study):
     returns = hourly_returns(read_table(spark, any_snapshot, "candles"))
     assert_same_rows(study(returns, block_symbols=3).toArrow(), run_sql(any_snapshot, sql_definitions()[name]))
+
+
+def test_peers_among_thousands_of_symbols_come_from_few_candidates(spark, caplog):
+    random, symbols, hours = np.random.default_rng(14), 4_000, 96
+    sectors = random.normal(size=(500, hours))[random.integers(0, 500, symbols)]
+    moves = sectors + random.normal(size=(symbols, hours)) * random.uniform(0.3, 0.8, (symbols, 1))
+    # A quarter of the symbols were listed late, so pairs differ in the times that they share.
+    moves[::4, : hours // 2] = np.nan
+    names = np.array([f"S{number}" for number in range(symbols)])
+    returns = pd.DataFrame(moves, names).rename_axis(index="symbol", columns="open_time").stack().rename("returns")
+    with caplog.at_level("INFO", "wickline"):
+        found = closest_peers(spark.createDataFrame(pa.table(returns.reset_index()))).toPandas()
+    assert caplog.records[-1].args[1] < 30
+
+    whole, late = np.corrcoef(moves), np.corrcoef(moves[:, hours // 2 :])
+    exact = np.where(np.isnan(whole), late, whole) - np.eye(symbols)
+    best = np.argsort(-exact, axis=1)[:, :5]
+    true = {(names[i], names[j]) for i in range(symbols) for j in best[i] if exact[i, j] >= 0.7}
+    assert len(true & set(zip(found["symbol"], found["peer"]))) >= 0.9 * len(true) > 1_000
+    pairs = tuple(found[end].str[1:].astype(int) for end in ("symbol", "peer"))
+    np.testing.assert_allclose(found["correlation"], exact[pairs], atol=1e-9)
+
+
+def test_symbols_of_different_eras_never_meet(spark, monkeypatch):
+    seated, over_tiles = [], correlation._over_tiles
+    monkeypatch.setattr(correlation, "_over_tiles", lambda *given: seated.append(given[1]) or over_tiles(*given))
+    moves = ["concat('S', id DIV 30) AS symbol", "id DIV 120 * 100 + id % 30 AS open_time", "sin(id % 30) AS returns"]
+    groups = correlation_groups(spark.range(600).selectExpr(*moves), block_symbols=2).collect()
+    assert len(groups) == 20 and {(row.group_size, row.links) for row in groups} == {(4, 3)}
+    assert seated[0].select("tile").distinct().count() == 5 * 3

@@ -1,10 +1,14 @@
 """Which symbols move together, by the correlation of their hourly returns over the times they share.
 
-Each pair of symbols has its own shared times, so no index can rule a pair out exactly. Instead the symbols
-are dealt into blocks, and one task correlates two blocks with a few matrix products. Pairs never become
+Symbols are dealt into blocks, and one task correlates two blocks with a few matrix products. Pairs never become
 rows: a task reports only a bounded summary per symbol, even if all its symbols are copies of each other.
+
+Each pair has its own shared times, so only a lack of those rules it out exactly. An exact search therefore forms
+blocks by span in time and skips those that do not overlap. The search for peers compares only the symbols that
+follow one of the same few *pivots*, as far as a sample shows this to find enough of the true peers.
 """
 
+import logging
 import math
 from collections.abc import Callable
 from functools import partial
@@ -12,17 +16,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.indicators.returns import period_returns
 from wickline.operators.components import connected_components
-from wickline.operators.joins import look_up
-from wickline.operators.ranking import top_rows
-from wickline.session import checkpointed, send_with_tasks, task_count
+from wickline.operators.joins import broadcast_if_small, look_up
+from wickline.operators.pieces import Axis
+from wickline.operators.ranking import number_rows, top_rows
+from wickline.operators.running import total, with_earlier
+from wickline.session import checkpointed, send_with_tasks, task_count, written
 from wickline.settings import HOUR_MS
 
 send_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
 MIN_SHARED_TIMES = 24
 
@@ -36,6 +43,15 @@ TIMES_PER_PRODUCT = 2_048
 # Returns whose spread is under this share of their squares are constant but for rounding.
 CONSTANT_SHARE = 1e-12
 
+# Pivots number this many times the root of the number of symbols, and a symbol is listed under at most so many.
+PIVOTS_PER_ROOT = 8
+MAX_PROBES = 32
+
+# The share of the pivots' true peers that candidates must cover, after allowing for chance.
+MIN_RECALL = 0.93
+
+PEERS = "symbol string, peer string, shared long, correlation double"
+
 
 class Tile(NamedTuple):
     """Correlations of `symbols` (rows) with `others` (columns); -inf where there is none or the two are one."""
@@ -46,6 +62,9 @@ class Tile(NamedTuple):
     correlation: np.ndarray
 
 
+Summary = Callable[[Tile], pd.DataFrame]
+
+
 def hourly_returns(candles: DataFrame) -> DataFrame:
     """Each symbol's log returns over exactly one hour."""
     return period_returns(candles.where(F.col("timeframe") == "1h"), HOUR_MS).select("symbol", "open_time", "returns")
@@ -54,19 +73,25 @@ def hourly_returns(candles: DataFrame) -> DataFrame:
 def closest_peers(
     returns: DataFrame, peers: int = 5, threshold: float = 0.7, block_symbols: int = BLOCK_SYMBOLS
 ) -> DataFrame:
-    """For every symbol, the `peers` others that correlate best with it and at least by `threshold`."""
-    summarise = partial(_best_in_tile, peers=peers, threshold=threshold)
-    columns = "symbol string, peer string, shared long, correlation double"
-    candidates = _over_tiles(checkpointed(returns), summarise, columns, block_symbols)
-    ranked = top_rows(candidates, ["symbol"], [F.desc("correlation"), "peer"], peers, "place")
+    """For every symbol, the `peers` others that correlate best with it and at least by `threshold`.
+
+    Correlations are exact. Beyond a few blocks of symbols, up to a tenth of the true peers may be missed.
+    """
+    runs, symbols = _histories(returns, block_symbols)
+    best = partial(_best_in_tile, peers=peers, threshold=threshold)
+    count = symbols.count()
+    seats = _candidate_seats(runs, symbols, count, peers, threshold) if count > 2 * block_symbols else None
+    found = _over_tiles(runs, _exact_seats(symbols) if seats is None else seats, best, best, PEERS)
+    ranked = _ranked(found.dropDuplicates(["symbol", "peer"]), peers)
     return ranked.select("symbol", "place", "peer", "shared", "correlation")
 
 
 def correlation_groups(returns: DataFrame, threshold: float = 0.8, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
     """Every symbol's number of `links` at `threshold` or more, and the group that chains of links put it in."""
     returns = checkpointed(returns)
-    summarise = partial(_links_in_tile, threshold=threshold)
-    ties = checkpointed(_over_tiles(returns, summarise, "node string, neighbour string, links long", block_symbols))
+    runs, symbols = _histories(returns, block_symbols)
+    links, columns = partial(_links_in_tile, threshold=threshold), "node string, neighbour string, links long"
+    ties = checkpointed(_over_tiles(runs, _exact_seats(symbols), links, links, columns))
     linked = ties.groupBy("node").agg(F.sum("links").alias("links")).join(connected_components(ties), "node")
     members = checkpointed(
         returns.select("symbol")
@@ -78,33 +103,116 @@ def correlation_groups(returns: DataFrame, threshold: float = 0.8, block_symbols
     return look_up(members, groups, ["component"], ["symbol"]).select("symbol", "group_symbol", "group_size", "links")
 
 
-def _over_tiles(
-    returns: DataFrame, summarise: Callable[[Tile], pd.DataFrame], columns: str, block_symbols: int
+def _histories(returns: DataFrame, block_symbols: int) -> tuple[DataFrame, DataFrame]:
+    """The returns in runs of bounded span, and the symbols that have enough, with their span and `load` on a block."""
+    stretch = F.floor(F.col("open_time") / (TIMES_PER_PRODUCT * HOUR_MS)).alias("stretch")
+    lists = [F.collect_list("open_time").alias("times"), F.collect_list("returns").alias("returns")]
+    runs = written(returns.groupBy("symbol", stretch).agg(*lists, *_span("open_time", "open_time")))
+    count = F.sum(F.size("times"))
+    load = F.when(count >= MIN_SHARED_TIMES, F.greatest(F.lit(1 / block_symbols), count / BLOCK_RETURNS))
+    return runs, written(runs.groupBy("symbol").agg(*_span("first", "last"), load.alias("load")).dropna())
+
+
+def _span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first"), F.max(last).alias("last")]
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    return top_rows(found, ["symbol"], [F.desc("correlation"), "peer"], count, "place")
+
+
+def _seats(members: DataFrame, *bounds: str) -> DataFrame:
+    """Seat each symbol where its `block` meets a `partner` block of its `cell`. A block meets itself on `side` 0."""
+    tile = F.struct("cell", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"))
+    side = F.signum(F.col("block") - F.col("partner"))
+    return members.select("symbol", tile.alias("tile"), side.alias("side"), *bounds)
+
+
+def _exact_seats(symbols: DataFrame) -> DataFrame:
+    """Seats at which all symbols meet once that can share enough times, with the span that is needed there."""
+    members = symbols.withColumn("cell", F.lit(0))
+    if (symbols.agg(F.sum("load")).first()[0] or 0) <= 1:
+        return _seats(members.withColumns({"block": F.lit(0), "partner": F.lit(0)}))
+    in_order = number_rows(members, [], ["last", "first", "symbol"], "turn")
+    dealt = with_earlier(in_order, Axis(("cell",), "turn", slot_width=4_096), block=total("load"))
+    dealt = written(dealt.withColumn("block", F.floor("block")))
+    spans = written(dealt.groupBy("block").agg(*_span("first", "last")))
+    asked = spans.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(spans.agg(F.max("block")).first()[0]))))
+    overlap = F.least("last", "until") - F.greatest("first", "since")
+    meetings = asked.join(spans.toDF("partner", "since", "until"), "partner").where(overlap >= MIN_SHARED_TIMES - 1)
+    seated = dealt.join(meetings.drop("first", "last"), "block").where(overlap >= MIN_SHARED_TIMES - 1)
+    return _seats(seated, "since", "until")
+
+
+def _candidate_seats(runs: DataFrame, symbols: DataFrame, count: int, peers: int, threshold: float) -> DataFrame | None:
+    """Seats at which the followers of each pivot meet; None if that would miss too many peers or save no work.
+
+    Correlating all symbols with the pivots also gives the pivots' true peers, which are a random sample of the result.
+    """
+    pivots = symbols.where(F.pmod(F.xxhash64("symbol"), count) < PIVOTS_PER_ROOT * math.sqrt(count))
+    blocks, pivot_blocks = (math.ceil(side.agg(F.sum("load")).first()[0] or 1) for side in (symbols, pivots))
+    opposite = _dealt(symbols, 0, blocks, blocks, pivot_blocks).union(_dealt(pivots, blocks, pivot_blocks, 0, blocks))
+
+    def best(tile: Tile, places: int, least: float, is_sample: bool) -> pd.DataFrame:
+        return _best_in_tile(tile, places, least).assign(is_sample=is_sample)
+
+    nearest = partial(best, places=MAX_PROBES, least=0.0, is_sample=False)
+    sampled = partial(best, places=peers, least=threshold, is_sample=True)
+    seats = _seats(opposite.withColumn("cell", F.lit(0)))
+    met = written(_over_tiles(runs, seats, nearest, sampled, f"{PEERS}, is_sample boolean"))
+    followed = written(_ranked(met.where("NOT is_sample"), MAX_PROBES).selectExpr("symbol", "peer AS cell", "place"))
+    probes = _probes_needed(_ranked(met.where("is_sample"), peers).select("symbol", "peer"), followed)
+    if probes is None:
+        return None
+    members = followed.where(F.col("place") <= probes).join(symbols, "symbol")
+    cells = written(members.groupBy("cell").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks")))
+    share = cells.agg(F.sum(F.pow("size", 2))).first()[0] / count**2
+    log.info("Listing symbols under %d pivots each leaves %.1f%% of all pairs", probes, 100 * share)
+    if share >= 1:
+        return None
+    return _seats(_dealt(members.join(broadcast_if_small(cells), "cell"), 0, F.col("blocks"), 0, F.col("blocks")))
+
+
+def _dealt(
+    members: DataFrame, first: int, blocks: Column | int, first_partner: int, partners: Column | int
 ) -> DataFrame:
-    """Run `summarise` so that every symbol meets every other exactly once as a tile's row."""
-    symbols, rows = returns.agg(F.approx_count_distinct("symbol"), F.count("*")).first()
-    blocks = max(1, math.ceil(symbols / block_symbols), math.ceil(rows / BLOCK_RETURNS))
-    tile = [F.least("block", "partner").alias("first_block"), F.greatest("block", "partner").alias("second_block")]
-    runs = returns.groupBy("symbol", F.floor(F.col("open_time") / (TIMES_PER_PRODUCT * HOUR_MS))).agg(
-        F.collect_list("open_time").alias("times"), F.collect_list("returns").alias("returns")
-    )
-    dealt = (
-        runs.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select(*tile, "block", "symbol", "times", "returns")
-    )
-    tasks = min(task_count(returns.sparkSession), blocks * blocks)
-    tiles = dealt.repartition(tasks, "first_block", "second_block").groupBy("first_block", "second_block")
-
-    def run(key: tuple, runs_of_tile: pd.DataFrame) -> pd.DataFrame:
-        one, other = (runs_of_tile[runs_of_tile["block"] == block] for block in key)
+    """Each member in one of a range of blocks, once for each of a range of partners."""
+    every = F.sequence(F.lit(first_partner), F.lit(first_partner + partners - 1))
+    return members.withColumns({"block": first + F.pmod(F.hash("symbol"), F.lit(blocks)), "partner": F.explode(every)})
+
+
+def _probes_needed(true_peers: DataFrame, followed: DataFrame) -> int | None:
+    """The fewest pivots per symbol under which enough of the true peers come together."""
+    theirs = followed.toDF("peer", "cell", "their_place")
+    both = true_peers.join(followed, "symbol", "left").join(theirs, ["peer", "cell"], "left")
+    needed = F.min(F.when(F.col("their_place").isNotNull(), F.greatest("place", "their_place"))).alias("needed")
+    pairs = dict(both.groupBy("symbol", "peer").agg(needed).groupBy("needed").count().collect())
+    missed = sample = sum(pairs.values())
+    for probes in range(1, MAX_PROBES + 1):
+        missed -= pairs.get(probes, 0)
+        if missed + 4 * math.sqrt(missed + 1) <= (1 - MIN_RECALL) * sample:
+            return probes
+    return None
+
+
+def _over_tiles(runs: DataFrame, seats: DataFrame, forward: Summary, backward: Summary, columns: str) -> DataFrame:
+    """Correlate the two sides of each tile, and summarise that from the first side and from the second."""
+    seated = runs.join(seats, "symbol")
+    if "since" in seats.columns:
+        seated = seated.where((F.col("last") >= F.col("since")) & (F.col("first") <= F.col("until")))
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        one, other = rows[rows["side"] <= 0], rows[rows["side"] >= 0]
         if one.empty or other.empty:
             return pd.DataFrame()
-        forward = _correlate(one, other)
-        backward = Tile(forward.others, forward.symbols, forward.shared.T, forward.correlation.T)
-        return summarise(forward) if key[0] == key[1] else pd.concat([summarise(forward), summarise(backward)])
+        tile = _correlate(one, other)
+        if not rows["side"].any():
+            return forward(tile)
+        return pd.concat([forward(tile), backward(Tile(tile.others, tile.symbols, tile.shared.T, tile.correlation.T))])
 
-    return tiles.applyInPandas(run, columns)
+    key = ["cell", "one", "other"]
+    dealt = seated.select("tile.*", "side", "symbol", "times", "returns")
+    return dealt.repartition(task_count(runs.sparkSession), *key).groupBy(*key).applyInPandas(run, columns)
 
 
 class _Block:
@@ -137,14 +245,13 @@ def _correlate(one: pd.DataFrame, other: pd.DataFrame) -> Tile:
         times = common[start : start + TIMES_PER_PRODUCT]
         (x, has_x), (y, has_y) = left.at(times), right.at(times)
         factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-        for total, (rows, columns) in zip(sums, factors):
-            total += rows @ columns.T
+        for running, (rows, columns) in zip(sums, factors):
+            running += rows @ columns.T
     shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
     spread_x, spread_y = shared * sum_xx - sum_x**2, shared * sum_yy - sum_y**2
     defined = (shared >= MIN_SHARED_TIMES) & (spread_x > CONSTANT_SHARE * shared * sum_xx)
     defined &= spread_y > CONSTANT_SHARE * shared * sum_yy
-    if np.array_equal(left.symbols, right.symbols):
-        np.fill_diagonal(defined, False)
+    defined[np.intersect1d(left.symbols, right.symbols, return_indices=True)[1:]] = False
     correlation = (shared * sum_xy - sum_x * sum_y) / np.sqrt(np.where(defined, spread_x * spread_y, 1))
     # Rounding makes equal correlations compare equal, whichever tile they were computed in.
     correlation = np.where(defined, correlation.clip(-1, 1).round(12), -np.inf)
