@@ -5,11 +5,12 @@ import json
 import pandas as pd
 import pytest
 
-from tests.builders import FALLING, MONDAY, hourly_bars, land, poll
+from tests.builders import FALLING, MONDAY, RISING, frame, hourly_bars, land, poll, series
 from wickline.cli import main
-from wickline.schemas import HISTORY_PAGES
+from wickline.schemas import CANDLES, EXCHANGE_POLLS, HISTORY_PAGES
 from wickline.settings import DAY_MS
 from wickline.sources.stocks import lookback_start
+from wickline.storage.candle_store import CandleStore
 
 
 def run(*arguments) -> None:
@@ -30,6 +31,15 @@ def test_tracking_polls_landed_as_json(data_dir, tmp_path):
     assert pd.read_parquet(tmp_path / "elsewhere")["symbol"].tolist() == ["ZENTHA"]
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_later_pass_opens_only_the_polls_that_landed_since(data_dir, tmp_path):
+    for number, timeframe in enumerate(["1h", "15m"]):
+        land(tmp_path / "polls", EXCHANGE_POLLS, [poll(number, "ZENTHA/DOLX", FALLING, timeframe=timeframe)])
+        run("track", "--config", data_dir, "--home", tmp_path / "home", "--polls", tmp_path / "polls")
+        (tmp_path / "polls" / f"{number}.parquet").write_text("made unreadable for the test")
+    assert sorted(pd.read_parquet(tmp_path / "home" / "ledger")["timeframe"]) == ["15m", "1h"]
+
+
 @pytest.mark.usefixtures("spark")
 def test_streaming_pages_into_a_lake_and_scanning_it(tmp_path):
     page = {"page_id": 1, "pair": "A/B", "timeframe": "1h", "fetched_ms": 1, "bars": hourly_bars(FALLING)}
@@ -47,6 +57,27 @@ def test_a_job_takes_only_its_own_options(untidy_dir, tmp_path):
         run("run", "rsi", "--data", untidy_dir, "--now-ms", MONDAY)
 
 
+def test_reading_and_studying_a_store_leave_it_as_it_is(spark, tmp_path):
+    rows = series(FALLING, low=RISING, high=FALLING) + series(RISING, "OTHER")
+    CandleStore(spark, str(tmp_path / "store"), frame(spark, CANDLES, rows[::-1])).create()
+    files, chosen = set((tmp_path / "store").rglob("*")), ["--symbol", "AAA", "--start-ms", MONDAY + 20 * DAY_MS]
+    run("read", tmp_path / "store", *chosen, "--end-ms", MONDAY + 25 * DAY_MS, "--output", tmp_path / "read")
+    assert pd.read_parquet(tmp_path / "read")["close"].tolist() == FALLING[20:26]
+    settings = ["--column", "low", "--period", 3, "--window", 5, "--quantiles", 0, 1]
+    run("study", tmp_path / "store", *chosen, *settings, "--output", tmp_path / "study")
+    study = pd.read_parquet(tmp_path / "study")
+    assert study["rsi"].dropna().tolist() == [100] * 7 and study["bb_upper"].count() == 6
+    assert set(zip(study["q0"], study["q100"])) == {(RISING[20], RISING[29])}
+    assert set((tmp_path / "store").rglob("*")) == files
+
+
+@pytest.mark.usefixtures("spark")
+def test_an_indicator_job_takes_its_parameters(tmp_path):
+    land(tmp_path / "candles.parquet", CANDLES, series(FALLING, open=RISING))
+    run("run", "rsi", "--data", tmp_path, "--column", "open", "--period", 5, "--output", tmp_path / "rsi")
+    assert pd.read_parquet(tmp_path / "rsi")["rsi"].tolist() == [100] * 25
+
+
 def test_look_back_periods_follow_the_calendar():
     march_31 = MONDAY + 90 * DAY_MS
     assert lookback_start(march_31, "1mo") == march_31 - 31 * DAY_MS

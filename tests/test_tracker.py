@@ -4,10 +4,10 @@ import json
 
 import pytest
 
-from tests.builders import FALLING, MONDAY, RISING, channels, files_under, frame, poll, series
+from tests.builders import FALLING, MONDAY, RISING, channels, files_under, frame, poll, series, values
 from tests.stopping import stopped_at_write
 from wickline.functions.timeframes import Timeframes
-from wickline.schemas import CANDLES, EXCHANGE_POLLS, WATCHLIST
+from wickline.schemas import CANDLES, EXCHANGE_POLLS, STOCK_FEED, WATCHLIST
 from wickline.settings import HOUR_MS
 from wickline.tracker.alerts import OversoldRule
 from wickline.tracker.refresh import stale_series
@@ -73,10 +73,10 @@ def test_bad_series_are_reported_while_the_others_go_on(first_pass):
 
 def test_a_second_pass_returns_nothing_and_changes_nothing(spark, first_pass):
     home, _, tables = first_pass
-    logs = files_under(home / "ledger") | files_under(home / "outbox")
+    files = files_under(home)
     assert run(spark, home) == []
     assert contents(spark, home) == tables
-    assert files_under(home / "ledger") | files_under(home / "outbox") == logs
+    assert files_under(home) == files
 
 
 @pytest.mark.parametrize("table", ["skipped_series", "outbox", "candles", "ledger"])
@@ -91,6 +91,27 @@ def test_a_stopped_pass_ends_like_one_that_ran_through(spark, first_pass, tmp_pa
     assert contents(spark, tmp_path) == tables
 
 
+def test_stocks_go_from_their_newest_download_to_one_alert_despite_a_stop(spark, tmp_path):
+    def download(number: int, ticker: str, closes: list, fetched_ms: int) -> list[dict]:
+        header = {"download_id": number, "ticker": ticker, "timeframe": "1h", "fetched_ms": fetched_ms}
+        prices = [dict.fromkeys(["Open", "High", "Low", "Close"], close) | {"Volume": 1} for close in closes]
+        times = (1_000 * (MONDAY + place * HOUR_MS) for place in range(len(closes)))
+        return [header | {"row_no": n, "bar_time": time, "prices": prices[n]} for n, time in enumerate(times)]
+
+    rows = download(1, "X/A", RISING, NOW - 1) + download(2, "X/A", FALLING, NOW) + download(3, "X/A", RISING, NOW + 1)
+    feed = frame(spark, STOCK_FEED, rows + download(4, "NEW", FALLING[:15], NOW))
+    listed = [{"entry_no": n, "instrument": name, "asset_class": "stock"} for n, name in enumerate(["X/A", "NEW", "?"])]
+    watchlist, tracker = frame(spark, WATCHLIST, listed), new_tracker(spark, tmp_path)
+    tracker.ledger.create()
+    with stopped_at_write("ledger"):
+        tracker.run_stocks(watchlist, feed, NOW)
+    assert values(tracker.run_stocks(watchlist, feed, NOW), "open_time") == [MONDAY + 28 * HOUR_MS]
+    assert tracker.run_stocks(watchlist, feed, NOW).isEmpty()
+    tables = contents(spark, tmp_path)
+    assert [len(tables[name]) for name in ("store", "ledger", "outbox")] == [15, 1, 2]
+    assert {row.pair: row.reason for row in tables["skipped"]} == {"NEW": "too_short", "?": "no_data"}
+
+
 def test_a_watchlist_with_its_own_symbols_keeps_pairs_of_one_base_apart(spark, tmp_path):
     watchlist, tracker = frame(spark, WATCHLIST, WATCHED[:3]), new_tracker(spark, tmp_path)
     tracker.refresh(watchlist.withColumn("symbol", watchlist["instrument"]), frame(spark, EXCHANGE_POLLS, POLLS), NOW)

@@ -1,4 +1,4 @@
-"""The command line: run the tracker, a streaming job, a lake scan or any ready-made job."""
+"""The command line: the tracker, streaming jobs, reads and studies of the store, lake scans and ready-made jobs."""
 
 import argparse
 import inspect
@@ -6,15 +6,22 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.analytics import lake_reports
+from wickline.analytics.indicator_study import indicator_study
 from wickline.plans.catalog import jobs
-from wickline.schemas import INPUT_TABLES
+from wickline.schemas import CANDLE_KEY, INPUT_TABLES, OHLCV
 from wickline.session import build_session
-from wickline.sources.lake import FolderPatterns, in_time_order, scan_lake
+from wickline.sources.exchange import usable_polls
+from wickline.sources.lake import in_time_order, scan_lake
+from wickline.sources.lake_files import FolderPatterns
 from wickline.sources.tables import read_landed, read_table, read_timeframes
+from wickline.storage.candle_store import CandleStore
+from wickline.storage.editions import Editions, running_summary
+from wickline.streaming.backlog import InArrivalOrder
 from wickline.streaming.pages import LakeIngest
 from wickline.streaming.polls import FetchOutages, LiveTracker
 from wickline.streaming.revisions import CandleUpserts, LiveRsi, RevisionAlerts
@@ -40,6 +47,8 @@ LAKE_VIEWS = {
     "research": lake_reports.research_report,
     "hours": lake_reports.hourly_profile,
 }
+RANGE_OPTIONS = ("symbol", "timeframe", "start_ms", "end_ms")
+INDICATOR_OPTIONS = ("column", "period", "window", "quantiles")
 CONFIG_HELP = "folder with the watchlist, timeframes and channels tables"
 
 
@@ -66,7 +75,30 @@ def _track(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     watchlist = read_table(spark, options.config, "watchlist")
     if options.whole_pairs:
         watchlist = watchlist.withColumn("symbol", watchlist["instrument"])
-    return tracker.run(watchlist, polls, options.now_ms or time.time_ns() // 10**6)
+    now_ms = options.now_ms or time.time_ns() // 10**6
+    if not options.now_ms:
+        # The present only moves on, so a poll that a newer one has followed will never be needed again.
+        kept = Editions(spark, f"{options.home}/newest_polls")
+        polls = running_summary(kept, polls, partial(usable_polls, now_ms=now_ms))
+    if not options.stocks:
+        return tracker.run(watchlist, polls, now_ms)
+    feed = read_landed(spark, "stock_feed", options.stocks, options.format)
+    return tracker.run_stocks(watchlist, feed, now_ms, options.lookback).union(tracker.run(watchlist, polls, now_ms))
+
+
+def _stored_range(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = CandleStore(spark, options.store)
+    if not store.exists():
+        raise SystemExit(f"There is no candle store at {options.store}")
+    return store.read_range(**_given(options, RANGE_OPTIONS))
+
+
+def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return _stored_range(spark, options).orderBy(*CANDLE_KEY)
+
+
+def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return indicator_study(_stored_range(spark, options), **_given(options, INDICATOR_OPTIONS))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,8 +109,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
             raise SystemExit(f"The {options.job} stream needs --config")
         rule = OversoldRule(read_timeframes(spark, options.config))
         alerting = {"channels": read_table(spark, options.config, "channels"), "rule": rule}
-    job = kind(spark, options.home, **alerting)
-    source = landed_stream(spark, options.landing, INPUT_TABLES[table], options.batch_bytes)
+    job = InArrivalOrder(kind(spark, options.home, **alerting), options.batch_bytes)
+    source = landed_stream(spark, options.landing, INPUT_TABLES[table])
     if options.every:
         job.start(source, options.every)
         spark.streams.awaitAnyTermination()
@@ -92,7 +124,8 @@ def _scan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job, settings = jobs()[options.job], _given(options, ["now_ms", "cutoff_ms", "home"])
+    job = jobs()[options.job]
+    settings = _given(options, ["now_ms", "cutoff_ms", "home", "lookback", *INDICATOR_OPTIONS])
     if unknown := settings.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} does not take {', '.join(sorted(unknown))}")
     return job(spark, options.data, **settings)
@@ -118,7 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     track = command("track", _track, "refresh stale series and raise new alerts, once")
     track.add_argument("--config", required=True, help=CONFIG_HELP)
     track.add_argument("--polls", required=True, help="the landed exchange polls")
-    track.add_argument("--format", default="parquet", help="file format of the polls")
+    track.add_argument("--stocks", help="the landed stock downloads, if stocks are to be tracked too")
+    track.add_argument("--lookback", default="1mo", help="how much of a stock download to use, such as 5d or 1mo")
+    track.add_argument("--format", default="parquet", help="file format of the polls and downloads")
     track.add_argument("--home", required=True, help="folder for the tracker's tables")
     track.add_argument("--now-ms", type=int, help="the clock in epoch ms; the present by default")
     track.add_argument("--whole-pairs", action="store_true", help="store candles under BASE/QUOTE instead of BASE")
@@ -130,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which the input lands")
     stream.add_argument("--home", required=True, help="folder for the job's tables and progress")
     stream.add_argument("--config", help=CONFIG_HELP)
-    stream.add_argument("--batch-bytes", type=int, default=2**27, help="most input for one batch; 128 MiB by default")
+    stream.add_argument("--batch-bytes", type=int, default=2**32, help="input for one batch; about 4 GiB by default")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
 
     scan = command("scan", _scan, "load the matching folders of a lake")
@@ -139,10 +174,25 @@ def _parser() -> argparse.ArgumentParser:
     for level in fields(FolderPatterns):
         scan.add_argument(f"--{level.name}", help="glob for this folder level")
 
+    read = command("read", _read, "read candles from a store, each series in time order")
+    study = command("study", _study, "compute all indicators over candles of a store, leaving it as it is")
+    for reading in (read, study):
+        reading.add_argument("store", help="the candle store's folder, such as <home>/candles")
+        reading.add_argument("--symbol", help="only this symbol")
+        reading.add_argument("--timeframe", help="only this timeframe")
+        reading.add_argument("--start-ms", type=int, help="the first open time in epoch ms")
+        reading.add_argument("--end-ms", type=int, help="the last open time in epoch ms")
+
     run = command("run", _run, "run a ready-made job on a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder that holds each input table as <name>.parquet")
     run.add_argument("--home", help="folder for the tables that the job writes")
     run.add_argument("--now-ms", type=int, help="the clock in epoch ms")
     run.add_argument("--cutoff-ms", type=int, help="where training ends and scoring begins")
+    run.add_argument("--lookback", help="how much of a stock download to use, such as 5d or 1mo")
+    for measuring in (study, run):
+        measuring.add_argument("--column", choices=OHLCV, help="the values to measure; close by default")
+        measuring.add_argument("--period", type=int, help="bars of smoothing in RSI and ADX; 14 by default")
+        measuring.add_argument("--window", type=int, help="bars in a moving window; 20 for bands and lows by default")
+        measuring.add_argument("--quantiles", type=float, nargs="+", help="between 0 and 1; the quartiles by default")
     return parser

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.analytics import correlation, market, past_alerts, rsi_studies, signals
+from wickline.analytics import correlation, market, past_alerts, portfolio, rsi_studies, signals
 from wickline.analytics.cross_rates import asset_values, last_rates
 from wickline.plans.snapshot import SNAPSHOT_MS
 from wickline.sources.tables import read_table, read_timeframes
@@ -31,6 +31,11 @@ def rsi_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.round_trips(read_table(spark, data_dir, "candles"))
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The equity and drawdown of buying oversold and selling overbought across all symbols, beside holding all."""
+    return portfolio.backtest(read_table(spark, data_dir, "candles"), read_timeframes(spark, data_dir))
+
+
 def multi_timeframe_oversold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 15-minute candle with the hourly, four-hour and daily RSI known when it closed."""
     return signals.aligned_rsi(read_table(spark, data_dir, "candles"), read_timeframes(spark, data_dir))

@@ -1,6 +1,6 @@
--- The directional indicators and ADX over each series of `ranged`, one row after another.
+-- The directional indicators and ADX over each series of `ranged`, one row after another, with its `period`.
 swings AS (
-    SELECT symbol, timeframe, open_time, row_number() OVER w - 1 AS i,
+    SELECT symbol, timeframe, open_time, period, row_number() OVER w - 1 AS i,
            greatest(high, lag(close) OVER w) - least(low, lag(close) OVER w) AS tr,
            high - lag(high) OVER w AS up, lag(low) OVER w - low AS down
     FROM ranged
@@ -11,24 +11,24 @@ directed AS MATERIALIZED (
     FROM swings WHERE i > 0
 ),
 sums AS (
-    SELECT symbol, timeframe, 14::BIGINT AS i, sum(tr) AS s_tr, sum(plus) AS s_plus, sum(minus) AS s_minus
-    FROM directed WHERE i <= 14 GROUP BY symbol, timeframe HAVING count(*) = 14
+    SELECT symbol, timeframe, max(i) AS i, sum(tr) AS s_tr, sum(plus) AS s_plus, sum(minus) AS s_minus
+    FROM directed WHERE i <= period GROUP BY symbol, timeframe HAVING count(*) = min(period)
     UNION ALL
     SELECT d.symbol, d.timeframe, d.i,
-           s_tr - s_tr / 14 + tr, s_plus - s_plus / 14 + plus, s_minus - s_minus / 14 + minus
+           s_tr - s_tr / period + tr, s_plus - s_plus / period + plus, s_minus - s_minus / period + minus
     FROM sums s JOIN directed d ON d.symbol = s.symbol AND d.timeframe = s.timeframe AND d.i = s.i + 1
 ),
 shares AS MATERIALIZED (
-    SELECT symbol, timeframe, i,
+    SELECT symbol, timeframe, i, period,
            if(s_tr = 0, 0, 100 * s_plus / s_tr) AS plus_di, if(s_tr = 0, 0, 100 * s_minus / s_tr) AS minus_di,
            if(plus_di + minus_di = 0, 0, 100 * abs(plus_di - minus_di) / (plus_di + minus_di)) AS dx
-    FROM sums
+    FROM sums JOIN directed USING (symbol, timeframe, i)
 ),
 strengths AS (
-    SELECT symbol, timeframe, 27::BIGINT AS i, avg(dx) AS adx
-    FROM shares WHERE i <= 27 GROUP BY symbol, timeframe HAVING count(*) = 14
+    SELECT symbol, timeframe, max(i) AS i, avg(dx) AS adx
+    FROM shares WHERE i < 2 * period GROUP BY symbol, timeframe HAVING count(*) = min(period)
     UNION ALL
-    SELECT d.symbol, d.timeframe, d.i, adx + (dx - adx) / 14
+    SELECT d.symbol, d.timeframe, d.i, adx + (dx - adx) / period
     FROM strengths s JOIN shares d ON d.symbol = s.symbol AND d.timeframe = s.timeframe AND d.i = s.i + 1
 ),
 trend AS (

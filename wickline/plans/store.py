@@ -5,8 +5,10 @@ from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.analytics import quality
+from wickline.analytics.indicator_study import indicator_study
 from wickline.analytics.revisions import version_history
 from wickline.functions.times import to_epoch_ms
 from wickline.operators.frames import stack
@@ -18,7 +20,8 @@ from wickline.sources.tables import read_table, read_timeframes, table_path
 from wickline.sources.updates import as_candles
 from wickline.storage.alert_book import Ledger
 from wickline.storage.candle_store import CandleStore, in_range
-from wickline.storage.tables import Table, require_columns, write_table
+from wickline.storage.editions import write_edition
+from wickline.storage.tables import Table, require_columns
 from wickline.tracker.alerts import newest_candles
 from wickline.tracker.run import TrackerPaths
 
@@ -31,13 +34,22 @@ CHART_PANELS = (
     ("5m", None, None),
 )
 
+# The series and the span of open times that are studied closely, and the quantiles that mark cheap and dear.
+STUDY_STRETCH = (CHART_SYMBOL, "1m", 1_706_400_000_000, 1_706_504_400_000)
+STUDY_QUANTILES = (0.1, 0.9)
+
 
 def candle_upsert(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Merge the collectors' updates into the store, the highest revision winning. Returns the resulting store."""
-    home = job_home(spark, home, "upsert")
-    store = _store(spark, data_dir, home)
-    store.merge_updates(read_table(spark, data_dir, "candle_updates"), f"{home}/rejected_updates")
-    return store.candles("revision")
+    return _updated_store(spark, data_dir, job_home(spark, home, "upsert")).candles("revision")
+
+
+def store_indicator_study(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Merge the updates into the store, then study from it the lows of all series and the highs of one stretch."""
+    store = _updated_store(spark, data_dir, job_home(spark, home, "study"))
+    market = indicator_study(store.read_range(), "low", period=9, window=30, quantiles=STUDY_QUANTILES)
+    single = indicator_study(store.read_range(*STUDY_STRETCH), "high", period=21, window=50, quantiles=STUDY_QUANTILES)
+    return market.select(F.lit("market").alias("study"), "*").union(single.select(F.lit("single"), "*"))
 
 
 def backfill_into_store(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -92,8 +104,8 @@ def bar_quality_audit(spark: SparkSession, data_dir: str, home: str | None = Non
     """Split the candles into a clean table and a quarantine. Returns the quarantined keys with their reasons."""
     home = job_home(spark, home, "audit")
     clean, failing = quality.split_by_quality(read_table(spark, data_dir, "candles"), read_timeframes(spark, data_dir))
-    write_table(clean, f"{home}/clean_candles")
-    return write_table(failing, f"{home}/quarantined_candles").select(*CANDLE_KEY, "reasons")
+    write_edition(clean, f"{home}/clean_candles")
+    return write_edition(failing, f"{home}/quarantined_candles").select(*CANDLE_KEY, "reasons")
 
 
 def timeframe_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +116,7 @@ def timeframe_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_version_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Write and return every version of each submitted candle, with the revisions between which it held."""
     versions = version_history(read_table(spark, data_dir, "candle_updates"))
-    return write_table(versions, f"{job_home(spark, home, 'versions')}/candle_versions")
+    return write_edition(versions, f"{job_home(spark, home, 'versions')}/candle_versions")
 
 
 def candle_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +138,12 @@ def _store(spark: SparkSession, data_dir: str, home: str) -> CandleStore:
     return CandleStore(spark, TrackerPaths.under(home).candles, optional_table(spark, data_dir, "candles"))
 
 
+def _updated_store(spark: SparkSession, data_dir: str, home: str) -> CandleStore:
+    store = _store(spark, data_dir, home)
+    store.merge_updates(read_table(spark, data_dir, "candle_updates"), f"{home}/rejected_updates")
+    return store
+
+
 def _open_checked(spark: SparkSession, data_dir: str, name: str, substitute: Table | None = None) -> DataFrame:
     path = table_path(data_dir, name)
     if substitute is not None and optional_table(spark, data_dir, name) is None:

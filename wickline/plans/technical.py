@@ -1,93 +1,110 @@
 """Technical indicators over all stored candles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import indicators
 from wickline.analytics.market import annualised_volatility
 from wickline.functions.numbers import present
-from wickline.indicators import quantiles
+from wickline.indicators import quantiles as price_levels
 from wickline.indicators.incremental import RSI_STATE, advance_rsi
 from wickline.indicators.trend import RANGE_COLUMNS
 from wickline.operators.frames import empty
+from wickline.operators.quantiles import QUARTILES
 from wickline.operators.rolling import Rolling
 from wickline.plans.snapshot import CUTOFF_MS, job_home
-from wickline.schemas import CANDLE_KEY
+from wickline.schemas import CANDLE_KEY, OHLCV
+from wickline.settings import BAND_WINDOW, WILDER_PERIOD
 from wickline.sources.tables import read_table, read_timeframes
-from wickline.storage.tables import write_table
+from wickline.storage.editions import Editions, write_edition
 
 
-def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_returns(spark: SparkSession, data_dir: str, column: str = "close") -> DataFrame:
     """The log return of every candle."""
-    return _on_every_candle(spark, data_dir, indicators.log_returns())
+    return _on_every_candle(spark, data_dir, indicators.log_returns(column))
 
 
-def gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_loss(spark: SparkSession, data_dir: str, column: str = "close") -> DataFrame:
     """Each change of the close, split into gain and loss."""
-    return _on_closes(spark, data_dir, indicators.gains_and_losses())
+    return _on_priced(spark, data_dir, indicators.gains_and_losses(column))
 
 
-def wilder_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def wilder_average(spark: SparkSession, data_dir: str, column: str = "close", period: int = WILDER_PERIOD) -> DataFrame:
     """Gains and losses with their averages by Wilder's smoothing."""
-    return _on_closes(spark, data_dir, indicators.wilder_averages())
+    return _on_priced(spark, data_dir, indicators.wilder_averages(column, period))
 
 
-def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi(spark: SparkSession, data_dir: str, column: str = "close", period: int = WILDER_PERIOD) -> DataFrame:
     """The alerts' RSI over each series' full history, where it is defined."""
-    return _on_closes(spark, data_dir, indicators.rsi()).dropna(subset="rsi")
+    return _on_priced(spark, data_dir, indicators.rsi(column, period)).dropna(subset="rsi")
 
 
-def rsi_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_trailing(spark: SparkSession, data_dir: str, column: str = "close", period: int = WILDER_PERIOD) -> DataFrame:
     """The short-memory RSI that a live poll would have shown for each candle, where it is defined."""
-    return _on_closes(spark, data_dir, indicators.rsi_trailing()).dropna(subset="rsi")
+    return _on_priced(spark, data_dir, indicators.rsi_trailing(column, period)).dropna(subset="rsi")
 
 
-def rsi_zero_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_zero_seeded(
+    spark: SparkSession, data_dir: str, column: str = "close", period: int = WILDER_PERIOD
+) -> DataFrame:
     """The research RSI, whose averages start at zero, where it is defined."""
-    return _on_closes(spark, data_dir, indicators.rsi_zero_seeded()).dropna(subset="rsi")
+    return _on_priced(spark, data_dir, indicators.rsi_zero_seeded(column, period)).dropna(subset="rsi")
 
 
 def rsi_incremental(
     spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS, home: str | None = None
 ) -> DataFrame:
-    """Full-history RSI in two runs. The first saves its state at the cutoff; the second goes on from that alone."""
-    states = f"{job_home(spark, home, 'rsi')}/rsi_state"
+    """Full-history RSI of the candles that the newest saved state does not cover, and a new state after them.
+
+    If `home` has no state yet, a first run makes one from the candles before the cutoff.
+    """
+    states = Editions(spark, f"{job_home(spark, home, 'rsi')}/rsi_state")
     candles, is_old = read_table(spark, data_dir, "candles"), F.col("open_time") < cutoff_ms
-    saved = write_table(advance_rsi(empty(spark, RSI_STATE), candles.where(is_old)).state, f"{states}/1")
-    progress = advance_rsi(saved, candles.where(~is_old))
-    write_table(progress.state, f"{states}/2")
+    if (saved := states.latest()) is None:
+        saved = states.add(advance_rsi(empty(spark, RSI_STATE), candles.where(is_old)).state)
+        candles = candles.where(~is_old)
+    progress = advance_rsi(saved, candles)
+    states.add(progress.state)
     return progress.values
 
 
-def directional_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def directional_index(spark: SparkSession, data_dir: str, period: int = WILDER_PERIOD) -> DataFrame:
     """The true range and both directional indicators of every candle."""
-    return _on_every_candle(spark, data_dir, indicators.directional_index())
+    return _on_every_candle(spark, data_dir, indicators.directional_index(period))
 
 
-def adx(spark: SparkSession, data_dir: str) -> DataFrame:
+def adx(spark: SparkSession, data_dir: str, period: int = WILDER_PERIOD) -> DataFrame:
     """The average directional index of every candle."""
-    return _on_every_candle(spark, data_dir, indicators.adx()).select(*CANDLE_KEY, "adx")
+    return _on_every_candle(spark, data_dir, indicators.adx(period)).select(*CANDLE_KEY, "adx")
 
 
-def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def bollinger_bands(spark: SparkSession, data_dir: str, column: str = "close", window: int = BAND_WINDOW) -> DataFrame:
     """The Bollinger bands of every candle."""
-    return _on_every_candle(spark, data_dir, indicators.bollinger_bands())
+    return _on_every_candle(spark, data_dir, indicators.bollinger_bands(column, window))
 
 
-def local_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_minimum(spark: SparkSession, data_dir: str, column: str = "close", window: int = BAND_WINDOW) -> DataFrame:
     """Every candle's rolling low, and whether it closed there."""
-    return _on_every_candle(spark, data_dir, indicators.local_minimum())
+    return _on_every_candle(spark, data_dir, indicators.local_minimum(column, window))
 
 
-def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_quantiles(
+    spark: SparkSession, data_dir: str, column: str = "close", quantiles: Sequence[float] = QUARTILES
+) -> DataFrame:
     """The exact quartiles of each series' closes."""
-    return quantiles.price_quantiles(read_table(spark, data_dir, "candles")).withColumnRenamed("observations", "closes")
+    levels = price_levels.price_quantiles(read_table(spark, data_dir, "candles"), column, quantiles)
+    return levels.withColumnRenamed("observations", "closes")
 
 
-def rolling_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_quantiles(
+    spark: SparkSession, data_dir: str, column: str = "close", window: int = 500, quantiles: Sequence[float] = QUARTILES
+) -> DataFrame:
     """The quartiles of the 500 closes up to each candle: cheap and dear zones that use no later prices."""
-    closes = read_table(spark, data_dir, "candles").select(*CANDLE_KEY, "close")
-    return quantiles.rolling_quantiles(closes).drop("close").withColumnRenamed("observations", "closes")
+    closes = read_table(spark, data_dir, "candles").select(*CANDLE_KEY, column)
+    levels = price_levels.rolling_quantiles(closes, column, window, quantiles)
+    return levels.drop(column).withColumnRenamed("observations", "closes")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,25 +112,26 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return annualised_volatility(read_table(spark, data_dir, "candles"), read_timeframes(spark, data_dir))
 
 
-def indicator_table(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def indicator_table(
+    spark: SparkSession, data_dir: str, home: str | None = None, period: int = WILDER_PERIOD, window: int = BAND_WINDOW
+) -> DataFrame:
     """Write and return the wide research table: every candle with all indicators, from one shuffle."""
     measured = indicators.with_rolling(
         read_table(spark, data_dir, "candles").select(*CANDLE_KEY, *RANGE_COLUMNS),
         indicators.log_returns(),
-        indicators.bollinger_bands(),
-        indicators.local_minimum(),
-        indicators.rsi_zero_seeded(),
-        indicators.adx(),
+        indicators.bollinger_bands(window=window),
+        indicators.local_minimum(window=window),
+        indicators.rsi_zero_seeded(period=period),
+        indicators.adx(period),
     )
     columns = ["close", "returns", "rsi", "plus_di", "minus_di", "adx", "bb_upper", "bb_lower", "is_minimum"]
-    return write_table(measured.select(*CANDLE_KEY, *columns), f"{job_home(spark, home, 'indicators')}/indicators")
+    return write_edition(measured.select(*CANDLE_KEY, *columns), f"{job_home(spark, home, 'indicators')}/indicators")
 
 
 def _on_every_candle(spark: SparkSession, data_dir: str, indicator: Rolling) -> DataFrame:
-    prices = read_table(spark, data_dir, "candles").select(*CANDLE_KEY, *RANGE_COLUMNS)
-    return prices.transform(indicator).drop(*RANGE_COLUMNS)
+    return read_table(spark, data_dir, "candles").select(*CANDLE_KEY, *OHLCV).transform(indicator).drop(*OHLCV)
 
 
-def _on_closes(spark: SparkSession, data_dir: str, indicator: Rolling) -> DataFrame:
-    closes = read_table(spark, data_dir, "candles").where(present("close")).select(*CANDLE_KEY, "close")
-    return closes.transform(indicator).drop("close")
+def _on_priced(spark: SparkSession, data_dir: str, indicator: Rolling) -> DataFrame:
+    priced = read_table(spark, data_dir, "candles").where(present(*indicator.needs))
+    return priced.select(*CANDLE_KEY, *indicator.needs).transform(indicator).drop(*indicator.needs)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from wickline.functions.messages import alert_message as message_text
 from wickline.functions.momentum import is_oversold
+from wickline.operators.joins import broadcast_if_small
 from wickline.plans.snapshot import SNAPSHOT_MS, job_home, optional_table, take_over_alerts
-from wickline.schemas import ALERT_KEY, CANDLE_KEY
+from wickline.schemas import ALERT_KEY, CANDLE_KEY, SERIES
 from wickline.sources.tables import read_table, read_timeframes
 from wickline.storage.alert_book import Ledger, Outbox
 from wickline.tracker import refresh
 from wickline.tracker.alerts import OversoldRule, not_yet_raised, oversold_alert_type, penultimate_candles
 from wickline.tracker.run import SKIPPED_SERIES, Tracker, TrackerPaths
+from wickline.tracker.stocks import watched_stocks
 
 
 def tracker_run(spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS, home: str | None = None) -> DataFrame:
@@ -22,6 +24,19 @@ def tracker_run(spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS, h
     return tracker.run(watchlist, polls, now_ms).drop("alert_type")
 
 
+def stock_feed_to_alerts(
+    spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS, lookback: str = "1mo", home: str | None = None
+) -> DataFrame:
+    """One pass over the watched stocks. Returns their candles, with the message of each alert that it raised."""
+    tracker = _tracker(spark, data_dir, job_home(spark, home, "stocks"), read_table(spark, data_dir, "channels"))
+    take_over_alerts(tracker.ledger, data_dir)
+    watchlist = read_table(spark, data_dir, "watchlist")
+    raised = tracker.run_stocks(watchlist, read_table(spark, data_dir, "stock_feed"), now_ms, lookback)
+    watched = broadcast_if_small(watched_stocks(watchlist, tracker.rule.timeframes))
+    candles = tracker.store.candles().join(watched, list(SERIES), "left_semi")
+    return candles.join(raised.select(*CANDLE_KEY, "message"), list(CANDLE_KEY), "left")
+
+
 def refresh_candles(
     spark: SparkSession, data_dir: str, now_ms: int = SNAPSHOT_MS, home: str | None = None
 ) -> DataFrame:

@@ -25,6 +25,12 @@ def newest_polls(polls: DataFrame, now_ms: int) -> DataFrame:
     return keep_greatest(polls.where(F.col("fetched_ms") <= now_ms), ["pair", "timeframe"], POLL_ORDER)
 
 
+def usable_polls(earlier: DataFrame | None, landed: DataFrame, now_ms: int) -> DataFrame:
+    """Of those kept so far and those just landed, the polls that a pass at `now_ms` or later can still use."""
+    polls = landed if earlier is None else earlier.unionByName(landed)
+    return newest_polls(polls, now_ms).unionByName(polls.where(F.col("fetched_ms") > now_ms))
+
+
 def poll_bars(polls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One typed row per usable bar of each poll, with its log return. A poll landed twice counts once."""
     predecessor = F.get("bars", F.col("position") - 1)

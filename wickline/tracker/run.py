@@ -5,12 +5,13 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.schemas import CANDLE_KEY, INT, LONG, TEXT, schema
+from wickline.schemas import CANDLE_KEY, INT, LONG, SERIES, TEXT, schema
 from wickline.session import checkpointed
 from wickline.settings import LOCAL_ZONE, WILDER_PERIOD
 from wickline.storage.alert_book import Ledger, Outbox
 from wickline.storage.candle_store import CandleStore
 from wickline.storage.tables import AppendOnceTable
+from wickline.tracker import stocks
 from wickline.tracker.alerts import OversoldRule
 from wickline.tracker.refresh import POLLED, examine_stale, fresh_candles
 
@@ -73,21 +74,32 @@ class Tracker:
         self.report(examined, now_ms)
         self.store.upsert(fresh_candles(examined, self.zone).withColumn("refreshed_ms", F.lit(now_ms)))
 
-    def raise_alerts(self, now_ms: int) -> DataFrame:
-        """Check every stored series, watched or not. `refreshed` marks candles that the pass at `now_ms` wrote."""
+    def run_stocks(self, watchlist: DataFrame, feed: DataFrame, now_ms: int, lookback: str = "1mo") -> DataFrame:
+        """Refresh every stale watched stock series from its newest download, then check the watched stocks."""
+        timeframes = self.rule.timeframes
+        watched = checkpointed(stocks.watched_stocks(watchlist, timeframes))
+        recent = self.store.candles_since(now_ms - timeframes.longest_ms)
+        downloads = checkpointed(stocks.stale_downloads(watched, feed, recent, timeframes, now_ms))
+        rated = checkpointed(stocks.rated_rows(downloads, feed, now_ms, lookback, self.period))
+        self._log_skipped(stocks.examine_downloads(downloads, rated, self.period), now_ms)
+        self.store.upsert(stocks.stock_candles(rated, self.zone).withColumn("refreshed_ms", F.lit(now_ms)))
+        return self.raise_alerts(now_ms, watched)
+
+    def raise_alerts(self, now_ms: int, series: DataFrame | None = None) -> DataFrame:
+        """Check the given `series`, or all stored ones. `refreshed` marks candles that the pass at `now_ms` wrote."""
         self.ledger.create()
-        due = self.rule.due(self.store.candles("refreshed_ms"), now_ms)
+        newest = self.store.last_two_candles()
+        due = self.rule.due(newest if series is None else newest.join(series, list(SERIES), "left_semi"), now_ms)
         refreshed = F.col("refreshed_ms").eqNullSafe(now_ms).alias("refreshed")
         return self.ledger.record(due.select(*CANDLE_KEY, "alert_type", "rsi", "message", refreshed), self.outbox)
 
     def report(self, examined: DataFrame, now_ms: int) -> None:
         """Log the examined series that yield nothing, and queue a notice for each failed fetch."""
-        skipped = examined.where(F.col("reason").isNotNull())
-        self.skipped.append(skipped.withColumn("checked_ms", F.lit(now_ms)))
+        self._log_skipped(examined, now_ms)
         if self.outbox is None:
             return
         # A notice is keyed by the time of the failed poll, or 0 without a poll, so later passes do not repeat it.
-        notices = skipped.where(F.col("notice").isNotNull()).select(
+        notices = examined.where(F.col("notice").isNotNull()).select(
             F.col("pair").alias("symbol"),
             "timeframe",
             F.coalesce("fetched_ms", F.lit(0)).alias("open_time"),
@@ -95,3 +107,6 @@ class Tracker:
             F.col("notice").alias("message"),
         )
         self.outbox.queue(notices)
+
+    def _log_skipped(self, examined: DataFrame, now_ms: int) -> None:
+        self.skipped.append(examined.where(F.col("reason").isNotNull()).withColumn("checked_ms", F.lit(now_ms)))
