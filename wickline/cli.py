@@ -112,8 +112,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = InArrivalOrder(kind(spark, options.home, **alerting), options.batch_bytes)
     source = landed_stream(spark, options.landing, INPUT_TABLES[table])
     if options.every:
-        job.start(source, options.every)
-        spark.streams.awaitAnyTermination()
+        for query in job.start(source, options.every):
+            query.awaitTermination()
     else:
         job.run_available(source)
 
