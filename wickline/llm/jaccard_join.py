@@ -28,7 +28,7 @@ from wickline.llm.arrays import (
 from wickline.llm.count_tree import CountTree, similar
 from wickline.llm.linking import Tile, cells_of, linked_groups, linked_pairs
 from wickline.llm.rows import ROW_KEY, row_key, without_repeats
-from wickline.llm.shards import BUNDLES, SHARD_ENTRIES, bundled, map_shards, shard_count
+from wickline.llm.shards import BUNDLES, bundled, map_shards, shard_count
 from wickline.llm.texts import Texts, map_batches, pooled, spare_name, text_runs, whole_text
 from wickline.operators.joins import broadcast_if_small
 from wickline.session import written
@@ -43,6 +43,9 @@ MAX_GROUPS = 2_048
 # For sizing shards only: the bytes of a word and the space after it.
 TYPICAL_WORD_BYTES = 6
 
+# A task gathers this many shingles before it sends them to the shards.
+SENT_SHINGLES = 750_000
+
 # The fingerprint that stands for a shingle already known to be in several documents.
 KNOWN_SHARED = 0
 
@@ -146,7 +149,7 @@ def _shared_counts(texts: DataFrame, words: int) -> DataFrame:
             yield [hashes, np.repeat(rows["owner"].to_numpy(), np.diff(offsets))]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for hashes, owners in pooled(owned(batches), SHARD_ENTRIES):
+        for hashes, owners in pooled(owned(batches), SENT_SHINGLES):
             # Two copies prove a shingle shared. Further ones only credit their owners, in shards of their own.
             order = np.argsort(hashes)
             surplus = order[2:][hashes[order[2:]] == hashes[order[:-2]]]

@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,10 @@ from wickline.llm.arrays import hash_slices, run_offsets
 # Array code needs many times its input in temporaries, so it is handed about this much text at a time.
 RUN_BYTES = 1 << 19
 
+# The JVM and the Python worker hold each Arrow batch several times over, and by default it may be 64 MiB of text.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 23
+
 
 class Words(NamedTuple):
     """Where the words of some texts lie in their bytes, with their hashes. `offsets` bounds each text's words."""
@@ -105,6 +109,7 @@ def text_function(
 
     Every task works on its own copy of `compute`, which may therefore keep a cache.
     """
+    _prefer_small_batches(SparkSession.active())
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
@@ -128,6 +133,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], fields: str
 ) -> DataFrame:
     """Like `mapInArrow`, for a function that yields one plain array for each of the `fields`."""
+    _prefer_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
@@ -165,6 +171,11 @@ def pooled(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np
         yield drained()
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
