@@ -140,3 +140,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which site rule or pattern."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))
     return judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "glob")
+
+
+JOBS = (
+    secret_scan,
+    exact_dedup,
+    quality_rules,
+    bpe_round_trip,
+    sequence_packing,
+    jaccard_groups,
+    language_model_scores,
+    quality_scores,
+    line_dedup,
+    url_verdicts,
+)
