@@ -142,9 +142,8 @@ def _compare(percent: int, tile: Tile, blocks: Sequence[np.ndarray], lines: Sequ
 
 def _without_lines(documents: DataFrame, places: DataFrame) -> DataFrame:
     key, removed, lines = spare_name(), spare_name(), spare_name()
-    places = written(places)
     by_row = places.groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_set("line_no")).alias(removed))
-    joined = documents.withColumn(key, row_key()).join(broadcast_if_small(written(by_row), places), key, "left")
+    joined = documents.withColumn(key, row_key()).join(written(by_row), key, "left")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     shortened = F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")
     results = {
