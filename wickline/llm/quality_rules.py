@@ -30,7 +30,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    fence: float = 2.5
+    fence: float = 1.5
     max_low_share: float = 0.005
 
 
