@@ -31,8 +31,10 @@ send_with_tasks(__name__)
 # Of the rows that a lake holds for one bar, the greatest in these columns is the one that counts.
 FILE_ORDER = ("file_path", "row_no")
 
-# Left alone, Spark starts one task for every path that it looks up.
+# Left alone, Spark looks up a few dozen paths by a job already, and with one task for each.
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_JOB_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+PATHS_WORTH_A_JOB = 256
 
 # Without this, Spark refuses a file with times in nanoseconds, as pandas writes them. It must hold while rows are read.
 NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
@@ -70,7 +72,10 @@ def _read_group(spark: SparkSession, group: FileGroup) -> DataFrame:
         return paths.mapInArrow(partial(_read_hidden_files, to_arrow_schema(placed)), placed)
     if plain != group.schema:
         spark.conf.set(NANOSECONDS_SETTING, "true")
-    with session_setting(spark, LISTING_TASKS_SETTING, task_count(spark)):
+    with (
+        session_setting(spark, LISTING_TASKS_SETTING, task_count(spark)),
+        session_setting(spark, LISTING_JOB_SETTING, PATHS_WORTH_A_JOB),
+    ):
         rows = spark.read.schema(stored).option("recursiveFileLookup", True).parquet(*group.paths)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return rows.select("*", path.alias("_path"), F.col("_metadata.row_index").alias("_place"))
