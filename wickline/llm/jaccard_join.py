@@ -24,6 +24,7 @@ from wickline.llm.arrays import (
     places_of,
     run_offsets,
     segment_sums,
+    sum_by_key,
 )
 from wickline.llm.count_tree import CountTree, similar
 from wickline.llm.linking import Tile, cells_of, linked_groups, linked_pairs
@@ -156,13 +157,15 @@ def _shared_counts(texts: DataFrame, words: int) -> DataFrame:
             hashes[surplus] = mix(owners[surplus].view(np.uint64)) << 32 | KNOWN_SHARED
             yield bundled(((hashes >> 32) * shards >> 32).astype(np.int32), owners, hashes & 0xFFFFFFFF)
 
-    def credit(owners: np.ndarray, fingerprints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    def credit(owners: np.ndarray, fingerprints: np.ndarray) -> Iterator[list]:
         order = np.argsort(fingerprints)
         copies = np.diff(run_offsets(fingerprints[order]))
-        return [count_keys(owners[order[np.repeat(copies > 1, copies) | (fingerprints[order] == KNOWN_SHARED)]])]
+        is_shared = np.repeat(copies > 1, copies) | (fingerprints[order] == KNOWN_SHARED)
+        owners, shared = count_keys(owners[order[is_shared]])
+        yield bundled(mix(owners.view(np.uint64)) % shards, owners, shared)
 
-    credits = map_shards(map_batches(texts, send, BUNDLES), shards, credit, "owner long, shared long")
-    return written(credits.groupBy("owner").agg(F.sum("shared").alias("shared")))
+    credits = map_shards(map_batches(texts, send, BUNDLES), shards, credit, BUNDLES)
+    return written(map_shards(credits, shards, lambda *columns: [sum_by_key(*columns)], "owner long, shared long"))
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
