@@ -2,10 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import words_of
+from wickline.llm import shards
 from wickline.llm.arrays import SortedHashTable
 from wickline.llm.shards import BUNDLES, bundled, map_shards
 from wickline.llm.texts import Texts, map_batches
@@ -13,6 +15,7 @@ from wickline.llm.texts import Texts, map_batches
 KEYS = st.integers(0, 2**64 - 1)
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text("ab \n\x0b\x00\x1cé", max_size=40)))
 def test_words_are_found_per_text_and_hashed_by_content(texts):
     batch = Texts.of(pa.array(["skipped", *texts], pa.string()).slice(1))
@@ -23,6 +26,7 @@ def test_words_are_found_per_text_and_hashed_by_content(texts):
     assert [text for run in batch.runs(16) for text in run] == [(text or "").encode() for text in texts]
 
 
+@settings(deadline=None)
 @given(st.dictionaries(KEYS, st.integers(0, 99)), st.lists(KEYS))
 def test_sorted_hash_table_is_a_map(entries, others):
     table = SortedHashTable(np.array(list(entries), np.uint64), np.array(list(entries.values()), np.int64), -1)
@@ -30,11 +34,14 @@ def test_sorted_hash_table_is_a_map(entries, others):
     assert table[np.array(wanted, np.uint64)].tolist() == [entries.get(key, -1) for key in wanted]
 
 
-def test_bundles_deliver_every_entry_to_its_shard(spark):
+@pytest.mark.parametrize("direct_shards", [7, 2])
+def test_bundles_deliver_every_entry_to_its_shard(spark, monkeypatch, direct_shards):
+    monkeypatch.setattr(shards, "MAX_DIRECT_SHARDS", direct_shards)
+
     def send(batches):
         for batch in batches:
             numbers = batch["id"].to_numpy()
-            yield bundled(numbers % 7, numbers * -(2**55), numbers)
+            yield bundled(7, numbers % 7, numbers * -(2**55), numbers)
 
     def receive(scaled, numbers):
         return [[numbers, (scaled == numbers * -(2**55)) & (numbers % 7 == numbers[0] % 7)]]

@@ -155,14 +155,14 @@ def _shared_counts(texts: DataFrame, words: int) -> DataFrame:
             order = np.argsort(hashes)
             surplus = order[2:][hashes[order[2:]] == hashes[order[:-2]]]
             hashes[surplus] = mix(owners[surplus].view(np.uint64)) << 32 | KNOWN_SHARED
-            yield bundled(((hashes >> 32) * shards >> 32).astype(np.int32), owners, hashes & 0xFFFFFFFF)
+            yield bundled(shards, ((hashes >> 32) * shards >> 32).astype(np.int32), owners, hashes & 0xFFFFFFFF)
 
     def credit(owners: np.ndarray, fingerprints: np.ndarray) -> Iterator[list]:
         order = np.argsort(fingerprints)
         copies = np.diff(run_offsets(fingerprints[order]))
         is_shared = np.repeat(copies > 1, copies) | (fingerprints[order] == KNOWN_SHARED)
         owners, shared = count_keys(owners[order[is_shared]])
-        yield bundled(mix(owners.view(np.uint64)) % shards, owners, shared)
+        yield bundled(shards, mix(owners.view(np.uint64)) % shards, owners, shared)
 
     credits = map_shards(map_batches(texts, send, BUNDLES), shards, credit, BUNDLES)
     return written(map_shards(credits, shards, lambda *columns: [sum_by_key(*columns)], "owner long, shared long"))

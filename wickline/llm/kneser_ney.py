@@ -105,7 +105,7 @@ def _count_trigrams(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         keys, counts = count_keys(pool.pop())
         suffixes = keys >> WORD_BITS
         keys &= WORD_IDS - 1
-        yield bundled((suffixes * shards >> 2 * WORD_BITS).astype(np.int32), suffixes, keys, counts)
+        yield bundled(shards, (suffixes * shards >> 2 * WORD_BITS).astype(np.int32), suffixes, keys, counts)
 
 
 def _shard_statistics(
@@ -125,8 +125,9 @@ def _shard_statistics(
         TRIGRAM_SPECTRUM: _spectrum(counts),
     }
     keys = np.concatenate([kind << KIND_SHIFT | keys for kind, (keys, _) in statistics.items()])
+    totals = np.concatenate([totals for _, totals in statistics.values()])
     # Neighbouring keys travel together, which keeps their differences small.
-    yield bundled(_hashed(keys >> 6) % shards, keys, np.concatenate([totals for _, totals in statistics.values()]))
+    yield bundled(shards, _hashed(keys >> 6) % shards, keys, totals)
 
 
 def _estimate(statistics: list[Statistic], text_count: int) -> KneserNeyModel:

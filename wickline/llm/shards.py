@@ -1,7 +1,8 @@
 """Shuffling integer columns in compressed bundles, for work that has a row per token.
 
 As Spark rows, a corpus' n-grams take several times the size of the corpus. A task therefore sends each shard one
-row, which holds all that it has for that shard.
+row, which holds all that it has for that shard. With very many shards such bundles would be tiny, so they are then
+addressed to whole groups of shards, and sorted out within each group by a second shuffle.
 """
 
 import math
@@ -13,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.llm.arrays import run_offsets
+from wickline.llm.arrays import mix, run_offsets
 from wickline.llm.texts import map_batches
 from wickline.session import task_count
 
@@ -23,14 +24,32 @@ BUNDLES = "shard int, bundle array<binary>"
 SENT_ENTRIES = 4_000_000
 SHARD_ENTRIES = 2_000_000
 
+MAX_DIRECT_SHARDS = 4_096
+
 
 def shard_count(spark: SparkSession, entries: int) -> int:
     """Enough shards for each to fit in a task's memory, and for every task to get one."""
     return max(math.ceil(entries / SHARD_ENTRIES), task_count(spark))
 
 
-def bundled(shards: np.ndarray, *columns: np.ndarray) -> list:
-    """The `BUNDLES` of 64-bit columns whose entries go to these shards. They are smallest if the first is sorted."""
+def bundled(count: int, shards: np.ndarray, *columns: np.ndarray) -> list:
+    """The `BUNDLES` of 64-bit columns whose entries go to these of `count` shards. A sorted first one packs best."""
+    if count <= MAX_DIRECT_SHARDS:
+        return _addressed(shards, *columns)
+    # Senders differ in the shard of a group that they relay through, so all shards get a share of that work.
+    shards, group = shards.astype(np.int64), math.isqrt(count)
+    relay = int(mix(columns[0].view(np.uint64)).sum()) % group
+    return _addressed((shards - shards % group + relay) % count, *columns, shards)
+
+
+def map_shards(bundles: DataFrame, count: int, compute: Callable[..., Iterable[Sequence]], fields: str) -> DataFrame:
+    """Call `compute` once for each shard that got entries, with their columns as signed integers in any order."""
+    if count > MAX_DIRECT_SHARDS:
+        bundles = _delivered(bundles, count, lambda *columns: [_addressed(columns[-1], *columns[:-1])], BUNDLES)
+    return _delivered(bundles, count, compute, fields)
+
+
+def _addressed(shards: np.ndarray, *columns: np.ndarray) -> list:
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     runs = run_offsets(shards[order])
     compressor = zstandard.ZstdCompressor(level=1)
@@ -42,14 +61,12 @@ def bundled(shards: np.ndarray, *columns: np.ndarray) -> list:
     return [shards[order[runs[:-1]]].astype(np.int32), bundles]
 
 
-def map_shards(bundles: DataFrame, shards: int, compute: Callable[..., Iterable[Sequence]], fields: str) -> DataFrame:
-    """Call `compute` once for each shard that got entries, with their columns as signed integers in any order."""
-
+def _delivered(bundles: DataFrame, count: int, compute: Callable[..., Iterable[Sequence]], fields: str) -> DataFrame:
     def over_shard(batches: Iterator[pa.RecordBatch]) -> Iterable[Sequence]:
         received = [_unbundled(bundle.as_py()) for batch in batches for bundle in batch["bundle"]]
         return compute(*map(np.concatenate, zip(*received))) if received else ()
 
-    return map_batches(bundles.repartitionById(shards, "shard"), over_shard, fields)
+    return map_batches(bundles.repartitionById(count, "shard"), over_shard, fields)
 
 
 def _byte_planes(column: np.ndarray) -> np.ndarray:
