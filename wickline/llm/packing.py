@@ -18,7 +18,7 @@ from wickline.operators.ranking import number_rows
 from wickline.session import written
 
 SEQUENCE_TOKENS = 2_048
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 96
 
 
 def cut_pieces(
@@ -83,8 +83,10 @@ def _word_tokenizer(definition: str) -> Tokenize:
         ids = []
         for first in range(0, len(words), WORDS_PER_CALL):
             some = [word.decode() for word in words[first : first + WORDS_PER_CALL]]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += id_bytes(np.array(encoding.ids), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)))
+            encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_starts = offsets_of([len(word) + 1 for word in some])
+            token_starts = [start for start, _ in encoding.offsets]
+            ids += id_bytes(np.array(encoding.ids), np.searchsorted(token_starts, word_starts))
         return ids
 
     return tokenize
