@@ -22,7 +22,6 @@ from wickline.llm.arrays import (
     offsets_of,
     owners_of,
     places_of,
-    run_offsets,
     segment_sums,
     sum_by_key,
 )
@@ -159,8 +158,9 @@ def _shared_counts(texts: DataFrame, words: int) -> DataFrame:
 
     def credit(owners: np.ndarray, fingerprints: np.ndarray) -> Iterator[list]:
         order = np.argsort(fingerprints)
-        copies = np.diff(run_offsets(fingerprints[order]))
-        is_shared = np.repeat(copies > 1, copies) | (fingerprints[order] == KNOWN_SHARED)
+        ordered = fingerprints.astype(np.uint32)[order]
+        repeats = np.append(False, ordered[1:] == ordered[:-1])
+        is_shared = repeats | np.roll(repeats, -1) | (ordered == KNOWN_SHARED)
         owners, shared = count_keys(owners[order[is_shared]])
         yield bundled(shards, mix(owners.view(np.uint64)) % shards, owners, shared)
 

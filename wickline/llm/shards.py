@@ -6,6 +6,7 @@ addressed to whole groups of shards, and sorted out within each group by a secon
 """
 
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -15,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.llm.arrays import mix, run_offsets
-from wickline.llm.texts import map_batches
+from wickline.llm.texts import map_batches, pooled
 from wickline.session import task_count
 
 BUNDLES = "shard int, bundle array<binary>"
@@ -62,9 +63,10 @@ def _addressed(shards: np.ndarray, *columns: np.ndarray) -> list:
 
 
 def _delivered(bundles: DataFrame, count: int, compute: Callable[..., Iterable[Sequence]], fields: str) -> DataFrame:
-    def over_shard(batches: Iterator[pa.RecordBatch]) -> Iterable[Sequence]:
-        received = [_unbundled(bundle.as_py()) for batch in batches for bundle in batch["bundle"]]
-        return compute(*map(np.concatenate, zip(*received))) if received else ()
+    def over_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        received = (_unbundled(bundle.as_py()) for batch in batches for bundle in batch["bundle"])
+        for columns in pooled(received, sys.maxsize):
+            yield from compute(*columns)
 
     return map_batches(bundles.repartitionById(count, "shard"), over_shard, fields)
 
