@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import words_of
 from wickline.llm import shards
-from wickline.llm.arrays import SortedHashTable
+from wickline.llm.arrays import SortedHashTable, byte_grams
 from wickline.llm.shards import BUNDLES, bundled, map_shards
 from wickline.llm.texts import Texts, map_batches
 
@@ -26,6 +26,14 @@ def test_words_are_found_per_text_and_hashed_by_content(texts):
     assert [text for run in batch.runs(16) for text in run] == [(text or "").encode() for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.binary(max_size=12)), st.integers(1, 8))
+def test_byte_grams_end_with_their_text(texts, width):
+    batch = Texts.of(pa.array(texts, pa.binary()))
+    expected = [int.from_bytes(text[at : at + width], "little") for text in texts for at in range(len(text))]
+    assert byte_grams(batch.data, batch.offsets, width).tolist() == expected
+
+
 @settings(deadline=None)
 @given(st.dictionaries(KEYS, st.integers(0, 99)), st.lists(KEYS))
 def test_sorted_hash_table_is_a_map(entries, others):

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -25,7 +26,7 @@ def cleaned_by_all_pairs(rows):
     in_order = sorted(dict.fromkeys(rows), key=lambda row: (row[0] is None, row[0] or 0))
     places = [(row, no, normal(line)) for row in in_order for no, line in enumerate((row[1] or "").split("\n"))]
     forms = list(dict.fromkeys(form for _, _, form in places if form))
-    blocks = signatures(Texts.of(pa.array(forms))).view(np.uint32)
+    blocks = signatures(Texts.of(pa.array([form + " " for form in forms]))).view(np.uint32)
 
     def linked(i: int, j: int) -> bool:
         differing = np.bitwise_count(blocks[i] ^ blocks[j])
@@ -79,20 +80,58 @@ def test_a_crowd_of_variants_in_small_tiles(spark, monkeypatch):
     assert sum(1 in removed for *_, removed in result) > 30
 
 
-def test_small_edits_usually_leave_a_block_and_other_lines_never():
-    lines = [prose(seed, 100) for seed in range(300)]
-    own, near = (signatures(Texts.of(pa.array(some))) for some in (lines, [edited(line, 1, 1) for line in lines]))
-    assert (own == near).any(axis=1).mean() > 0.8
-    assert not (own == np.roll(own, 1, axis=0)).any()
+def share_that_meets(lines, others) -> float:
+    own, theirs = (signatures(Texts.of(pa.array(some))).view(np.uint32) for some in (lines, others))
+    differing = np.bitwise_count(own ^ theirs)
+    return ((differing.min(axis=1) == 0) & (differing.sum(axis=1) <= MAX_DIFFERING_BITS)).mean()
+
+
+@pytest.mark.parametrize("words, edits, least", [(10, 1, 0.8), (20, 1, 0.95), (100, 5, 0.95), (1_000, 50, 0.95)])
+def test_edited_lines_meet_at_any_length_and_other_lines_never(words, edits, least):
+    lines = [prose(seed, words) for seed in range(300)]
+    assert share_that_meets(lines, [edited(line, seed, edits) for seed, line in enumerate(lines)]) > least
+    assert share_that_meets(lines[1:], lines[:-1]) == 0
+
+
+def test_lines_without_spaces_meet_after_a_typo():
+    characters = np.random.default_rng(0).integers(ord("一"), ord("一") + 2_000, (300, 40))
+    lines = ["".join(map(chr, line)) for line in characters]
+    assert share_that_meets(lines, [line[:20] + "字" + line[21:] for line in lines]) > 0.95
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab é", min_size=1, max_size=20), min_size=1, max_size=8))
+def test_a_signature_does_not_depend_on_the_lines_around_it(lines):
+    alone = [signatures(Texts.of(pa.array([line])))[0] for line in lines]
+    assert np.array_equal(signatures(Texts.of(pa.array(lines))), alone)
 
 
 def test_empty_table(spark):
     assert cleaned(spark, []).collect() == []
 
 
-def test_job_leaves_no_line_twice_and_few_others_out(spark, data_dir, sample_rows):
+def similar_pairs(longest_first: list[str]):
+    """The pairs within the edit limit that are short or share half their words, found without signatures."""
+    words = [set(line.split()) for line in longest_first]
+    for i, line in enumerate(longest_first):
+        allowed = len(line) * (100 - MIN_PERCENT) // 100
+        for j, other in enumerate(longest_first[i + 1 :], i + 1):
+            if len(other) < len(line) - allowed:
+                break
+            alike = len(words[i]) < 5 or 2 * len(words[i] & words[j]) >= len(words[i])
+            if alike and edit_distance(line, other) <= allowed:
+                yield i, j
+
+
+def test_job_removes_nine_in_ten_variants_and_no_line_that_is_unlike_all_others(spark, data_dir, sample_rows):
     result = jobs.line_dedup(spark, data_dir).collect()
     before = {normal(line) for _, text in sample_rows for line in text.split("\n")} - {""}
     after = [form for row in result for line in row.text.split("\n") if (form := normal(line))]
     assert len(result) == len(sample_rows)
-    assert 0.97 * len(before) < len(after) == len(set(after)) < len(before)
+    assert len(after) == len(set(after)) < len(before)
+
+    forms = sorted(before, key=len, reverse=True)
+    pairs, removed = list(similar_pairs(forms)), before.difference(after)
+    variants = len(forms) - len(set(components(len(forms), pairs)))
+    assert removed <= {forms[end] for pair in pairs for end in pair}
+    assert 0.9 * variants <= len(removed) <= variants

@@ -66,10 +66,23 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]
     return ordered[runs[:-1]], *(segment_sums(column[order], runs) for column in columns)
 
 
+def byte_grams(data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The `width` bytes from each place on, at most eight and cut short at its segment's end, as one integer."""
+    grams = _loads(data)[:-1] & LOW_BYTES[width]
+    for remaining in range(1, width):
+        places = offsets[1:] - remaining
+        grams[places[places >= offsets[:-1]]] &= LOW_BYTES[remaining]
+    return grams
+
+
+def _loads(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, the end included, padded with zeros."""
+    return np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
 def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice of a byte array, read eight bytes at a time."""
-    loads = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    lengths = ends - starts
+    loads, lengths = _loads(data), ends - starts
     hashes = mix((loads[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN)
     longer = np.flatnonzero(lengths > 8)
     offsets = offsets_of((lengths[longer] - 1) >> 3)

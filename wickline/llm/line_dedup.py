@@ -2,6 +2,10 @@
 
 Each distinct normalised line gets a SimHash (Charikar, STOC 2002). Signatures that differ in fewer bits than they
 have blocks agree on a whole block, so lines are joined on blocks, and those that meet are verified by edit distance.
+
+If all of a line's n-grams voted on every bit, editing one word in twenty would flip a tenth of the bits, all over the
+signature, and seldom leave a block whole. So the projections are sparse: each block has its own panel of voters, and
+an edit flips bits only in the blocks whose panels it touches.
 """
 
 import string
@@ -15,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import GOLDEN, count_keys, mix, offsets_of, owners_of, places_of, segment_sums
+from wickline.llm.arrays import GOLDEN, byte_grams, count_keys, mix, offsets_of, owners_of, places_of
 from wickline.llm.edit_distance import within_edits
 from wickline.llm.linking import Tile, cells_of, linked_groups
 from wickline.llm.rows import ROW_KEY, row_key
@@ -27,14 +31,14 @@ MIN_PERCENT = 85
 
 # A signature is this many blocks of 32 bits. Lines that share a block by chance differ in about half of the rest.
 BLOCKS = 8
-MAX_DIFFERING_BITS = 64
+MAX_DIFFERING_BITS = 80
 
-# A word's vote weighs as many as it has bytes, up to this. So many votes then add up within one byte.
-WEIGHT_BITS = 4
-MAX_WEIGHT = (1 << WEIGHT_BITS) - 1
-VOTES_PER_BYTE = 255 // MAX_WEIGHT
+# Shorter n-grams or smaller panels find more edited lines, and bring more unrelated ones together. An odd panel
+# never ties.
+GRAM_BYTES = 7
+PANEL_SEATS = 5
 
-# A word's hash and weight fill this many bits below the number of its line, so one sort finds all distinct words.
+# An n-gram's hash fills this many bits below the number of its line, so one sort orders the n-grams of all lines.
 VOTER_BITS = 40
 
 SIGNATURE_RUN_BYTES = 1 << 17
@@ -73,22 +77,27 @@ def normalised(lines: Texts) -> Texts:
 
 
 def signatures(lines: Texts) -> np.ndarray:
-    """The blocks of each line's SimHash. Its distinct words vote, and short ones, which all lines share, count less."""
-    words, word_mask = lines.words(), (1 << VOTER_BITS) - 1
-    weights = np.minimum(words.ends - words.starts, MAX_WEIGHT).view(np.uint64)
-    voters = (words.hashes << WEIGHT_BITS | weights) & word_mask
-    voters, _ = count_keys(owners_of(words.offsets).view(np.uint64) << VOTER_BITS | voters)
-    offsets = np.searchsorted(voters, np.arange(len(lines) + 1, dtype=np.uint64) << VOTER_BITS)
-    weights = (voters & MAX_WEIGHT).astype(np.uint8)
-
-    salts = np.arange(1, BLOCKS // 2 + 1, dtype=np.uint64) * GOLDEN
-    votes = np.unpackbits(mix((voters & word_mask)[:, None] + salts).view(np.uint8), axis=1)
-    votes *= weights[:, None]
-    # Short stretches are added first, eight votes to a machine word.
-    stretches = np.sort(np.append(offsets, np.arange(0, len(voters), VOTES_PER_BYTE)))
-    subtotals = segment_sums(votes.view(np.uint64), stretches, np.uint64).view(np.uint8).astype(np.uint32)
-    totals = segment_sums(subtotals.view(np.uint64), np.searchsorted(stretches, offsets), np.uint64).view(np.uint32)
-    return np.packbits(totals > segment_sums(weights, offsets, np.uint32)[:, None] // 2, axis=1).view(np.int32)
+    """The blocks of each line's SimHash: every bit is the majority vote of its block's panel. No line may be empty."""
+    votes = np.unpackbits(_panels(lines).astype(np.uint32).view(np.uint8), axis=-1)
+    return np.packbits(votes.sum(axis=0, dtype=np.uint8) > PANEL_SEATS // 2, axis=-1).view(np.int32)
+
+
+def _panels(lines: Texts) -> np.ndarray:
+    """The hashes of the voters, by seat, line and block.
+
+    A line's distinct n-grams form a ring in the order of their hashes. Each block seats those that follow its own
+    fixed point on the ring, so similar lines seat mostly the same. An n-gram that comes up again votes afresh.
+    """
+    bases = np.arange(len(lines) + 1, dtype=np.uint64) << VOTER_BITS
+    hashes = mix(byte_grams(lines.data, lines.offsets, GRAM_BYTES)) >> 64 - VOTER_BITS
+    rings, _ = count_keys(np.repeat(bases[:-1], np.diff(lines.offsets)) | hashes)
+    offsets = np.searchsorted(rings, bases)
+    bases, starts, sizes = bases[:-1, None], offsets[:-1, None], np.diff(offsets)[:, None]
+
+    points = (np.arange(BLOCKS, dtype=np.uint64) << VOTER_BITS) // BLOCKS
+    first_seats = np.searchsorted(rings, bases + points) - starts
+    laps, places = np.divmod(first_seats + np.arange(PANEL_SEATS)[:, None, None], sizes)
+    return mix(rings[starts + places] - bases + laps.view(np.uint64) * GOLDEN)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
