@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import components, documents, edited, in_any_order, odd_rows, prose
 from wickline.llm import jobs, linking
-from wickline.llm.edit_distance import edit_distance, within_edits
+from wickline.llm.edit_distance import edit_distance, plainly_within_edits, within_edits
 from wickline.llm.line_dedup import MAX_DIFFERING_BITS, MIN_PERCENT, dedup_lines, signatures
 from wickline.llm.texts import Texts
 from wickline.operators import joins
@@ -59,6 +59,16 @@ def test_edit_distance_is_that_of_the_table(left, right):
     assert within_edits(left, right, row[-1]) and not within_edits(left, right, row[-1] - 1)
 
 
+@settings(deadline=None, max_examples=1_000)
+@given(st.text("ab ", max_size=60), st.text("ab ", max_size=60))
+def test_lining_up_words_never_claims_too_few_edits(left, right):
+    assert not plainly_within_edits(left, right, edit_distance(left, right) - 1)
+
+
+def test_lining_up_words_settles_replaced_added_and_dropped_ones():
+    assert plainly_within_edits("one two three four five six", "zero one too three five six", 11)
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (20, "É, B!  c\n---\né b c\n---")]
     rows += [(19, prose(1, 3_000)), (21, edited(prose(1, 3_000), 1, 3))]

@@ -1,40 +1,69 @@
 """Deciding whether two strings are within a given Levenshtein distance."""
 
-ANCHOR_CHARS = 12
+import math
+from os.path import commonprefix
+
+# The exact distance is held against its limit after every so many characters.
+CHECK_EVERY = 32
+
+# The words to skip on either side in search of the next equal ones, fewest first.
+MAX_SKIPPED_WORDS = 8
+SKIPS = [(own, total - own) for total in range(1, MAX_SKIPPED_WORDS + 1) for own in range(total + 1)]
 
 
 def within_edits(left: str, right: str, allowed: int) -> bool:
     """Whether at most that many insertions, deletions and substitutions turn one string into the other."""
-    if abs(len(left) - len(right)) > allowed:
-        return False
-    return _some_edits(left, right) <= allowed or edit_distance(left, right) <= allowed
+    head = len(commonprefix([left, right]))
+    # Neither common ends nor reading both backwards change the distance.
+    left, right = left[head:][::-1], right[head:][::-1]
+    tail = len(commonprefix([left, right]))
+    return edit_distance(left[tail:], right[tail:], allowed) <= allowed
+
+
+def plainly_within_edits(left: str, right: str, allowed: int) -> bool:
+    """Whether lining up equal words proves `within_edits`. It is much faster, and settles most near copies."""
+    gaps = _gaps(left.split(" "), right.split(" "))
+    rewritten = sum(max(len(own), len(other)) for own, other in gaps)
+    return rewritten <= allowed or rewritten <= 2 * allowed and sum(edit_distance(*gap) for gap in gaps) <= allowed
 
 
-def edit_distance(left: str, right: str) -> int:
-    """The exact distance, one column of the table at a time as bit vectors (Myers, JACM 1999)."""
-    if not left:
-        return len(right)
+def edit_distance(left: str, right: str, limit: float = math.inf) -> int:
+    """The exact distance, or some number above `limit` if the distance is.
+
+    The table is filled one column at a time as bit vectors (Myers, JACM 1999). Its values never fall along the
+    diagonal that ends in the result, so the work ends once they pass the limit.
+    """
+    shorter, longer = sorted((left, right), key=len)
     places: dict[str, int] = {}
-    for place, character in enumerate(left):
+    for place, character in enumerate(longer):
         places[character] = places.get(character, 0) | 1 << place
-    column = (1 << len(left)) - 1
-    rises, falls = column, 0
-    for character in right:
-        equal = places.get(character, 0) | falls
-        level = ((equal & rises) + rises ^ rises) | equal
-        gains, losses = (falls | column ^ (level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (losses | column ^ (level | gains)) & column, gains & level & column
-    return len(right) + rises.bit_count() - falls.bit_count()
-
-
-def _some_edits(left: str, right: str) -> int:
-    """The cost of one way to edit, found by halving both strings at text that they share. It settles near copies."""
-    if left == right:
-        return 0
-    if len(left) > 2 * ANCHOR_CHARS:
-        for eighths in (4, 3, 5, 2, 6):
-            cut = (len(left) - ANCHOR_CHARS) * eighths // 8
-            before, anchor, after = right.partition(left[cut : cut + ANCHOR_CHARS])
-            if anchor:
-                return _some_edits(left[:cut], before) + _some_edits(left[cut + ANCHOR_CHARS :], after)
-    return max(len(left), len(right))
+    column = (1 << len(longer)) - 1
+    rises, falls, done, distance = column, 0, 0, len(longer) - len(shorter)
+    while done < len(shorter) and distance <= limit:
+        for character in shorter[done : done + CHECK_EVERY]:
+            equal = places.get(character, 0) | falls
+            level = ((equal & rises) + rises ^ rises) | equal
+            gains, losses = (falls | column ^ (level | rises)) << 1 | 1, (rises & level) << 1
+            rises, falls = (losses | column ^ (level | gains)) & column, gains & level & column
+        done = min(done + CHECK_EVERY, len(shorter))
+        above = column >> len(shorter) - done
+        distance = done + (rises & above).bit_count() - (falls & above).bit_count()
+    return distance
+
+
+def _gaps(left: list[str], right: list[str]) -> list[tuple[str, str]]:
+    """What each side has between the words that a greedy walk pairs up. Editing these makes the two equal."""
+    gaps, i, j, left_end, right_end = [], 0, 0, len(left), len(right)
+    while i < left_end or j < right_end:
+        if i < left_end and j < right_end and left[i] == right[j]:
+            i, j = i + 1, j + 1
+            continue
+        for own, other in SKIPS:
+            if i + own < left_end and j + other < right_end and left[i + own] == right[j + other]:
+                break
+        else:
+            own, other = min(left_end - i, MAX_SKIPPED_WORDS), min(right_end - j, MAX_SKIPPED_WORDS)
+        # Words that stand opposite none take a space with them.
+        gaps.append((" ".join(left[i : i + own]) + " " * (not other), " ".join(right[j : j + other]) + " " * (not own)))
+        i, j = i + own, j + other
+    return gaps

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import GOLDEN, byte_grams, count_keys, mix, offsets_of, owners_of, places_of
-from wickline.llm.edit_distance import within_edits
+from wickline.llm.edit_distance import plainly_within_edits, within_edits
 from wickline.llm.linking import Tile, cells_of, linked_groups
 from wickline.llm.rows import ROW_KEY, row_key
 from wickline.llm.texts import Texts, map_batches, spare_name, text_function, text_runs, whole_text, with_fields
@@ -139,14 +139,19 @@ def _with_wording(forms: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _compare(percent: int, tile: Tile, blocks: Sequence[np.ndarray], lines: Sequence[str]) -> None:
-    blocks = np.array(blocks).view(np.uint32)
-    for item, wanted in tile.open_pairs():
-        differing = np.bitwise_count(blocks ^ blocks[item])
-        for other in np.flatnonzero(wanted & ~differing.all(axis=1) & (differing.sum(axis=1) <= MAX_DIFFERING_BITS)):
-            left, right = lines[item][:-1], lines[other][:-1]
-            allowed = max(len(left), len(right)) * (100 - percent) // 100
-            if tile.apart(item, other) and within_edits(left, right, allowed):
-                tile.link(item, other)
+    """Link the plain cases first. Only the pairs that those leave unconnected need the exact distance."""
+    blocks, lines = np.array(blocks).view(np.uint32), [line[:-1] for line in lines]
+    lengths = np.array([len(line) for line in lines])
+    for is_similar in (plainly_within_edits, within_edits):
+        for item, wanted in tile.open_pairs():
+            others = np.flatnonzero(wanted)
+            differing = np.bitwise_count(blocks[others] ^ blocks[item])
+            allowed = np.maximum(lengths[others], lengths[item]) * (100 - percent) // 100
+            close = ~differing.all(axis=1) & (differing.sum(axis=1) <= MAX_DIFFERING_BITS)
+            close &= abs(lengths[others] - lengths[item]) <= allowed
+            for other, edits in zip(others[close].tolist(), allowed[close].tolist()):
+                if tile.apart(item, other) and is_similar(lines[item], lines[other], edits):
+                    tile.link(item, other)
 
 
 def _without_lines(documents: DataFrame, places: DataFrame) -> DataFrame:
