@@ -1,6 +1,8 @@
 """The glob automaton, against regular expressions, and the verdicts on URLs."""
 
 import re
+from itertools import product
+from urllib.parse import urljoin
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -13,11 +15,12 @@ from wickline.llm.texts import Texts
 from wickline.llm.url_filter import GlobAutomaton, SiteRule, judge_urls
 
 ELEMENTS = {"a": "a", "b": "b", "/": "/", "?": "[^/]", "*a": "[^/]*a", "**/": ".*/", "[b/]": "[b/]", r"\*": r"\*"}
+ELEMENTS |= {"[a-c]": "[a-c]", "[*-]": "[*-]", "[!a]": "[^a/]", "[!a-c*]": "[^a-c*/]"}
 GLOBS = st.lists(st.lists(st.sampled_from(list(ELEMENTS)), max_size=5), max_size=40)
 
 
 @settings(max_examples=300, deadline=None)
-@given(GLOBS, st.lists(st.text("ab/*", max_size=8), max_size=10))
+@given(GLOBS, st.lists(st.text("ab/*-", max_size=8), max_size=10))
 def test_automaton_finds_the_first_matching_glob(globs, texts):
     patterns = [*("".join(ELEMENTS[element] for element in glob) for glob in globs), ".*"]
     expected = [next(n for n, pattern in enumerate(patterns) if re.fullmatch(pattern, text)) for text in texts]
@@ -51,6 +54,23 @@ def test_odd_urls(spark):
     assert judge_urls(pages, jobs.SITE_RULES).select("url", "host", "path", "rule", "verdict").collect() == cases
 
 
+def verdicts_on(spark, paths: list[str]) -> list[str]:
+    pages = spark.createDataFrame([(f"http://example.com{path}",) for path in paths], "url string")
+    return [row.verdict for row in judge_urls(pages, jobs.SITE_RULES).collect()]
+
+
+def test_a_path_is_blocked_as_written_or_by_where_its_dot_segments_lead(spark):
+    paths = ["/" + "/".join(parts) for size in range(5) for parts in product(["de", ".x", ".", ".."], repeat=size)]
+    blocked = [path.startswith("/de/") or urljoin("http://a", path).startswith("http://a/de/") for path in paths]
+    assert [verdict == "block" for verdict in verdicts_on(spark, paths)] == blocked
+
+
+def test_broken_escapes_and_long_detours_hide_no_rule(spark):
+    detour = "/x" * 2_000 + "/.." * 2_000
+    paths = ["/%64e/%zz", "/%64e/%", "/%64e/%ff%c3", "/%64e/%+1", "/x/%2E%2e/de/", f"{detour}/de/"]
+    assert set(verdicts_on(spark, paths)) == {"block"}
+
+
 def test_wildcards_in_a_site_rule_are_plain_text(spark):
     pages = spark.createDataFrame([("x://a/*",), ("x://a/b",)], "url string")
     assert [row.rule for row in judge_urls(pages, [SiteRule("block", "a", "/*")], []).collect()] == ["a/*", None]

@@ -25,6 +25,7 @@ UNWANTED_GLOBS = (
 )
 
 GLOB_ELEMENT = re.compile(rb"\*\*|\\.|\[[^]]+]|.", re.DOTALL)
+CLASS_MEMBER = re.compile(rb"(.)(?:-(.))?", re.DOTALL)
 URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 
 # The 64-bit state words that one pass of the automaton holds, over all of its URLs.
@@ -47,13 +48,14 @@ class SiteRule(NamedTuple):
 class GlobAutomaton:
     """Any number of globs as one row of state bits, which may span many machine words.
 
-    `**` matches any bytes, `*` any but `/`, `?` one byte but `/`, and `[abc]` one of the listed bytes. A backslash
-    makes the next character plain. A glob must match the whole text.
+    `**` matches any bytes, `*` any but `/`, and `?` one byte but `/`. `[a-f_]` matches one of the listed bytes and
+    ranges, and `[!a-f_]` any other but `/`. Outside brackets, a backslash makes the next character plain. A glob
+    must match the whole text.
     """
 
     def __init__(self, globs: Sequence[str]):
         nothing, anything = np.zeros(256, bool), np.ones(256, bool)
-        no_slash = np.arange(256) != ord("/")
+        no_slash = _accepted_bytes(b"?")
         enters, stays, firsts, lasts = [], [], [], []
         for glob in globs:
             # No byte enters a glob's first state, so no bit is shifted over from the glob before it.
@@ -64,8 +66,7 @@ class GlobAutomaton:
                 if element in (b"*", b"**"):
                     stays[-1] = stays[-1] | (no_slash if element == b"*" else anything)
                 else:
-                    listed = element[1:-1] if len(element) > 2 else element[-1:]
-                    enters.append(no_slash if element == b"?" else np.bincount(list(listed), minlength=256) > 0)
+                    enters.append(_accepted_bytes(element))
                     stays.append(nothing)
             lasts.append(len(enters) - 1)
         self._enters, self._stays = (_packed(np.reshape(masks, (-1, 256)).T) for masks in (enters, stays))
@@ -101,10 +102,10 @@ def judge_urls(
 ) -> DataFrame:
     """Add each `url`'s `host` and `path`, the longest site `rule` that fits them, a `verdict` and its `glob`.
 
-    A fitting rule decides. Otherwise the canonical URL is tried against the rules, so that a port or an escape
-    cannot dodge one, and then against `blocked_globs`; `glob` tells which pattern decided. What matches nothing is
-    allowed, as is a URL that is null or lacks `://`, whose host and path are empty. Of equally long rules the first
-    listed wins. Each row is judged alone, and other columns pass through unless a result replaces them.
+    A fitting rule decides. Otherwise the canonical URL is tried against the rules, so that a port, an escape or a
+    `..` cannot hide one, and then against `blocked_globs`; `glob` tells which pattern decided. What matches nothing
+    is allowed, as is a URL that is null or lacks `://`, whose host and path are empty. Of equally long rules the
+    first listed wins. Each row is judged alone, and other columns pass through unless a result replaces them.
     """
     site_globs = [
         (subdomains + re.sub(r"[*?\[\\]", r"\\\g<0>", rule.name) + "**", rule)
@@ -144,10 +145,35 @@ def judge_urls(
 
 
 def _canonical_url(host: Column, path: Column, query: Column) -> Column:
-    """Host, path and query in lower case, without user, port, closing dot, path escapes or doubled slashes."""
+    """Host, resolved path and query in lower case, without user, port, closing dot, path escapes or doubled slashes."""
     bare_host = F.regexp_replace(host, r"(?s)^.*@|\.?(:\d*)?\z", "")
-    unescaped = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.lower(F.concat(bare_host, F.regexp_replace(F.concat(F.lit("/"), unescaped), "//+", "/"), query))
+    # One stray percent sign would make the decoder refuse the whole path.
+    escaped = F.replace(F.regexp_replace(path, r"%(?!\p{XDigit}{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    rooted = F.regexp_replace(F.concat(F.lit("/"), F.url_decode(escaped)), "//+", "/")
+    return F.lower(F.concat(bare_host, _without_dot_segments(rooted), query))
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """An absolute path with `.` and `..` resolved as in RFC 3986. Nothing leads above the root."""
+
+    def follow(resolved: Column, segment: Column) -> Column:
+        moved = F.when(segment == "..", F.regexp_replace(resolved, r"/[^/]*+\z", "")).when(segment == ".", resolved)
+        return moved.otherwise(F.concat(resolved, F.lit("/"), segment))
+
+    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit(2)), "/")
+    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), follow)).otherwise(path)
+
+
+def _accepted_bytes(element: bytes) -> np.ndarray:
+    """For each byte, whether a glob element that takes exactly one accepts it."""
+    codes = np.arange(256)
+    if len(element) <= 2:
+        return codes != ord("/") if element == b"?" else codes == element[-1]
+    negated = element.startswith(b"[!") and element != b"[!]"
+    listed = np.zeros(256, bool)
+    for first, last in CLASS_MEMBER.findall(element[1 + negated : -1]):
+        listed[ord(first) : ord(last or first) + 1] = True
+    return ~listed & (codes != ord("/")) if negated else listed
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:
