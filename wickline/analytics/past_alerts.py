@@ -1,15 +1,23 @@
 """Looking back at raised alerts: whether they still stand, and what the price did next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.momentum import is_oversold
 from wickline.functions.numbers import floor_to, known, log_return, positive
 from wickline.functions.timeframes import Timeframes
+from wickline.operators.frames import stack
+from wickline.operators.joins import broadcast_if_small
 from wickline.schemas import CANDLE_KEY, SERIES
+from wickline.session import checkpointed
 from wickline.settings import OVERSOLD
 from wickline.tracker.alerts import oversold_alert_type
 
+# The most candles, or summaries of candles, that share a key when they are joined with alerts.
+FAN_OUT = 64
+
+ENTRY = (*CANDLE_KEY, "entry_close")
+
 
 def _oversold_alerts(ledger: DataFrame, threshold: float) -> DataFrame:
     return ledger.where(F.col("alert_type") == oversold_alert_type(threshold)).select(*CANDLE_KEY)
@@ -34,24 +42,65 @@ def outcomes(
 ) -> DataFrame:
     """For each alert, the last, best and worst log return within `periods` durations, and its first gain.
 
-    Time is cut into stretches as long as that horizon, so an alert meets only the candles of two stretches.
+    Time is cut into stretches as long as that horizon, so an alert meets only the candles of two stretches. In a
+    series where candles off the grid crowd a stretch, it meets summaries of ever longer blocks of time instead.
     """
     horizon = timeframes.duration_ms() * periods
-    stretch = floor_to("open_time", horizon)
-    priced = candles.where(timeframes.is_known() & positive("close"))
-    entries = priced.join(_oversold_alerts(ledger, threshold), list(CANDLE_KEY), "left_semi").select(
-        *CANDLE_KEY,
-        F.col("close").alias("entry_close"),
-        F.explode(F.array(stretch, stretch + horizon)).alias("stretch"),
-    )
-    later = priced.select(*SERIES, stretch.alias("stretch"), F.col("open_time").alias("time"), "close")
+    priced = candles.where(timeframes.is_known() & positive("close")).select(*CANDLE_KEY, "close")
+    alerts = _oversold_alerts(ledger, threshold)
+    stretches = priced.groupBy(*SERIES, floor_to("open_time", horizon + 1)).count()
+    crowded = checkpointed(stretches.where(F.col("count") > FAN_OUT).select(*SERIES).distinct())
+    longest = crowded.agg(F.max(horizon)).first()[0]
+    if longest is None:
+        return _outcomes(alerts, priced, horizon, [1])
+    widths = [FAN_OUT**level for level in range(longest.bit_length()) if FAN_OUT**level <= longest]
+    crowded = broadcast_if_small(crowded)
+    sparse, dense = (priced.join(crowded, list(SERIES), how) for how in ("left_anti", "left_semi"))
+    return stack(_outcomes(alerts, sparse, horizon, [1]), _outcomes(alerts, checkpointed(dense), horizon, widths))
+
+
+def _outcomes(alerts: DataFrame, priced: DataFrame, horizon: Column, widths: list[int]) -> DataFrame:
+    """Cover each alert's horizon with the widest blocks that fit, and narrow the first with a gain down to a candle."""
+    entries = priced.join(alerts, list(CANDLE_KEY), "left_semi").withColumnRenamed("close", "entry_close")
+    levels = list(zip(_blocks(priced, widths), [*widths[1:], horizon + 1]))
+    opened, beyond = F.col("open_time"), F.col("open_time") + horizon + 1
+    start, end, gains = F.col("start"), F.col("end"), F.col("best") > F.col("entry_close")
+    inside = (start > opened) & (end <= beyond)
     # Every alert meets its own candle, which keeps those that have no followers.
-    met = entries.join(later, [*SERIES, "stretch"]).where((F.col("time") - F.col("open_time")).between(0, horizon))
-    close = F.when(F.col("time") > F.col("open_time"), F.col("close"))
-    return met.groupBy(*CANDLE_KEY, "entry_close").agg(
-        F.count(close).alias("followers"),
-        log_return(F.max_by(close, "time"), "entry_close").alias("last_return"),
-        log_return(F.max(close), "entry_close").alias("best_return"),
-        log_return(F.min(close), "entry_close").alias("worst_return"),
-        F.min(F.when(close > F.col("entry_close"), F.col("time"))).alias("first_gain_time"),
+    met = stack(*(_with_blocks_near(entries, *level, opened, beyond) for level in levels))
+    summed = met.groupBy(*ENTRY).agg(
+        F.sum(F.when(inside, F.col("candles")).otherwise(0)).alias("followers"),
+        log_return(F.max_by("last", F.when(inside, start)), "entry_close").alias("last_return"),
+        log_return(F.max(F.when(inside, F.col("best"))), "entry_close").alias("best_return"),
+        log_return(F.min(F.when(inside, F.col("worst"))), "entry_close").alias("worst_return"),
+        F.min(F.when(inside & gains, start)).alias("first_gain_time"),
     )
+    earliest = F.col("first_gain_time")
+    narrowed = F.min(F.when(gains & (end > earliest), F.greatest(start, earliest))).alias("first_gain_time")
+    for level in reversed(levels[:-1]):
+        within = _with_blocks_near(summed, *level, F.coalesce(earliest, opened))
+        summed = within.groupBy(*summed.columns[:-1]).agg(narrowed)
+    return summed
+
+
+def _blocks(priced: DataFrame, widths: list[int]) -> list[DataFrame]:
+    """Per width in ms, a summary of the closes from each `start` to before its `end`. The first width must be 1."""
+    time, closes = F.col("open_time"), (F.col("close").alias(name) for name in ("last", "best", "worst"))
+    levels = [priced.select(*SERIES, time.alias("start"), (time + 1).alias("end"), F.lit(1).alias("candles"), *closes)]
+    summary = [
+        F.sum("candles").alias("candles"),
+        F.max_by("last", "start").alias("last"),
+        F.max("best").alias("best"),
+        F.min("worst").alias("worst"),
+    ]
+    for width in widths[1:]:
+        merged = levels[-1].groupBy(*SERIES, floor_to("start", width).alias("start")).agg(*summary)
+        levels.append(checkpointed(merged.withColumn("end", F.col("start") + width)))
+    return levels
+
+
+def _with_blocks_near(rows: DataFrame, blocks: DataFrame, stretch_ms: Column | int, *times: Column) -> DataFrame:
+    """Each row with all blocks of its series that share a stretch with one of its `times`."""
+    stretches = F.array_distinct(F.array(*(floor_to(time, stretch_ms) for time in times)))
+    placed = blocks.withColumn("stretch", floor_to("start", stretch_ms))
+    return rows.withColumn("stretch", F.explode(stretches)).join(placed, [*SERIES, "stretch"])
