@@ -31,6 +31,16 @@ def test_a_long_series_is_cut_into_even_pieces_however_dense_it_is(spark, monkey
     assert sum(size[2] for size in sizes) == 300_000
 
 
+@pytest.mark.parametrize(("symbols", "listed"), [(100, 2_000), (2, 2_000), (2, 1)])
+def test_more_rows_get_more_tasks(spark, monkeypatch, symbols, listed):
+    monkeypatch.setattr(pieces, "TASK_ROWS", 1_000)
+    monkeypatch.setattr(pieces, "MAX_LISTED_SEQUENCES", listed)
+    columns = [f"string(id % {symbols}) AS symbol", "'1m' AS timeframe", "id * 60000 AS open_time"]
+    split = pieces.split_into_pieces(spark.range(50_001).selectExpr(*columns), CANDLE_AXIS, [])
+    assert split.any_cut == (symbols == 2)
+    assert ", 51), REPARTITION_BY_NUM" in plan_of(split.rows)
+
+
 def test_an_indicator_reads_only_its_columns_and_shuffles_once(spark, data_dir):
     plan = plan_of(technical.rsi(spark, data_dir))
     assert plan.count("Exchange") == 1

@@ -7,6 +7,8 @@ to and which later pieces look back on it, and the rows are routed accordingly.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +30,9 @@ PIECE_TO_LOOKBACK = 4
 # Up to this many long sequences are named in a filter, which lets their second count skip most of the input.
 MAX_LISTED_SEQUENCES = 2_000
 
+# Where the session's tasks would each get more rows than this, there are more tasks.
+TASK_ROWS = 2_000_000
+
 PIECE, IS_COPY = "_piece", "_is_copy"
 
 
@@ -78,10 +83,11 @@ def split_into_pieces(rows: DataFrame, axis: Axis, lookbacks: Lookbacks) -> Piec
     spark = rows.sparkSession
     default_rows = max([DEFAULT_PIECE_ROWS, *(PIECE_TO_LOOKBACK * lookback.rows for lookback in lookbacks)])
     piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(default_rows)))
-    crowded = _around_long_sequences(rows, axis.keys, piece_rows)
+    total, crowded = _count_sequences(rows, axis.keys, piece_rows)
+    tasks = max(task_count(spark), -(-total // TASK_ROWS))
     if crowded is None:
         whole = rows.withColumns({PIECE: F.lit(0), IS_COPY: F.lit(False)})
-        return Pieces(whole.repartition(task_count(spark), *axis.keys), any_cut=False)
+        return Pieces(whole.repartition(tasks, *axis.keys), any_cut=False)
 
     slot, counts, slots, fullest = _count_slots(crowded, axis, lookbacks, piece_rows)
     routes = _routes(counts, axis.keys, lookbacks, piece_rows, fullest)
@@ -93,20 +99,22 @@ def split_into_pieces(rows: DataFrame, axis: Axis, lookbacks: Lookbacks) -> Piec
         .withColumn(PIECE, F.explode(F.sequence(home, F.greatest(home, *reaches))) if reaches else home)
         .select(*rows.columns, PIECE, (F.col(PIECE) != home).alias(IS_COPY))
     )
-    return Pieces(routed.repartition(task_count(spark), *axis.keys, PIECE), any_cut=True)
+    return Pieces(routed.repartition(tasks, *axis.keys, PIECE), any_cut=True)
 
 
 def _has(needs: Sequence[str]) -> Column:
     return present(*needs) if needs else F.lit(True)
 
 
-def _around_long_sequences(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame | None:
-    """A part of the rows that holds every sequence longer than a piece; None if there is no such sequence."""
-    long = rows.groupBy(*keys).count().where(F.col("count") > piece_rows).dropna()
-    listed = collect_at_most(long, MAX_LISTED_SEQUENCES)
+def _count_sequences(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> tuple[int, DataFrame | None]:
+    """The number of rows, and a part of them that holds every sequence longer than a piece, if there is one."""
+    is_long = reduce(and_, (F.col(key).isNotNull() for key in keys), F.col("count") > piece_rows)
+    sizes = rows.groupBy(*keys).count().groupBy(F.when(is_long, F.col(keys[0]))).sum("count")
+    listed = collect_at_most(sizes, MAX_LISTED_SEQUENCES)
     if listed is None:
-        return rows
-    return rows.where(F.col(keys[0]).isin(list({sequence[0] for sequence in listed}))) if listed else None
+        return rows.count(), rows
+    names = [name for name, _ in listed if name is not None]
+    return sum(size for _, size in listed), rows.where(F.col(keys[0]).isin(names)) if names else None
 
 
 def _count_slots(
