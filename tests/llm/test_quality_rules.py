@@ -11,9 +11,9 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
-from wickline.llm import jobs
+from wickline.llm import jobs, kneser_ney
 from wickline.llm.definitions import WORD_STATISTICS_SQL
-from wickline.llm.kneser_ney import WORD_BITS, WORD_IDS, train_kneser_ney, trigrams_of
+from wickline.llm.kneser_ney import WORD_IDS, KneserNeyModel, train_kneser_ney
 from wickline.llm.quality_rules import QualityRules, judge_quality
 from wickline.llm.texts import Texts
 
@@ -50,20 +50,51 @@ def textbook_perplexities(corpus: list[str], texts: list[str]) -> list[float]:
     return [math.exp(-np.mean([math.log(chance(trigram)) for trigram in trigrams(text)])) for text in texts]
 
 
-def test_unpruned_model_is_the_textbook_one(spark):
+def perplexities(spark, model: KneserNeyModel, texts: list[str]) -> list[float]:
+    scored = model.perplexities(documents(spark, list(enumerate(texts))))
+    return [row.perplexity for row in sorted(scored.collect())]
+
+
+@pytest.mark.parametrize("broadcast_entries", [kneser_ney.MAX_BROADCAST_ENTRIES, 300, 0])
+def test_unpruned_model_is_the_textbook_one(spark, monkeypatch, broadcast_entries):
+    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", broadcast_entries)
+    if not broadcast_entries:
+        monkeypatch.setattr(kneser_ney, "PASS_BYTES", 6_000)
+        monkeypatch.setattr(kneser_ney, "PASS_LOOKUPS", 12_000)
     corpus = ["", *(zipf_text(seed, 80, 400) for seed in range(50))]
     model = train_kneser_ney(documents(spark, list(enumerate(corpus))), min_count=1)
     texts = [*corpus[:4], zipf_text(99, 60, 600), "W1 never seen"]
-    perplexities = model.perplexities(Texts.of(pa.array(texts)))
-    assert perplexities == pytest.approx(textbook_perplexities(corpus, texts), rel=1e-5)
+    assert len(model.common) <= broadcast_entries
+    assert perplexities(spark, model, texts) == pytest.approx(textbook_perplexities(corpus, texts), rel=1e-5)
 
 
-def test_pruned_model_is_bounded_and_still_sums_to_one(spark):
+def test_pruned_model_still_sums_to_one(spark, monkeypatch):
     corpus = [zipf_text(seed, 80, 400) for seed in range(100)]
-    model = train_kneser_ney(documents(spark, list(enumerate(corpus))), min_share=1e-3, min_count=1)
-    assert 0 < len(model.trigrams) <= len(model.bigrams) <= 1_000
-    for context in trigrams_of(Texts.of(pa.array(["w1 w1 w2 unknown"])))[0] >> WORD_BITS:
-        assert model.probabilities(context << WORD_BITS | np.arange(WORD_IDS)).sum() == pytest.approx(1, abs=1e-5)
+    model = train_kneser_ney(documents(spark, list(enumerate(corpus))), min_count=9)
+    endings = ["", "unknown", *set(" ".join(corpus).split())]
+    assert len(endings) < len(model.common) <= len(endings) + 1_000
+    seen, log_chances = [], kneser_ney._log_chances
+    monkeypatch.setattr(kneser_ney, "_log_chances", lambda terms: seen.append(log_chances(terms)) or seen[-1])
+    for context in ("", "w1", "w1 w1", "w1 w2", "w2 unknown"):
+        tokens, *_ = model.common.partial_scores(Texts.of(pa.array([f"{context} {word}" for word in endings])))
+        after_context = np.cumsum(tokens) - tokens + len(context.split())
+        chances = np.exp(seen[-1][after_context])
+        assert chances.sum() + chances[1] * (WORD_IDS - len(endings)) == pytest.approx(1, abs=1e-5)
+
+
+def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
+    large = spark.range(0, 2_600, 1, 4).selectExpr("repeat('a ', 10000) AS text")
+    small = documents(spark, [(n, "uno dos tres cuatro") for n in range(5)]).select("text")
+    model = train_kneser_ney(large.union(small))
+    known, shuffled = perplexities(spark, model, ["uno dos tres cuatro", "cuatro tres dos uno"])
+    assert 5 * known < shuffled
+
+
+def test_a_bigram_is_not_divided_between_pools(monkeypatch):
+    monkeypatch.setattr(kneser_ney, "POOLED_TRIGRAMS", 2)
+    table = pa.table({"first": [7, 8, 7, 9, 7], "second": [2] * 5, "third": [3, 3, 3, 3, 4], "n": [1] * 5})
+    pools = kneser_ney._whole_bigrams(table.to_batches(max_chunksize=1))
+    assert [sorted(counts) for *_, counts in pools if len(counts)] == [[1, 1, 2], [1]]
 
 
 def test_each_language_has_its_own_band(spark):

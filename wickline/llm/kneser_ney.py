@@ -1,185 +1,333 @@
 """A trigram model with interpolated, modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 Words are lower-cased and hashed to a fixed number of ids. Every trigram of every text is counted, and the
-discounts, totals and continuation counts come from all of them. N-grams under a fixed share of the corpus then
-hand their probability to their context's back-off weight. That bounds the model at any corpus size, so scoring
-needs no shuffle, and it keeps a text from being judged by n-grams that only it contains.
+discounts, totals and continuation counts come from all of them. N-grams under a fixed count then hand their
+probability to their context's back-off weight, which keeps a text from being judged by n-grams that only it contains.
+
+The model is a table that grows with the corpus. Its most frequent entries travel with the tasks and settle most
+tokens, and the others are fetched by a join. Where an entry lies has no effect on any score.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import GOLDEN, SortedHashTable, count_keys, mix, run_offsets, segment_sums, sum_by_key
-from wickline.llm.shards import BUNDLES, SENT_ENTRIES, bundled, map_shards, shard_count
-from wickline.llm.texts import Texts, map_batches, pooled, text_function, text_runs, whole_text
+from wickline.llm.arrays import (
+    GOLDEN,
+    SortedHashTable,
+    count_keys,
+    mix,
+    offsets_of,
+    run_offsets,
+    segment_sums,
+    sum_by_key,
+)
+from wickline.llm.texts import Texts, map_batches, pooled, spare_name, text_function, text_runs, whole_text, with_fields
+from wickline.session import short_lived_tables, task_count, written
 
 WORD_BITS = 20
 WORD_IDS = 1 << WORD_BITS
-PAIR_IDS = WORD_IDS**2
-
-# The id that stands twice before a text and once after it.
-BOUNDARY = 0
 
-# Multiplying by an odd number scatters word pairs evenly over their range, and can be undone.
-SCATTER = int(GOLDEN) % PAIR_IDS
-UNSCATTER = pow(SCATTER, -1, PAIR_IDS)
+# The word that stands twice before a text and once after it.
+BOUNDARY = np.uint64(1)
 
 # The discounts of counts 1, 2 and more, for an order with too few n-grams to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# What the shards report. The kind is in the top bits of a key, above the ids of the words or a count from 1 to 4.
-STATISTICS = range(7)
-PRECEDERS, SURROUNDINGS, BIGRAM_COUNT, BIGRAM_PRECEDERS, TRIGRAM_COUNT, BIGRAM_SPECTRUM, TRIGRAM_SPECTRUM = STATISTICS
-KIND_SHIFT = 3 * WORD_BITS
-
-Statistic = tuple[np.ndarray, np.ndarray]
+# What counting reports. The `weight` of a trigram is its `count`, and that of a word or a bigram is the number of
+# different words before it. The key of a spectrum is a weight from 1 to 4.
+STATISTICS = "kind int, key long, context long, count long, weight long"
+WORD, SURROUNDINGS, BIGRAM, TRIGRAM, BIGRAM_SPECTRUM, TRIGRAM_SPECTRUM = range(6)
+
+# Trigrams and look-ups take several times the space of their text. A large corpus is therefore read in passes, each
+# of which counts its own part of the trigrams, or scores its own part of the texts, and frees its working data.
+MAX_PASSES = 8
+PASS_BYTES = 1 << 26
+PASS_LOOKUPS = 5_000_000
+TASK_BYTES = 1 << 23
+
+# A task sums this many trigrams at a time.
+POOLED_TRIGRAMS = 500_000
+
+# What travels with the tasks at most: entries, and the bits that number the 64-bit cells of a filter for the others.
+MAX_BROADCAST_ENTRIES = 2_000_000
+MAX_CELL_BITS = 22
+BIT_CHOICES = (0, 6, 12)
+
+# A token's chance has five terms: the shares of its word, bigram and trigram, and the back-off weights of the last
+# two's contexts. `terms` has those of a text's unsettled tokens, and the `wanted` entries belong at `slots` in it.
+TERMS = 5
+PARTIAL_SCORES = "tokens long, log_chance double, terms array<float>, wanted array<long>, slots array<long>"
+
+
+class CommonEntries:
+    """The most frequent entries of a model, and a Bloom filter that tells which others it may have."""
+
+    def __init__(self, entries: pa.Table, cells: np.ndarray, unknown_chance: float):
+        keys = entries["key"].to_numpy().view(np.uint64)
+        self._terms = SortedHashTable(keys, entries["term"].to_numpy(), np.nan)
+        self._cells = cells
+        self._defaults = (unknown_chance, 0, 0, 1, 1)
+
+    def __len__(self) -> int:
+        return len(self._terms)
+
+    def partial_scores(self, texts: Texts) -> list:
+        """Each text's `PARTIAL_SCORES`."""
+        first, second, third, offsets = trigrams_of(texts)
+        contexts = _joined(first, second)
+        keys = [third, _joined(second, third), _joined(contexts, third), ~second, ~contexts]
+        terms, missing = np.empty((TERMS, len(third)), np.float32), np.zeros((TERMS, len(third)), bool)
+        for term, ngrams in enumerate(keys):
+            terms[term] = self._terms[ngrams]
+            absent = np.flatnonzero(np.isnan(terms[term]))
+            terms[term, absent] = self._defaults[term]
+            missing[term, absent] = self._may_be_rare(ngrams[absent])
+
+        unsettled = missing.any(axis=0)
+        log_chances = segment_sums(np.where(unsettled, 0, _log_chances(terms)), offsets, np.float64)
+        term_offsets = offsets_of(segment_sums(unsettled, offsets) * TERMS)
+        slots = np.flatnonzero(missing[:, unsettled].T)
+        wanted = np.stack([ngrams[unsettled] for ngrams in keys], axis=1).ravel()[slots]
+        slot_offsets = np.searchsorted(slots, term_offsets)
+        return [
+            np.diff(offsets),
+            log_chances,
+            pa.LargeListArray.from_arrays(term_offsets, terms[:, unsettled].T.ravel()),
+            pa.LargeListArray.from_arrays(slot_offsets, wanted.view(np.int64)),
+            pa.LargeListArray.from_arrays(slot_offsets, slots - np.repeat(term_offsets[:-1], np.diff(slot_offsets))),
+        ]
+
+    def _may_be_rare(self, keys: np.ndarray) -> np.ndarray:
+        bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> shift & 63) for shift in BIT_CHOICES))
+        return self._cells[(keys >> 32 & len(self._cells) - 1).view(np.int64)] & bits == bits
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Each order's own share of probability per n-gram, and the weight that a context leaves to the order below."""
+    """Under each n-gram's `key`, its own share of probability; under the inverted key, its back-off weight.
+
+    `rare_uses` is about how often the corpus needs the `rare` entries.
+    """
 
-    unigrams: np.ndarray
-    bigrams: SortedHashTable
-    bigram_backoffs: SortedHashTable
-    trigrams: SortedHashTable
-    trigram_backoffs: SortedHashTable
+    common: CommonEntries
+    rare: DataFrame
+    rare_uses: int
 
-    def probabilities(self, trigrams: np.ndarray) -> np.ndarray:
-        """The chance of each trigram's last word after its first two."""
-        bigrams, contexts = trigrams & PAIR_IDS - 1, trigrams >> WORD_BITS
-        chance = self.unigrams[trigrams & WORD_IDS - 1].astype(np.float64)
-        chance = self.bigrams[_hashed(bigrams)] + self.bigram_backoffs[_hashed(bigrams >> WORD_BITS)] * chance
-        return self.trigrams[_hashed(trigrams)] + self.trigram_backoffs[_hashed(contexts)] * chance
+    def perplexities(self, documents: DataFrame, measure: Callable[[Column], Column] | None = None) -> DataFrame:
+        """The rows with each `text` replaced by its `perplexity` per token, counting its end as one.
 
-    def perplexities(self, texts: Texts) -> np.ndarray:
-        """Each text's perplexity per token, counting its end as one."""
-        trigrams, offsets = trigrams_of(texts)
-        return np.exp(-segment_sums(np.log(self.probabilities(trigrams)), offsets, np.float64) / np.diff(offsets))
+        A `measure` gives the `common` entries' partial scores together with fields of its own, which become columns.
+        """
+        measure = measure or text_function(self.common.partial_scores, PARTIAL_SCORES)
 
+        def measured(rows: DataFrame) -> DataFrame:
+            return with_fields(rows, measure(whole_text())).drop("text")
 
-def trigrams_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """For each word and each end of a text, its id below those of the two before it; and the texts' offsets."""
+        passes = min(math.ceil(self.rare_uses / PASS_LOOKUPS), MAX_PASSES)
+        parts = (documents.where(F.pmod(F.xxhash64("text"), passes) == part) for part in range(passes))
+        scored = _united([self._settled(measured(part)) for part in parts]) if passes else measured(documents)
+        scored = scored.withColumn("perplexity", F.exp(-F.col("log_chance") / F.col("tokens")))
+        return scored.drop("tokens", "log_chance", "terms", "wanted", "slots")
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """Fetch the entries that the rows want, and add their unsettled tokens to `log_chance`."""
+        owner, found = spare_name(), spare_name()
+        with short_lived_tables(rows.sparkSession) as stored:
+            rows = stored(rows.withColumn(owner, F.monotonically_increasing_id()))
+            wanted = rows.select(owner, F.inline(F.arrays_zip("wanted", "slots"))).toDF(owner, "key", "slot")
+            fetched = F.collect_list(F.struct("slot", "term")).alias(found)
+            rows = rows.join(wanted.join(self.rare, "key").groupBy(owner).agg(fetched), owner, "left")
+            log_chance = F.col("log_chance") + F.arrow_udf(_unsettled_log_chances, "double")("terms", found)
+            return written(rows.withColumn("log_chance", log_chance).drop(owner, found, "terms", "wanted", "slots"))
+
+
+def trigrams_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and each end of a text, the hashes of the two before it and its own; and the texts' offsets."""
     words = texts.lower_ascii().words()
-    ids = np.maximum(words.hashes >> 64 - WORD_BITS, BOUNDARY + 1).view(np.int64)
-    third = np.insert(ids, words.offsets[1:], BOUNDARY)
+    third = np.insert(mix(np.maximum(words.hashes >> 64 - WORD_BITS, 1)), words.offsets[1:], BOUNDARY)
     second = np.roll(third, 1)
     first = np.where(second == BOUNDARY, BOUNDARY, np.roll(second, 1))
-    return (first << WORD_BITS | second) << WORD_BITS | third, words.offsets + np.arange(len(texts) + 1)
+    return first, second, third, words.offsets + np.arange(len(texts) + 1)
 
 
-def train_kneser_ney(documents: DataFrame, min_share: float = 2e-7, min_count: int = 5) -> KneserNeyModel:
-    """Count all texts. An n-gram gets its own entry if it occurs `min_count` times and in `min_share` of all places.
+def train_kneser_ney(documents: DataFrame, min_count: int = 5) -> KneserNeyModel:
+    """Count all texts. Every word gets an entry, and so does every bigram and trigram that occurs `min_count` times.
 
-    So no order has more than `1 / min_share` entries. Without documents, all ids are equally likely.
+    Without documents, all ids are equally likely.
     """
     texts = documents.select(whole_text().alias("text"))
-    words = text_function(lambda run: [np.diff(run.word_bounds()[-1])], "words long")(F.col("text"))["words"]
-    text_count, tokens = texts.select(words.alias("words")).agg(F.count("*"), F.sum(F.col("words") + 1)).first()
-    shards = shard_count(documents.sparkSession, tokens or 0)
-    min_count = max(min_count, math.ceil(min_share * (tokens or 0)))
-
-    counted = map_batches(texts, partial(_count_trigrams, shards), BUNDLES)
-    reported = map_shards(counted, shards, partial(_shard_statistics, shards, min_count), BUNDLES)
-    summed = map_shards(reported, shards, lambda *columns: [sum_by_key(*columns)], "key long, total long").toArrow()
-    keys, totals = sum_by_key(*(column.to_numpy() for column in summed.columns))
-    kinds, keys = np.divmod(keys, 1 << KIND_SHIFT)
-    return _estimate([(keys[kinds == kind], totals[kinds == kind]) for kind in STATISTICS], text_count)
-
-
-def _count_trigrams(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """A task's counts, sent to shards by the last two words, so that all that precede a bigram come together."""
-
-    def suffix_first(texts: Texts) -> list[np.ndarray]:
-        trigrams, _ = trigrams_of(texts)
-        return [(trigrams * SCATTER & PAIR_IDS - 1) << WORD_BITS | trigrams >> 2 * WORD_BITS]
-
-    for pool in pooled((suffix_first(texts) for _, texts in text_runs(batches)), SENT_ENTRIES):
-        keys, counts = count_keys(pool.pop())
-        suffixes = keys >> WORD_BITS
-        keys &= WORD_IDS - 1
-        yield bundled(shards, (suffixes * shards >> 2 * WORD_BITS).astype(np.int32), suffixes, keys, counts)
-
-
-def _shard_statistics(
-    shards: int, min_count: int, suffixes: np.ndarray, firsts: np.ndarray, counts: np.ndarray
-) -> Iterator[list]:
-    keys, counts = sum_by_key(suffixes << WORD_BITS | firsts, counts)
-    runs = run_offsets(keys >> WORD_BITS)
-    bigrams, preceders, bigram_counts = _suffix(keys[runs[:-1]]), np.diff(runs), segment_sums(counts, runs)
-    common, frequent = bigram_counts >= min_count, keys[counts >= min_count]
-    statistics = {
-        PRECEDERS: count_keys(bigrams & WORD_IDS - 1),
-        SURROUNDINGS: sum_by_key(bigrams >> WORD_BITS, preceders),
-        BIGRAM_COUNT: (bigrams[common], bigram_counts[common]),
-        BIGRAM_PRECEDERS: (bigrams[common], preceders[common]),
-        TRIGRAM_COUNT: ((frequent & WORD_IDS - 1) * PAIR_IDS | _suffix(frequent), counts[counts >= min_count]),
-        BIGRAM_SPECTRUM: _spectrum(preceders),
-        TRIGRAM_SPECTRUM: _spectrum(counts),
-    }
-    keys = np.concatenate([kind << KIND_SHIFT | keys for kind, (keys, _) in statistics.items()])
-    totals = np.concatenate([totals for _, totals in statistics.values()])
-    # Neighbouring keys travel together, which keeps their differences small.
-    yield bundled(shards, _hashed(keys >> 6) % shards, keys, totals)
-
-
-def _estimate(statistics: list[Statistic], text_count: int) -> KneserNeyModel:
-    words, preceders = statistics[PRECEDERS]
-    unigrams = np.zeros(WORD_IDS)
-    unigrams[words] = _discounted(preceders, _spectrum(preceders)) / max(preceders.sum(), 1)
-    unigrams += (1 - unigrams.sum()) / WORD_IDS
-
-    bigrams, preceders = statistics[BIGRAM_PRECEDERS]
-    totals = _totals_of(statistics[SURROUNDINGS], bigrams >> WORD_BITS)
-    second_order = _order_tables(bigrams, _discounted(preceders, statistics[BIGRAM_SPECTRUM]) / totals)
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    passes = min(math.ceil(size / PASS_BYTES), MAX_PASSES)
+    tasks = max(math.ceil(size / passes / TASK_BYTES), task_count(documents.sparkSession))
+    with short_lived_tables(documents.sparkSession) as stored:
+        statistics = _united([stored(_counted(texts, part, passes, tasks, min_count)) for part in range(passes)])
+        return _split(*_estimate(statistics, stored(_word_statistics(statistics))))
+
+
+def _united(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.union(right), parts)
+
+
+def _counted(texts: DataFrame, part: int, parts: int, tasks: int, min_count: int) -> DataFrame:
+    """The `STATISTICS` of one part of the bigrams. Sorting brings together all trigrams that end in one."""
+    trigrams = map_batches(texts, partial(_count_trigrams, part, parts), "first long, second long, third long, n long")
+    bigram = F.xxhash64("second", "third")
+    ordered = trigrams.repartition(tasks, bigram).withColumn("bigram", bigram).sortWithinPartitions("bigram")
+    reported = map_batches(ordered.drop("bigram"), partial(_statistics, min_count), STATISTICS)
+    sums = (F.sum(name).alias(name) for name in ("count", "weight"))
+    return reported.groupBy("kind", "key", "context").agg(*sums)
+
+
+def _count_trigrams(part: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def in_part(texts: Texts) -> list[np.ndarray]:
+        first, second, third, _ = trigrams_of(texts)
+        chosen = np.flatnonzero((second * GOLDEN + third >> 32) * parts >> 32 == part)
+        return [first[chosen], second[chosen], third[chosen], np.ones(len(chosen), np.uint64)]
+
+    for pool in pooled((in_part(texts) for _, texts in text_runs(batches)), POOLED_TRIGRAMS):
+        yield [column.view(np.int64) for column in _summed(*pool)]
+
+
+def _summed(first: np.ndarray, second: np.ndarray, third: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    places, _, counts = _grouped(_joined(_joined(first, second), third), counts)
+    return [first[places], second[places], third[places], counts]
+
+
+def _grouped(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct key: one of its places, how many it has, and the sum of their counts."""
+    order = np.argsort(keys)
+    runs = run_offsets(keys[order])
+    return order[runs[:-1]], np.diff(runs), segment_sums(counts[order], runs, np.uint64)
+
+
+def _whole_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Sum trigrams that arrive in order of their last two words, in pools that never divide such a bigram."""
+    held = [np.empty(0, np.uint64)] * 4
+    arrived = ([column.to_numpy().view(np.uint64) for column in batch.columns] for batch in batches if len(batch))
+    for pool in pooled(arrived, POOLED_TRIGRAMS):
+        columns = _summed(*map(np.concatenate, zip(held, pool)))
+        last = (columns[1] == pool[1][-1]) & (columns[2] == pool[2][-1])
+        held = [column[last] for column in columns]
+        yield [column[~last] for column in columns]
+    yield held
+
+
+def _statistics(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def rows(kind: int, keys: np.ndarray, *others: np.ndarray | int) -> list:
+        return [np.broadcast_to(column, len(keys)).astype(np.int64) for column in (kind, keys, *others)]
+
+    for first, second, third, counts in _whole_bigrams(batches):
+        frequent = counts >= min_count
+        contexts = _joined(first[frequent], second[frequent])
+        yield rows(TRIGRAM, _joined(contexts, third[frequent]), contexts, counts[frequent], counts[frequent])
+
+        bigrams = _joined(second, third)
+        places, preceders, bigram_counts = _grouped(bigrams, counts)
+        common = bigram_counts >= min_count
+        yield rows(BIGRAM, bigrams[places[common]], second[places[common]], bigram_counts[common], preceders[common])
+
+        ends, word_preceders, word_counts = _grouped(third[places], bigram_counts)
+        yield rows(WORD, third[places[ends]], 0, word_counts, word_preceders)
+        middles, surroundings = sum_by_key(second[places], preceders)
+        yield rows(SURROUNDINGS, middles, 0, 0, surroundings)
+
+        for kind, weights in ((BIGRAM_SPECTRUM, preceders), (TRIGRAM_SPECTRUM, counts)):
+            small, having = count_keys(weights[weights <= 4])
+            yield rows(kind, small, 0, 0, having)
+
+
+def _word_statistics(statistics: DataFrame) -> DataFrame:
+    """Each word's `count` and `weight`, and the `total` weight of the bigrams that begin with it."""
+    words = statistics.where(F.col("kind").isin(WORD, SURROUNDINGS)).groupBy("key")
+    own, around = (F.sum(F.when(F.col("kind") == kind, F.col("weight"))) for kind in (WORD, SURROUNDINGS))
+    return words.agg(F.sum("count").alias("count"), own.alias("weight"), around.alias("total"))
+
+
+def _estimate(statistics: DataFrame, words: DataFrame) -> tuple[DataFrame, float]:
+    """The model's entries, each with its `count`, and the chance that the lowest order gives an unknown word."""
+    kind, key, weight = F.col("kind"), F.col("key"), F.col("weight")
+    classes = words.groupBy(F.least(weight, F.lit(5))).agg(F.count("*"), F.sum(weight)).collect()
+    discounts = _discounts({small: having for small, having, _ in classes})
+    bigram_types = sum(total for _, _, total in classes)
+    freed = sum(discounts[min(small, 3) - 1] * having / bigram_types for small, having, _ in classes) or 1.0
+    unknown_chance = freed / WORD_IDS
+    word_share = _discounted(discounts) / max(bigram_types, 1) + unknown_chance
+
+    spectra = statistics.where(kind >= BIGRAM_SPECTRUM).groupBy("kind", "key").sum("weight").collect()
+    second_order, third_order = (
+        _discounted(_discounts({small: having for of, small, having in spectra if of == wanted}))
+        for wanted in (BIGRAM_SPECTRUM, TRIGRAM_SPECTRUM)
+    )
 
     # Two words are a context as often as they are a bigram, and the two boundaries are one once per text.
-    trigrams, counts = statistics[TRIGRAM_COUNT]
-    contexts = trigrams >> WORD_BITS
-    totals = np.where(contexts == BOUNDARY, text_count, _totals_of(statistics[BIGRAM_COUNT], contexts))
-    third_order = _order_tables(trigrams, _discounted(counts, statistics[TRIGRAM_SPECTRUM]) / totals)
-    return KneserNeyModel(unigrams.astype(np.float32), *second_order, *third_order)
-
-
-def _order_tables(sorted_ngrams: np.ndarray, shares: np.ndarray) -> tuple[SortedHashTable, SortedHashTable]:
-    contexts = sorted_ngrams >> WORD_BITS
-    runs = run_offsets(contexts)
-    backoffs = 1 - segment_sums(shares, runs, np.float64)
-    return (
-        SortedHashTable(_hashed(sorted_ngrams), shares.astype(np.float32), 0),
-        SortedHashTable(_hashed(contexts[runs[:-1]]), backoffs.astype(np.float32), 1),
+    start = _joined(np.array([BOUNDARY]), np.array([BOUNDARY])).view(np.int64).item()
+    totals = (
+        words.select(key.alias("context"), "total")
+        .union(statistics.where((kind == BIGRAM) & (key != start)).select("key", "count"))
+        .union(words.where(key == int(BOUNDARY)).select(F.lit(start), "count"))
     )
-
-
-def _discounted(counts: np.ndarray, spectrum: Statistic) -> np.ndarray:
-    _, having = spectrum
-    discounts, steps = np.array(FALLBACK_DISCOUNTS), np.arange(1, 4)
-    if len(having) == 4:
-        estimated = steps - (steps + 1) * having[0] / (having[0] + 2 * having[1]) * having[1:] / having[:-1]
-        discounts = estimated if (estimated > 0).all() else discounts
-    return counts - discounts[np.minimum(counts, 3) - 1]
-
-
-def _spectrum(counts: np.ndarray) -> Statistic:
-    """How many n-grams have each count from 1 to 4."""
-    return count_keys(counts[counts <= 4])
-
-
-def _totals_of(statistic: Statistic, wanted: np.ndarray) -> np.ndarray:
-    keys, totals = statistic
-    return SortedHashTable(_hashed(keys), totals, 0)[_hashed(wanted)]
-
-
-def _suffix(keys: np.ndarray) -> np.ndarray:
-    return (keys >> WORD_BITS) * UNSCATTER & PAIR_IDS - 1
-
-
-def _hashed(ngrams: np.ndarray) -> np.ndarray:
-    return mix(ngrams.view(np.uint64))
+    share = F.when(kind == BIGRAM, second_order).otherwise(third_order) / F.col("total")
+    as_ngram, as_context = ("key", "count", share, F.lit(0)), (F.bitwise_not("context"), "total", -share, F.lit(1))
+    ngrams = statistics.where(kind.isin(BIGRAM, TRIGRAM)).join(totals, "context")
+    # A back-off weight is 1 less the shares of its context's n-grams.
+    parts = ngrams.select(F.stack(F.lit(2), *as_ngram, *as_context)).toDF("key", "count", "share", "base")
+    higher = parts.groupBy("key").agg(F.max("count"), F.max("base") + F.sum("share"))
+    entries = words.select("key", "count", word_share.alias("term")).union(higher)
+    entries = entries.withColumn("term", F.col("term").cast("float"))
+    return written(entries), unknown_chance
+
+
+def _split(entries: DataFrame, unknown_chance: float) -> KneserNeyModel:
+    """Collect as many of the most frequent entries as may travel with the tasks, and a filter of the rest."""
+    histogram = entries.groupBy("count").agg(F.count("*").alias("n")).toArrow().sort_by([("count", "descending")])
+    counts, having = (column.to_numpy() for column in histogram.columns)
+    beyond = np.cumsum(having) > MAX_BROADCAST_ENTRIES
+    is_rare = F.col("count") <= int(counts[beyond].max(initial=0))
+    rare = entries.where(is_rare).drop("count")
+
+    cells = np.zeros(1 << min(int(having[beyond].sum() // 2).bit_length(), MAX_CELL_BITS), np.uint64)
+    if beyond.any():
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in BIT_CHOICES)
+        filled = rare.groupBy(F.shiftright("key", 32).bitwiseAND(len(cells) - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
+        cells[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
+    common = CommonEntries(entries.where(~is_rare).drop("count").toArrow(), cells, unknown_chance)
+    return KneserNeyModel(common, rare, int(counts[beyond] @ having[beyond]))
+
+
+def _discounts(spectrum: dict[int, int]) -> Sequence[float]:
+    """The discounts of weights 1, 2 and more, from how many n-grams have each weight from 1 to 4."""
+    having, steps = np.array([spectrum.get(weight, 0) for weight in range(1, 5)]), np.arange(1, 4)
+    if not having.all():
+        return FALLBACK_DISCOUNTS
+    estimated = steps - (steps + 1) * having[0] / (having[0] + 2 * having[1]) * having[1:] / having[:-1]
+    return estimated.tolist() if (estimated > 0).all() else FALLBACK_DISCOUNTS
+
+
+def _discounted(discounts: Sequence[float]) -> Column:
+    weight = F.col("weight")
+    return weight - F.when(weight == 1, discounts[0]).when(weight == 2, discounts[1]).otherwise(discounts[2])
+
+
+def _log_chances(terms: np.ndarray) -> np.ndarray:
+    word, bigram, trigram, bigram_backoff, trigram_backoff = terms.astype(np.float64)
+    return np.log(trigram + trigram_backoff * (bigram + bigram_backoff * word))
+
+
+def _unsettled_log_chances(terms: pa.Array, found: pa.Array) -> pa.Array:
+    offsets = offsets_of(terms.value_lengths().to_numpy())
+    values, fetched = terms.flatten().to_numpy().copy(), found.flatten()
+    starts = np.repeat(offsets[:-1], found.value_lengths().fill_null(0).to_numpy())
+    values[starts + fetched.field("slot").to_numpy()] = fetched.field("term").to_numpy()
+    return pa.array(segment_sums(_log_chances(values.reshape(-1, TERMS).T), offsets // TERMS, np.float64))
+
+
+def _joined(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of the n-grams that continue these contexts with these words."""
+    return mix(contexts * GOLDEN + words)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import GOLDEN, SortedHashTable, count_keys, hash_windows, owners_of, segment_sums
-from wickline.llm.kneser_ney import KneserNeyModel, train_kneser_ney
-from wickline.llm.texts import Texts, Words, text_function, whole_text, with_fields
+from wickline.llm.kneser_ney import PARTIAL_SCORES, KneserNeyModel, train_kneser_ney
+from wickline.llm.texts import Texts, Words, text_function
 from wickline.operators.joins import broadcast_if_small
 from wickline.session import written
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, perplexity double"
+COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 # Bands are found on a grid of this many steps per power of ten, so a language's histogram stays small.
 STEPS_PER_DECADE = 1_000
@@ -37,7 +37,7 @@ class QualityRules:
 def judge_quality(
     documents: DataFrame, rules: QualityRules = QualityRules(), model: KneserNeyModel | None = None
 ) -> DataFrame:
-    """For every row: `doc_id`, `lang`, the `MEASURES`, `base_failed`, the edges of its band and whether it is `kept`.
+    """For every row: `doc_id`, `lang`, the `COUNTS`, `perplexity`, `base_failed`, its band's edges and `kept`.
 
     `base_failed` marks too few words, or too many in 3-word windows that recur. The bands come from all other
     documents, and the model from all documents unless one is given. A null or empty text has no words and fails.
@@ -45,10 +45,12 @@ def judge_quality(
     columns are ignored.
     """
     model = model or train_kneser_ney(documents)
-    measure = text_function(lambda texts: [*_counts(texts), model.perplexities(texts)], MEASURES)
+    common = model.common
+    fields = f"{COUNTS}, {PARTIAL_SCORES}"
+    measure = text_function(lambda texts: [*_counts(texts), *common.partial_scores(texts)], fields)
     too_short = F.col("n_words") < rules.min_words
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = with_fields(documents.select("doc_id", "lang", "text"), measure(whole_text())).drop("text")
+    measured = model.perplexities(documents.select("doc_id", "lang", "text"), measure)
     measured = written(measured.withColumn("base_failed", too_short | too_repetitive))
 
     level = F.round(F.log10("perplexity") * STEPS_PER_DECADE)

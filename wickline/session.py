@@ -5,7 +5,7 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -103,9 +104,22 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which such a loop multiplies until planning stalls. A table has
     its true size.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written_to(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a block its own `written`, whose tables lie in a new folder that is removed when the block ends.
+
+    Within the block, Spark also frees each action's shuffles as soon as the action is done.
+    """
+    folder = scratch_folder(spark, "block")
+    try:
+        with session_setting(spark, FREE_SHUFFLES_SETTING, "true"):
+            yield lambda rows: _written_to(f"{folder}/{uuid.uuid4().hex}", rows)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -124,5 +138,10 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def _written_to(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
