@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
 from wickline.llm import jobs, kneser_ney
 from wickline.llm.definitions import WORD_STATISTICS_SQL
-from wickline.llm.kneser_ney import WORD_IDS, KneserNeyModel, train_kneser_ney
+from wickline.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from wickline.llm.quality_rules import QualityRules, judge_quality
 from wickline.llm.texts import Texts
 
@@ -40,7 +40,7 @@ def textbook_perplexities(corpus: list[str], texts: list[str]) -> list[float]:
 
     def chance(ngram):
         if not ngram:
-            return 1 / WORD_IDS
+            return 1 / (len(counts[1]) + 1)
         seen, count, discount = followers[ngram[:-1]], counts[len(ngram)][ngram], discounts[len(ngram)]
         if not seen:
             return chance(ngram[1:])
@@ -78,8 +78,7 @@ def test_pruned_model_still_sums_to_one(spark, monkeypatch):
     for context in ("", "w1", "w1 w1", "w1 w2", "w2 unknown"):
         tokens, *_ = model.common.partial_scores(Texts.of(pa.array([f"{context} {word}" for word in endings])))
         after_context = np.cumsum(tokens) - tokens + len(context.split())
-        chances = np.exp(seen[-1][after_context])
-        assert chances.sum() + chances[1] * (WORD_IDS - len(endings)) == pytest.approx(1, abs=1e-5)
+        assert np.exp(seen[-1][after_context]).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
@@ -90,6 +89,17 @@ def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
     assert 5 * known < shuffled
 
 
+def test_words_whose_hashes_begin_alike_stay_apart(spark):
+    words = [f"w{n}" for n in range(5_000)]
+    alike = defaultdict(list)
+    for word, leading_bits in zip(words, Texts.of(pa.array(words)).words().hashes >> 44):
+        alike[leading_bits].append(word)
+    known, unknown = max(alike.values(), key=len)[:2]
+    model = train_kneser_ney(documents(spark, [(n, known) for n in range(5)]))
+    of_known, of_unknown, of_other = perplexities(spark, model, [known, unknown, "other"])
+    assert of_known < of_unknown == of_other
+
+
 def test_a_bigram_is_not_divided_between_pools(monkeypatch):
     monkeypatch.setattr(kneser_ney, "POOLED_TRIGRAMS", 2)
     table = pa.table({"first": [7, 8, 7, 9, 7], "second": [2] * 5, "third": [3, 3, 3, 3, 4], "n": [1] * 5})

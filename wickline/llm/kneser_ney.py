@@ -1,6 +1,6 @@
 """A trigram model with interpolated, modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Words are lower-cased and hashed to a fixed number of ids. Every trigram of every text is counted, and the
+Lower-cased words and their n-grams are keyed by 64-bit hashes. Every trigram of every text is counted, and the
 discounts, totals and continuation counts come from all of them. N-grams under a fixed count then hand their
 probability to their context's back-off weight, which keeps a text from being judged by n-grams that only it contains.
 
@@ -31,9 +31,6 @@ from wickline.llm.arrays import (
 from wickline.llm.texts import Texts, map_batches, pooled, spare_name, text_function, text_runs, whole_text, with_fields
 from wickline.session import short_lived_tables, task_count, written
 
-WORD_BITS = 20
-WORD_IDS = 1 << WORD_BITS
-
 # The word that stands twice before a text and once after it.
 BOUNDARY = np.uint64(1)
 
@@ -151,7 +148,7 @@ class KneserNeyModel:
 def trigrams_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each word and each end of a text, the hashes of the two before it and its own; and the texts' offsets."""
     words = texts.lower_ascii().words()
-    third = np.insert(mix(np.maximum(words.hashes >> 64 - WORD_BITS, 1)), words.offsets[1:], BOUNDARY)
+    third = np.insert(words.hashes, words.offsets[1:], BOUNDARY)
     second = np.roll(third, 1)
     first = np.where(second == BOUNDARY, BOUNDARY, np.roll(second, 1))
     return first, second, third, words.offsets + np.arange(len(texts) + 1)
@@ -160,7 +157,7 @@ def trigrams_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def train_kneser_ney(documents: DataFrame, min_count: int = 5) -> KneserNeyModel:
     """Count all texts. Every word gets an entry, and so does every bigram and trigram that occurs `min_count` times.
 
-    Without documents, all ids are equally likely.
+    All words that were never seen count as one more word.
     """
     texts = documents.select(whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
@@ -257,7 +254,7 @@ def _estimate(statistics: DataFrame, words: DataFrame) -> tuple[DataFrame, float
     discounts = _discounts({small: having for small, having, _ in classes})
     bigram_types = sum(total for _, _, total in classes)
     freed = sum(discounts[min(small, 3) - 1] * having / bigram_types for small, having, _ in classes) or 1.0
-    unknown_chance = freed / WORD_IDS
+    unknown_chance = freed / (sum(having for _, having, _ in classes) + 1)
     word_share = _discounted(discounts) / max(bigram_types, 1) + unknown_chance
 
     spectra = statistics.where(kind >= BIGRAM_SPECTRUM).groupBy("kind", "key").sum("weight").collect()
