@@ -47,6 +47,22 @@ def test_random_strings_are_novel_only_in_sensitive_contexts(spark, alphabet):
     assert novel == {n for n in range(80) if n % 4 != 3}
 
 
+def test_keys_in_blocks_after_prefixes_and_in_url_paths_are_masked(spark):
+    key, base64 = made_up_key(1), string.ascii_letters + string.digits + "+/"
+    lines = [*(made_up_key(seed, 64, base64) for seed in range(24)), "//" + made_up_key(24, 62), "Qx7Zp0w="]
+    block = "-----BEGIN RSA PRIVATE KEY-----\n" + "{}\n" * len(lines) + "-----END RSA PRIVATE KEY-----"
+    headers = "-----\nProc-Type: 4,ENCRYPTED\nComment: made up for this test only\n\n"
+    cases = [(form, lines) for form in (block, block.replace("\n", "\r\n  "), block.replace("-----\n", headers))]
+    forms = ["secret_{}", "see my-token-{}.", "https://example.com/token/{}/show", "http://example.com:80/apikey/{}"]
+    cases += [(form, [key]) for form in forms]
+    cases += [(text, []) for text in (f"https://example.com/figure/{key}", "token_YOUR_ACCESS_TOKEN_GOES_HERE")]
+    rows = [(n, form.format(*values)) for n, (form, values) in enumerate(cases)]
+    rows.append((len(rows), rows[0][1].replace("\n", "\\n")))
+    *masked, escaped = (row.text for row in sorted(redact_secrets(documents(spark, rows)).collect()))
+    assert masked == [form.replace("{}", "[SECRET]") for form, _ in cases]
+    assert not any(line in escaped for line in lines)
+
+
 def test_names_and_placeholders_are_not_novel(spark):
     texts = [
         "auth(DefaultAuthenticationProviderFactory)",

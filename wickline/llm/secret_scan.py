@@ -5,7 +5,9 @@ compressor that has seen both stores it in a few bytes. A generated key has no s
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +29,22 @@ KINDS = [*SHAPES, "novel"]
 # What makes a context sensitive: a word for credentials, or the user part of a URL.
 SENSITIVE = r"(?i:passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie|://\w+:)"
 CANDIDATE = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}"
+MIN_CANDIDATE_CHARS = 16
 SENSITIVE_REACH = 40
 CONTEXT_CHARS = 1_000
 MIN_NOVELTY = 0.85
 
+# A sensitive word within a candidate: in a short name that a separator ends, or at the very start.
+INNER_MARKER = rf"(?<![A-Za-z0-9+])[A-Za-z]{{0,16}}{SENSITIVE}(?:[a-z]{{0,10}}|[A-Z]{{0,10}})\d?[_./-]+|^{SENSITIVE}"
+
+# The header fields that stand between the opening line of a key block and its key.
+KEY_HEADERS = r"PRIVATE KEY(?: BLOCK)?-----(?:\s+[\w-]+: .*)+"
+
+# What parts the lines of a block: a line break, real or escaped, with any indentation and quoting. The letter of an
+# escaped one is read as part of the next line. A block's last line may be too short to be a candidate.
+LINE_GAP = r"""(?:[ \t\r"',+]|\\[rn]?)*(?:\n[ \t"'#>*]*|\\)"""
+LAST_LINE = rf"{LINE_GAP}([A-Za-z0-9+/]{{1,15}}={{0,2}}){LINE_GAP}n?(?:-----END|=[A-Za-z0-9+/]{{4}})"
+
 # What a character of the plainest random string, one of hex digits, takes to store.
 LEAST_RANDOM_BYTES = 0.5
 
@@ -77,7 +91,8 @@ def find_secrets(documents: DataFrame, words: Sequence[str] = (), min_novelty: f
     """Add `secrets`: each text's findings, ordered by start and then by kind as in `KINDS`.
 
     Kinds may overlap. A `novel` one is a string of 16 or more characters, shortly after a sensitive word, that adds
-    to its compressed surroundings at least `min_novelty` times what a random string of its characters would.
+    to its compressed surroundings at least `min_novelty` times what a random string of its characters would. The word
+    may be a prefix of the string or lie in the same URL, and it reaches over all adjoining lines of such strings.
     `words` extends the dictionary that primes the compressor. A null or empty text has no findings. Each row is
     scanned alone and whole, and other columns pass through unless the result replaces one.
     """
@@ -127,16 +142,32 @@ class Scanner:
             yield place, text, sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def _novel_spans(self, text: str) -> Iterator[Span]:
-        sensitive = re.compile(SENSITIVE, re.ASCII)
-        for match in re.finditer(CANDIDATE, text):
-            start, end = match.span()
-            # What begins with two slashes is the rest of a URL.
-            if not match[0].startswith("//") and sensitive.search(text, max(start - SENSITIVE_REACH, 0), start):
-                around = text[end : end + CONTEXT_CHARS] + text[max(start - CONTEXT_CHARS, 0) : start]
-                # A secret that is written twice must not vouch for itself.
-                novelty = self._novelty(match[0], around.replace(match[0], ""))
-                if novelty >= self._min_novelty:
-                    yield Span("novel", start, end, start, novelty)
+        markers = (match for pattern in (SENSITIVE, KEY_HEADERS) for match in re.finditer(pattern, text, re.ASCII))
+        marker_ends = sorted(match.end() for match in markers)
+        line_gap, last_line = re.compile(LINE_GAP), re.compile(LAST_LINE)
+        sensitive_end = None
+        for start, end in _candidates(text):
+            before = bisect_right(marker_ends, start)
+            is_near = before > 0 and start - marker_ends[before - 1] <= SENSITIVE_REACH
+            adjoins = sensitive_end is not None and line_gap.fullmatch(text, sensitive_end, start)
+            starts = [start] if is_near or adjoins else []
+            starts += [start + marker.end() for marker in re.finditer(INNER_MARKER, text[start:end], re.ASCII)]
+            sensitive_end = end if starts else None
+            # Each further marker opens a piece of its own, which keeps the work linear in a long run of names.
+            pieces = dict.fromkeys([*((first, end) for first in starts[:2]), *pairwise([*starts, end])])
+            if span := next(filter(None, (self._novel_span(text, *piece) for piece in pieces)), None):
+                yield span
+                if rest := last_line.match(text, end):
+                    yield Span("novel", *rest.span(1), rest.start(1), span.novelty)
+
+    def _novel_span(self, text: str, start: int, end: int) -> Span | None:
+        candidate = text[start:end]
+        if len(candidate) < MIN_CANDIDATE_CHARS:
+            return None
+        around = text[end : end + CONTEXT_CHARS] + text[max(start - CONTEXT_CHARS, 0) : start]
+        # A secret that is written twice must not vouch for itself.
+        novelty = self._novelty(candidate, around.replace(candidate, ""))
+        return Span("novel", start, end, start, novelty) if novelty >= self._min_novelty else None
 
     def _novelty(self, candidate: str, around: str) -> float:
         """The bytes that a string adds, over those that it adds backwards, where nothing in it is known."""
@@ -150,6 +181,16 @@ class Scanner:
         return len(self._compressor.compress(LEAD_IN + _unstyled(text)))
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """The bounds of the strings that could be keys. After a URL's host, each segment of the path is one."""
+    for match in re.finditer(CANDIDATE, text):
+        if match[0].startswith("//") and (text.endswith(":", 0, match.start()) or "." in match[0]):
+            for segment in re.finditer(rf"(?<=/)[^/]{{{MIN_CANDIDATE_CHARS},}}", match[0][2:]):
+                yield match.start() + 2 + segment.start(), match.start() + 2 + segment.end()
+        else:
+            yield match.span()
+
+
 def _unstyled(text: str) -> bytes:
     """The text without what sets naming styles apart, so that `ACCESS_TOKEN` repeats `accessToken`."""
     return text.encode().lower().translate(None, b"_-")
