@@ -7,10 +7,15 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.builders import MONDAY, files_under, frame, hourly_bars, values
+from tests.comparison import assert_same_rows
+from wickline.files import Files
 from wickline.schemas import HISTORY_PAGES, LAKE_ROWS
+from wickline.session import session_setting
 from wickline.settings import DAY_MS, HOUR_MS
+from wickline.sources import lake_files
 from wickline.sources.history import joined_history
 from wickline.sources.lake import filed_bars, in_time_order, load_instruments, scan_lake
 from wickline.sources.lake_files import FolderPatterns
@@ -116,6 +121,33 @@ def test_history_joins_a_foreign_lake_once_and_leaves_its_files(spark, foreign_l
     assert all(path.read_bytes() == content for path, content in before.items())
 
 
+@pytest.fixture
+def opened_on_driver(monkeypatch) -> list[str]:
+    opened, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+    return opened
+
+
+def test_many_small_files_load_alike_without_the_driver(spark, foreign_lake, monkeypatch, opened_on_driver):
+    expected = scan_lake(spark, foreign_lake).toArrow()
+    opened_on_driver.clear()
+    monkeypatch.setattr(lake_files, "FEW_FILES", 0)
+    assert_same_rows(scan_lake(spark, foreign_lake).toArrow(), expected)
+    assert not any(foreign_lake in path for path in opened_on_driver)
+
+
+def test_history_is_stored_alike_on_any_file_system(spark, tmp_path, monkeypatch):
+    pages = frame(spark, HISTORY_PAGES, [page(1, "AÑO Ω/*", hourly_bars([1.0, 2.0] * 20)) | {"since_ms": 0}])
+    history, mounted, other = joined_history(pages, MONDAY + 2 * DAY_MS).bars, tmp_path / "a b", tmp_path / "other"
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        add_history(history, str(mounted))
+    monkeypatch.setattr(Files, "is_mounted", lambda _: False)
+    add_history(history, str(other))
+    days = [sorted(path.parent.relative_to(root) for path in files_under(root)) for root in (mounted, other)]
+    assert days[0] == days[1] and len(days[0]) == 2
+    assert_same_rows(*(scan_lake(spark, str(root)).drop("file_path").toArrow() for root in (mounted, other)))
+
+
 def test_pages_merge_into_their_days_and_leave_the_others(spark, tmp_path):
     lake, quarantine = BarLake(spark, str(tmp_path / "lake")), str(tmp_path / "undated")
     first = page(1, "A/B", [*hourly_bars([1.0], MONDAY - DAY_MS), None, *hourly_bars([2.0, 3.0])])

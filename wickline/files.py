@@ -30,6 +30,10 @@ class Files:
         """The absolute path, with the scheme of its file system."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def is_mounted(self) -> bool:
+        """Whether this is a local or mounted file system, which any program can use without Hadoop."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(path))

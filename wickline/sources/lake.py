@@ -6,15 +6,12 @@ kind of time, followed by any other columns that the files have.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import NumericType
 
 from wickline.files import Files
@@ -22,11 +19,9 @@ from wickline.functions.lake_paths import DAY, FOLDER_KEYS, is_data_file, path_m
 from wickline.functions.times import on_calendar, text_to_epoch_ms, utc_clock_parts, wall_clock, wall_clock_to_epoch_ms
 from wickline.operators.frames import empty, stack
 from wickline.operators.ranking import keep_greatest, number_rows
-from wickline.schemas import CANDLE_KEY, LAKE_ROWS, LONG, OHLCV, SERIES, TEXT, schema
-from wickline.session import checkpointed, send_with_tasks, session_setting, task_count
-from wickline.sources.lake_files import FileGroup, FolderPatterns, file_groups, locate
-
-send_with_tasks(__name__)
+from wickline.schemas import CANDLE_KEY, LAKE_ROWS, OHLCV, SERIES
+from wickline.session import checkpointed, session_setting, task_count
+from wickline.sources.lake_files import FileGroup, FolderPatterns, file_groups, read_files
 
 # Of the rows that a lake holds for one bar, the greatest in these columns is the one that counts.
 FILE_ORDER = ("file_path", "row_no")
@@ -45,8 +40,8 @@ def scan_lake(spark: SparkSession, root: str, patterns: FolderPatterns = FolderP
 
     `file_path` starts at the root's name. A column that is text in one file and something else in another is text.
     """
-    groups = file_groups(spark, Files(spark, root).qualified(root), patterns)
-    parts = [_as_lake_rows(_read_group(spark, group), group) for group in groups]
+    root = Files(spark, root).qualified(root)
+    parts = [_as_lake_rows(_read_group(spark, root, group), group) for group in file_groups(spark, root, patterns)]
     kinds = defaultdict(set)
     for field in (field for part in parts for field in part.schema):
         kinds[field.name].add("number" if isinstance(field.dataType, NumericType) else field.dataType)
@@ -62,14 +57,12 @@ def load_instruments(spark: SparkSession, root: str, patterns: Sequence[str]) ->
     return stack(*loads).withColumns(names | {"datetime": F.timestamp_millis(lake_time())})
 
 
-def _read_group(spark: SparkSession, group: FileGroup) -> DataFrame:
+def _read_group(spark: SparkSession, root: str, group: FileGroup) -> DataFrame:
     """The files' own columns, with nanoseconds as numbers, and each row's `_path` and `_place`."""
     plain = pa.schema(field.with_type(pa.int64()) if _in_nanoseconds(field.type) else field for field in group.schema)
     stored = from_arrow_schema(plain, prefer_timestamp_ntz=True)
-    if group.hidden:
-        placed = schema(stored, _path=TEXT, _place=LONG)
-        paths = spark.createDataFrame(pa.table({"path": group.paths})).repartition(task_count(spark))
-        return paths.mapInArrow(partial(_read_hidden_files, to_arrow_schema(placed)), placed)
+    if isinstance(group.paths, DataFrame):
+        return read_files(group.paths, root, stored)
     if plain != group.schema:
         spark.conf.set(NANOSECONDS_SETTING, "true")
     with (
@@ -81,17 +74,6 @@ def _read_group(spark: SparkSession, group: FileGroup) -> DataFrame:
     return rows.select("*", path.alias("_path"), F.col("_metadata.row_index").alias("_place"))
 
 
-def _read_hidden_files(placed: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, within = locate(path)
-        with pq.ParquetFile(within, filesystem=system, coerce_int96_timestamp_unit="us") as file:
-            done = 0
-            for rows in file.iter_batches(columns=placed.names[:-2], use_threads=False):
-                columns = [*rows.columns, pa.repeat(path, len(rows)), pa.array(np.arange(done, done + len(rows)))]
-                yield pa.record_batch(columns, placed.names).cast(placed)
-                done += len(rows)
-
-
 def _as_lake_rows(rows: DataFrame, group: FileGroup) -> DataFrame:
     found = {level: path_segment("_path", level).try_cast("int") for level in DAY if group.keyed}
     found["row_no"] = F.col("_place")

@@ -4,6 +4,7 @@ Tasks walk the folders and read the footers, through Arrow's file systems. Spark
 pattern against a decoded name, and it hides the files whose names start with `_` or `.`.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
@@ -12,13 +13,18 @@ from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wickline.functions.lake_paths import DATA_SUFFIX, FOLDER_KEYS, folder_value
-from wickline.session import send_with_tasks, task_count
+from wickline.schemas import LONG, TEXT, schema
+from wickline.session import send_with_tasks, task_count, written
 
 send_with_tasks(__name__)
 
@@ -28,7 +34,17 @@ UNREACHABLE_FOR_SPARK = r"/[_.][^/]*$|[*?\[\]{}\\:]"
 # The types that Spark reads unsigned integers as.
 SIGNED_TYPES = {"uint8": pa.int16(), "uint16": pa.int32(), "uint32": pa.int64(), "uint64": pa.decimal128(20)}
 
-FILES = "path string, schema binary, hidden boolean, keyed boolean"
+FILES = "path string, size long, schema binary, hidden boolean, keyed boolean"
+
+# Spark's Parquet scan skips columns and row groups, but its driver handles every path, and it takes longer to open a
+# small file than Arrow takes to read it. So it gets the groups of a few files, and bounded groups of large ones.
+FEW_FILES = 256
+MAX_LISTED_FILES = 20_000
+LARGE_FILE_BYTES = 1 << 20
+
+# A task that reads files whole gets about this much at most.
+TASK_FILES = 500
+TASK_BYTES = 1 << 26
 
 # Folder levels, each as its key and its pattern.
 Levels = Sequence[tuple[str, str]]
@@ -46,38 +62,81 @@ class FolderPatterns:
 
 
 class FileGroup(NamedTuple):
-    """Files with one `schema`. They are `hidden` if Spark cannot open them, and `keyed` if in `key=value` folders."""
+    """Files with one `schema`, which are `keyed` if they lie in `key=value` folders.
+
+    Their `paths` are a list if they suit Spark's Parquet scan, and otherwise a frame for `read_files`.
+    """
 
-    paths: list[str]
+    paths: list[str] | DataFrame
     schema: pa.Schema
-    hidden: bool
     keyed: bool
 
 
 def file_groups(spark: SparkSession, root: str, patterns: FolderPatterns) -> list[FileGroup]:
     """The data files in the matching day folders under a qualified `root`. No other folder is opened."""
     levels = list(zip(FOLDER_KEYS.values(), astuple(patterns)))
-    system, base = locate(root)
-    symbols = list(_matching_folders(system, base, levels[:1]))
-    if not symbols:
+    if (months := _month_folders(spark, root, levels)) is None:
         return []
-    folders = spark.createDataFrame(pa.table({"folder": symbols})).repartition(task_count(spark))
-    # Months are dealt out again, since one symbol may have most of the files.
-    months = folders.mapInArrow(partial(_descend, root, levels[1:-1]), "folder string").repartition(task_count(spark))
     files = months.mapInArrow(partial(_describe, root, levels[-1:]), FILES)
-    groups = files.toArrow().sort_by("path").group_by(["schema", "hidden", "keyed"], use_threads=False)
+    files = written(files.withColumn("group", F.xxhash64("schema", "hidden", "keyed")).hint("rebalance", "group"))
+    sizes = (F.count("*").alias("files"), F.sum("size").alias("size"), F.min("path").alias("first"))
+    groups = files.groupBy("group", "schema", "hidden", "keyed").agg(*sizes).collect()
+    listed = {group.group: [] for group in groups if _suits_spark(group)}
+    for group, path in sorted(files.where(F.col("group").isin(list(listed))).select("group", "path").collect()):
+        listed[group].append(path)
+
+    def paths(group: Row) -> list[str] | DataFrame:
+        if group.group in listed:
+            return listed[group.group]
+        tasks = math.ceil(max(group.files / TASK_FILES, group.size / TASK_BYTES))
+        return files.where(F.col("group") == group.group).select("path").repartition(min(tasks, group.files))
+
     return [
-        FileGroup(row["path_list"], pa.ipc.read_schema(pa.py_buffer(row["schema"])), row["hidden"], row["keyed"])
-        for row in groups.aggregate([("path", "list")]).to_pylist()
+        FileGroup(paths(group), pa.ipc.read_schema(pa.py_buffer(group.schema)), group.keyed)
+        for group in sorted(groups, key=lambda group: group.first)
     ]
 
 
+def read_files(paths: DataFrame, root: str, stored: StructType) -> DataFrame:
+    """The `stored` columns of the file at each `path` under a qualified `root`, and each row's `_path` and `_place`."""
+    placed = schema(stored, _path=TEXT, _place=LONG)
+    return paths.mapInArrow(partial(_read_files, root, to_arrow_schema(placed)), placed)
+
+
 def locate(qualified: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a path as Hadoop spells it, and the path within that."""
     scheme, _, rest = qualified.partition(":")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def _suits_spark(group: Row) -> bool:
+    most = MAX_LISTED_FILES if group.size >= group.files * LARGE_FILE_BYTES else FEW_FILES
+    return not group.hidden and group.files <= most
+
+
+def _month_folders(spark: SparkSession, root: str, levels: Levels) -> DataFrame | None:
+    """Each matching month's `folder`; None if no symbol matches."""
+    system, base = locate(root)
+    symbols = list(_matching_folders(system, base, levels[:1]))
+    if not symbols:
+        return None
+    folders = spark.createDataFrame(pa.table({"folder": symbols})).repartition(min(task_count(spark), len(symbols)))
+    # Months are dealt out again, since one symbol may have most of the files.
+    return folders.mapInArrow(partial(_descend, root, levels[1:-1]), "folder string").repartition(task_count(spark))
+
+
+def _read_files(root: str, placed: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (system, base), names = locate(root), placed.names
+    for path in (path for batch in batches for path in batch["path"]):
+        within = base + path.as_py().removeprefix(root)
+        with pq.ParquetFile(within, filesystem=system, coerce_int96_timestamp_unit="us") as file:
+            done = 0
+            for rows in file.iter_batches(columns=names[:-2], use_threads=False):
+                columns = [*rows.columns, pa.repeat(path, len(rows)), pa.array(np.arange(done, done + len(rows)))]
+                yield pa.RecordBatch.from_arrays(columns, schema=placed)
+                done += len(rows)
+
+
 def _entries(system: FileSystem, folder: str, kind: FileType) -> Iterator[FileInfo]:
     return (entry for entry in system.get_file_info(FileSelector(folder, allow_not_found=True)) if entry.type == kind)
 
@@ -102,6 +161,7 @@ def _describe(root: str, levels: Levels, batches: Iterator[pa.RecordBatch]) -> I
         files = [
             {
                 "path": root + entry.path.removeprefix(base),
+                "size": entry.size,
                 "schema": _stored_schema(system, entry.path).serialize().to_pybytes(),
                 "hidden": bool(re.search(UNREACHABLE_FOR_SPARK, entry.path)),
                 "keyed": day.rpartition("/")[2].startswith(f"{FOLDER_KEYS['day']}="),

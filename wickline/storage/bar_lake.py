@@ -11,7 +11,8 @@ from wickline.schemas import BAR_KEY, BAR_VALUES, CANDLE_KEY, INT, LAKE_ROWS, LO
 from wickline.session import checkpointed, task_count
 from wickline.sources.history import PAGE_ORDER, dated_bars, undated_bars
 from wickline.sources.lake import FILE_ORDER, filed_bars, lake_time
-from wickline.storage.tables import AppendOnceTable, isolated_writer
+from wickline.storage.small_files import append_by_folder
+from wickline.storage.tables import AppendOnceTable
 from wickline.storage.upsert import MAX_LISTED_FOLDERS, UpsertTable
 
 # A bar and where it came from: its place on a backfill page, or the number of copies that it replaced.
@@ -39,7 +40,7 @@ def add_history(history: DataFrame, root: str) -> None:
         added = reader.schema(rows.select(*key).schema).parquet(*(f"{root}/{name}" for name in branches))
         rows = rows.join(added, key, "left_anti")
     by_day = rows.repartition(task_count(spark), *folders).sortWithinPartitions(*folders, "id")
-    isolated_writer(by_day, "append").partitionBy(*folders).parquet(root)
+    append_by_folder(by_day, root, folders)
 
 
 class BarLake(UpsertTable):
