@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.builders import MONDAY, files_under, frame, hourly_bars, values
 from tests.comparison import assert_same_rows
@@ -148,6 +148,18 @@ def test_history_is_stored_alike_on_any_file_system(spark, tmp_path, monkeypatch
     assert_same_rows(*(scan_lake(spark, str(root)).drop("file_path").toArrow() for root in (mounted, other)))
 
 
+def test_new_days_are_written_and_summarised_by_tasks_alone(spark, tmp_path, monkeypatch, opened_on_driver):
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    lake = BarLake(spark, str(tmp_path / "lake"))
+    for day in (0, 1):
+        pages = frame(spark, HISTORY_PAGES, [page(day, "A/B", hourly_bars([1.0, 2.0], MONDAY + day * DAY_MS))])
+        lake.add_pages(pages, str(tmp_path / "undated"))
+    opened_on_driver.clear()
+    assert sorted(lake.day_summary().select("symbol", "day", "bars").collect()) == [("A/B", 1, 2), ("A/B", 2, 2)]
+    assert not opened_on_driver
+    assert_same_rows(lake.read_with_days().select(*lake.schema.names).toArrow(), lake.read().toArrow())
+
+
 def test_pages_merge_into_their_days_and_leave_the_others(spark, tmp_path):
     lake, quarantine = BarLake(spark, str(tmp_path / "lake")), str(tmp_path / "undated")
     first = page(1, "A/B", [*hourly_bars([1.0], MONDAY - DAY_MS), None, *hourly_bars([2.0, 3.0])])

@@ -26,7 +26,7 @@ def lake_compaction(spark: SparkSession, data_dir: str, home: str | None = None)
     home = job_home(spark, home, "compaction")
     lake = BarLake(spark, f"{home}/compacted_lake")
     lake.add_lake_rows(read_table(spark, data_dir, "lake_rows"), f"{home}/undated_rows")
-    return lake.read_with_folders().select(*CANDLE_KEY, *OHLCV, *DAY, "copies")
+    return lake.read_with_days().select(*CANDLE_KEY, *OHLCV, *DAY, "copies")
 
 
 def lake_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LakeIngest(spark, scratch_folder(spark, "live-lake"))
     replay(job, read_table(spark, data_dir, "history_pages"))
     pair = F.col("symbol").alias("pair")
-    return job.lake.read_with_folders().select(pair, "timeframe", "open_time", *OHLCV, "page_id", *DAY)
+    return job.lake.read_with_days().select(pair, "timeframe", "open_time", *OHLCV, "page_id", *DAY)
 
 
 def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:

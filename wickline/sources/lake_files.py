@@ -97,6 +97,13 @@ def file_groups(spark: SparkSession, root: str, patterns: FolderPatterns) -> lis
     ]
 
 
+def table_files(spark: SparkSession, root: str) -> DataFrame | None:
+    """The `path` of each file that Spark would read in the day folders of a qualified `root`; None without folders."""
+    levels = [(key, "*") for key in FOLDER_KEYS.values()]
+    months = _month_folders(spark, root, levels)
+    return None if months is None else months.mapInArrow(partial(_visible_files, root, levels[-1:]), "path string")
+
+
 def read_files(paths: DataFrame, root: str, stored: StructType) -> DataFrame:
     """The `stored` columns of the file at each `path` under a qualified `root`, and each row's `_path` and `_place`."""
     placed = schema(stored, _path=TEXT, _place=LONG)
@@ -132,7 +139,9 @@ def _read_files(root: str, placed: pa.Schema, batches: Iterator[pa.RecordBatch])
         with pq.ParquetFile(within, filesystem=system, coerce_int96_timestamp_unit="us") as file:
             done = 0
             for rows in file.iter_batches(columns=names[:-2], use_threads=False):
-                columns = [*rows.columns, pa.repeat(path, len(rows)), pa.array(np.arange(done, done + len(rows)))]
+                held = dict(zip(rows.schema.names, rows.columns))
+                own = (held[name] if name in held else pa.nulls(len(rows)) for name in names[:-2])
+                columns = [*own, pa.repeat(path, len(rows)), pa.array(np.arange(done, done + len(rows)))]
                 yield pa.RecordBatch.from_arrays(columns, schema=placed)
                 done += len(rows)
 
@@ -155,6 +164,15 @@ def _descend(root: str, levels: Levels, batches: Iterator[pa.RecordBatch]) -> It
         yield pa.record_batch({"folder": pa.array(found, pa.string())})
 
 
+def _visible_files(root: str, levels: Levels, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = locate(root)
+    for days in _descend(root, levels, batches):
+        entries = (entry for day in days["folder"].to_pylist() for entry in _entries(system, day, FileType.File))
+        names = (entry.path.removeprefix(base) for entry in entries)
+        paths = [root + name for name in names if not re.search("/[_.]", name)]
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+
 def _describe(root: str, levels: Levels, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, base = locate(root)
     for days in _descend(root, levels, batches):

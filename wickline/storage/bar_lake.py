@@ -1,16 +1,20 @@
 """Writing a lake: bars in one folder per instrument, timeframe and UTC day, each bar once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.files import Files
-from wickline.functions.lake_paths import DATA_SUFFIX, DAY, FOLDER_KEYS, folder_name, is_data_file
+from wickline.functions.lake_paths import DATA_SUFFIX, DAY, FOLDER_KEYS, folder_name, is_data_file, path_segment
 from wickline.functions.times import utc_date_parts
 from wickline.operators.frames import collect_at_most
+from wickline.operators.joins import broadcast_if_small
 from wickline.schemas import BAR_KEY, BAR_VALUES, CANDLE_KEY, INT, LAKE_ROWS, LONG, OHLCV, SERIES, schema
 from wickline.session import checkpointed, task_count
 from wickline.sources.history import PAGE_ORDER, dated_bars, undated_bars
 from wickline.sources.lake import FILE_ORDER, filed_bars, lake_time
+from wickline.sources.lake_files import read_files, table_files
 from wickline.storage.small_files import append_by_folder
 from wickline.storage.tables import AppendOnceTable
 from wickline.storage.upsert import MAX_LISTED_FOLDERS, UpsertTable
@@ -65,9 +69,21 @@ class BarLake(UpsertTable):
         )
         self.upsert(winners.select(*CANDLE_KEY, "bar.*", "copies"))
 
+    def read_with_days(self) -> DataFrame:
+        """All bars with the date of their folder, for jobs that need the whole lake: a filter may skip no folder.
+
+        On a mounted file system, tasks list and read the files, so the driver need not hold every day folder.
+        """
+        root = self.files.qualified(self.path)
+        direct = self.files.is_mounted() and self.exists() and self._unpublished_copy() is None
+        if not direct or (paths := table_files(self.spark, root)) is None:
+            return self.read_with_folders().select(*self.schema.names, *DAY)
+        date = (path_segment("_path", level).try_cast("int").alias(level) for level in DAY)
+        return read_files(paths, root, self.schema).select(*self.schema.names, *date)
+
     def day_summary(self) -> DataFrame:
         """One row per day folder: its number of bars, their span in time and price, and their volume."""
-        days = self.read_with_folders().groupBy(*SERIES, *DAY)
+        days = self.read_with_days().groupBy(*SERIES, *DAY)
         return days.agg(
             F.count("*").alias("bars"),
             F.min("open_time").alias("first_ms"),
@@ -76,3 +92,20 @@ class BarLake(UpsertTable):
             F.max("high").alias("high"),
             F.sum("volume").alias("volume"),
         )
+
+    def _apply(self, incoming: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> None:
+        """A new day has nothing to lose, so it is appended. After a stop, a rerun merges with what is there."""
+        held = checkpointed(stored.select(self._folder_digest().alias("_held")).distinct())
+        is_held, marked = self._folder_digest() == F.col("_held"), broadcast_if_small(held)
+        if not held.isEmpty():
+            super()._apply(incoming.join(marked, is_held, "left_semi"), stored, precedence)
+        self._append(self._merge(self._initial_rows(), incoming.join(marked, is_held, "left_anti"), precedence))
+
+    def _write_folders(self, rows: DataFrame) -> None:
+        if self.files.holds_data(self.path):
+            super()._write_folders(rows)
+        else:
+            self._append(rows)
+
+    def _append(self, rows: DataFrame) -> None:
+        append_by_folder(rows.sortWithinPartitions(*self._layout), self.path, list(self.folders))
