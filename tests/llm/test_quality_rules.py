@@ -81,6 +81,22 @@ def test_pruned_model_still_sums_to_one(spark, monkeypatch):
         assert np.exp(seen[-1][after_context]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_scores_do_not_depend_on_where_ngrams_are_counted_or_kept(spark, monkeypatch):
+    texts = ["", "w1", *(zipf_text(seed, 80, 400) for seed in range(50))]
+    corpus = documents(spark, list(enumerate([*texts, "", ""])))
+    expected = perplexities(spark, train_kneser_ney(corpus, min_count=3), texts)
+    for name, value in {"SAMPLED_SHARE": 1.0, "CROWDED_TOKENS": 20, "MAX_BROADCAST_ENTRIES": 100}.items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    assert perplexities(spark, train_kneser_ney(corpus, min_count=3), texts) == pytest.approx(expected, rel=1e-9)
+
+
+def test_an_ngram_is_one_entry_and_one_look_up(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", 0)
+    model = train_kneser_ney(documents(spark, [(n, "uno dos tres") for n in range(5)]))
+    (tokens,), *_, wanted = model.common.partial_scores(Texts.of(pa.array(["uno dos tres"])))
+    assert len(wanted.flatten()) == model.rare.count() == 3 * tokens
+
+
 def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
     large = spark.range(0, 2_600, 1, 4).selectExpr("repeat('a ', 10000) AS text")
     small = documents(spark, [(n, "uno dos tres cuatro") for n in range(5)]).select("text")
