@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import words_of
 from wickline.llm import shards
-from wickline.llm.arrays import SortedHashTable, byte_grams
+from wickline.llm.arrays import SortedHashTable, byte_grams, group_hashes
 from wickline.llm.shards import BUNDLES, bundled, map_shards
 from wickline.llm.texts import Texts, map_batches
 
@@ -26,6 +26,15 @@ def test_words_are_found_per_text_and_hashed_by_content(texts):
     assert [text for run in batch.runs(16) for text in run] == [(text or "").encode() for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(KEYS | st.integers(0, 7) | st.integers(2**64 - 8, 2**64 - 1)))
+def test_keys_that_differ_only_in_their_lowest_bits_are_grouped_apart(keys):
+    order, runs = group_hashes(np.array(keys, np.uint64))
+    assert sorted(order) == list(range(len(keys)))
+    groups = [[keys[place] for place in order[start:end]] for start, end in zip(runs, runs[1:])]
+    assert groups == [[key] * keys.count(key) for key in sorted(set(keys))]
+
+
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=12)), st.integers(1, 8))
 def test_byte_grams_end_with_their_text(texts, width):

@@ -97,6 +97,38 @@ def test_an_ngram_is_one_entry_and_one_look_up(spark, monkeypatch):
     assert len(wanted.flatten()) == model.rare.count() == 3 * tokens
 
 
+def test_ngrams_of_unknown_words_are_not_sought(monkeypatch):
+    weights = np.array([0.5], np.float32)
+    only_the_end = pa.table({"key": [int(kneser_ney.BOUNDARY)], "share": weights, "backoff": weights})
+    common = kneser_ney.CommonEntries(only_the_end, np.zeros(1, np.uint64), unknown_chance=0.25, start_backoff=1.0)
+    sought, may_be_rare = [], common._may_be_rare
+    monkeypatch.setattr(common, "_may_be_rare", lambda keys: sought.extend(keys) or may_be_rare(keys))
+    texts = Texts.of(pa.array(["uno dos tres"]))
+    _, (log_chance,), _ = common.partial_scores(texts)
+    assert sought == texts.words().hashes.tolist()
+    assert log_chance == pytest.approx(math.log(0.5 * 0.25**3 * 0.5))
+
+
+def test_training_reads_a_large_corpus_six_times_at_most(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "PASS_BYTES", 1)
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(_):
+        reads.add(1)
+        yield pa.record_batch({"text": ["uno dos tres"] * 5})
+
+    model = train_kneser_ney(spark.range(0, 1, 1, 1).mapInArrow(read, "text string"))
+    assert len(model.common) == 12
+    assert 0 < reads.value <= 6
+
+
+def test_broken_bytes_are_counted_as_they_are_scored(spark):
+    # The stray byte 0xFF is made up for the test.
+    corpus = spark.range(5).selectExpr("concat('uno ', CAST(X'FF' AS STRING), ' tres') AS text")
+    replaced, unknown = perplexities(spark, train_kneser_ney(corpus), ["uno \ufffd tres", "uno dos tres"])
+    assert 2 * replaced < unknown
+
+
 def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
     large = spark.range(0, 2_600, 1, 4).selectExpr("repeat('a ', 10000) AS text")
     small = documents(spark, [(n, "uno dos tres cuatro") for n in range(5)]).select("text")

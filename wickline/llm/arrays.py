@@ -66,6 +66,29 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]
     return ordered[runs[:-1]], *(segment_sums(column[order], runs) for column in columns)
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """An order that sorts unsigned 64-bit keys by all but as many low bits as it takes to number them.
+
+    Those bits carry each key's place through a plain sort, which is several times faster than `argsort`.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~low_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    return packed.view(np.int64)
+
+
+def group_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts unsigned 64-bit keys, and the offsets of its runs of equal ones. Fast if well mixed."""
+    order = rough_order(keys)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    return order, run_offsets(ordered)
+
+
 def byte_grams(data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     """The `width` bytes from each place on, at most eight and cut short at its segment's end, as one integer."""
     grams = _loads(data)[:-1] & LOW_BYTES[width]

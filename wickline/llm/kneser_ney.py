@@ -21,7 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import GOLDEN, SortedHashTable, count_keys, mix, run_offsets, segment_sums, sum_by_key
+from wickline.llm.arrays import (
+    GOLDEN,
+    SortedHashTable,
+    count_keys,
+    group_hashes,
+    mix,
+    offsets_of,
+    rough_order,
+    run_offsets,
+    segment_sums,
+)
 from wickline.llm.texts import Texts, map_batches, pooled, spare_name, text_function, text_runs, whole_text, with_fields
 from wickline.session import short_lived_tables, task_count, written
 
@@ -40,7 +50,8 @@ WORD, BIGRAM, TRIGRAM, BIGRAM_SPECTRUM, TRIGRAM_SPECTRUM = range(5)
 
 # Trigrams and look-ups take several times the space of their text. A large corpus is therefore read in passes, each
 # of which counts its own part of the trigrams, or scores its own part of the texts, and frees its working data.
-MAX_PASSES = 8
+# Every counting pass splits all texts again, and a quarter of the trigrams takes about half the space of the text.
+MAX_PASSES = 4
 PASS_BYTES = 1 << 26
 PASS_LOOKUPS = 5_000_000
 TASK_BYTES = 1 << 23
@@ -65,6 +76,7 @@ SAMPLED_SHARE = 0.01
 MAX_BROADCAST_ENTRIES = 2_000_000
 MAX_CELL_BITS = 22
 BIT_CHOICES = (0, 6, 12)
+CELL_SHIFT = BIT_CHOICES[-1] + 6
 
 # A text's `log_chance` by the common entries, and the keys of the others that it may use, once for each use.
 PARTIAL_SCORES = "tokens long, log_chance double, wanted array<long>"
@@ -94,25 +106,40 @@ class CommonEntries:
     def partial_scores(self, texts: Texts) -> list:
         """Each text's `PARTIAL_SCORES`."""
         first, second, third, offsets = trigrams_of(texts)
-        keys = np.column_stack([third, _joined(second, third), _joined(_joined(first, second), third)]).ravel()
-        pairs = self._pairs[keys]
-        absent = np.flatnonzero(pairs == 0)
-        wanted = absent[self._may_be_rare(keys[absent])]
+        keys = np.stack([third, _joined(second, third), _joined(_joined(first, second), third)])
+        pairs, maybe_rare = self._looked_up(keys, second == BOUNDARY)
+        tokens, orders = np.divmod(np.flatnonzero(maybe_rare), 3)
 
-        shares, backoffs = pairs.view(np.float32).reshape(-1, 3, 2).T
+        shares, backoffs = pairs.view(np.float32).reshape(3, -1, 2).transpose(2, 0, 1)
         shares[0, shares[0] == 0] = self._unknown_chance
         # A token's contexts are the word and the bigram that end just before it.
-        backoffs = np.roll(np.where(backoffs[:2] == 0, 1, backoffs[:2]), 1, axis=1)
+        backoffs = np.roll(backoffs[:2] + (backoffs[:2] == 0), 1, axis=1)
         backoffs[1, offsets[:-1]] = self._start_backoff
         return [
             np.diff(offsets),
-            segment_sums(_log_chances(np.concatenate([shares, backoffs])), offsets, np.float64),
-            pa.LargeListArray.from_arrays(np.searchsorted(wanted, 3 * offsets), keys[wanted].view(np.int64)),
+            segment_sums(_log_chances([*shares, *backoffs]), offsets, np.float64),
+            pa.LargeListArray.from_arrays(np.searchsorted(tokens, offsets), keys[orders, tokens].view(np.int64)),
         ]
 
+    def _looked_up(self, keys: np.ndarray, opens_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The common entries of these keys, by order and token, and which others may be rare, by token and order.
+
+        An n-gram is sought only where both its parts were found, since it cannot be more frequent than they are.
+        """
+        pairs, maybe_rare = np.zeros_like(keys), np.zeros(keys.T.shape, bool)
+        common = known = np.ones(len(opens_text), bool)
+        for ngrams, found, rare in zip(keys, pairs, maybe_rare.T):
+            places = np.flatnonzero(common)
+            found[places] = self._pairs[ngrams[places]]
+            common = found != 0
+            places = np.flatnonzero(known & ~common)
+            rare[places] = self._may_be_rare(ngrams[places])
+            common, known = (flags & (np.roll(flags, 1) | opens_text) for flags in (common, common | rare))
+        return pairs, maybe_rare
+
     def _may_be_rare(self, keys: np.ndarray) -> np.ndarray:
-        bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> shift & 63) for shift in BIT_CHOICES))
-        return self._cells[(keys >> 32 & len(self._cells) - 1).view(np.int64)] & bits == bits
+        bits = _filter_bits(keys)
+        return self._cells[_range_of(keys, len(self._cells))] & bits == bits
 
 
 @dataclass(frozen=True)
@@ -134,24 +161,29 @@ class TrigramBuckets:
         """A 32-bit hash that is the same for trigrams that must meet."""
         return second * GOLDEN + third * self.spreads(second) >> 32
 
-    def part(self, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-        """The pass that counts each trigram."""
-        return (self.home(second, third) & 0xFF) * self.parts >> 8
+    def part(self, homes: np.ndarray) -> np.ndarray:
+        """The pass that counts the trigrams of each home, by its lowest 8 bits."""
+        return (homes & 0xFF) * self.parts >> 8
 
     def bucket(self, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-        """Each trigram's bucket in its pass, which rises with its `home`."""
-        return self.home(second, third) * self.per_part >> 32
+        """Each trigram's bucket in its pass, which rises with the other 24 bits of its `home`."""
+        return (self.home(second, third) >> 8) * self.per_part >> 24
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The `common` entries, and the `key` and `gain` of the `rare` ones, which texts look up in `passes`."""
+    """The `common` entries, and the `ENTRY_LISTS` of the rare ones in `buckets`, which texts look up in `passes`."""
 
     common: CommonEntries
-    rare: DataFrame
-    rare_entries: int
+    rare_lists: DataFrame
+    buckets: int
     passes: int
 
+    @property
+    def rare(self) -> DataFrame:
+        """The `key` and `gain` of each rare entry."""
+        return self.rare_lists.select(F.inline(F.arrays_zip("keys", "gains"))).toDF("key", "gain")
+
     def perplexities(self, documents: DataFrame, measure: Callable[[Column], Column] | None = None) -> DataFrame:
         """The rows with each `text` replaced by its `perplexity` per token, counting its end as one.
 
@@ -170,13 +202,11 @@ class KneserNeyModel:
 
     def _settled(self, rows: DataFrame) -> DataFrame:
         """Add the gains of the entries that the rows want to their `log_chance`."""
-        owner, gain = spare_name(), spare_name()
-        buckets = max(math.ceil(self.rare_entries / POOLED_TRIGRAMS), rows.sparkSession.sparkContext.defaultParallelism)
+        owner, gain, buckets = spare_name(), spare_name(), self.buckets
         with short_lived_tables(rows.sparkSession) as stored:
             rows = stored(rows.withColumn(owner, F.monotonically_increasing_id()))
-            entries = map_batches(self.rare, partial(_entry_lists, buckets), ENTRY_LISTS)
             lookups = map_batches(rows.select("wanted", owner), partial(_lookup_lists, buckets), LOOKUP_LISTS)
-            met = entries.unionByName(lookups, allowMissingColumns=True).repartitionById(buckets, "bucket")
+            met = self.rare_lists.unionByName(lookups, allowMissingColumns=True).repartitionById(buckets, "bucket")
             met = met.sortWithinPartitions("bucket", F.col("wanted").isNotNull())
             gains = map_batches(met, _summed_gains, f"{owner} long, gain double")
             gains = gains.groupBy(owner).agg(F.sum("gain").alias(gain))
@@ -199,8 +229,10 @@ def train_kneser_ney(documents: DataFrame, min_count: int = 5) -> KneserNeyModel
 
     All words that were never seen count as one more word.
     """
-    texts = documents.select(whole_text().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    # The passes look for broken bytes only if the corpus has some.
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    size, valid = documents.agg(F.sum(F.octet_length(text) + 1), F.bool_and(F.is_valid_utf8(text))).first()
+    size, texts = size or 1, documents.select((text if valid else whole_text()).alias("text"))
     passes = min(math.ceil(size / PASS_BYTES), MAX_PASSES)
     tasks = max(math.ceil(size / passes / TASK_BYTES), task_count(documents.sparkSession))
     buckets = TrigramBuckets(_crowded_classes(documents), passes, tasks * TASK_BUCKETS)
@@ -222,6 +254,20 @@ def _class_of(words: np.ndarray) -> np.ndarray:
     return (words >> 64 - CLASS_BITS).view(np.int64)
 
 
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Each key's cell of the filter or its bucket, so that a bucket's keys fill one stretch of cells."""
+    return ((keys.view(np.int64) >> CELL_SHIFT) & (1 << MAX_CELL_BITS) - 1) * ranges >> MAX_CELL_BITS
+
+
+def _filter_bits(keys: np.ndarray) -> np.ndarray:
+    return reduce(np.bitwise_or, (np.uint64(1) << (keys >> shift & 63) for shift in BIT_CHOICES))
+
+
+def _bucket_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut wherever their `bucket` changes."""
+    return (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch["bucket"].to_numpy())))
+
+
 def _crowded_classes(documents: DataFrame) -> np.ndarray:
     """Which classes of words are too frequent for one bucket. That of the boundary always is."""
 
@@ -240,25 +286,32 @@ def _counted(texts: DataFrame, part: int, buckets: TrigramBuckets, tasks: int, m
     """The `STATISTICS` of one part of the trigrams."""
     lists = map_batches(texts, partial(_count_trigrams, part, buckets), TRIGRAM_LISTS)
     ordered = lists.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
-    return map_batches(ordered.drop("bucket"), partial(_statistics, min_count, buckets), STATISTICS)
+    return map_batches(ordered, partial(_statistics, min_count, buckets), STATISTICS)
 
 
 def _count_trigrams(part: int, buckets: TrigramBuckets, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     def in_part(texts: Texts) -> list[np.ndarray]:
         first, second, third, _ = trigrams_of(texts)
-        chosen = np.flatnonzero(buckets.part(second, third) == part)
-        return [first[chosen], second[chosen], third[chosen], np.ones(len(chosen), np.uint64)]
+        homes = buckets.home(second, third)
+        chosen = np.flatnonzero(buckets.part(homes) == part)
+        first, second, third = first[chosen], second[chosen], third[chosen]
+        return [homes[chosen] >> 8 << 40 | first * GOLDEN + third >> 24, first, second, third]
 
-    for pool in pooled((in_part(texts) for _, texts in text_runs(batches)), POOLED_TRIGRAMS):
-        columns = _summed(*pool)
-        order = np.argsort(buckets.home(*columns[1:3]))
-        yield _listed(buckets.bucket(*columns[1:3]), order, [column.view(np.int64) for column in columns])
+    # One sort orders the buckets and brings nearly all equal trigrams together. The others are summed on arrival.
+    for ranks, *words in pooled((in_part(texts) for _, texts in text_runs(batches)), POOLED_TRIGRAMS):
+        order = rough_order(ranks)
+        words = [column[order] for column in words]
+        edges = np.ones(len(order) + 1, bool)
+        edges[1:-1] = reduce(np.logical_or, (column[1:] != column[:-1] for column in words))
+        runs = np.flatnonzero(edges)
+        words = [column[runs[:-1]] for column in words]
+        yield _listed(buckets.bucket(*words[1:]), [*(column.view(np.int64) for column in words), np.diff(runs)])
 
 
-def _listed(buckets: np.ndarray, order: np.ndarray, columns: Sequence[np.ndarray]) -> list:
-    """Each bucket with a list of its values for every column, given an `order` that sorts the buckets."""
-    runs = run_offsets(buckets[order])
-    return [buckets[order[runs[:-1]]], *(pa.LargeListArray.from_arrays(runs, column[order]) for column in columns)]
+def _listed(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> list:
+    """Each of these sorted buckets with a list of its values for every column."""
+    runs = run_offsets(buckets)
+    return [buckets[runs[:-1]], *(pa.LargeListArray.from_arrays(runs, column) for column in columns)]
 
 
 def _summed(first: np.ndarray, second: np.ndarray, third: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -266,30 +319,33 @@ def _summed(first: np.ndarray, second: np.ndarray, third: np.ndarray, counts: np
     return [first[places], second[places], third[places], counts]
 
 
-def _grouped(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct key: one of its places, how many it has, and the sum of their counts."""
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    return order[runs[:-1]], np.diff(runs), segment_sums(counts[order], runs, np.uint64)
+def _grouped(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each distinct key: one of its places, how many it has, and the sum of each of their counts."""
+    order, runs = group_hashes(keys)
+    return order[runs[:-1]], np.diff(runs), *(np.diff(offsets_of(column[order])[runs]) for column in counts)
 
 
 def _whole_bigrams(batches: Iterator[pa.RecordBatch], bucket_of: Callable = _joined) -> Iterator[list[np.ndarray]]:
-    """Sum trigrams that arrive in order of their last two words' bucket, in pools that never divide a bucket."""
-    held = [np.empty(0, np.uint64)] * 4
-    arrived = ([column.to_numpy().astype(np.uint64) for column in batch.columns] for batch in batches if len(batch))
-    for pool in pooled(arrived, POOLED_TRIGRAMS):
-        columns = _summed(*map(np.concatenate, zip(held, pool)))
-        last = bucket_of(columns[1], columns[2]) == bucket_of(pool[1][-1:], pool[2][-1:])
-        held = [column[last] for column in columns]
-        yield [column[~last] for column in columns]
-    yield held
+    """Sum trigrams that arrive in order of their last two words' bucket, bucket by bucket. No batch may span two."""
+
+    def columns_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+        *words, counts = (column.to_numpy() for column in batch.columns)
+        return [*(column.view(np.uint64) for column in words), counts]
+
+    arrived = (columns_of(batch) for batch in batches if len(batch))
+    for _, bucket in groupby(arrived, lambda columns: bucket_of(columns[1][:1], columns[2][:1]).item()):
+        held = []
+        for pool in pooled(bucket, POOLED_TRIGRAMS):
+            held = _summed(*(map(np.concatenate, zip(held, pool)) if held else pool))
+        yield held
 
 
 def _statistics(min_count: int, buckets: TrigramBuckets, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     def rows(kind: int, keys: np.ndarray, *others: np.ndarray | int, total: np.ndarray | int = 0) -> list:
         return [np.broadcast_to(column, len(keys)).astype(np.int64) for column in (kind, keys, *others, total)]
 
-    flat = (pa.record_batch([lists.flatten() for lists in batch.columns], batch.schema.names) for batch in batches)
+    runs = (run.drop_columns("bucket") for run in _bucket_runs(batches))
+    flat = (pa.record_batch([lists.flatten() for lists in run.columns], run.schema.names) for run in runs)
     for first, second, third, counts in _whole_bigrams(flat, buckets.bucket):
         contexts, bigrams, kept = _joined(first, second), _joined(second, third), np.flatnonzero(counts >= min_count)
         trigrams = _joined(contexts[kept], third[kept])
@@ -302,9 +358,10 @@ def _statistics(min_count: int, buckets: TrigramBuckets, batches: Iterator[pa.Re
 
         # A word is counted where it stands in the middle or, if those trigrams are spread, where it ends a bigram.
         openings, followers, opening_counts = _grouped(contexts, counts)
-        whole = ~buckets.spreads(second[openings])
-        middles, *own, totals = sum_by_key(second[openings], opening_counts.view(np.int64) * whole, whole, followers)
-        yield rows(WORD, middles, 0, 0, *own, total=totals)
+        middles = second[openings]
+        whole = ~buckets.spreads(middles)
+        distinct, _, *own, totals = _grouped(middles, opening_counts * whole, whole, followers)
+        yield rows(WORD, middles[distinct], 0, 0, *own, total=totals)
         spread = buckets.spreads(third[places])
         ends, word_preceders, word_counts = _grouped(third[places[spread]], bigram_counts[spread])
         yield rows(WORD, third[places[spread][ends]], 0, 0, word_counts, word_preceders)
@@ -382,24 +439,39 @@ def _split(entries: DataFrame, unknown_chance: float, start_backoff: float) -> K
     counts, having = (column.to_numpy() for column in histogram.columns)
     beyond = np.cumsum(having) > MAX_BROADCAST_ENTRIES
     is_rare = F.col("count") <= int(counts[beyond].max(initial=0))
-    rare, rare_entries = written(entries.where(is_rare).select("key", "gain")), int(having[beyond].sum())
-    cells = _filter_cells(rare, rare_entries)
+    rare_entries = int(having[beyond].sum())
+    buckets = max(math.ceil(rare_entries / POOLED_TRIGRAMS), entries.sparkSession.sparkContext.defaultParallelism)
+    rare = entries.where(is_rare).select("key", "gain")
+    rare = written(map_batches(rare, partial(_entry_lists, buckets), ENTRY_LISTS))
+    cells = _filter_cells(rare, rare_entries, buckets)
     frequent = entries.where(~is_rare).select("key", "share", "backoff")
     common = CommonEntries(frequent.toArrow(), cells, unknown_chance, start_backoff)
     pass_lookups = max(PASS_LOOKUPS, counts @ having * PASS_SHARE)
-    return KneserNeyModel(common, rare, rare_entries, math.ceil(counts[beyond] @ having[beyond] / pass_lookups))
+    return KneserNeyModel(common, rare, buckets, math.ceil(counts[beyond] @ having[beyond] / pass_lookups))
 
 
-def _filter_cells(rare: DataFrame, entries: int) -> np.ndarray:
+def _filter_cells(rare_lists: DataFrame, entries: int, buckets: int) -> np.ndarray:
     cells = np.zeros(1 << min((entries // 2).bit_length(), MAX_CELL_BITS), np.uint64)
     if entries:
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in BIT_CHOICES)
-        filled = rare.groupBy(F.shiftright("key", 32).bitwiseAND(len(cells) - 1)).agg(F.bit_or(F.expr(bits)))
-        for batch in filled.toArrow().to_batches():
-            cells[batch[0].to_numpy()] = batch[1].to_numpy().view(np.uint64)
+        met = rare_lists.select("bucket", "keys").repartitionById(buckets, "bucket")
+        stretches = map_batches(met, partial(_filled_stretch, len(cells)), "start int, cells array<long>").toArrow()
+        for start, stretch in zip(stretches["start"].to_pylist(), stretches["cells"]):
+            cells[start : start + len(stretch)] |= stretch.values.to_numpy().view(np.uint64)
     return cells
 
 
+def _filled_stretch(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The stretch of a filter of that many cells in which these keys lie, and where it starts."""
+    cells, start, end = np.zeros(size, np.uint64), size, 0
+    for batch in batches:
+        keys = batch["keys"].flatten().to_numpy().view(np.uint64)
+        places = _range_of(keys, size)
+        np.bitwise_or.at(cells, places, _filter_bits(keys))
+        start, end = places.min(initial=start), (places + 1).max(initial=end)
+    if start < end:
+        yield [[start], pa.LargeListArray.from_arrays([0, end - start], cells[start:end].view(np.int64))]
+
+
 def _discounts(spectrum: dict[int, int]) -> Sequence[float]:
     """The discounts of weights 1, 2 and more, from how many n-grams have each weight from 1 to 4."""
     having, steps = np.array([spectrum.get(weight, 0) for weight in range(1, 5)]), np.arange(1, 4)
@@ -414,15 +486,16 @@ def _discounted(discounts: Sequence[float]) -> Column:
     return weight - F.when(weight == 1, discounts[0]).when(weight == 2, discounts[1]).otherwise(discounts[2])
 
 
-def _log_chances(terms: np.ndarray) -> np.ndarray:
-    word, bigram, trigram, bigram_backoff, trigram_backoff = terms.astype(np.float64)
-    return np.log(trigram + trigram_backoff * (bigram + bigram_backoff * word))
+def _log_chances(terms: Sequence[np.ndarray]) -> np.ndarray:
+    word, bigram, trigram, bigram_backoff, trigram_backoff = terms
+    return np.log(trigram + trigram_backoff * (bigram + bigram_backoff * word.astype(np.float64)))
 
 
 def _by_key(buckets: int, pairs: Iterator[list[np.ndarray]]) -> Iterator[list]:
     for keys, values in pooled(pairs, POOLED_TRIGRAMS):
-        homes = (keys % buckets).astype(np.min_scalar_type(buckets))
-        yield _listed(homes, np.argsort(homes, kind="stable"), [keys, values])
+        homes = _range_of(keys, buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(homes, kind="stable")
+        yield _listed(homes[order], [keys[order], values[order]])
 
 
 def _entry_lists(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -438,8 +511,7 @@ def _lookup_lists(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[l
 
 def _found_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """The owner and gain of each look-up that finds an entry. Only a bucket's entries, which come first, are held."""
-    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch["bucket"].to_numpy())))
-    for _, bucket in groupby(runs, lambda run: run["bucket"][0].as_py()):
+    for _, bucket in groupby(_bucket_runs(batches), lambda run: run["bucket"][0].as_py()):
         entries, table = [], None
         for run in bucket:
             keys, gains, wanted, owners = (lists.flatten().to_numpy() for lists in run.columns[1:])

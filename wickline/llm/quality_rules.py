@@ -1,12 +1,13 @@
 """Rejecting documents that are short or repetitive, or whose perplexity is unusual for their language."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import GOLDEN, SortedHashTable, count_keys, hash_windows, owners_of, segment_sums
+from wickline.llm.arrays import GOLDEN, group_hashes, hash_windows, owners_of, segment_sums
 from wickline.llm.kneser_ney import PARTIAL_SCORES, KneserNeyModel, train_kneser_ney
 from wickline.llm.texts import Texts, Words, text_function
 from wickline.operators.joins import broadcast_if_small
@@ -73,11 +74,12 @@ def _bands(histogram: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _counts(texts: Texts) -> list:
     words = texts.words()
-    is_symbol = np.isin(np.arange(256), list(SYMBOLS))
+    symbols = np.flatnonzero(reduce(np.logical_or, (texts.data == symbol for symbol in SYMBOLS)))
+    later_bytes = np.flatnonzero(~texts.starts_character())
     return [
         np.diff(words.offsets),
-        segment_sums(texts.in_word() & texts.starts_character(), texts.offsets),
-        segment_sums(is_symbol.take(texts.data), texts.offsets),
+        segment_sums(words.ends - words.starts, words.offsets) - np.diff(np.searchsorted(later_bytes, texts.offsets)),
+        np.diff(np.searchsorted(symbols, texts.offsets)),
         [_repeated_lines(text) for text in texts],
         segment_sums(_in_repeated_window(words), words.offsets),
     ]
@@ -91,8 +93,11 @@ def _repeated_lines(text: bytes) -> int:
 def _in_repeated_window(words: Words) -> np.ndarray:
     windows, whole = hash_windows(words.hashes, words.offsets, REPEAT_WINDOW)
     windows += owners_of(words.offsets).view(np.uint64) * GOLDEN
-    distinct, counts = count_keys(windows[whole])
-    opens = whole & (SortedHashTable(distinct[counts > 1], counts[counts > 1], 0)[windows] > 0)
+    places = np.flatnonzero(whole)
+    order, runs = group_hashes(windows[places])
+    alone = runs[:-1][np.diff(runs) == 1]
+    opens = whole.copy()
+    opens[places[order[alone]]] = False
     covered = opens.copy()
     for step in range(1, REPEAT_WINDOW):
         covered[step:] |= opens[:-step]
