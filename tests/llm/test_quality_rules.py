@@ -11,6 +11,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
+from tests.shuffles import shuffles_of
 from wickline.llm import jobs, kneser_ney
 from wickline.llm.definitions import WORD_STATISTICS_SQL
 from wickline.llm.kneser_ney import KneserNeyModel, train_kneser_ney
@@ -90,6 +91,34 @@ def test_scores_do_not_depend_on_where_ngrams_are_counted_or_kept(spark, monkeyp
     assert perplexities(spark, train_kneser_ney(corpus, min_count=3), texts) == pytest.approx(expected, rel=1e-9)
 
 
+def test_frequent_words_are_not_shuffled_as_hashes(spark, monkeypatch):
+    passes, counted = [], kneser_ney._counted
+    monkeypatch.setattr(kneser_ney, "_counted", lambda *given: passes.append(counted(*given)) or passes[-1])
+    texts, words = 1_000, 400
+    train_kneser_ney(documents(spark, [(n, zipf_text(n, words, 1_000)) for n in range(texts)]))
+    assert 0 < sum(shuffle.size for rows in passes for shuffle in shuffles_of(rows)) < 7 * texts * words
+
+
+def test_verdicts_do_not_depend_on_which_words_are_numbered(spark, monkeypatch):
+    rows = [*odd_rows(), *((n, zipf_text(n, 80, 400)) for n in range(50))]
+    corpus = documents(spark, rows + rows)
+    monkeypatch.setattr(kneser_ney, "SAMPLED_SHARE", 0.0)
+    expected = judge_quality(corpus).toArrow()
+    monkeypatch.setattr(kneser_ney, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(kneser_ney, "MAX_NUMBERED_WORDS", 100)
+    assert_same_rows(judge_quality(corpus).toArrow(), expected)
+
+
+@pytest.mark.parametrize("frequent", [1, 40_000, kneser_ney.MAX_NUMBERED_WORDS + 1])
+def test_every_word_comes_back_from_its_number_or_its_hash(frequent):
+    hashes = Texts.of(pa.array([f"w{n}" for n in range(70_000)])).words().hashes
+    words = np.random.default_rng(0).permutation(np.tile(hashes, 2))
+    numbers = kneser_ney.WordNumbers(hashes[:frequent])
+    lists = numbers.encoded(words, np.array([0, 1, 500, len(words)]))
+    assert np.array_equal(numbers.decoded(*lists), words)
+    assert np.array_equal(numbers.decoded(*(column[1:2] for column in lists)), words[1:500])
+
+
 def test_an_ngram_is_one_entry_and_one_look_up(spark, monkeypatch):
     monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", 0)
     model = train_kneser_ney(documents(spark, [(n, "uno dos tres") for n in range(5)]))

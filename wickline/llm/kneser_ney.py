@@ -18,6 +18,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +64,15 @@ PASS_SHARE = 1 / 24
 POOLED_TRIGRAMS = 500_000
 
 # A shuffle costs more per row than per byte, so the sums travel as lists, one row for each bucket.
-TRIGRAM_LISTS = "bucket int, first array<long>, second array<long>, third array<long>, n array<int>"
+TRIGRAM_LISTS = (
+    "bucket int, first array<short>, first_hashes array<long>, second array<short>, second_hashes array<long>, "
+    "third array<short>, third_hashes array<long>, n array<int>"
+)
 TASK_BUCKETS = 8
 
+# Hashes do not compress, so frequent words travel as 16-bit numbers. The boundary takes one, and so does "no number".
+MAX_NUMBERED_WORDS = (1 << 16) - 2
+
 # Words are classed by this many leading bits. A class is crowded if a sample of the texts puts it above this many
 # tokens. That decides only where trigrams are counted, and changes no count.
 CLASS_BITS = 18
@@ -170,6 +177,29 @@ class TrigramBuckets:
         return (self.home(second, third) >> 8) * self.per_part >> 24
 
 
+@dataclass(frozen=True)
+class WordNumbers:
+    """A dictionary encoding. A `frequent` word is named by its place, and any other by the next number and its hash."""
+
+    frequent: np.ndarray
+
+    def encoded(self, words: np.ndarray, runs: np.ndarray) -> list[pa.Array]:
+        """For each run of words, a list of their numbers and a list of the hashes of those that are not frequent."""
+        numbers = pc.index_in(words, pa.array(self.frequent)).fill_null(len(self.frequent)).to_numpy()
+        others = np.flatnonzero(numbers == len(self.frequent))
+        return [
+            pa.LargeListArray.from_arrays(runs, numbers.astype(np.int16)),
+            pa.LargeListArray.from_arrays(np.searchsorted(others, runs), words[others].view(np.int64)),
+        ]
+
+    def decoded(self, number_lists: pa.Array, hash_lists: pa.Array) -> np.ndarray:
+        """The hashes of all words in such lists."""
+        numbers = number_lists.flatten().to_numpy().view(np.uint16)
+        words = self.frequent.take(numbers, mode="clip")
+        words[numbers == len(self.frequent)] = hash_lists.flatten().to_numpy().view(np.uint64)
+        return words
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """The `common` entries, and the `ENTRY_LISTS` of the rare ones in `buckets`, which texts look up in `passes`."""
@@ -235,10 +265,12 @@ def train_kneser_ney(documents: DataFrame, min_count: int = 5) -> KneserNeyModel
     size, texts = size or 1, documents.select((text if valid else whole_text()).alias("text"))
     passes = min(math.ceil(size / PASS_BYTES), MAX_PASSES)
     tasks = max(math.ceil(size / passes / TASK_BYTES), task_count(documents.sparkSession))
-    buckets = TrigramBuckets(_crowded_classes(documents), passes, tasks * TASK_BUCKETS)
     with short_lived_tables(documents.sparkSession) as stored:
-        statistics = _united([stored(_counted(texts, part, buckets, tasks, min_count)) for part in range(passes)])
-        return _split(*_estimate(statistics, min_count, stored))
+        sampled = stored(_sampled_words(documents))
+        buckets = TrigramBuckets(_crowded_classes(sampled), passes, tasks * TASK_BUCKETS)
+        numbers = _word_numbers(sampled)
+        parts = [stored(_counted(texts, part, buckets, numbers, tasks, min_count)) for part in range(passes)]
+        return _split(*_estimate(_united(parts), min_count, stored))
 
 
 def _joined(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -268,28 +300,43 @@ def _bucket_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch["bucket"].to_numpy())))
 
 
-def _crowded_classes(documents: DataFrame) -> np.ndarray:
-    """Which classes of words are too frequent for one bucket. That of the boundary always is."""
+def _sampled_words(documents: DataFrame) -> DataFrame:
+    """Each `word` of a sample of the texts with its count `n`. They decide how trigrams travel, and change no count."""
 
-    def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        return (count_keys(_class_of(texts.lower_ascii().words().hashes)) for _, texts in text_runs(batches))
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        return (count_keys(texts.lower_ascii().words().hashes.view(np.int64)) for _, texts in text_runs(batches))
 
     sample = documents.sample(SAMPLED_SHARE, seed=0).select(whole_text().alias("text"))
-    sizes = map_batches(sample, count_classes, "class int, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    return map_batches(sample, count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _crowded_classes(sampled: DataFrame) -> np.ndarray:
+    """Which classes of words are too frequent for one bucket. That of the boundary always is."""
+    sizes = sampled.groupBy(F.shiftrightunsigned("word", 64 - CLASS_BITS).alias("class")).agg(F.sum("n").alias("n"))
     crowded = np.zeros(1 << CLASS_BITS, bool)
     crowded[sizes.where(F.col("n") > CROWDED_TOKENS * SAMPLED_SHARE).toArrow()["class"].to_numpy()] = True
     crowded[_class_of(np.array([BOUNDARY]))] = True
     return crowded
 
 
-def _counted(texts: DataFrame, part: int, buckets: TrigramBuckets, tasks: int, min_count: int) -> DataFrame:
+def _word_numbers(sampled: DataFrame) -> WordNumbers:
+    recurring = sampled.where(F.col("n") > 1)
+    frequent = recurring.orderBy(F.desc("n"), "word").limit(MAX_NUMBERED_WORDS).toArrow()["word"]
+    return WordNumbers(np.append(BOUNDARY, frequent.to_numpy().view(np.uint64)))
+
+
+def _counted(
+    texts: DataFrame, part: int, buckets: TrigramBuckets, numbers: WordNumbers, tasks: int, min_count: int
+) -> DataFrame:
     """The `STATISTICS` of one part of the trigrams."""
-    lists = map_batches(texts, partial(_count_trigrams, part, buckets), TRIGRAM_LISTS)
+    lists = map_batches(texts, partial(_count_trigrams, part, buckets, numbers), TRIGRAM_LISTS)
     ordered = lists.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
-    return map_batches(ordered, partial(_statistics, min_count, buckets), STATISTICS)
+    return map_batches(ordered, partial(_statistics, min_count, buckets, numbers), STATISTICS)
 
 
-def _count_trigrams(part: int, buckets: TrigramBuckets, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _count_trigrams(
+    part: int, buckets: TrigramBuckets, numbers: WordNumbers, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
     def in_part(texts: Texts) -> list[np.ndarray]:
         first, second, third, _ = trigrams_of(texts)
         homes = buckets.home(second, third)
@@ -305,7 +352,9 @@ def _count_trigrams(part: int, buckets: TrigramBuckets, batches: Iterator[pa.Rec
         edges[1:-1] = reduce(np.logical_or, (column[1:] != column[:-1] for column in words))
         runs = np.flatnonzero(edges)
         words = [column[runs[:-1]] for column in words]
-        yield _listed(buckets.bucket(*words[1:]), [*(column.view(np.int64) for column in words), np.diff(runs)])
+        filled, counts = _listed(buckets.bucket(*words[1:]), [np.diff(runs)])
+        first, second, third = (numbers.encoded(column, counts.offsets.to_numpy()) for column in words)
+        yield [filled, *first, *second, *third, counts]
 
 
 def _listed(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> list:
@@ -340,13 +389,17 @@ def _whole_bigrams(batches: Iterator[pa.RecordBatch], bucket_of: Callable = _joi
         yield held
 
 
-def _statistics(min_count: int, buckets: TrigramBuckets, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _statistics(
+    min_count: int, buckets: TrigramBuckets, numbers: WordNumbers, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
     def rows(kind: int, keys: np.ndarray, *others: np.ndarray | int, total: np.ndarray | int = 0) -> list:
         return [np.broadcast_to(column, len(keys)).astype(np.int64) for column in (kind, keys, *others, total)]
 
-    runs = (run.drop_columns("bucket") for run in _bucket_runs(batches))
-    flat = (pa.record_batch([lists.flatten() for lists in run.columns], run.schema.names) for run in runs)
-    for first, second, third, counts in _whole_bigrams(flat, buckets.bucket):
+    def flat(run: pa.RecordBatch) -> pa.RecordBatch:
+        words = {name: numbers.decoded(run[name], run[f"{name}_hashes"]) for name in ("first", "second", "third")}
+        return pa.record_batch(words | {"n": run["n"].flatten()})
+
+    for first, second, third, counts in _whole_bigrams(map(flat, _bucket_runs(batches)), buckets.bucket):
         contexts, bigrams, kept = _joined(first, second), _joined(second, third), np.flatnonzero(counts >= min_count)
         trigrams = _joined(contexts[kept], third[kept])
         yield rows(TRIGRAM, trigrams, contexts[kept], bigrams[kept], counts[kept], counts[kept])
