ohlcv_resample: build all bars of an hour from one shuffle

Symptom: Building bars from 0.05 GB of ticks shuffles 347 MB.
Evidence: Dropping repeated ticks (77 MB), building minute bars (110 MB) and merging them into each timeframe (160 MB) each shuffle by another key, and partial aggregation removes few rows.
Fix: Partition ticks once by pair and hour, in tasks that grow with their count, and do all three steps there. Longer bars come from the stored hourly ones. Hot hours are counted first and still spread by trade id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 583 -> 462 s, shuffle 3.89 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 1.69 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 2612 -> 1883 s, shuffle 27.47 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 12.61 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 453 -> 336 MB; with hot keys, at 1 GB of input CPU 632 -> 507 s, shuffle 3.54 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 1.63 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.session import task_count
@@ -16,6 +16,12 @@ MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_ROWS = 500_000
 
 
+def hot_keys(rows: DataFrame, digest: Column) -> dict[int, int]:
+    """The `digest` of each key that has too many rows for one task, with their number."""
+    sizes = rows.groupBy(digest).count().where(F.col("count") > _hot_rows(rows.sparkSession))
+    return dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -29,13 +35,11 @@ def look_up(
     The keys are counted first, and only the hot ones' rows of `table` are copied to each salt. If `rows` are
     costly to compute, a cheaper frame with the same keys can be `counted` for them.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     digest = F.xxhash64(*keys)
-    sizes = (rows if counted is None else counted).groupBy(digest).count().where(F.col("count") > hot_rows)
-    hot = dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    hot = hot_keys(rows if counted is None else counted, digest)
     if not hot:
         return rows.join(table, list(keys), how)
-    hot_salts = min(max(hot.values()) // hot_rows + 1, task_count(rows.sparkSession))
+    hot_salts = min(max(hot.values()) // _hot_rows(rows.sparkSession) + 1, task_count(rows.sparkSession))
     salts = F.when(digest.isin(list(hot)), hot_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
@@ -48,3 +52,7 @@ def broadcast_if_small(table: DataFrame, entries: DataFrame | None = None) -> Da
     A table of lists is measured by the `entries` that were gathered into them.
     """
     return F.broadcast(table) if (table if entries is None else entries).count() <= MAX_BROADCAST_ROWS else table
+
+
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -1,15 +1,23 @@
 """Building bars from trades, and coarser bars from finer ones. A period without data gives no bar."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import known, positive, present
 from wickline.functions.timeframes import Timeframes
 from wickline.functions.times import bar_open
+from wickline.operators.joins import hot_keys
 from wickline.schemas import PRICES
-from wickline.settings import MINUTE_MS
+from wickline.session import task_count, written
+from wickline.settings import HOUR_MS, MINUTE_MS
+
+HOUR_MINUTES = HOUR_MS // MINUTE_MS
+
+# A task holds its ticks and all their bars of up to an hour. Where it would get more ticks, there are more tasks.
+TASK_TICKS = 100_000
 
 
 def trade_aggregates() -> list[Column]:
@@ -39,12 +47,18 @@ def bar_aggregates() -> list[Column]:
 def bars_from_ticks(ticks: DataFrame, timeframes: Timeframes) -> DataFrame:
     """Bars of every pair in every timeframe, from ticks with a positive price. A repeated tick counts once.
 
-    Ticks are first reduced to the longest bar that fits into all timeframes, so only those bars fan out.
+    Bars that divide an hour are built now and kept in the shared folder. The others are merged from the longest
+    such bar that fits into them all.
     """
-    base_ms = (math.gcd(*timeframes.minutes.values()) or 1) * MINUTE_MS
-    trades = ticks.where(positive("price")).select("pair", "seq", "trade_ms", "price", "size").distinct()
-    base = trades.groupBy("pair", bar_open("trade_ms", base_ms).alias("open_time")).agg(*trade_aggregates())
-    return _merge_into(base, "pair", timeframes, F.sum("trades").alias("trades"))
+    short = {label: length for label, length in timeframes.minutes.items() if HOUR_MINUTES % length == 0}
+    long = {label: length for label, length in timeframes.minutes.items() if label not in short}
+    source_minutes = math.gcd(HOUR_MINUTES, *long.values())
+    source = next((label for label, length in short.items() if length == source_minutes), "_source")
+    bars = written(_bars_within_hours(ticks, Timeframes(short | {source: source_minutes})))
+    # These bars move before they fan out. However busy a pair is, it has one at most for each period.
+    sources = bars.where(F.col("timeframe") == source).repartition("pair")
+    merged = _merge_into(sources, ["pair"], Timeframes(long), F.sum("trades").alias("trades"))
+    return bars.where(timeframes.is_known()).unionByName(merged)
 
 
 def roll_up(candles: DataFrame, timeframes: Timeframes, source: str = "1m") -> DataFrame:
@@ -55,14 +69,41 @@ def roll_up(candles: DataFrame, timeframes: Timeframes, source: str = "1m") -> D
     minutes = timeframes.minutes[source]
     coarser = Timeframes({label: length for label, length in timeframes.minutes.items() if length % minutes == 0})
     fine = candles.where((F.col("timeframe") == source) & timeframes.is_on_grid() & present(*PRICES))
-    rolled = _merge_into(fine, "symbol", coarser.without(source), F.count("*").alias("bars"))
+    rolled = _merge_into(fine, ["symbol"], coarser.without(source), F.count("*").alias("bars"))
     return rolled.withColumn("complete", F.col("bars") * minutes == timeframes.length_minutes())
 
 
-def _merge_into(bars: DataFrame, instrument: str, timeframes: Timeframes, size: Column) -> DataFrame:
+def _pair_hour() -> Column:
+    return F.xxhash64("pair", bar_open("trade_ms", HOUR_MS))
+
+
+def _bars_within_hours(ticks: DataFrame, timeframes: Timeframes) -> DataFrame:
+    """Bars that divide an hour, from one shuffle by pair and hour. A hot hour is shuffled step by step instead."""
+    trades = ticks.where(positive("price")).select("pair", "seq", "trade_ms", "price", "size")
+    tasks = max(task_count(ticks.sparkSession), math.ceil(ticks.count() / TASK_TICKS))
+    is_hot = _pair_hour().isin(list(hot_keys(trades, _pair_hour())))
+    ordinary = _trade_bars(trades.where(~is_hot).repartition(tasks, _pair_hour()), timeframes)
+    return ordinary.unionByName(_trade_bars(trades.where(is_hot), timeframes))
+
+
+def _trade_bars(trades: DataFrame, timeframes: Timeframes) -> DataFrame:
+    """Every step groups within a pair's hour, so trades that are partitioned that way do not move again.
+
+    They are first reduced to the longest bar that fits into all timeframes, so only those bars fan out.
+    """
+    base_ms, keys = math.gcd(*timeframes.minutes.values()) * MINUTE_MS, ["_pair_hour", "pair"]
+    trades = trades.withColumns({"_pair_hour": _pair_hour(), "open_time": bar_open("trade_ms", base_ms)})
+    # Unlike `distinct`, a window needs no memory beyond the sort that the bars need anyway.
+    copies = Window.partitionBy(*keys, "open_time", "seq", "trade_ms", "price", "size").orderBy(F.lit(0))
+    once = trades.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    base = once.groupBy(*keys, "open_time").agg(*trade_aggregates())
+    return _merge_into(base, keys, timeframes, F.sum("trades").alias("trades")).drop("_pair_hour")
+
+
+def _merge_into(bars: DataFrame, keys: Sequence[str], timeframes: Timeframes, size: Column) -> DataFrame:
     return (
         bars.withColumn("timeframe", timeframes.each())
-        .groupBy(instrument, "timeframe", bar_open("open_time", timeframes.duration_ms()).alias("_opens"))
+        .groupBy(*keys, "timeframe", bar_open("open_time", timeframes.duration_ms()).alias("_opens"))
         .agg(*bar_aggregates(), size)
         .withColumnRenamed("_opens", "open_time")
     )
