market_beta: find prior closes with one scan and one shuffle

Symptom: Computing betas from 0.04 GB of candles shuffles 74 MB.
Evidence: The self-join that finds each candle's prior close scans and shuffles all candles twice, which is 39 of those MB.
Fix: Shuffle the candles once, by series and stretch of 1,000 bars, and read the prior close from a range window. Gaps, times off the grid, null keys and repeated rows behave as in the join. Other queries keep the join, since another row order changes market_factor's rounding.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 320 -> 286 s, shuffle 0.82 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 206 -> 134 MB; at 6 GB of input CPU 946 -> 567 s, shuffle 5.22 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.78 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 541 -> 537 MB; with hot keys, at 1 GB of input CPU 343 -> 257 s, shuffle 0.82 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 206 -> 134 MB.

@@ -23,6 +23,9 @@ MINUTES_PER_YEAR = 365 * 24 * 60
 # Returns whose variance is under this are constant but for rounding.
 CONSTANT_VARIANCE = 1e-20
 
+# Betas take their returns from stretches of this many bars, so that no long series fills a task.
+STRETCH_BARS = 1_000
+
 
 def breadth(candles: DataFrame, timeframes: Timeframes, threshold: float = OVERSOLD) -> DataFrame:
     """Per timeframe and bar time: how many symbols are oversold, rising and falling, and their median RSI."""
@@ -58,7 +61,8 @@ def top_movers(candles: DataFrame, places: int = 10) -> DataFrame:
 
 def betas(candles: DataFrame, timeframes: Timeframes, min_observations: int = 20) -> DataFrame:
     """Each series' beta and correlation against the mean return of all other symbols in its timeframe."""
-    returns = checkpointed(period_returns(candles.where(timeframes.is_known()), timeframes.duration_ms()).drop("ratio"))
+    priced = candles.where(timeframes.is_known() & positive("close")).dropna(subset=list(CANDLE_KEY))
+    returns = checkpointed(period_returns(priced, timeframes.duration_ms(), STRETCH_BARS).drop("ratio"))
     totals = returns.groupBy(*BAR_TIME).agg(F.sum("returns").alias("total"), F.count("*").alias("symbols"))
     observed = look_up(returns, totals.where(F.col("symbols") > 1), BAR_TIME, ["symbol"]).withColumn(
         "market", F.try_divide(F.col("total") - F.col("returns"), F.col("symbols") - 1)

@@ -1,10 +1,10 @@
 """Price changes from one candle to the next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.momentum import gain, loss
-from wickline.functions.numbers import log_return, positive
+from wickline.functions.numbers import floor_to, log_return, positive
 from wickline.operators.rolling import Outputs, Piece, Rolling
 from wickline.schemas import CANDLE_KEY, SERIES
 from wickline.settings import BAND_WINDOW
@@ -46,20 +46,44 @@ def return_deviation(column: str = "close", window: int = BAND_WINDOW) -> Rollin
     return Rolling(window, compute)
 
 
-def with_prior_close(candles: DataFrame, duration_ms: Column | int) -> DataFrame:
+def with_prior_close(candles: DataFrame, duration_ms: Column | int, stretch_bars: int | None = None) -> DataFrame:
     """Add `prior_close`: the positive close of the same series exactly one duration earlier, else null.
 
     Comparing symbols calls for returns over the same span of time, so unlike `log_returns` this never
     reaches across a gap. It joins on the whole candle key, which no long series can skew.
+
+    With `stretch_bars`, the same rows come in another order from a single scan and shuffle: each series is cut
+    into stretches of that many durations, and a stretch gets a copy of the candles just before it.
     """
+    if stretch_bars:
+        return _paired_in_stretches(candles, F.lit(duration_ms).cast("long"), stretch_bars)
     prior = candles.where(positive("close")).select(
         *SERIES, (F.col("open_time") + duration_ms).alias("open_time"), F.col("close").alias("prior_close")
     )
     return candles.join(prior, list(CANDLE_KEY), "left")
 
 
-def period_returns(candles: DataFrame, duration_ms: Column | int) -> DataFrame:
+def period_returns(candles: DataFrame, duration_ms: Column | int, stretch_bars: int | None = None) -> DataFrame:
     """The price `ratio` and log `returns` over exactly one duration, for the candles that have them."""
-    paired = with_prior_close(candles, duration_ms).where(positive("close", "prior_close"))
+    paired = with_prior_close(candles, duration_ms, stretch_bars).where(positive("close", "prior_close"))
     ratio = F.try_divide("close", "prior_close")
     return paired.select(*CANDLE_KEY, ratio.alias("ratio"), F.log(ratio).alias("returns"))
+
+
+def _paired_in_stretches(candles: DataFrame, duration: Column, stretch_bars: int) -> DataFrame:
+    open_time = F.col("open_time")
+    own, following = (floor_to(time, duration * stretch_bars) for time in (open_time, open_time + duration))
+    stretches = candles.withColumn("_stretch", F.explode(F.array_distinct(F.array(own, following))))
+    # Candles off the grid follow those that are off by just as much.
+    offset = F.pmod(open_time, duration)
+    bar_number = F.call_function("div", open_time - offset, duration)
+    bar_before = Window.partitionBy(*SERIES, "_stretch", offset).orderBy(bar_number).rangeBetween(-1, -1)
+    # As in a join, a null key meets nothing, and a candle meets every copy of the one before.
+    has_key = F.col("symbol").isNotNull() & F.col("timeframe").isNotNull() & F.col("_stretch").isNotNull()
+    return (
+        stretches.repartition(*SERIES, "_stretch")
+        .withColumn("_closes", F.collect_list(F.when(has_key & positive("close"), F.col("close"))).over(bar_before))
+        .where(F.col("_stretch").eqNullSafe(own))
+        .withColumn("prior_close", F.explode_outer("_closes"))
+        .drop("_stretch", "_closes")
+    )
