@@ -2,15 +2,19 @@
 
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import MONDAY, NAN, frame, series
+from tests.comparison import assert_same_rows
 from tests.shuffles import shuffles_of
 from wickline.analytics import market
 from wickline.functions.timeframes import Timeframes
 from wickline.indicators.returns import period_returns, with_prior_close
-from wickline.schemas import CANDLES
+from wickline.plans.definitions import sql_definitions
+from wickline.schemas import CANDLE_KEY, CANDLES
 from wickline.session import session_setting
 from wickline.settings import DAY_MS, MINUTE_MS
 
@@ -21,6 +25,10 @@ def no_automatic_broadcast(spark):
         yield
 
 
+def wavering(symbols: range, bars: int) -> list[dict]:
+    return [row for n in symbols for row in series([50.0 + (n + bar) ** 2 % 13 for bar in range(bars)], f"S{n}")]
+
+
 def test_betas_shuffle_candles_once_to_find_their_returns(spark, monkeypatch, no_automatic_broadcast):
     plans, checkpointed = [], market.checkpointed
     monkeypatch.setattr(market, "checkpointed", lambda rows: plans.append(rows) or checkpointed(rows))
@@ -32,7 +40,8 @@ def test_betas_shuffle_candles_once_to_find_their_returns(spark, monkeypatch, no
 def test_a_long_series_meets_its_prior_closes_in_many_tasks(spark):
     candles = frame(spark, CANDLES, series([1.0] * 40_000, timeframe="1m"))
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        tasks = period_returns(candles, MINUTE_MS, market.STRETCH_BARS).groupBy(F.spark_partition_id()).count().collect()
+        returns = period_returns(candles, MINUTE_MS, market.STRETCH_BARS)
+        tasks = returns.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < 20_000
 
 
@@ -47,3 +56,25 @@ def test_prior_closes_are_those_of_a_join_on_the_key(spark, stretch_bars, fixed_
     candles, duration = frame(spark, CANDLES, rows), fixed_ms or Timeframes().duration_ms()
     joined, stretched = (with_prior_close(candles, duration, bars).collect() for bars in (None, stretch_bars))
     assert Counter(map(repr, stretched)) == Counter(map(repr, joined))
+
+
+def test_returns_of_busy_times_are_not_shuffled_to_their_totals(spark, no_automatic_broadcast):
+    betas = market.betas(frame(spark, CANDLES, wavering(range(20), 100)), Timeframes())
+    assert sum(shuffle.rows for shuffle in shuffles_of(betas)) < 200
+
+
+@pytest.mark.parametrize("broadcast_times", [0, 10, 1_000])
+def test_betas_do_not_depend_on_which_totals_are_broadcast(spark, monkeypatch, everything_is_hot, broadcast_times):
+    monkeypatch.setattr(market, "MAX_BROADCAST_TIMES", broadcast_times)
+    rows = [*wavering(range(25), 30), *wavering(range(25, 28), 50), *wavering(range(28, 29), 60)]
+    rows += [*rows[::17], *(row | {blank: None} for row in rows[:30] for blank in (*CANDLE_KEY, "close"))]
+    candles, timeframes = frame(spark, CANDLES, rows), pa.table({"timeframe": ["1d"], "minutes": [1440]})
+    database = duckdb.connect().register("candles", candles.toArrow()).register("timeframes", timeframes)
+    expected = pa.table(database.sql(sql_definitions()["market_beta"]))
+    assert expected.num_rows == 29
+    assert_same_rows(market.betas(candles, Timeframes()).toArrow(), expected)
+
+
+def test_no_candles_or_a_lone_series_give_no_betas(spark):
+    for rows in ([], wavering(range(1), 30)):
+        assert market.betas(frame(spark, CANDLES, rows), Timeframes()).collect() == []

market_beta: send the busiest bar times' totals to their returns

Symptom: Betas still shuffle 49 MB for 0.04 GB of candles.
Evidence: Every return is shuffled to its bar time's total (20 MB). That scatters each series over the tasks, so its partial moments take another 6 MB.
Fix: Broadcast the totals of the 10,000 busiest bar times, a fixed size at any input. Only returns of other times go through the salted shuffle join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 320 -> 286 s, shuffle 0.82 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 206 -> 134 MB; at 6 GB of input CPU 946 -> 567 s, shuffle 5.22 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.78 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 541 -> 537 MB; with hot keys, at 1 GB of input CPU 343 -> 257 s, shuffle 0.82 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 206 -> 134 MB.

@@ -26,6 +26,9 @@ CONSTANT_VARIANCE = 1e-20
 # Betas take their returns from stretches of this many bars, so that no long series fills a task.
 STRETCH_BARS = 1_000
 
+# Market totals grow with the history, so only those of this many bar times are broadcast.
+MAX_BROADCAST_TIMES = 10_000
+
 
 def breadth(candles: DataFrame, timeframes: Timeframes, threshold: float = OVERSOLD) -> DataFrame:
     """Per timeframe and bar time: how many symbols are oversold, rising and falling, and their median RSI."""
@@ -63,8 +66,7 @@ def betas(candles: DataFrame, timeframes: Timeframes, min_observations: int = 20
     """Each series' beta and correlation against the mean return of all other symbols in its timeframe."""
     priced = candles.where(timeframes.is_known() & positive("close")).dropna(subset=list(CANDLE_KEY))
     returns = checkpointed(period_returns(priced, timeframes.duration_ms(), STRETCH_BARS).drop("ratio"))
-    totals = returns.groupBy(*BAR_TIME).agg(F.sum("returns").alias("total"), F.count("*").alias("symbols"))
-    observed = look_up(returns, totals.where(F.col("symbols") > 1), BAR_TIME, ["symbol"]).withColumn(
+    observed = _with_market_totals(returns).withColumn(
         "market", F.try_divide(F.col("total") - F.col("returns"), F.col("symbols") - 1)
     )
     moments = observed.groupBy(*SERIES).agg(
@@ -97,3 +99,15 @@ def return_tails(
     """Estimated quantiles of all symbols' log returns per timeframe, which tell ordinary moves from extreme ones."""
     returns = candles.select(*CANDLE_KEY, "close").transform(log_returns()).where(F.col("returns").isNotNull())
     return approximate_quantiles(returns, ["timeframe"], "returns", quantiles, rank_error)
+
+
+def _with_market_totals(returns: DataFrame) -> DataFrame:
+    """The returns that share their bar time with others, each with that time's `total` and number of `symbols`.
+
+    The totals of the busiest times go to their returns, so only the returns of other times are shuffled.
+    """
+    totals = returns.groupBy(*BAR_TIME).agg(F.sum("returns").alias("total"), F.count("*").alias("symbols"))
+    totals = checkpointed(totals.where(F.col("symbols") > 1))
+    busiest = F.broadcast(checkpointed(totals.orderBy(F.desc("symbols"), *BAR_TIME).limit(MAX_BROADCAST_TIMES)))
+    others = returns.join(busiest, BAR_TIME, "left_anti")
+    return returns.join(busiest, BAR_TIME).unionByName(look_up(others, totals, BAR_TIME, ["symbol"]))
