@@ -17,6 +17,7 @@ from wickline.llm.definitions import WORD_STATISTICS_SQL
 from wickline.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from wickline.llm.quality_rules import QualityRules, judge_quality
 from wickline.llm.texts import Texts
+from wickline.session import session_setting
 
 
 def zipf_text(seed: int, words: int, vocabulary: int, prefix: str = "w") -> str:
@@ -99,13 +100,13 @@ def test_frequent_words_are_not_shuffled_as_hashes(spark, monkeypatch):
     assert 0 < sum(shuffle.size for rows in passes for shuffle in shuffles_of(rows)) < 7 * texts * words
 
 
-def test_verdicts_do_not_depend_on_which_words_are_numbered(spark, monkeypatch):
+def test_verdicts_of_odd_rows_do_not_depend_on_what_is_numbered_or_broadcast(spark, monkeypatch):
     rows = [*odd_rows(), *((n, zipf_text(n, 80, 400)) for n in range(50))]
     corpus = documents(spark, rows + rows)
     monkeypatch.setattr(kneser_ney, "SAMPLED_SHARE", 0.0)
     expected = judge_quality(corpus).toArrow()
-    monkeypatch.setattr(kneser_ney, "SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(kneser_ney, "MAX_NUMBERED_WORDS", 100)
+    for name, value in {"SAMPLED_SHARE": 1.0, "MAX_NUMBERED_WORDS": 100, "MAX_BROADCAST_ENTRIES": 100}.items():
+        monkeypatch.setattr(kneser_ney, name, value)
     assert_same_rows(judge_quality(corpus).toArrow(), expected)
 
 
@@ -119,6 +120,17 @@ def test_every_word_comes_back_from_its_number_or_its_hash(frequent):
     assert np.array_equal(numbers.decoded(*(column[1:2] for column in lists)), words[1:500])
 
 
+def test_scoring_does_not_shuffle_the_rare_entries(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", 0)
+    model = train_kneser_ney(documents(spark, [(n, zipf_text(n, 200, 2_000)) for n in range(100)]), min_count=1)
+    moved, written = [], kneser_ney.written
+    monkeypatch.setattr(kneser_ney, "written", lambda rows: moved.extend(shuffles_of(rows)) or written(rows))
+    expected = perplexities(spark, model, ["w1 w2 w3"])
+    assert 0 < sum(shuffle.size for shuffle in moved) < model.rare.count()
+    with session_setting(spark, "spark.sql.unionOutputPartitioning", "false"):
+        assert perplexities(spark, model, ["w1 w2 w3"]) == pytest.approx(expected, rel=1e-9)
+
+
 def test_an_ngram_is_one_entry_and_one_look_up(spark, monkeypatch):
     monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", 0)
     model = train_kneser_ney(documents(spark, [(n, "uno dos tres") for n in range(5)]))

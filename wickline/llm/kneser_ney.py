@@ -34,7 +34,7 @@ from wickline.llm.arrays import (
     segment_sums,
 )
 from wickline.llm.texts import Texts, map_batches, pooled, spare_name, text_function, text_runs, whole_text, with_fields
-from wickline.session import short_lived_tables, task_count, written
+from wickline.session import checkpointed_by, short_lived_tables, task_count, written
 
 # The word that stands twice before a text and once after it.
 BOUNDARY = np.uint64(1)
@@ -57,7 +57,7 @@ PASS_BYTES = 1 << 26
 PASS_LOOKUPS = 5_000_000
 TASK_BYTES = 1 << 23
 
-# Every scoring pass moves all rare entries. So a pass grows with the corpus, to this share of the uses of all entries.
+# Every scoring pass reads all rare entries. So a pass grows with the corpus, to this share of the uses of all entries.
 PASS_SHARE = 1 / 24
 
 # A task sums this many trigrams at a time.
@@ -88,7 +88,8 @@ CELL_SHIFT = BIT_CHOICES[-1] + 6
 # A text's `log_chance` by the common entries, and the keys of the others that it may use, once for each use.
 PARTIAL_SCORES = "tokens long, log_chance double, wanted array<long>"
 
-# Rare entries and their look-ups meet by a bucket of their keys.
+# Rare entries and their look-ups meet by a bucket of their keys. A task's buckets hold this many entries on average.
+TASK_ENTRIES = 250_000
 ENTRY_LISTS = "bucket int, keys array<long>, gains array<double>"
 LOOKUP_LISTS = "bucket int, wanted array<long>, owners array<long>"
 
@@ -202,11 +203,14 @@ class WordNumbers:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The `common` entries, and the `ENTRY_LISTS` of the rare ones in `buckets`, which texts look up in `passes`."""
+    """The `common` entries, and the `ENTRY_LISTS` of the rare ones, which texts look up in `passes`.
+
+    The lists are kept in `tasks` partitions by their bucket, so that a pass moves only its look-ups.
+    """
 
     common: CommonEntries
     rare_lists: DataFrame
-    buckets: int
+    tasks: int
     passes: int
 
     @property
@@ -232,12 +236,13 @@ class KneserNeyModel:
 
     def _settled(self, rows: DataFrame) -> DataFrame:
         """Add the gains of the entries that the rows want to their `log_chance`."""
-        owner, gain, buckets = spare_name(), spare_name(), self.buckets
+        owner, gain, buckets = spare_name(), spare_name(), self.tasks * TASK_BUCKETS
         with short_lived_tables(rows.sparkSession) as stored:
             rows = stored(rows.withColumn(owner, F.monotonically_increasing_id()))
             lookups = map_batches(rows.select("wanted", owner), partial(_lookup_lists, buckets), LOOKUP_LISTS)
-            met = self.rare_lists.unionByName(lookups, allowMissingColumns=True).repartitionById(buckets, "bucket")
-            met = met.sortWithinPartitions("bucket", F.col("wanted").isNotNull())
+            met = self.rare_lists.unionByName(lookups.repartition(self.tasks, "bucket"), allowMissingColumns=True)
+            # Spark skips this shuffle, since both sides of the union are already partitioned that way.
+            met = met.repartition(self.tasks, "bucket").sortWithinPartitions("bucket", F.col("wanted").isNotNull())
             gains = map_batches(met, _summed_gains, f"{owner} long, gain double")
             gains = gains.groupBy(owner).agg(F.sum("gain").alias(gain))
             rows = rows.drop("wanted").join(gains, owner, "left")
@@ -300,6 +305,11 @@ def _bucket_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch["bucket"].to_numpy())))
 
 
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The rows of one `bucket` after another, from batches that are sorted by it."""
+    return (runs for _, runs in groupby(_bucket_runs(batches), lambda run: run["bucket"][0].as_py()))
+
+
 def _sampled_words(documents: DataFrame) -> DataFrame:
     """Each `word` of a sample of the texts with its count `n`. They decide how trigrams travel, and change no count."""
 
@@ -493,26 +503,31 @@ def _split(entries: DataFrame, unknown_chance: float, start_backoff: float) -> K
     beyond = np.cumsum(having) > MAX_BROADCAST_ENTRIES
     is_rare = F.col("count") <= int(counts[beyond].max(initial=0))
     rare_entries = int(having[beyond].sum())
-    buckets = max(math.ceil(rare_entries / POOLED_TRIGRAMS), entries.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(rare_entries / TASK_ENTRIES), entries.sparkSession.sparkContext.defaultParallelism)
     rare = entries.where(is_rare).select("key", "gain")
-    rare = written(map_batches(rare, partial(_entry_lists, buckets), ENTRY_LISTS))
-    cells = _filter_cells(rare, rare_entries, buckets)
+    rare = checkpointed_by(map_batches(rare, partial(_entry_lists, tasks * TASK_BUCKETS), ENTRY_LISTS), tasks, "bucket")
+    cells = _filter_cells(rare, rare_entries)
     frequent = entries.where(~is_rare).select("key", "share", "backoff")
     common = CommonEntries(frequent.toArrow(), cells, unknown_chance, start_backoff)
     pass_lookups = max(PASS_LOOKUPS, counts @ having * PASS_SHARE)
-    return KneserNeyModel(common, rare, buckets, math.ceil(counts[beyond] @ having[beyond] / pass_lookups))
+    return KneserNeyModel(common, rare, tasks, math.ceil(counts[beyond] @ having[beyond] / pass_lookups))
 
 
-def _filter_cells(rare_lists: DataFrame, entries: int, buckets: int) -> np.ndarray:
+def _filter_cells(rare_lists: DataFrame, entries: int) -> np.ndarray:
     cells = np.zeros(1 << min((entries // 2).bit_length(), MAX_CELL_BITS), np.uint64)
     if entries:
-        met = rare_lists.select("bucket", "keys").repartitionById(buckets, "bucket")
-        stretches = map_batches(met, partial(_filled_stretch, len(cells)), "start int, cells array<long>").toArrow()
+        met = rare_lists.select("bucket", "keys").sortWithinPartitions("bucket")
+        stretches = map_batches(met, partial(_filled_stretches, len(cells)), "start int, cells array<long>").toArrow()
         for start, stretch in zip(stretches["start"].to_pylist(), stretches["cells"]):
             cells[start : start + len(stretch)] |= stretch.values.to_numpy().view(np.uint64)
     return cells
 
 
+def _filled_stretches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for bucket in _whole_buckets(batches):
+        yield from _filled_stretch(size, bucket)
+
+
 def _filled_stretch(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """The stretch of a filter of that many cells in which these keys lie, and where it starts."""
     cells, start, end = np.zeros(size, np.uint64), size, 0
@@ -564,7 +579,7 @@ def _lookup_lists(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[l
 
 def _found_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """The owner and gain of each look-up that finds an entry. Only a bucket's entries, which come first, are held."""
-    for _, bucket in groupby(_bucket_runs(batches), lambda run: run["bucket"][0].as_py()):
+    for bucket in _whole_buckets(batches):
         entries, table = [], None
         for run in bucket:
             keys, gains, wanted, owners = (lists.flatten().to_numpy() for lists in run.columns[1:])

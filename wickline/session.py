@@ -98,6 +98,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def checkpointed_by(rows: DataFrame, tasks: int, key: str) -> DataFrame:
+    """Like `checkpointed`, in partitions that Spark remembers, so that `repartition(tasks, key)` moves no row again."""
+    shared_folder(rows.sparkSession)
+    # A checkpoint of an adaptive plan does not know its partitioning.
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return rows.repartition(tasks, key).checkpoint()
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, through a Parquet table, for loops that join a result with itself.
 
